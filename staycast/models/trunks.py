@@ -1,0 +1,138 @@
+"""*Trunks*: the upper levels of trees, whose nodes hold too many rows for one task.
+
+They are grown level by level from histograms that Spark aggregates over all rows, as in PLANET (Panda et
+al., VLDB 2009). Each level is a stored table of nodes, and rows find their node by joining the levels in
+turn. Node 1 is a root and node n has the children 2n and 2n + 1. Trees with a trunk are one to a bundle.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from staycast.models.branches import LEAF
+from staycast.sources.scratch import stage
+
+NODE_KEY = ["model", "bundle", "node"]
+
+# Thresholds have this many significant bits: exact for whole numbers up to 128, and else within 1.6%.
+THRESHOLD_BITS = 7
+
+# Joining a level with more nodes than this is apt to need a shuffle, which is then not repeated.
+_LARGE_LEVEL = 250_000
+
+_SUMS = ("rows", "weight", "total")
+
+
+def grow_trunks(drawn: DataFrame, settings: DataFrame, task_rows: int) -> list[DataFrame]:
+    """Split nodes until each has at most ``task_rows`` rows or is a leaf, and return the levels.
+
+    ``drawn`` has one row per tree and sampled row: the node key, ``features``, ``target`` and ``weight``.
+    ``settings`` has each model's growth limits and ``feature_count``. A level has each node's ``value``,
+    and unless it is a leaf, its ``feature``, ``threshold`` and ``gain``.
+    """
+    sums = [F.count("*").alias("rows"), F.sum("weight").alias("weight"), F.sum("total").alias("total")]
+    drawn = drawn.select(*NODE_KEY, "features", "weight", (F.col("weight") * F.col("target")).alias("total"))
+    nodes, levels = drawn.groupBy(*NODE_KEY).agg(*sums), []
+    while True:
+        crowded = stage(nodes.where(F.col("rows") > task_rows))
+        node_count = crowded.count()
+        if not node_count:
+            return levels
+        drawn = drawn.join(crowded, NODE_KEY, "left_semi")
+        if node_count > _LARGE_LEVEL:
+            drawn = stage(drawn)
+
+        bins = (
+            drawn.select("*", F.posexplode("features").alias("feature", "x"))
+            .where(F.col("x") != 0)
+            .groupBy(*NODE_KEY, "feature", _bin_edge(F.col("x")).alias("edge"))
+            .agg(*sums)
+        )
+        may_split = (F.col("max_depth") > len(levels)) & (F.col("rows") >= F.col("min_split"))
+        cuts = _best_cuts(bins, crowded.join(settings, "model").where(may_split))
+        value = F.round(F.col("total") / F.col("weight")).cast("long")
+        level = stage(crowded.join(cuts, NODE_KEY, "left").withColumn("value", value))
+        levels.append(level)
+        drawn, nodes = route(drawn, [level]), _children(level)
+
+
+def route(rows: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """Move each row's ``node`` down through the levels, to the branch or leaf that it reaches."""
+    for level in levels:
+        cuts = level.where("feature IS NOT NULL").select(*NODE_KEY, "feature", "threshold")
+        child = F.expr("2 * node + int(features[feature] > threshold)")
+        moved = rows.join(cuts, NODE_KEY, "left").withColumn("node", F.coalesce(child, "node"))
+        rows = moved.drop("feature", "threshold")
+    return rows
+
+
+def as_leaves(nodes: DataFrame) -> DataFrame:
+    """Trunk nodes in the form of branches that consist of a single leaf."""
+    return nodes.selectExpr(
+        *NODE_KEY,
+        "bundle AS tree",
+        f"array(smallint({LEAF})) AS feature",
+        "array(float(0)) AS threshold",
+        "array(0) AS left",
+        "array(0) AS right",
+        "array(value) AS value",
+        "array(0) AS rows",
+        "array(float(0)) AS gain",
+    )
+
+
+def _bin_edge(value: Column) -> Column:
+    """The value rounded up to ``THRESHOLD_BITS`` significant bits. Such bins need no fitting."""
+    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) - (THRESHOLD_BITS - 1))
+    return F.ceil(value / step) * step
+
+
+def _best_cuts(bins: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's best cut among the features that it is offered, with the sums of its left side.
+
+    Zeros, most of the indicator values, are not binned. So each bin is summed with those farther from zero
+    to give one side of a cut, and the other side is what remains of the node.
+    """
+    is_negative = F.col("edge") < 0
+    inward = Window.partitionBy(*NODE_KEY, "feature", is_negative).orderBy(F.abs("edge").desc())
+    threshold = F.when(is_negative, F.col("edge")).otherwise(F.lead("edge", default=0.0).over(inward))
+    sides = bins.select(
+        *NODE_KEY,
+        "feature",
+        "edge",
+        threshold.alias("threshold"),
+        *(F.sum(name).over(inward).alias(f"outer_{name}") for name in _SUMS),
+    )
+    left_sums = {f"left_{name}": F.expr(f"if(edge < 0, outer_{name}, {name} - outer_{name})") for name in _SUMS}
+    gain = """pow(try_divide(left_total, left_weight) - try_divide(total - left_total, weight - left_weight), 2)
+              * left_weight * (weight - left_weight) / weight"""
+    cut = F.struct("gain", "threshold", *left_sums)
+    per_feature = (
+        sides.join(nodes, NODE_KEY)
+        .withColumns(left_sums)
+        .withColumn("gain", F.expr(gain))
+        .where("least(left_rows, rows - left_rows) >= min_leaf AND gain > 0")
+        .groupBy(*NODE_KEY, "feature", "feature_count", "offered", "seed")
+        .agg(F.max(cut).alias("cut"))
+    )
+
+    # Features take turns in each node's own random order. Later ones count only if no offered one can cut.
+    turn = F.expr(
+        """size(filter(sequence(0, feature_count - 1),
+                       other -> xxhash64(seed, bundle, node, other) < xxhash64(seed, bundle, node, feature)))"""
+    )
+    preference = F.struct(F.expr("greatest(turn, offered - 1)"), -F.col("cut.gain"), "turn")
+    best = F.min_by(F.struct("feature", "cut.*"), preference).alias("best")
+    return per_feature.withColumn("turn", turn).groupBy(*NODE_KEY).agg(best).select(*NODE_KEY, "best.*")
+
+
+def _children(level: DataFrame) -> DataFrame:
+    return level.where("feature IS NOT NULL").selectExpr(
+        "model",
+        "bundle",
+        """stack(2,
+            2 * node, left_rows, left_weight, left_total,
+            2 * node + 1, rows - left_rows, weight - left_weight, total - left_total
+        ) AS (node, rows, weight, total)""",
+    )
