@@ -1 +1,4 @@
-"""Column expressions. All are built from Spark's own functions and stay inside generated code."""
+"""Column expressions, all built from Spark's own functions.
+
+A parameter of type ``str`` that stands for a value is a column name or any other SQL expression.
+"""

@@ -1,68 +1,67 @@
 """Broad groups for fine-grained codes. Matching is exact: case and white space matter."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staycast import clinical
+from staycast.functions.sql import case, is_among, literal
 
 CodeMatch = Literal["text", "prefix"]
 
 
-def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
-    """A ``CASE`` over (condition, value) pairs, open for further ``when`` or ``otherwise`` calls."""
-    chain = F
-    for condition, value in cases:
-        chain = chain.when(condition, value)
-    return chain
-
-
-def regroup(value: Column, groups: Mapping[str, Sequence[str]]) -> Column:
+def regroup(value: str, groups: Mapping[str, Sequence[str]]) -> Column:
     """The name of the group that lists the value. Unlisted values pass through."""
-    return first_match((value.isin(*members), name) for name, members in groups.items()).otherwise(value)
+    listed = ((is_among(value, members), literal(name)) for name, members in groups.items())
+    return F.expr(case(listed, otherwise=value))
 
 
-def group_race(race: Column) -> Column:
+def group_race(race: str) -> Column:
     """The group of the first marker that the text contains, else ``Other``. Null stays null."""
-    marked = first_match((race.contains(marker), name) for marker, name in clinical.RACE_MARKERS.items())
-    return marked.when(race.isNotNull(), "Other")
+    markers = clinical.RACE_MARKERS.items()
+    marked = ((f"contains({race}, {literal(marker)})", literal(name)) for marker, name in markers)
+    return F.expr(case([*marked, (f"{race} IS NOT NULL", "'Other'")]))
 
 
-def group_language(language: Column, keep: Sequence[str] = clinical.COMMON_LANGUAGES) -> Column:
+def group_language(language: str, keep: Sequence[str] = clinical.COMMON_LANGUAGES) -> Column:
     """Languages outside ``keep`` become ``Other``. Null stays null."""
-    return F.when(~language.isin(*keep), "Other").otherwise(language)
+    return F.expr(f"if({language} IS NULL OR {is_among(language, keep)}, {language}, 'Other')")
 
 
-def group_service(service: Column) -> Column:
+def group_service(service: str) -> Column:
     """Medical, Surgical or Specialized."""
     return regroup(service, clinical.SERVICE_GROUPS)
 
 
-def group_admission_type(admission_type: Column) -> Column:
+def group_admission_type(admission_type: str) -> Column:
     """Urgent, Observation or Planned."""
     return regroup(admission_type, clinical.ADMISSION_TYPE_GROUPS)
 
 
-def group_admission_location(location: Column) -> Column:
+def group_admission_location(location: str) -> Column:
     """Referrals, External Transfers or Internal Procedural Transfers."""
     return regroup(location, clinical.ADMISSION_LOCATION_GROUPS)
 
 
-def procedure_category(code: Column, match: CodeMatch = "text") -> Column:
+def procedure_category(code: str, match: CodeMatch = "text") -> Column:
     """The position of the ICD-9 chapter that holds the code; one past the last chapter if none does.
 
     ``text`` compares the whole code with the two-character bounds, as the cohorts are defined. A longer
     code that starts with an upper bound, such as ``0512``, then falls outside its chapter. ``prefix``
     corrects that by comparing the code's chapter digits.
     """
-    compared = {"text": code, "prefix": code.substr(1, 2)}[match]
-    chapters = clinical.PROCEDURE_CHAPTERS
-    cases = ((compared.between(low, high), category) for category, (low, high) in enumerate(chapters))
-    return first_match(cases).otherwise(len(chapters))
+    if match not in ("text", "prefix"):
+        raise ValueError(f"match must be 'text' or 'prefix', not {match!r}")
+    compared = code if match == "text" else f"left({code}, 2)"
+    chapters = (
+        (f"{compared} >= '{low}' AND {compared} <= '{high}'", category)
+        for category, (low, high) in enumerate(clinical.PROCEDURE_CHAPTERS)
+    )
+    return F.expr(case(chapters, otherwise=len(clinical.PROCEDURE_CHAPTERS)))
 
 
 def or_missing(name: str) -> Column:
     """The named column with null spelled ``(missing)``, for report keys."""
-    return F.coalesce(name, F.lit("(missing)")).alias(name)
+    return F.expr(f"coalesce({name}, '(missing)') AS {name}")

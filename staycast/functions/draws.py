@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staycast.functions.categories import first_match
+from staycast.functions.sql import case, literal
 
 # The Poisson(1) distribution function, scaled to the range of a 64-bit hash. What lies beyond is below 1e-9.
 _POISSON_STEPS = [
@@ -14,18 +14,18 @@ _POISSON_STEPS = [
 ]
 
 
-def uniform_draw(key: Column, seed: int | str) -> Column:
+def uniform_draw(key: str, seed: int | str) -> Column:
     """A number in [0, 1) from the MD5 of ``<seed>:<key>``, which any SQL engine can reproduce."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(digest.substr(1, 8), 16, 10).cast("long") / 2**32
+    digest = f"md5({literal(f'{seed}:')} || string({key}))"
+    return F.expr(f"bigint(conv(left({digest}, 8), 16, 10)) / {2**32}")
 
 
-def bootstrap_draws(row_seed: Column, tree: Column) -> Column:
-    """How often a tree's bootstrap sample holds a row.
+def bootstrap_draws(row_seed: str, trees: str) -> Column:
+    """For each tree number in the array ``trees``: how often that tree's bootstrap sample holds the row.
 
     Drawing n rows out of n with replacement picks each about Poisson(1) times. Deciding that row by row
     needs no coordination, and tells again later which trees never saw the row.
     """
-    draw = F.xxhash64(row_seed, tree)
-    steps = ((draw < step, times) for times, step in enumerate(_POISSON_STEPS))
-    return first_match(steps).otherwise(len(_POISSON_STEPS)).cast("tinyint")
+    steps = ((f"draw < {step}", times) for times, step in enumerate(_POISSON_STEPS))
+    draws = f"transform({trees}, tree -> xxhash64({row_seed}, tree))"
+    return F.expr(f"transform({draws}, draw -> tinyint({case(steps, otherwise=len(_POISSON_STEPS))}))")

@@ -12,36 +12,38 @@ OnBad = Literal["null", "error"]
 _PADDED_NUMBER = f" *{DECIMAL_PATTERN} *"
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> Column:
     """Whether the text is a plain decimal number, give or take surrounding spaces."""
-    return matches(text, _PADDED_NUMBER)
+    return matches(F.expr(text), _PADDED_NUMBER)
 
 
-def is_pressure(text: Column) -> Column:
+def is_pressure(text: str) -> Column:
     """Whether the text is exactly two numbers around a slash."""
-    return matches(text, f"{_PADDED_NUMBER}/{_PADDED_NUMBER}")
+    return matches(F.expr(text), f"{_PADDED_NUMBER}/{_PADDED_NUMBER}")
 
 
-def parse_number(text: Column, on_bad: OnBad = "null") -> Column:
+def parse_number(text: str, on_bad: OnBad = "null") -> Column:
     """The text as a double. Other text gives null, or fails the job with ``on_bad="error"``."""
-    number = F.when(is_number(text), text.cast("double"))
+    if on_bad not in ("null", "error"):
+        raise ValueError(f"on_bad must be 'null' or 'error', not {on_bad!r}")
+    number = F.when(is_number(text), F.expr(f"double({text})"))
     if on_bad == "null":
         return number
-    if on_bad == "error":
-        return number.when(text.isNotNull(), F.raise_error(F.format_string("not a number: '%s'", text)))
-    raise ValueError(f"on_bad must be 'null' or 'error', not {on_bad!r}")
+    return number.when(F.expr(f"{text} IS NOT NULL"), F.expr(f"raise_error('not a number: ' || {text})"))
 
 
-def parse_blood_pressure(text: Column, on_bad: OnBad = "null") -> tuple[Column, Column]:
+def parse_blood_pressure(text: str, on_bad: OnBad = "null") -> tuple[Column, Column]:
     """Systolic and diastolic pressure from text such as ``120/80``. Each is read on its own."""
-    systolic, diastolic = (F.split_part(text, F.lit("/"), F.lit(piece)) for piece in (1, 2))
-    return parse_number(systolic, on_bad), parse_number(diastolic, on_bad)
+    systolic, diastolic = (parse_number(f"split_part({text}, '/', {piece})", on_bad) for piece in (1, 2))
+    return systolic, diastolic
 
 
-def mean_arterial_pressure(sbp: Column, dbp: Column) -> Column:
+def mean_arterial_pressure(sbp: str, dbp: str) -> Column:
     """``(sbp + 2 * dbp) / 3`` to two places, halves away from zero.
 
-    Decimal arithmetic decides the halves exactly; doubles take over for values too large for it.
+    Whole numbers never give a half, so doubles do for them. Otherwise decimals decide the halves exactly.
     """
-    exact = (sbp.try_cast("decimal(27,12)") + dbp.try_cast("decimal(27,12)") * 2) / 3
-    return F.coalesce(F.round(exact, 2).cast("double"), (sbp + dbp * 2) / 3)
+    rough = f"rint(({sbp} + 2 * {dbp}) * 100 / 3) / 100"
+    exact = f"round((try_cast({sbp} AS decimal(27, 12)) + 2 * try_cast({dbp} AS decimal(27, 12))) / 3, 2)"
+    has_fraction = f"{sbp} != rint({sbp}) OR {dbp} != rint({dbp})"
+    return F.expr(f"coalesce(if({has_fraction}, double({exact}), NULL), {rough})")

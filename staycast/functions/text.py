@@ -11,11 +11,6 @@ _TIMESTAMP_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 
-def quoted(name: str) -> str:
-    """A column name in backticks, so that dots and spaces in it are taken literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. Unlike with ``$``, a trailing line break is not overlooked."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -1,11 +1,12 @@
 """The step of forest training that runs inside one task: finishing *branches*, subtrees whose rows fit.
 
-All branches of a task grow together, one level at a time, so that each step is a whole-array operation.
-Labels are whole numbers, which makes every sum exact and the result independent of row order.
+Branches grow one level at a time, so that each step is a whole-array operation. Labels are whole numbers,
+which makes every sum exact and the result independent of row order.
 
 The module is sent to the executors along with its tasks, so it imports nothing else from the package.
 """
 
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,8 @@ import pyarrow as pa
 
 LEAF = -1
 
-# A branch is stored as one array per node attribute. Its root is node 0.
+# A branch is stored as one array per node attribute. Its root is node 0. A row goes left if its value of the
+# feature is at most the threshold.
 NODE_TYPES = {
     "feature": pa.int16(),
     "threshold": pa.float32(),
@@ -24,6 +26,9 @@ NODE_TYPES = {
     "gain": pa.float32(),
 }
 
+# Small branches grow side by side, up to this many rows in all.
+_BATCH_ROWS = 60_000
+
 
 class Growth(NamedTuple):
     """When to stop splitting, and how many features a split is offered."""
@@ -46,20 +51,18 @@ class Pruning(NamedTuple):
 def grow_group(rows: pa.Table, growth_by_model: dict[str, Growth]) -> pa.Table:
     """Grow the branch below one node for each tree of one bundle, from the rows that reach the node."""
     model, bundle, node = (rows[name][0].as_py() for name in ("model", "bundle", "node"))
-    growth, draws = growth_by_model[model], _matrix(rows["draws"])
-    sampling = np.flatnonzero(draws.any(axis=0))
-    seeds = _mix(_mix(_mix((bundle + sampling).astype(np.uint64)) + growth.seed % 2**64) + node)
-    levels = growth.max_depth - (node.bit_length() - 1)
-    sample = _Sample(_matrix(rows["features"]), rows["target"].to_numpy(), draws[:, sampling])
-    return pa.table(
-        {
-            "model": pa.repeat(model, sampling.size),
-            "bundle": np.full(sampling.size, bundle, np.int32),
-            "node": np.full(sampling.size, node, np.int64),
-            "tree": (bundle + sampling).astype(np.int32),
-            **_by_branch(_grow(sample, seeds, levels, growth)),
-        }
-    )
+    growth, draws, labels = growth_by_model[model], _matrix(rows["draws"]).T, rows["target"].to_numpy()
+    growth = growth._replace(max_depth=growth.max_depth - (node.bit_length() - 1))
+    features = _Features(_matrix(rows["features"]))
+
+    sampling, batch_size, grown = np.flatnonzero(draws.any(axis=1)), max(_BATCH_ROWS // len(labels), 1), []
+    for start in range(0, sampling.size, batch_size):
+        trees = bundle + sampling[start : start + batch_size]
+        seeds = _mix(_mix(_mix(trees.astype(np.uint64)) + growth.seed % 2**64) + node)
+        nodes = _grow(_Sample(features, labels, draws[trees - bundle]), seeds, growth)
+        key = {name: pa.repeat(rows[name][0], trees.size) for name in ("model", "bundle", "node")}
+        grown.append(pa.table({**key, "tree": trees.astype(np.int32), **_by_branch(nodes)}))
+    return pa.concat_tables(grown) if grown else pa.table({})
 
 
 def vote_group(rows: pa.Table, branches: pa.Table, prunings: list[Pruning]) -> pa.Table:
@@ -67,145 +70,152 @@ def vote_group(rows: pa.Table, branches: pa.Table, prunings: list[Pruning]) -> p
     if not rows.num_rows or not branches.num_rows:
         return pa.table({})
     bundle, depth = branches["bundle"][0].as_py(), branches["node"][0].as_py().bit_length() - 1
-    trees, features = branches["tree"].to_numpy(), _matrix(rows["features"])
-    unseen = _matrix(rows["draws"]).T[trees - bundle] == 0
-    values_by_stop, votes = {}, []
-    for number, pruning in enumerate(prunings):
-        voters = trees < pruning.trees
-        if not voters.any():
-            continue
-        stop = (pruning.max_depth - depth, pruning.min_split)
-        if stop not in values_by_stop:
-            values_by_stop[stop] = _descend(branches, features, *stop)
-        values, out_of_bag = values_by_stop[stop][voters], unseen[voters]
-        sums = {
-            "pruning": np.full(rows.num_rows, number),
-            "trees": np.full(rows.num_rows, voters.sum()),
-            "total": values.sum(axis=0),
-            "oob_trees": out_of_bag.sum(axis=0),
-            "oob_total": (values * out_of_bag).sum(axis=0),
-        }
-        votes.append(pa.table({"model": rows["model"], "id": rows["id"], **sums}))
-    return pa.concat_tables(votes) if votes else pa.table({})
+    features, draws = _matrix(rows["features"]), _matrix(rows["draws"])
+    trees, total, oob_trees, oob_total = np.zeros((4, len(prunings), rows.num_rows), np.int64)
+    for position, tree in enumerate(branches["tree"].to_pylist()):
+        nodes = {name: branches[name][position].values.to_numpy() for name in NODE_TYPES}
+        descend, unseen = cache(partial(_descend, nodes, features)), draws[:, tree - bundle] == 0
+        for number, pruning in enumerate(prunings):
+            if tree < pruning.trees:
+                values = descend(pruning.max_depth - depth, pruning.min_split)
+                trees[number] += 1
+                total[number] += values
+                oob_trees[number] += unseen
+                oob_total[number] += values * unseen
+
+    number, row = np.nonzero(trees)
+    sums = {"trees": trees, "total": total, "oob_trees": oob_trees, "oob_total": oob_total}
+    key = {"model": rows["model"].take(row), "id": rows["id"].take(row), "pruning": number}
+    return pa.table(key | {name: summed[number, row] for name, summed in sums.items()})
+
+
+class _Sums(NamedTuple):
+    """Of each of some sets of rows: how many there are, their draws, and the sum of the drawn labels."""
+
+    rows: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+
+class _Features:
+    """A feature matrix, with its 0/1 columns as ``flags`` and the row order of each other column."""
+
+    def __init__(self, matrix: np.ndarray):
+        if not np.isfinite(matrix).all():
+            raise ValueError("features must be finite numbers")
+        is_flag = ((matrix == 0) | (matrix == 1)).all(axis=0)
+        self.matrix, self.flags, self.is_one = matrix, np.flatnonzero(is_flag), matrix[:, is_flag] == 1
+        self.by_value = {feature: np.argsort(matrix[:, feature]) for feature in np.flatnonzero(~is_flag)}
 
 
 class _Sample:
-    """The (tree, row) pairs that were drawn and still lie in an open node.
+    """The (branch, row) pairs that were drawn and still lie in an open node.
 
     They are kept in one ordering per numeric feature, by node and then by value, so the features are sorted
     only once. A 0/1 feature has a single possible cut, and only its ones are listed.
     """
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, draws: np.ndarray):
-        if not np.isfinite(features).all():
-            raise ValueError("features must be finite numbers")
+    def __init__(self, features: _Features, labels: np.ndarray, draws: np.ndarray):
         self.features = features
-        self.node, self.row = np.nonzero(draws.T)
-        self.weight = draws.T[self.node, self.row].astype(np.float64)
+        self.node, self.row = np.nonzero(draws)
+        self.weight = draws[self.node, self.row].astype(np.float64)
         self.total = self.weight * labels[self.row]
         self.open = np.arange(self.row.size)
 
-        is_flag = ((features == 0) | (features == 1)).all(axis=0)
-        self.flags = np.flatnonzero(is_flag)
-        self.ones, self.flag_of_one = np.nonzero((features[:, is_flag] == 1)[self.row])
+        pair_of = np.full(draws.shape, -1)
+        pair_of[self.node, self.row] = self.open
+        self.orderings = {feature: _drawn(pair_of, rows) for feature, rows in features.by_value.items()}
+        self.values = {feature: features.matrix[self.row, feature] for feature in self.orderings}
+        self.ones, self.flag_of_one = np.nonzero(features.is_one[self.row])
 
-        index = np.full(draws.T.shape, -1)
-        index[self.node, self.row] = self.open
-        self.values, self.orderings = {}, {}
-        for feature in np.flatnonzero(~is_flag):
-            by_value = index[:, np.argsort(features[:, feature])].ravel()
-            self.orderings[feature] = by_value[by_value >= 0]
-            self.values[feature] = features[self.row, feature]
+    def node_sums(self) -> _Sums:
+        return self._sums(self.open, self.node[self.open], 0)
 
-    def node_sums(self, nodes: int) -> list[np.ndarray]:
-        """Per node: its distinct rows, their draws and the sum of the drawn labels."""
-        node = self.node[self.open]
-        return [np.bincount(node, of, nodes) for of in (None, self.weight[self.open], self.total[self.open])]
-
-    def keep(self, kept: np.ndarray, lefts: int) -> None:
-        """Go on with the ``kept`` nodes only. The first ``lefts`` nodes are the left children."""
+    def keep(self, kept: np.ndarray, is_left: np.ndarray) -> None:
+        """Go on with the ``kept`` nodes only. All left children are numbered before all right ones."""
         node = self.node[self.open]
         side = np.zeros(self.row.size, np.int8)
-        side[self.open] = (kept * (1 + (np.arange(kept.size) >= lefts)))[node]
+        side[self.open] = (kept * (2 - is_left))[node]
         self.node[self.open] = (np.cumsum(kept) - 1)[node]
         self.open = self.open[kept[node]]
-        remaining = side[self.ones] > 0
+        remaining = side.take(self.ones) > 0
         self.ones, self.flag_of_one = self.ones[remaining], self.flag_of_one[remaining]
         for feature, ordering in self.orderings.items():
             sides = side.take(ordering)
             self.orderings[feature] = np.concatenate([ordering.compress(sides == half) for half in (1, 2)])
 
-    def best_cuts(
-        self, rows: np.ndarray, weight: np.ndarray, total: np.ndarray, min_leaf: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def best_cuts(self, nodes: _Sums, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
         """Per feature and node: the greatest fall in squared error that a cut gives, and its threshold."""
-        gains = np.zeros((self.features.shape[1], rows.size))
+        node_count, flags = nodes.rows.size, self.features.flags
+        gains = np.zeros((self.features.matrix.shape[1], node_count))
         thresholds = np.full(gains.shape, 0.5, np.float32)
 
-        cell, shape = self.flag_of_one * rows.size + self.node[self.ones], (self.flags.size, rows.size)
-        ones, *sums = (
-            np.bincount(cell, of, shape[0] * shape[1]).reshape(shape)
-            for of in (None, self.weight[self.ones], self.total[self.ones])
-        )
-        gains[self.flags] = _separation(*sums, weight, total) * (np.minimum(ones, rows - ones) >= min_leaf)
-
-        starts = np.cumsum(rows) - rows
-        start, size, node_weight, node_total, earlier_weight, earlier_total = (
-            np.repeat(per_node, rows)
-            for per_node in (starts, rows, weight, total, np.cumsum(weight) - weight, np.cumsum(total) - total)
-        )
-        left_rows = np.arange(1, start.size + 1) - start
-        leaves_fit = np.minimum(left_rows, size - left_rows) >= min_leaf
+        ones = self._sums(self.ones, self.flag_of_one * node_count + self.node[self.ones], gains[flags].size)
+        ones = _Sums(*(sums.reshape(flags.size, node_count) for sums in ones))
+        gains[flags] = _gain(ones.weight, ones.total, nodes) * _leaves_fit(ones.rows, nodes, min_leaf)
+
+        starts = np.cumsum(nodes.rows) - nodes.rows
+        own = _Sums(*(np.repeat(sums, nodes.rows) for sums in nodes))
+        before = _Sums(*(np.repeat(np.cumsum(sums) - sums, nodes.rows) for sums in nodes))
+        leaves_fit = _leaves_fit(np.arange(1, self.open.size + 1) - before.rows, own, min_leaf)
         for feature, ordering in self.orderings.items():
             values = self.values[feature].take(ordering)
-            left_weight = np.cumsum(self.weight.take(ordering)) - earlier_weight
-            left_total = np.cumsum(self.total.take(ordering)) - earlier_total
-            gain = _separation(left_weight, left_total, node_weight, node_total)
+            left_weight = np.cumsum(self.weight.take(ordering)) - before.weight
+            left_total = np.cumsum(self.total.take(ordering)) - before.total
+            gain = _gain(left_weight, left_total, own)
             gain *= leaves_fit & (values != np.roll(values, -1))
             gains[feature] = np.maximum.reduceat(gain, starts)
-            peaks = np.flatnonzero(gain == np.repeat(gains[feature], rows))
+            peaks = np.flatnonzero(gain == np.repeat(gains[feature], nodes.rows))
             cut = peaks[np.searchsorted(peaks, starts)]
             halfway = values[cut] / 2 + values[cut + 1] / 2
             thresholds[feature] = np.where(halfway < values[cut + 1], halfway, values[cut])
-        return gains / weight, thresholds
+        return gains / nodes.weight, thresholds
 
     def divide(self, feature: np.ndarray, threshold: np.ndarray) -> None:
         """Move on to the children of the nodes that were cut: all left ones, then all right ones."""
         is_cut = feature != LEAF
         self.open = self.open[is_cut[self.node[self.open]]]
         node = self.node[self.open]
-        goes_right = self.features[self.row[self.open], feature[node]] > threshold[node]
+        goes_right = self.features.matrix[self.row[self.open], feature[node]] > threshold[node]
         self.node[self.open] = (np.cumsum(is_cut) - 1)[node] + goes_right * is_cut.sum()
 
+    def _sums(self, pairs: np.ndarray, group: np.ndarray, groups: int) -> _Sums:
+        summed = None, self.weight.take(pairs), self.total.take(pairs)
+        return _Sums(*(np.bincount(group, values, groups) for values in summed))
 
-def _grow(sample: _Sample, seeds: np.ndarray, levels: int, growth: Growth) -> dict[str, np.ndarray]:
+
+def _grow(sample: _Sample, seeds: np.ndarray, growth: Growth) -> dict[str, np.ndarray]:
     """The nodes of all branches, level after level, with the ``branch`` that each belongs to."""
-    branch, lefts, numbered, grown = np.arange(seeds.size), seeds.size, 0, []
-    while branch.size or not grown:
-        rows, weight, total = sample.node_sums(branch.size)
-        feature, threshold, gain = np.full(rows.size, LEAF), np.zeros(rows.size), np.zeros(rows.size)
-        is_open = (rows >= max(growth.min_split, 2 * growth.min_leaf)) & (len(grown) < levels)
-        if is_open.any():
-            sample.keep(is_open, lefts)
-            gains, thresholds = sample.best_cuts(rows[is_open], weight[is_open], total[is_open], growth.min_leaf)
+    branch, lefts, numbered, levels = np.arange(seeds.size), seeds.size, 0, []
+    while branch.size:
+        nodes = sample.node_sums()
+        feature, (threshold, gain) = np.full(branch.size, LEAF), np.zeros((2, branch.size))
+        is_open = nodes.rows >= max(growth.min_split, 2 * growth.min_leaf)
+        if len(levels) < growth.max_depth and is_open.any():
+            sample.keep(is_open, np.arange(branch.size) < lefts)
+            gains, thresholds = sample.best_cuts(_Sums(*(sums[is_open] for sums in nodes)), growth.min_leaf)
             chosen = _choose_features(gains, seeds[is_open], growth.offered), np.arange(is_open.sum())
             gain[is_open], threshold[is_open] = gains[chosen], thresholds[chosen]
             feature[is_open] = np.where(gains[chosen] > 0, chosen[0], LEAF)
             sample.divide(feature[is_open], threshold[is_open])
 
         is_cut = feature != LEAF
-        lefts, numbered = is_cut.sum(), numbered + rows.size
-        left = numbered + np.cumsum(is_cut) - 1
-        attributes = feature, threshold, left, left + lefts, np.rint(total / weight), rows, gain
-        grown.append({"branch": branch, **dict(zip(NODE_TYPES, attributes))})
+        lefts, numbered = is_cut.sum(), numbered + branch.size
+        left, value = numbered + np.cumsum(is_cut) - 1, np.rint(nodes.total / nodes.weight)
+        attributes = feature, threshold, left, left + lefts, value, nodes.rows, gain
+        levels.append({"branch": branch, **dict(zip(NODE_TYPES, attributes, strict=True))})
         branch = np.tile(branch[is_cut], 2)
         seeds = _mix(np.concatenate([seeds[is_cut] - 1, seeds[is_cut] - 2]))
-    return {name: np.concatenate([level[name] for level in grown]) for name in grown[0]}
+    return {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
+
+
+def _gain(weight: np.ndarray, total: np.ndarray, node: _Sums) -> np.ndarray:
+    """The fall in squared error from cutting a side with these sums off a node, times the node's weight."""
+    return (total * node.weight - node.total * weight) ** 2 / np.maximum(weight * (node.weight - weight), 1)
 
 
-def _separation(side_weight: np.ndarray, side_total: np.ndarray, weight: np.ndarray, total: np.ndarray):
-    """The fall in squared error from cutting one side off a node, times the node's weight."""
-    return (side_total * weight - total * side_weight) ** 2 / np.maximum(side_weight * (weight - side_weight), 1)
+def _leaves_fit(rows: np.ndarray, node: _Sums, min_leaf: int) -> np.ndarray:
+    return np.minimum(rows, node.rows - rows) >= min_leaf
 
 
 def _choose_features(gains: np.ndarray, seeds: np.ndarray, offered: int) -> np.ndarray:
@@ -221,39 +231,36 @@ def _choose_features(gains: np.ndarray, seeds: np.ndarray, offered: int) -> np.n
     return np.where(gains == gains.max(axis=0), turn, never).argmin(axis=0)
 
 
+def _drawn(pair_of: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    pairs = pair_of[:, rows].ravel()
+    return pairs.compress(pairs >= 0)
+
+
 def _by_branch(nodes: dict[str, np.ndarray]) -> dict[str, pa.Array]:
     """One list per branch and attribute, with children numbered within their branch."""
     order = np.argsort(nodes["branch"], kind="stable")
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(nodes["branch"]))])
+    offsets = np.cumulative_sum(np.bincount(nodes["branch"]), include_initial=True)
     number = np.empty_like(order)
     number[order] = np.arange(order.size) - offsets[nodes["branch"][order]]
-    children = {side: number[nodes[side]] * (nodes["feature"] != LEAF) for side in ("left", "right")}
+    nodes = nodes | {side: number[nodes[side]] * (nodes["feature"] != LEAF) for side in ("left", "right")}
     return {
-        name: pa.ListArray.from_arrays(offsets, pa.array((nodes | children)[name][order]).cast(kind))
+        name: pa.ListArray.from_arrays(offsets, pa.array(nodes[name][order]).cast(kind))
         for name, kind in NODE_TYPES.items()
     }
 
 
-def _descend(branches: pa.Table, features: np.ndarray, levels: int, min_split: int) -> np.ndarray:
-    """Each branch's value for each row, going down at most ``levels`` and not past smaller nodes."""
-    lists = {name: branches[name].combine_chunks() for name in NODE_TYPES if name != "gain"}
-    feature, threshold, left, right, value, rows = (one.flatten().to_numpy() for one in lists.values())
-    sizes = lists["feature"].value_lengths().to_numpy()
-    roots = np.cumsum(sizes) - sizes
-    children = (np.stack([left, right], axis=1) + np.repeat(roots, sizes)[:, None]).ravel()
-    passable = (feature != LEAF) & (rows >= min_split)
-
-    position = np.repeat(roots, len(features))
-    row_start = np.tile(np.arange(len(features)) * features.shape[1], roots.size)
-    moving = np.flatnonzero(passable[position])
+def _descend(nodes: dict[str, np.ndarray], features: np.ndarray, levels: int, min_split: int) -> np.ndarray:
+    """A branch's value for each row, going down at most ``levels`` and not past smaller nodes."""
+    passable = (nodes["feature"] != LEAF) & (nodes["rows"] >= min_split)
+    position, moving = np.zeros(len(features), np.int64), np.arange(len(features))
     for _ in range(levels):
+        moving = moving[passable[position[moving]]]
         if not moving.size:
             break
         node = position[moving]
-        goes_right = features.take(row_start[moving] + feature[node]) > threshold[node]
-        position[moving] = node = children[2 * node + goes_right]
-        moving = moving.compress(passable[node])
-    return value[position].reshape(roots.size, len(features))
+        goes_right = features[moving, nodes["feature"][node]] > nodes["threshold"][node]
+        position[moving] = np.where(goes_right, nodes["right"][node], nodes["left"][node])
+    return nodes["value"][position]
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

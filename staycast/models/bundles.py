@@ -1,0 +1,83 @@
+"""*Bundles*: runs of trees that share one copy of the rows.
+
+A copy per tree would multiply the shuffle by the number of trees, and a single copy would leave the work to
+one task. So each forest is cut into just enough bundles to occupy the cluster. A bundle is named after its
+first tree.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from staycast.functions.draws import bootstrap_draws
+from staycast.functions.sql import case, is_among, literal
+from staycast.models.params import ForestSpec
+from staycast.settings import task_count
+
+# A bundle's trees together have at most this many times a task's rows, which bounds the nodes it holds.
+_MAX_TREE_LOAD = 16
+
+_BUNDLES_PER_CORE = 2
+
+RowCounts = Mapping[str, int]
+
+
+@dataclass(frozen=True)
+class Bundles:
+    """The trees per bundle of each model, in ``sizes``. Models that had no training rows are not in it."""
+
+    specs: Mapping[str, ForestSpec]
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def plan(cls, specs: Mapping[str, ForestSpec], rows: RowCounts, task_rows: int, cores: int) -> "Bundles":
+        """Bundles of about equal work. Trees that may need a trunk go their own ways, one to a bundle."""
+        work = sum(count * specs[model].params.trees for model, count in rows.items())
+        per_bundle = min(work / (_BUNDLES_PER_CORE * cores), _MAX_TREE_LOAD * task_rows)
+        sizes = {model: 1 if count > task_rows else math.ceil(per_bundle / count) for model, count in rows.items()}
+        return cls(specs, sizes)
+
+    def count(self, model: str) -> int:
+        return math.ceil(self.specs[model].params.trees / self.sizes[model])
+
+    def deal(self, examples: DataFrame, rows: RowCounts, task_rows: int) -> DataFrame:
+        """A copy of each example per ``bundle``, at the root ``node``, with the bundle's ``last_tree``."""
+        copies = sum(count * self.count(model) for model, count in rows.items())
+        if copies > _MAX_TREE_LOAD * task_rows:
+            examples = examples.repartition(task_count(examples.sparkSession), "id")
+
+        def by_model(values: Mapping[str, int]) -> str:
+            return case(((f"model = {literal(model)}", value) for model, value in values.items()), otherwise=1)
+
+        trees = by_model({model: spec.params.trees for model, spec in self.specs.items()})
+        seed = by_model({model: spec.params.seed for model, spec in self.specs.items()})
+        size = by_model(self.sizes)
+        return (
+            examples.where(is_among("model", self.sizes))
+            .selectExpr("*", f"xxhash64(bigint({seed}), id) AS row_seed", "1L AS node")
+            .selectExpr("*", f"explode(sequence(0, {trees} - 1, {size})) AS bundle")
+            .selectExpr("*", f"least(bundle + {size}, {trees}) - 1 AS last_tree")
+        )
+
+    def spread(self, df: DataFrame, rows: RowCounts, task_rows: int, shard: str = "0") -> DataFrame:
+        """Shuffle dealt rows or branches so that each (bundle, node, shard) lies in one ``task``.
+
+        Bundles take tasks in turn. Hashing so few would leave some tasks with several and others with none,
+        and adaptive execution would merge tasks by their bytes rather than by their work.
+        """
+        spark = df.sparkSession
+        groups = sum(self.count(model) * math.ceil(count / task_rows) for model, count in rows.items())
+        tasks = min(max(groups, 1), max(task_count(spark), 4 * spark.sparkContext.defaultParallelism))
+        turns, earlier = [], 0
+        for model, size in self.sizes.items():
+            turns.append((f"model = {literal(model)}", f"{earlier} + bundle DIV {size}"))
+            earlier += self.count(model) if model in rows else 0
+        task = f"int(pmod({case(turns, otherwise=0)} + hash(node, {shard}), {tasks})) AS task"
+        return df.selectExpr("*", task).repartitionById(tasks, "task")
+
+
+def with_draws(dealt: DataFrame) -> DataFrame:
+    """Add ``draws``: how often each tree of the bundle draws the row."""
+    return dealt.withColumn("draws", bootstrap_draws("row_seed", "sequence(bundle, last_tree)"))

@@ -2,17 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from staycast.models.dataset import ModelData
-from staycast.models.forests import Forests, ForestSpec
-from staycast.models.params import ForestParams
+from staycast.functions.sql import derive_columns, is_among
+from staycast.models.dataset import EXAMPLE_COLUMNS, ModelData
+from staycast.models.forests import Forests
+from staycast.models.params import ForestParams, ForestSpec
 from staycast.models.search import grid_search
 from staycast.operators import metrics
 from staycast.operators.cohorts import BASE, LABEL, Cohort
-from staycast.sources.small import collect_bounded
+from staycast.sources.scratch import checkpoint
+from staycast.sources.small import pin_bounded
 
 Features = Mapping[Cohort, Sequence[str]]
 
@@ -26,14 +28,16 @@ def tune_on_base(data: ModelData, features: Sequence[str]) -> DataFrame:
 
 def predict_splits(forests: Forests, examples: DataFrame, splits: Sequence[str] = SCORED_SPLITS) -> DataFrame:
     """Predict the examples in these splits. Only training rows get out-of-bag figures."""
-    is_training = F.col("split") == "train"
-    scored = forests.predict(examples.where(F.col("split").isin(*splits)))
-    return scored.withColumns({name: F.when(is_training, F.col(name)) for name in ("oob_trees", "oob_prediction")})
+    return derive_columns(
+        forests.predict(examples.where(is_among("split", splits))),
+        oob_trees="if(split = 'train', oob_trees, NULL)",
+        oob_prediction="if(split = 'train', oob_prediction, NULL)",
+    )
 
 
 @dataclass(frozen=True)
 class CohortForests:
-    """Forests named after their cohorts, with the model-ready ``examples`` of those cohorts."""
+    """Forests named after their cohorts, with those cohorts' training and test ``examples``."""
 
     features: Features
     examples: DataFrame
@@ -49,7 +53,7 @@ class CohortForests:
     @classmethod
     def load(cls, data: ModelData, cohorts: Sequence[Cohort], path: str) -> "CohortForests":
         forests = Forests.load(data.clean.sparkSession, path)
-        features = {cohort: forests.layout.specs[cohort.name].features for cohort in cohorts}
+        features = {cohort: forests.specs[cohort.name].features for cohort in cohorts}
         return cls(features, _examples(data, features), forests)
 
     def predictions(self, splits: Sequence[str] = SCORED_SPLITS) -> DataFrame:
@@ -60,16 +64,18 @@ class CohortForests:
         """Errors per cohort on the ``train``, ``test`` and ``oob`` splits."""
         return metrics.split_metrics(self.predictions(), ["cohort"])
 
+    @cached_property
     def importances(self) -> DataFrame:
         """Each cohort's features with their importance and rank, and whether they pass the threshold."""
-        return metrics.rank_features(self.forests.importances().withColumnRenamed("model", "cohort"), ["cohort"])
+        ranked = metrics.rank_features(self.forests.importances().withColumnRenamed("model", "cohort"), ["cohort"])
+        return pin_bounded(ranked, sum(map(len, self.features.values())), "features")
 
     def important_features(self) -> dict[Cohort, list[str]]:
         """The sorted names of each cohort's features that pass the threshold."""
-        most = sum(map(len, self.features.values()))
-        kept = collect_bounded(self.importances().where("is_important"), most, "features")
-        return {cohort: sorted(row.feature for row in kept if row.cohort == cohort.name) for cohort in self.features}
+        kept = sorted(self.importances.where("is_important").collect(), key=lambda row: row.feature)
+        return {cohort: [row.feature for row in kept if row.cohort == cohort.name] for cohort in self.features}
 
 
 def _examples(data: ModelData, features: Features) -> DataFrame:
-    return data.examples(features).select("cohort", "admission_id", "split", LABEL, "model", "id", "label", "features")
+    used = data.examples(features).where(is_among("split", SCORED_SPLITS))
+    return checkpoint(used.selectExpr("cohort", "admission_id", "split", LABEL, *EXAMPLE_COLUMNS))

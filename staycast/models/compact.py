@@ -4,9 +4,10 @@ Their size is bounded by their depth, whatever the amount of data. They predict
 shuffle, so they also run inside a stream.
 """
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -14,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.models.dataset import feature_array
-from staycast.operators.encoding import OneHotEncoding, recode_categories
+from staycast.operators.encoding import Indicator, OneHotEncoding, recode_categories
 from staycast.operators.splitting import SEED
-from staycast.session import run_together
 from staycast.sources.folders import Folder
-from staycast.sources.small import small_table
 
 TREES = 50
 MAX_DEPTH = 8
 MIN_LEAF = 3
 
-_ROWS_PER_PARTITION = 20_000
+# Every partition sends its own histograms of all nodes, so partitions grow in size as well as in number.
+_ROWS_IN_ONE_PARTITION = 2_500
+
+_MANIFEST = "scorer.json"
 
 
 @dataclass(frozen=True)
@@ -47,26 +49,26 @@ class CompactForest:
 
         MLlib draws its samples by position, so the rows are first arranged by id to make the fit repeatable.
         """
-        partitions = math.ceil(examples.count() / _ROWS_PER_PARTITION)
+        rows = examples.select("id", "label", "features")
+        partitions = math.ceil(math.sqrt(rows.count() / _ROWS_IN_ONE_PARTITION))
         if not partitions:
             return cls(tuple(features), None)
-        arranged = examples.select("id", "label", "features").repartition(partitions, "id").sortWithinPartitions("id")
+        arranged = rows.repartition(partitions, "id").sortWithinPartitions("id")
         learner = RandomForestRegressor(
+            featuresCol="_vector",
             numTrees=trees,
             maxDepth=max_depth,
             minInstancesPerNode=MIN_LEAF,
             featureSubsetStrategy="onethird",
             seed=seed,
         )
-        return cls(tuple(features), learner.fit(_as_vectors(arranged)))
+        return cls(tuple(features), learner.fit(_with_vector(arranged)))
 
     def predict(self, examples: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction for each row's ``features`` as column ``name``."""
         if self.model is None:
             return examples.withColumn(name, F.lit(None).cast("double"))
-        columns = {self.model.featuresCol: "_vector", self.model.predictionCol: name}
-        vectors = examples.withColumn("_vector", array_to_vector("features"))
-        return self.model.transform(vectors, columns).drop("_vector")
+        return self.model.transform(_with_vector(examples), {self.model.predictionCol: name}).drop("_vector")
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the fall in squared error."""
@@ -77,36 +79,33 @@ class CompactForest:
 
 @dataclass(frozen=True)
 class StayScorer:
-    """All that is needed to predict from complete cohort rows: a forest, its features and their vocabulary."""
+    """All that is needed to predict from complete cohort rows: a forest, its features and their encoding."""
 
     forest: CompactForest
-    vocabulary: DataFrame
+    encoding: OneHotEncoding
 
     def score(self, stays: DataFrame) -> DataFrame:
         """Add ``predicted_hours`` to cohort rows, which come back recoded. The label is not needed."""
-        features = feature_array(self.forest.features, OneHotEncoding.from_vocabulary(self.vocabulary))
+        features = F.expr(feature_array(self.forest.features, self.encoding))
         encoded = recode_categories(stays).withColumn("features", features)
         return self.forest.predict(encoded, "predicted_hours").drop("features")
 
     def save(self, path: str) -> None:
         """Write everything to a new folder."""
-        spark = self.vocabulary.sparkSession
-        features = small_table(spark, [(self.forest.features,)], "features array<string>")
-        writes = {
-            "features": lambda: features.write.parquet(f"{path}/features"),
-            "vocabulary": lambda: self.vocabulary.coalesce(1).write.parquet(f"{path}/vocabulary"),
-        }
         if self.forest.model is not None:
-            writes["forest"] = lambda: self.forest.model.save(f"{path}/forest")
-        run_together(spark, writes)
+            self.forest.model.save(f"{path}/forest")
+        manifest = {"features": self.forest.features, **asdict(self.encoding)}
+        Folder(SparkSession.active(), path).write_text(_MANIFEST, json.dumps(manifest, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StayScorer":
-        features = spark.read.parquet(f"{path}/features").first().features
-        is_fitted = Folder(spark, path).holds("forest")
-        model = RandomForestRegressionModel.load(f"{path}/forest") if is_fitted else None
-        return cls(CompactForest(tuple(features), model), spark.read.parquet(f"{path}/vocabulary"))
+        folder = Folder(spark, path)
+        manifest = json.loads(folder.read_text(_MANIFEST))
+        model = RandomForestRegressionModel.load(f"{path}/forest") if folder.holds("forest") else None
+        indicators = tuple(Indicator(**indicator) for indicator in manifest["indicators"])
+        encoding = OneHotEncoding(tuple(manifest["columns"]), indicators)
+        return cls(CompactForest(tuple(manifest["features"]), model), encoding)
 
 
-def _as_vectors(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector("features"))
+def _with_vector(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("_vector", array_to_vector("features"))

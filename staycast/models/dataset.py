@@ -2,15 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.clinical import RARE_INDICATORS
-from staycast.functions.categories import first_match
+from staycast.functions.sql import case, derive_columns, is_among, quoted
 from staycast.operators.cohorts import COHORTS, LABEL, PROCEDURES, Cohort
-from staycast.operators.encoding import CATEGORIES, MAX_VOCABULARY, OneHotEncoding, fit_one_hot, recode_categories
+from staycast.operators.encoding import (
+    CATEGORIES,
+    MAX_VOCABULARY,
+    OneHotEncoding,
+    fit_one_hot,
+    recode_categories,
+)
 from staycast.operators.outliers import OutlierScreen
 from staycast.operators.splitting import train_test_split
 from staycast.session import run_together
@@ -30,24 +36,20 @@ NUMERIC_FEATURES = (
     "medication_duration_hours",
 )
 
-
-def is_in(cohort: Cohort) -> Column:
-    """Whether a row of stacked cohorts belongs to this one."""
-    return F.col("cohort") == cohort.name
+EXAMPLE_COLUMNS = ("model", "id", "label", "features")
 
 
 def fit_vocabulary(clean: DataFrame) -> DataFrame:
     """The shared vocabulary. It comes from the procedures cohort, the only one with every category."""
-    vocabulary = fit_one_hot(recode_categories(clean.where(is_in(PROCEDURES))))
+    vocabulary = fit_one_hot(recode_categories(clean.where(PROCEDURES.owns_row)))
     return pin_bounded(vocabulary, MAX_VOCABULARY, "category values")
 
 
 def cohort_split() -> Column:
     """Each stay's split, at its cohort's shares."""
-    return first_match(
-        (is_in(cohort), train_test_split("admission_id", cohort.train_share, cohort.test_share))
-        for cohort in COHORTS
-    )
+    train = case((cohort.owns_row, str(cohort.train_share)) for cohort in COHORTS)
+    test = case((cohort.owns_row, str(cohort.test_share)) for cohort in COHORTS)
+    return train_test_split("admission_id", F.expr(train), F.expr(test))
 
 
 def numeric_features(cohort: Cohort) -> tuple[str, ...]:
@@ -55,9 +57,10 @@ def numeric_features(cohort: Cohort) -> tuple[str, ...]:
     return (*NUMERIC_FEATURES, *(name for name in cohort.extra_columns if name not in CATEGORIES))
 
 
-def feature_array(names: Sequence[str], encoding: OneHotEncoding) -> Column:
-    """The named numeric columns and indicators of a recoded row, as the array that models take."""
-    return F.array(*(encoding.expressions.get(name, name) for name in names)).cast("array<float>")
+def feature_array(names: Sequence[str], encoding: OneHotEncoding) -> str:
+    """SQL for the array that models take: the named numeric columns and indicators of a recoded row."""
+    indicators = {indicator.name: indicator.sql for indicator in encoding.indicators}
+    return f"cast(array({', '.join(indicators.get(name, quoted(name)) for name in names)}) AS array<float>)"
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ class ModelData:
 
     @classmethod
     def fit(cls, clean: DataFrame) -> "ModelData":
-        fits = {"vocabulary": lambda: fit_vocabulary(clean), "screen": lambda: OutlierScreen.fit(clean)}
+        fits = {"vocabulary": partial(fit_vocabulary, clean), "screen": partial(OutlierScreen.fit, clean)}
         return cls(clean, **run_together(clean.sparkSession, fits))
 
     @cached_property
@@ -99,22 +102,22 @@ class ModelData:
     def model_ready(self, cohort: Cohort) -> DataFrame:
         """The cohort's inliers as a numeric table: ``admission_id``, the label and one column per feature."""
         categories = [name for name in CATEGORIES if name in cohort.columns]
-        rows = self.inliers.where(is_in(cohort))
-        return self.encoding.apply(rows.select("admission_id", LABEL, *numeric_features(cohort), *categories))
+        columns = ("admission_id", LABEL, *numeric_features(cohort), *categories)
+        return self.encoding.apply(self.inliers.where(cohort.owns_row).selectExpr(*columns))
 
     def tables(self) -> dict[str, DataFrame]:
         """What to store of the preparation: every cohort's numeric table, and the fitted values."""
         fitted = {"vocabulary": self.vocabulary, "outlier_statistics": self.screen.statistics}
-        return {f"{cohort.name}_model_ready": self.model_ready(cohort) for cohort in COHORTS} | fitted
+        numeric = {f"{cohort.name}_model_ready": self.model_ready(cohort) for cohort in COHORTS}
+        return numeric | {name: rows.coalesce(1) for name, rows in fitted.items()}
 
     def examples(self, features: Mapping[Cohort, Sequence[str]]) -> DataFrame:
         """The given cohorts' ``inliers`` as examples of a model per cohort, with the given features."""
-        arrays = ((is_in(cohort), feature_array(names, self.encoding)) for cohort, names in features.items())
-        return self.inliers.where(F.col("cohort").isin([cohort.name for cohort in features])).withColumns(
-            {
-                "model": F.col("cohort"),
-                "id": F.col("admission_id"),
-                "label": F.col(LABEL).cast("double"),
-                "features": first_match(arrays),
-            }
+        arrays = ((cohort.owns_row, feature_array(names, self.encoding)) for cohort, names in features.items())
+        return derive_columns(
+            self.inliers.where(is_among("cohort", (cohort.name for cohort in features))),
+            model="cohort",
+            id="admission_id",
+            label=f"double({LABEL})",
+            features=case(arrays),
         )

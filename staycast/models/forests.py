@@ -3,147 +3,87 @@
 The study needs hundreds of deep trees, a minimum node size and out-of-bag predictions. MLlib offers neither
 of the last two, and keeps every node in one process. Here a forest is never gathered in one place:
 
-1. Rows are dealt out to *bundles* of trees. The more rows there are, the fewer trees a bundle has.
-2. While a node has more than ``task_rows`` rows, it is split by distributed aggregation (``trunks``).
+1. Rows are dealt out to groups of trees (``bundles``).
+2. While a node has too many rows for one task, it is split by distributed aggregation (``trunks``).
 3. Rows are then shuffled by bundle and node, and each task finishes its subtrees (``branches``).
 
 Prediction sends rows the same way to meet the branches, and adds up the votes. Any number of forests train
-in the same jobs. The same rows and seed give the same forest on any cluster and from any file layout.
+in the same jobs. The same rows, seed and task limit give the same forest on any cluster and file layout.
 
 *Examples* are rows with a ``model`` name, a text ``id`` that is unique within the model, an ``array<float>``
-of finite ``features`` and, for training, a double ``label``.
+of finite ``features`` and, for training, a double ``label``. They are read several times.
 """
 
 import json
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.draws import bootstrap_draws
+from staycast.functions.sql import derive_columns, exprs, is_among
 from staycast.models import branches, trunks
-from staycast.models.branches import Growth, Pruning
-from staycast.models.params import DEEPEST, ForestParams
+from staycast.models.branches import LEAF, Pruning
+from staycast.models.bundles import Bundles, RowCounts, with_draws
+from staycast.models.params import DEEPEST, ForestParams, ForestSpec
 from staycast.models.trunks import NODE_KEY
 from staycast.session import run_together
+from staycast.settings import FOREST_TASK_ROWS
+from staycast.sources.folders import Folder
 from staycast.sources.scratch import checkpoint, stage
-from staycast.sources.small import collect_bounded, small_table
+from staycast.sources.small import small_table
 
 cloudpickle.register_pickle_by_value(branches)
 
-# The most (row, tree) pairs that one task grows at a time: about 150 MB of arrays at 50 features.
-TASK_ROWS = 250_000
-
-# Voting needs far less memory per pair than growing does.
-_VOTING_FACTOR = 4
-
 # Labels and predictions are handled in whole millionths, so sums do not depend on the order of addition.
 _UNITS = 1_000_000
 
+_MANIFEST = "forests.json"
+
 _BRANCH_SCHEMA = """model string, bundle int, node long, tree int, feature array<smallint>,
     threshold array<float>, left array<int>, right array<int>, value array<long>, rows array<int>,
     gain array<float>"""
 _VOTE_SCHEMA = "model string, id string, pruning long, trees long, total long, oob_trees long, oob_total long"
 
 
-@dataclass(frozen=True)
-class ForestSpec:
-    """A forest's feature names, in the order of the examples' arrays, and its settings."""
-
-    features: tuple[str, ...]
-    params: ForestParams
-
-    @property
-    def growth(self) -> Growth:
-        params = self.params
-        depth = params.depth_limit if self.features else 0
-        return Growth(depth, params.min_split, params.min_leaf, params.offered(len(self.features)), params.seed)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How the forests' work is divided. ``bundle_sizes`` lacks the models that had no training rows."""
-
-    specs: Mapping[str, ForestSpec]
-    bundle_sizes: Mapping[str, int]
-    task_rows: int
-
-    @classmethod
-    def plan(cls, specs: Mapping[str, ForestSpec], rows: Mapping[str, int], task_rows: int, cores: int) -> "Layout":
-        """Make bundles as large as a task allows, but small enough to give every core two of them."""
-        pairs = sum(count * specs[model].params.trees for model, count in rows.items())
-        per_bundle = min(task_rows, math.ceil(pairs / (2 * cores)))
-        return cls(specs, {model: max(per_bundle // count, 1) for model, count in rows.items()}, task_rows)
-
-    def bundle_count(self, model: str) -> int:
-        return math.ceil(self.specs[model].params.trees / self.bundle_sizes[model])
-
-    def deal(self, examples: DataFrame, rows: Mapping[str, int]) -> DataFrame:
-        """A copy of each example per ``bundle``, which is named after its first tree, at the root node."""
-        plan, bundles_before = [], 0
-        for model, size in self.bundle_sizes.items():
-            params = self.specs[model].params
-            plan.append((model, params.trees, params.seed, size, bundles_before))
-            bundles_before += self.bundle_count(model)
-        columns = "model string, trees int, seed long, bundle_size int, bundles_before long"
-        copies = sum(count * self.bundle_count(model) for model, count in rows.items())
-        if copies > self.task_rows:
-            examples = examples.repartition(_partition_count(examples, copies / self.task_rows), "id")
-        return (
-            examples.join(F.broadcast(small_table(examples.sparkSession, plan, columns)), "model")
-            .withColumns({"row_seed": F.xxhash64("seed", "id"), "node": F.lit(1).cast("long")})
-            .withColumn("bundle", F.explode(F.expr("sequence(0, trees - 1, bundle_size)")))
-        )
-
-    def group_count(self, rows: Mapping[str, int]) -> int:
-        """About how many (bundle, node) groups these rows will form."""
-        return sum(self.bundle_count(model) * math.ceil(count / self.task_rows) for model, count in rows.items())
-
-
 @dataclass(frozen=True)
 class Forests:
     """Fitted forests: the ``trunk`` levels, if any node needed them, and the table of ``branches``."""
 
-    layout: Layout
+    bundles: Bundles
     trunk: Sequence[DataFrame]
     branches: DataFrame
 
+    @property
+    def specs(self) -> Mapping[str, ForestSpec]:
+        return self.bundles.specs
+
     @classmethod
-    def fit(cls, examples: DataFrame, specs: Mapping[str, ForestSpec], task_rows: int = TASK_ROWS) -> "Forests":
+    def fit(cls, examples: DataFrame, specs: Mapping[str, ForestSpec]) -> "Forests":
         """Fit each model's forest to its examples, on bootstrap samples and by squared error."""
         spark = examples.sparkSession
-        rows = _rows_per_model(examples, list(specs))
-        layout = Layout.plan(specs, rows, task_rows, spark.sparkContext.defaultParallelism)
-        target = F.rint(F.col("label") * _UNITS).alias("target")
-        weight = F.when(F.col("bundle_size") == 1, _draws("bundle")).cast("double")
-        dealt = layout.deal(examples.select("model", "id", "features", target), rows).withColumn("weight", weight)
-        drawn = dealt.where("weight IS NULL OR weight > 0")
+        rows, task_rows = _rows_per_model(examples, specs), FOREST_TASK_ROWS.of(spark)
+        bundles = Bundles.plan(specs, rows, task_rows, spark.sparkContext.defaultParallelism)
+        targets = examples.selectExpr("model", "id", "features", f"rint(label * {_UNITS}) AS target")
+        dealt, trunk = bundles.deal(targets, rows, task_rows), []
+
+        if large := {model: specs[model] for model, count in rows.items() if count > task_rows}:
+            dealt = with_draws(dealt).where("array_max(draws) > 0")
+            trunk = trunks.grow_trunks(dealt.where(is_among("model", large)), large, task_rows)
+        leaves = [level.where("feature IS NULL") for level in trunk]
+        if trunk:
+            dealt = trunks.route(dealt, trunk).join(reduce(DataFrame.union, leaves), NODE_KEY, "left_anti")
 
         growth = {model: spec.growth for model, spec in specs.items()}
-        trunk = []
-        if large := [model for model, count in rows.items() if count > task_rows]:
-            settings = small_table(
-                spark,
-                [(model, len(specs[model].features), *growth[model]) for model in large],
-                "model string, feature_count int, max_depth int, min_split int, min_leaf int, offered int, seed long",
-            )
-            trunk = trunks.grow_trunks(drawn.where(F.col("model").isin(large)), settings, task_rows)
-
-        leaves = [level.where("feature IS NULL") for level in trunk]
-        unfinished = trunks.route(drawn, trunk)
-        if leaves:
-            unfinished = unfinished.join(reduce(DataFrame.union, leaves), NODE_KEY, "left_anti")
-        groups = _with_draws(unfinished.repartition(_partition_count(examples, layout.group_count(rows)), *NODE_KEY))
         grown = (
-            groups.select(*NODE_KEY, "features", "target", "draws")
-            .groupBy(*NODE_KEY)
+            with_draws(bundles.spread(dealt, rows, task_rows))
+            .selectExpr("task", *NODE_KEY, "features", "target", "draws")
+            .groupBy("task", *NODE_KEY)
             .applyInArrow(lambda group: branches.grow_group(group, growth), _BRANCH_SCHEMA)
         )
-        return cls(layout, trunk, checkpoint(reduce(DataFrame.union, map(trunks.as_leaves, leaves), grown)))
+        return cls(bundles, trunk, checkpoint(reduce(DataFrame.union, map(trunks.as_leaves, leaves), grown)))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the mean of all trees as ``prediction``. It is null for a model that had no training rows.
@@ -151,7 +91,7 @@ class Forests:
         Also adds ``oob_trees``, the trees whose sample would leave the row out, and their mean,
         ``oob_prediction``. For a training row that is a prediction made without having seen it.
         """
-        most_trees = max(spec.params.trees for spec in self.layout.specs.values())
+        most_trees = max(spec.params.trees for spec in self.specs.values())
         votes = self._vote(examples, [Pruning(most_trees, DEEPEST, 0)]).drop("pruning")
         return examples.join(votes, ["model", "id"], "left")
 
@@ -177,41 +117,38 @@ class Forests:
 
         A model's importances sum to 1, or are all 0 if no tree has a split.
         """
-        splits = self.branches.select("model", "tree", F.inline(F.arrays_zip("feature", "gain")))
+        splits = self.branches.selectExpr("model", "tree", "inline(arrays_zip(feature, gain)) AS (position, gain)")
         for level in self.trunk:
             splits = splits.union(level.select("model", "bundle", "feature", "gain"))
-        gains = splits.where(F.col("feature") != branches.LEAF).groupBy("model", "tree", "feature").sum("gain")
-        tree_share = F.col("sum(gain)") / F.sum("sum(gain)").over(Window.partitionBy("model", "tree"))
-        shares = gains.select("model", F.col("feature").alias("position"), tree_share.alias("share"))
-
-        names = small_table(
-            self.branches.sparkSession,
-            [(model, *named) for model, spec in self.layout.specs.items() for named in enumerate(spec.features)],
-            "model string, position int, feature string",
+        shares = (
+            splits.where(f"position != {LEAF}")
+            .groupBy("model", "tree", "position")
+            .agg(F.expr("sum(gain) / sum(sum(gain)) OVER (PARTITION BY model, tree) AS share"))
+            .groupBy("model", "position")
+            .agg(F.expr("sum(share) / sum(sum(share)) OVER (PARTITION BY model) AS share"))
         )
-        summed = shares.groupBy("model", "position").agg(F.sum("share").alias("share"))
-        importance = F.coalesce(F.col("share") / F.sum("share").over(Window.partitionBy("model")), F.lit(0.0))
-        named = names.join(summed, ["model", "position"], "left")
-        return named.select("model", "feature", importance.alias("importance"))
+        listed = [(model, *named) for model, spec in self.specs.items() for named in enumerate(spec.features)]
+        names = small_table(self.branches.sparkSession, listed, "model string, position int, feature string")
+        named_shares = names.join(shares, ["model", "position"], "left")
+        return named_shares.selectExpr("model", "feature", "coalesce(share, 0) AS importance")
 
     def save(self, path: str) -> None:
         """Write the forests with their feature names and settings to a new folder."""
         spark = self.branches.sparkSession
-        manifest = json.dumps({"layout": asdict(self.layout), "trunk_levels": len(self.trunk)})
-        writes = {f"trunk/{depth}": level.write.parquet for depth, level in enumerate(self.trunk)}
-        writes["branches"] = self.branches.write.parquet
-        writes["manifest"] = small_table(spark, [(manifest,)], "value string").write.text
-        run_together(spark, {part: partial(write, f"{path}/{part}") for part, write in writes.items()})
+        parts = {f"trunk/{depth}": level for depth, level in enumerate(self.trunk)} | {"branches": self.branches}
+        run_together(spark, {part: partial(df.write.parquet, f"{path}/{part}") for part, df in parts.items()})
+        manifest = asdict(self.bundles) | {"trunk_levels": len(self.trunk)}
+        Folder(spark, path).write_text(_MANIFEST, json.dumps(manifest, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forests":
-        manifest = json.loads(spark.read.text(f"{path}/manifest").first().value)
+        manifest = json.loads(Folder(spark, path).read_text(_MANIFEST))
         specs = {
             model: ForestSpec(tuple(spec["features"]), ForestParams(**spec["params"]))
-            for model, spec in manifest["layout"]["specs"].items()
+            for model, spec in manifest["specs"].items()
         }
         return cls(
-            Layout(**manifest["layout"] | {"specs": specs}),
+            Bundles(specs, manifest["sizes"]),
             [spark.read.parquet(f"{path}/trunk/{depth}") for depth in range(manifest["trunk_levels"])],
             spark.read.schema(_BRANCH_SCHEMA).parquet(f"{path}/branches"),
         )
@@ -220,62 +157,46 @@ class Forests:
         """The forests with the trunk nodes at ``depth`` turned into leaves."""
         if depth == len(self.trunk):
             return self
-        above = self.branches.where(F.col("node") < 2 ** (depth + 1))
+        above = self.branches.where(f"node < {2 ** (depth + 1)}")
         new_leaves = trunks.as_leaves(self.trunk[depth].where("feature IS NOT NULL"))
         return replace(self, trunk=self.trunk[:depth], branches=above.union(new_leaves))
 
     def _vote(self, examples: DataFrame, prunings: list[Pruning]) -> DataFrame:
-        layout = self.layout
-        rows = _rows_per_model(examples, list(layout.bundle_sizes))
-        arriving = trunks.route(layout.deal(examples.select("model", "id", "features"), rows), self.trunk)
-        arriving, voters = self._shard(arriving, rows)
+        bundles = self.bundles
+        rows, task_rows = _rows_per_model(examples, bundles.sizes), FOREST_TASK_ROWS.of(examples.sparkSession)
+        dealt = bundles.deal(examples.select("model", "id", "features"), rows, task_rows)
+        sides = self._shard(trunks.route(dealt, self.trunk), rows, task_rows)
+        arriving, voters = (bundles.spread(side, rows, task_rows, "shard") for side in sides)
 
-        group, partitions = [*NODE_KEY, "shard"], _partition_count(examples, layout.group_count(rows))
-        arriving = _with_draws(arriving.repartition(partitions, *group)).select(*group, "id", "features", "draws")
+        group = ["task", *NODE_KEY, "shard"]
         votes = (
-            arriving.groupBy(*group)
-            .cogroup(voters.repartition(partitions, *group).groupBy(*group))
-            .applyInArrow(lambda rows, grown: branches.vote_group(rows, grown, prunings), _VOTE_SCHEMA)
+            with_draws(arriving)
+            .selectExpr(*group, "id", "features", "draws")
+            .groupBy(*group)
+            .cogroup(voters.groupBy(*group))
+            .applyInArrow(lambda arrived, grown: branches.vote_group(arrived, grown, prunings), _VOTE_SCHEMA)
         )
-        return votes.groupBy("model", "id", "pruning").agg(
-            (F.sum("total") / F.sum("trees") / _UNITS).alias("prediction"),
-            F.sum("oob_trees").cast("int").alias("oob_trees"),
-            (F.try_divide(F.sum("oob_total"), F.sum("oob_trees")) / _UNITS).alias("oob_prediction"),
+        means = exprs(
+            f"sum(total) / sum(trees) / {_UNITS} AS prediction",
+            "int(sum(oob_trees)) AS oob_trees",
+            f"try_divide(sum(oob_total), sum(oob_trees)) / {_UNITS} AS oob_prediction",
         )
+        return votes.groupBy("model", "id", "pruning").agg(*means)
 
-    def _shard(self, arriving: DataFrame, rows: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+    def _shard(self, arriving: DataFrame, rows: RowCounts, task_rows: int) -> tuple[DataFrame, DataFrame]:
         """Divide the rows at overcrowded branches into shards, and copy those branches to each shard."""
-        voters, limit = self.branches.drop("gain"), _VOTING_FACTOR * self.layout.task_rows
-        if all(count * self.layout.bundle_sizes[model] <= limit for model, count in rows.items()):
-            return arriving.withColumn("shard", F.lit(0)), voters.withColumn("shard", F.lit(0))
-        needed = arriving.groupBy(*NODE_KEY).agg(F.ceil(F.sum("bundle_size") / limit).cast("int").alias("shards"))
-        crowded, shards = stage(needed.where("shards > 1")), F.coalesce("shards", F.lit(1))
+        voters = self.branches.where(is_among("model", rows))
+        if all(count <= task_rows for count in rows.values()):
+            return derive_columns(arriving, shard="0"), derive_columns(voters, shard="0")
+        needed = arriving.groupBy(*NODE_KEY).agg(F.expr(f"int(ceil(count(*) / {task_rows})) AS shards"))
+        crowded = stage(needed.where("shards > 1"))
+        arriving, voters = (side.join(crowded, NODE_KEY, "left").fillna(1, "shards") for side in (arriving, voters))
         return (
-            arriving.join(crowded, NODE_KEY, "left").withColumn("shard", F.pmod(F.hash("id"), shards)),
-            voters.join(crowded, NODE_KEY, "left").withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))),
+            derive_columns(arriving, shard="pmod(hash(id), shards)"),
+            derive_columns(voters, shard="explode(sequence(0, shards - 1))"),
         )
 
 
-def _rows_per_model(examples: DataFrame, models: list[str]) -> dict[str, int]:
-    counts = examples.where(F.col("model").isin(models)).groupBy("model").count()
-    return dict(sorted(collect_bounded(counts, len(models), "models")))
-
-
-def _draws(tree):
-    return bootstrap_draws(F.col("row_seed"), F.col(tree) if isinstance(tree, str) else tree)
-
-
-def _with_draws(dealt: DataFrame) -> DataFrame:
-    """Add ``draws``: how often each tree of the bundle draws the row."""
-    trees = F.expr("sequence(bundle, least(bundle + bundle_size, trees) - 1)")
-    return dealt.withColumn("draws", F.transform(trees, lambda tree: _draws(tree)))
-
-
-def _partition_count(df: DataFrame, pieces: float) -> int:
-    """A partition per piece of work, up to what the cluster is set up for.
-
-    The count is stated because adaptive execution would merge partitions by their bytes, not by their work.
-    """
-    spark = df.sparkSession
-    most = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(min(math.ceil(pieces), most), 1)
+def _rows_per_model(examples: DataFrame, models: Iterable[str]) -> dict[str, int]:
+    """The number of examples of each of the models that has any."""
+    return dict(sorted(examples.where(is_among("model", models)).groupBy("model").count().collect()))

@@ -4,6 +4,7 @@ import math
 from dataclasses import dataclass
 from typing import Literal
 
+from staycast.models.branches import Growth
 from staycast.operators.splitting import SEED
 
 UNLIMITED = 0
@@ -14,8 +15,11 @@ DEEPEST = 60
 
 @dataclass(frozen=True)
 class ForestParams:
-    """``min_split`` rows are needed to split a node and ``min_leaf`` on each side, counting a row once
-    however often it was drawn. ``max_features`` says how many features each split may choose from."""
+    """How a forest is grown.
+
+    ``min_split`` rows are needed to split a node and ``min_leaf`` on each side, counting a row once however
+    often it was drawn. ``max_features`` says how many features each split may choose from.
+    """
 
     trees: int = 100
     max_depth: int = UNLIMITED
@@ -39,5 +43,21 @@ class ForestParams:
         return feature_count if self.max_features == "all" else math.isqrt(feature_count)
 
 
+@dataclass(frozen=True)
+class ForestSpec:
+    """A forest's feature names, in the order of the examples' arrays, and its settings."""
+
+    features: tuple[str, ...]
+    params: ForestParams
+
+    @property
+    def growth(self) -> Growth:
+        params = self.params
+        depth, offered = params.depth_limit if self.features else 0, params.offered(len(self.features))
+        return Growth(depth, params.min_split, params.min_leaf, offered, params.seed)
+
+
+DEFAULT_PARAMS = ForestParams()
+
 # The settings that won the search on a real hospital's base cohort, used where no search is run.
 TUNED_PARAMS = ForestParams(trees=300, max_depth=20, min_split=10, min_leaf=1)

@@ -4,79 +4,77 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.sql import derive_columns, literal
 from staycast.models.branches import Pruning
-from staycast.models.forests import TASK_ROWS, Forests, ForestSpec
-from staycast.models.params import UNLIMITED, ForestParams
-from staycast.operators.metrics import mean_squared_error
+from staycast.models.forests import Forests
+from staycast.models.params import DEFAULT_PARAMS, UNLIMITED, ForestParams, ForestSpec
+from staycast.operators.metrics import MEAN_SQUARED_ERROR
 from staycast.operators.splitting import fold_number
+from staycast.sources.scratch import checkpoint
 from staycast.sources.small import pin_bounded, small_table
 
 SEARCHED = ("trees", "max_depth", "min_split", "min_leaf")
 
 # The candidates of the study: tree count, depth, rows to split a node and rows per leaf.
 GRID = tuple(
-    ForestParams(*values, max_features="sqrt") for values in product((100, 300), (UNLIMITED, 20), (2, 10), (1, 4))
+    ForestParams(*values, max_features="sqrt")
+    for values in product((100, 300), (UNLIMITED, 20), (2, 10), (1, 4))
 )
 
+_TRIAL_SCHEMA = "model string, pruning int, fold int, trees int, max_depth int, min_split int, min_leaf int"
+
 
 def grid_search(
-    examples: DataFrame,
-    features: Sequence[str],
-    grid: Sequence[ForestParams] = GRID,
-    folds: int = 3,
-    task_rows: int = TASK_ROWS,
+    examples: DataFrame, features: Sequence[str], grid: Sequence[ForestParams] = GRID, folds: int = 3
 ) -> DataFrame:
     """Cross-validate every candidate on the same folds. See ``rank_candidates`` for the result.
 
     Candidates that differ only in tree count, depth and minimum split are prunings of one forest. So only
     the largest of each such family is grown, once per fold, and all in the same jobs: 6 forests, not 48.
     """
+    if len({(candidate.max_features, candidate.seed) for candidate in grid}) != 1:
+        raise ValueError(f"candidates may differ only in {', '.join(SEARCHED)}")
     families = {}
     for candidate in grid:
-        families.setdefault((candidate.min_leaf, candidate.max_features, candidate.seed), []).append(candidate)
+        families.setdefault(candidate.min_leaf, []).append(candidate)
     prunings = list(dict.fromkeys(map(_as_pruning, grid)))
 
     specs, held_out, trials = {}, [], []
-    for (family, candidates), fold in product(enumerate(families.values()), range(folds)):
-        model = f"family {family}, fold {fold}"
+    for (min_leaf, candidates), fold in product(families.items(), range(folds)):
+        model = f"leaves of {min_leaf}, fold {fold}"
         specs[model] = ForestSpec(tuple(features), _containing_all(candidates))
-        held_out.append(F.struct(F.lit(model).alias("model"), F.lit(fold).alias("held_out")))
+        held_out.append(f"{literal(model)}, {fold}")
         for candidate in candidates:
             values = (getattr(candidate, name) for name in SEARCHED)
             trials.append((model, prunings.index(_as_pruning(candidate)), fold, *values))
 
-    folded = examples.select("id", "label", "features", fold_number("id", folds).alias("fold"))
-    copies = folded.select("*", F.inline(F.array(*held_out)))
-    forests = Forests.fit(copies.where("fold != held_out"), specs, task_rows)
+    folded = checkpoint(examples.select("id", "label", "features", fold_number("id", folds).alias("fold")))
+    copies = folded.selectExpr("*", f"stack({len(held_out)}, {', '.join(held_out)}) AS (model, held_out)")
+    forests = Forests.fit(copies.where("fold != held_out"), specs)
     scored = forests.predict_pruned(copies.where("fold = held_out"), prunings)
-    errors = scored.groupBy("model", "pruning").agg(mean_squared_error().alias("mse"))
-
-    columns = "model string, pruning int, fold int, " + ", ".join(f"{name} int" for name in SEARCHED)
-    fold_errors = small_table(examples.sparkSession, trials, columns).join(errors, ["model", "pruning"], "left")
-    return pin_bounded(rank_candidates(fold_errors), len(grid), "candidates")
+    errors = scored.groupBy("model", "pruning").agg(F.expr(f"{MEAN_SQUARED_ERROR} AS mse"))
+    tried = small_table(examples.sparkSession, trials, _TRIAL_SCHEMA).join(errors, ["model", "pruning"], "left")
+    return pin_bounded(rank_candidates(tried.coalesce(1)), len(grid), "candidates").coalesce(1)
 
 
-def rank_candidates(fold_errors: DataFrame, default: ForestParams = ForestParams()) -> DataFrame:
+def rank_candidates(fold_errors: DataFrame, default: ForestParams = DEFAULT_PARAMS) -> DataFrame:
     """From each candidate's ``mse`` per ``fold``: ``fold_mse``, ``mean_mse`` and its root ``cv_rmse``.
 
     ``is_best`` marks the one with the lowest error, the simpler on a tie, and ``is_default`` the default.
     """
-    by_fold = F.array_sort(F.collect_list(F.struct("fold", "mse")))["mse"]
-    candidates = fold_errors.groupBy(*SEARCHED).agg(by_fold.alias("fold_mse"))
-    mean_mse = F.expr(
-        "try_divide(aggregate(array_compact(fold_mse), 0D, (sum, mse) -> sum + mse), size(array_compact(fold_mse)))"
-    )
-    simplest_first = ["trees", F.desc("max_depth"), F.desc("min_split"), F.desc("min_leaf")]
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("mean_mse"), *simplest_first))
-    return candidates.withColumn("mean_mse", mean_mse).withColumns(
-        {
-            "cv_rmse": F.sqrt("mean_mse"),
-            "is_best": place == 1,
-            "is_default": F.array(*SEARCHED) == F.lit([getattr(default, name) for name in SEARCHED]),
-        }
+    # Folds are added in their own order, so that candidates with the same errors tie exactly.
+    fold_mse = F.expr("array_sort(collect_list(struct(fold, mse))).mse AS fold_mse")
+    known = "array_compact(fold_mse)"
+    mean_mse = f"try_divide(aggregate({known}, 0D, (sum, mse) -> sum + mse), size({known})) AS mean_mse"
+    preference = "mean_mse NULLS LAST, trees, max_depth DESC, min_split DESC, min_leaf DESC"
+    return derive_columns(
+        fold_errors.groupBy(*SEARCHED).agg(fold_mse).selectExpr("*", mean_mse),
+        cv_rmse="sqrt(mean_mse)",
+        is_best=f"row_number() OVER (ORDER BY {preference}) = 1",
+        is_default=" AND ".join(f"{name} = {getattr(default, name)}" for name in SEARCHED),
     )
 
 

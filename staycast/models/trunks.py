@@ -5,13 +5,16 @@ al., VLDB 2009). Each level is a stored table of nodes, and rows find their node
 turn. Node 1 is a root and node n has the children 2n and 2n + 1. Trees with a trunk are one to a bundle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.sql import derive_columns, exprs
 from staycast.models.branches import LEAF
+from staycast.models.params import ForestSpec
 from staycast.sources.scratch import stage
+from staycast.sources.small import small_table
 
 NODE_KEY = ["model", "bundle", "node"]
 
@@ -23,19 +26,23 @@ _LARGE_LEVEL = 250_000
 
 _SUMS = ("rows", "weight", "total")
 
+_SETTINGS_SCHEMA = """model string, feature_count int,
+    max_depth int, min_split int, min_leaf int, offered int, seed long"""
 
-def grow_trunks(drawn: DataFrame, settings: DataFrame, task_rows: int) -> list[DataFrame]:
+
+def grow_trunks(drawn: DataFrame, specs: Mapping[str, ForestSpec], task_rows: int) -> list[DataFrame]:
     """Split nodes until each has at most ``task_rows`` rows or is a leaf, and return the levels.
 
-    ``drawn`` has one row per tree and sampled row: the node key, ``features``, ``target`` and ``weight``.
-    ``settings`` has each model's growth limits and ``feature_count``. A level has each node's ``value``,
-    and unless it is a leaf, its ``feature``, ``threshold`` and ``gain``.
+    ``drawn`` has one row per tree and sampled row: the node key, ``features``, ``target`` and ``draws``. A
+    level has each node's ``value``, and unless it is a leaf, its ``feature``, ``threshold`` and ``gain``.
     """
-    sums = [F.count("*").alias("rows"), F.sum("weight").alias("weight"), F.sum("total").alias("total")]
-    drawn = drawn.select(*NODE_KEY, "features", "weight", (F.col("weight") * F.col("target")).alias("total"))
+    listed = [(model, len(spec.features), *spec.growth) for model, spec in specs.items()]
+    settings = small_table(drawn.sparkSession, listed, _SETTINGS_SCHEMA)
+    sums = exprs("count(*) AS rows", "sum(weight) AS weight", "sum(weight * target) AS total")
+    drawn = drawn.selectExpr(*NODE_KEY, "features", "target", "double(draws[0]) AS weight")
     nodes, levels = drawn.groupBy(*NODE_KEY).agg(*sums), []
     while True:
-        crowded = stage(nodes.where(F.col("rows") > task_rows))
+        crowded = stage(nodes.where(f"rows > {task_rows}"))
         node_count = crowded.count()
         if not node_count:
             return levels
@@ -44,26 +51,23 @@ def grow_trunks(drawn: DataFrame, settings: DataFrame, task_rows: int) -> list[D
             drawn = stage(drawn)
 
         bins = (
-            drawn.select("*", F.posexplode("features").alias("feature", "x"))
-            .where(F.col("x") != 0)
-            .groupBy(*NODE_KEY, "feature", _bin_edge(F.col("x")).alias("edge"))
+            drawn.selectExpr("*", "posexplode(features) AS (feature, x)")
+            .where("x != 0")
+            .groupBy(*NODE_KEY, "feature", F.expr(f"{_bin_edge('x')} AS edge"))
             .agg(*sums)
         )
-        may_split = (F.col("max_depth") > len(levels)) & (F.col("rows") >= F.col("min_split"))
-        cuts = _best_cuts(bins, crowded.join(settings, "model").where(may_split))
-        value = F.round(F.col("total") / F.col("weight")).cast("long")
-        level = stage(crowded.join(cuts, NODE_KEY, "left").withColumn("value", value))
-        levels.append(level)
-        drawn, nodes = route(drawn, [level]), _children(level)
+        splittable = crowded.join(settings, "model").where(f"max_depth > {len(levels)} AND rows >= min_split")
+        decided = crowded.join(_best_cuts(bins, splittable), NODE_KEY, "left")
+        levels.append(stage(derive_columns(decided, value="bigint(rint(total / weight))")))
+        drawn, nodes = route(drawn, levels[-1:]), _children(levels[-1])
 
 
 def route(rows: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Move each row's ``node`` down through the levels, to the branch or leaf that it reaches."""
     for level in levels:
-        cuts = level.where("feature IS NOT NULL").select(*NODE_KEY, "feature", "threshold")
-        child = F.expr("2 * node + int(features[feature] > threshold)")
-        moved = rows.join(cuts, NODE_KEY, "left").withColumn("node", F.coalesce(child, "node"))
-        rows = moved.drop("feature", "threshold")
+        cuts = level.where("feature IS NOT NULL").selectExpr(*NODE_KEY, "feature", "threshold")
+        child = "coalesce(2 * node + int(features[feature] > threshold), node)"
+        rows = derive_columns(rows.join(cuts, NODE_KEY, "left"), node=child).drop("feature", "threshold")
     return rows
 
 
@@ -82,10 +86,11 @@ def as_leaves(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _bin_edge(value: Column) -> Column:
+def _bin_edge(value: str) -> str:
     """The value rounded up to ``THRESHOLD_BITS`` significant bits. Such bins need no fitting."""
-    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) - (THRESHOLD_BITS - 1))
-    return F.ceil(value / step) * step
+    step = f"pow(2, floor(log2(abs({value}))) - {THRESHOLD_BITS - 1})"
+    is_exact = f"{value} = rint({value}) AND abs({value}) <= {2**THRESHOLD_BITS}"
+    return f"if({is_exact}, {value}, ceil({value} / {step}) * {step})"
 
 
 def _best_cuts(bins: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -94,37 +99,33 @@ def _best_cuts(bins: DataFrame, nodes: DataFrame) -> DataFrame:
     Zeros, most of the indicator values, are not binned. So each bin is summed with those farther from zero
     to give one side of a cut, and the other side is what remains of the node.
     """
-    is_negative = F.col("edge") < 0
-    inward = Window.partitionBy(*NODE_KEY, "feature", is_negative).orderBy(F.abs("edge").desc())
-    threshold = F.when(is_negative, F.col("edge")).otherwise(F.lead("edge", default=0.0).over(inward))
-    sides = bins.select(
+    inward = f"OVER (PARTITION BY {', '.join(NODE_KEY)}, feature, edge < 0 ORDER BY abs(edge) DESC)"
+    sides = bins.selectExpr(
         *NODE_KEY,
         "feature",
         "edge",
-        threshold.alias("threshold"),
-        *(F.sum(name).over(inward).alias(f"outer_{name}") for name in _SUMS),
+        f"if(edge < 0, edge, lead(edge, 1, 0) {inward}) AS threshold",
+        *(f"sum({name}) {inward} AS outer_{name}" for name in _SUMS),
     )
-    left_sums = {f"left_{name}": F.expr(f"if(edge < 0, outer_{name}, {name} - outer_{name})") for name in _SUMS}
+    left_sums = {f"left_{name}": f"if(edge < 0, outer_{name}, {name} - outer_{name})" for name in _SUMS}
     gain = """pow(try_divide(left_total, left_weight) - try_divide(total - left_total, weight - left_weight), 2)
-              * left_weight * (weight - left_weight) / weight"""
-    cut = F.struct("gain", "threshold", *left_sums)
+              * left_weight * (weight - left_weight) / weight AS gain"""
     per_feature = (
-        sides.join(nodes, NODE_KEY)
-        .withColumns(left_sums)
-        .withColumn("gain", F.expr(gain))
+        derive_columns(sides.join(nodes, NODE_KEY), **left_sums)
+        .selectExpr("*", gain)
         .where("least(left_rows, rows - left_rows) >= min_leaf AND gain > 0")
         .groupBy(*NODE_KEY, "feature", "feature_count", "offered", "seed")
-        .agg(F.max(cut).alias("cut"))
+        .agg(F.max(F.struct("gain", "threshold", *left_sums)).alias("cut"))
     )
 
     # Features take turns in each node's own random order. Later ones count only if no offered one can cut.
-    turn = F.expr(
-        """size(filter(sequence(0, feature_count - 1),
-                       other -> xxhash64(seed, bundle, node, other) < xxhash64(seed, bundle, node, feature)))"""
-    )
-    preference = F.struct(F.expr("greatest(turn, offered - 1)"), -F.col("cut.gain"), "turn")
-    best = F.min_by(F.struct("feature", "cut.*"), preference).alias("best")
-    return per_feature.withColumn("turn", turn).groupBy(*NODE_KEY).agg(best).select(*NODE_KEY, "best.*")
+    turn = """size(filter(
+        sequence(0, feature_count - 1),
+        other -> xxhash64(seed, bundle, node, other) < xxhash64(seed, bundle, node, feature)
+    ))"""
+    best = "min_by(struct(feature, cut.*), struct(greatest(turn, offered - 1), -cut.gain, turn)) AS best"
+    chosen = derive_columns(per_feature, turn=turn).groupBy(*NODE_KEY).agg(F.expr(best))
+    return chosen.select(*NODE_KEY, "best.*")
 
 
 def _children(level: DataFrame) -> DataFrame:

@@ -1,99 +1,113 @@
 """Matching a patient's readings to stays by time.
 
 A stay's *band* runs from a few days before admission until discharge, ends included. Readings carry no
-stay id, so they belong to every stay of their patient whose band holds them. Both operators match on
-patient and week, which spreads a patient with a huge history over the calendar. A stay takes part in each
-week that its band touches.
+stay id, so they belong to every stay of their patient whose band holds them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from staycast.clinical import READING_LOOKBACK_DAYS
-from staycast.functions.durations import days, time_bucket
-
-BAND_KEY = ("patient_id", "admission_time", "discharge_time")
-WEEK_DAYS = 7
+from staycast.functions.sql import exprs
+from staycast.operators.skew import following, hot_keys, previous, scan, sum_before
 
 # At the same instant a band opens before a reading and closes after it.
 _OPENS, _READING, _CLOSES = -1, 0, 1
 
 
+def hot_patients(admission: DataFrame, vital: DataFrame) -> list[str]:
+    """The patients with too many stays and readings for one task."""
+    return hot_keys(admission.select("patient_id").union(vital.select("patient_id")), "patient_id")
+
+
 def band_join(stays: DataFrame, readings: DataFrame, lookback_days: int = READING_LOOKBACK_DAYS) -> DataFrame:
-    """One row per stay and reading in its band: the stay's columns, then the reading's."""
-    start = _band_start(lookback_days)
+    """One row per stay and reading in its band: the stay's columns, then the reading's.
+
+    They meet by patient and week, a stay in each week that its band touches. That spreads a patient with a
+    huge history over the calendar, and compares a stay only with the readings of its own time.
+    """
+    weeks = f"explode(sequence({_week('_opens')}, {_week('discharge_time')})) AS _week"
     return (
-        _weeks_of_bands(stays, start)
-        .join(_week_of_readings(readings), ["patient_id", "_week"])
-        .where(F.col("chartdate").between(start, F.col("discharge_time")))
-        .drop("_week")
+        _with_band(stays, lookback_days)
+        .selectExpr("*", weeks)
+        .join(readings.selectExpr("*", f"{_week('chartdate')} AS _week"), ["patient_id", "_week"])
+        .where(_in_band("chartdate"))
+        .drop("_opens", "_week")
     )
 
 
 def summarize_bands(
     stays: DataFrame,
     readings: DataFrame,
+    hot: Sequence[str],
     *,
     sums: Sequence[str] = (),
     earliest: Sequence[str] = (),
     latest: Sequence[str] = (),
     lookback_days: int = READING_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Aggregate the readings in each distinct band, without ever pairing stays with readings.
+    """Aggregate the readings in each stay's band, without ever pairing stays with readings.
 
-    ``readings`` has one row per patient and ``chartdate``. The result has the ``BAND_KEY`` columns, the
-    totals of ``sums``, and the first or last non-null value of each column in ``earliest`` or ``latest``.
+    ``readings`` has one row per patient and ``chartdate``, and ``hot`` lists the ``hot_patients``. The
+    result has the ``admission_id`` of each stay with a band, the totals of ``sums``, and the first or last
+    non-null value of each column in ``earliest`` or ``latest``.
 
-    Band ends are sorted in among the readings. A total is then the running sum where the band closes
-    less the running sum where it opens, and the first and last values are the nearest ones inward.
+    Band ends are sorted in among the readings. A total is then the running sum where the band closes less
+    the running sum where it opens, and the first and last values are the nearest ones inward.
     """
-    start, end = _band_start(lookback_days), F.col("discharge_time")
-    sides = [_OPENS, _CLOSES] if sums or latest else [_OPENS]
-    band_ends = (
-        _weeks_of_bands(stays.select(*BAND_KEY).distinct(), start)
-        .withColumn("_side", F.explode(F.lit(sides)))
-        .withColumn("chartdate", F.when(F.col("_side") == _OPENS, start).otherwise(end))
+    both_ends = bool(sums or latest)
+    ends = f"2, _opens, {_OPENS}, discharge_time, {_CLOSES}" if both_ends else f"1, _opens, {_OPENS}"
+    band_ends = _with_band(stays, lookback_days).selectExpr(
+        "patient_id", "admission_id", "_opens", "discharge_time", f"stack({ends}) AS (chartdate, _side)"
     )
+    values = (f"{name} AS _own_{name}" for name in (*sums, *earliest, *latest))
     timeline = (
-        _week_of_readings(readings.select("patient_id", "chartdate", *sums, *earliest, *latest))
-        .withColumns({name: _dated(name) for name in (*earliest, *latest)} | {"_side": F.lit(_READING)})
+        readings.where("patient_id IS NOT NULL AND chartdate IS NOT NULL")
+        .selectExpr("patient_id", "chartdate", f"{_READING} AS _side", *values)
         .unionByName(band_ends, allowMissingColumns=True)
     )
 
-    week = Window.partitionBy("patient_id", "_week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    forward, backward = week.orderBy("chartdate", "_side"), week.orderBy(F.desc("chartdate"), F.desc("_side"))
-    seen_from_ends = timeline.withColumns(
-        {name: F.coalesce(F.sum(name).over(forward), F.lit(0)) for name in sums}
-        | {name: F.min(name).over(backward) for name in earliest}
-        | {name: F.max(name).over(forward) for name in latest}
-    ).where(F.col("_side") != _READING)
-
-    def in_band(name: str) -> Column:
-        return F.when(F.col(name)["chartdate"].between(start, end), F.col(name))
-
-    return seen_from_ends.groupBy(*BAND_KEY).agg(
-        *(F.sum(F.col(name) * F.col("_side")).alias(name) for name in sums),
-        *(F.min(in_band(name))["value"].alias(name) for name in earliest),
-        *(F.max(in_band(name))["value"].alias(name) for name in latest),
+    looks = {name: sum_before(f"_own_{name}") for name in sums}
+    looks |= {name: following(_dated(f"_own_{name}")) for name in earliest}
+    looks |= {name: previous(_dated(f"_own_{name}")) for name in latest}
+    seen_from_ends = (
+        scan(timeline, ["patient_id"], ["chartdate", "_side", "admission_id"], looks, hot)
+        .where(f"_side != {_READING}")
+        .selectExpr(
+            "patient_id",
+            "admission_id",
+            *(f"_side * {name} AS {name}" for name in sums),
+            *(_inward(name, _OPENS) for name in earliest),
+            *(_inward(name, _CLOSES) for name in latest),
+        )
     )
+    if both_ends:
+        seen_from_ends = seen_from_ends.groupBy("patient_id", "admission_id").agg(
+            *exprs(*(f"sum({name}) AS {name}" for name in sums)),
+            *exprs(*(f"max({name}) AS {name}" for name in (*earliest, *latest))),
+        )
+    return seen_from_ends.drop("patient_id")
+
+
+def _with_band(stays: DataFrame, lookback_days: int) -> DataFrame:
+    """The stays that have a band, with the time at which it ``_opens``."""
+    banded = stays.selectExpr("*", f"admission_time - INTERVAL '{lookback_days:d}' DAY AS _opens")
+    return banded.where("patient_id IS NOT NULL AND _opens <= discharge_time")
 
 
-def _band_start(lookback_days: int) -> Column:
-    return F.col("admission_time") - days(lookback_days)
+def _in_band(time: str) -> str:
+    return f"{time} >= _opens AND {time} <= discharge_time"
 
 
-def _dated(name: str) -> Column:
-    return F.when(F.col(name).isNotNull(), F.struct("chartdate", F.col(name).alias("value")))
+def _week(time: str) -> str:
+    return f"unix_date(date({time})) DIV 7"
 
 
-def _weeks_of_bands(stays: DataFrame, start: Column) -> DataFrame:
-    end = F.col("discharge_time")
-    weeks = F.sequence(time_bucket(start, WEEK_DAYS), time_bucket(end, WEEK_DAYS))
-    return stays.where(F.col("patient_id").isNotNull() & (start <= end)).withColumn("_week", F.explode(weeks))
+def _dated(value: str) -> str:
+    return f"if({value} IS NULL, NULL, struct(chartdate, {value} AS value))"
 
 
-def _week_of_readings(readings: DataFrame) -> DataFrame:
-    placed = readings.where("patient_id IS NOT NULL AND chartdate IS NOT NULL")
-    return placed.withColumn("_week", time_bucket(F.col("chartdate"), WEEK_DAYS))
+def _inward(name: str, side: int) -> str:
+    """The dated value that this end of a band sees, if it lies within the band."""
+    return f"if(_side = {side} AND {_in_band(f'{name}.chartdate')}, {name}.value, NULL) AS {name}"

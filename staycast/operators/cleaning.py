@@ -1,57 +1,62 @@
 """Which admissions are fit for analysis, judged by their times and their service records."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from staycast.functions.durations import duration_hours, stay_duration
+from staycast.functions.durations import STAY_TIMES, duration_hours
+from staycast.functions.sql import all_filled, case, derive_columns, exprs, literal, quoted
 from staycast.sources.schemas import ADMISSION
 
 STAY_COLUMNS = ("patient_id", *(name for name in ADMISSION.used_columns if name != "patient_id"))
 
+# False, not null, if a time is missing.
+NEGATIVE_STAY = "coalesce(discharge_time < admission_time, false)"
 
-def is_negative_stay() -> Column:
-    """Whether discharge comes before admission. False, not null, if a time is missing."""
-    return F.coalesce(F.col("discharge_time") < F.col("admission_time"), F.lit(False))
+# What can be wrong with a stay's service records. The first that applies counts.
+SERVICE_PROBLEMS = {
+    "no_service": "service_rows = 0",
+    "lone_transfer": "service_rows = 1 AND first_rows = 0",
+    "no_first_service": "first_rows = 0",
+    "several_first_services": "first_rows > 1",
+}
 
 
 def drop_negative_stays(admission: DataFrame) -> DataFrame:
     """Remove stays discharged before admission. Zero-length stays and those with a missing time remain."""
-    return admission.where(~is_negative_stay())
+    return admission.where(f"NOT {NEGATIVE_STAY}")
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Remove the rows with any null. Unlike ``dropna``, each column's test can be pushed down to its scan."""
+    return df.where(all_filled(map(quoted, df.columns)))
 
 
 def finished_stays(admission: DataFrame) -> DataFrame:
     """Stays with both times in the right order, with their length in ``hours``."""
-    finished = admission.where(F.col("admission_time") <= F.col("discharge_time"))
-    return finished.withColumn("hours", duration_hours(stay_duration()).cast("double"))
+    finished = admission.where("admission_time <= discharge_time")
+    return finished.withColumn("hours", duration_hours(*STAY_TIMES).cast("double"))
 
 
 def first_service(service: DataFrame) -> DataFrame:
     """The services that stays began in: assignments with no previous service. A stay may have several."""
-    first_rows = service.where(F.col("previous_service").isNull())
-    return first_rows.select("admission_id", F.col("current_service").alias("first_service"))
+    first_rows = service.where("previous_service IS NULL")
+    return first_rows.selectExpr("admission_id", "current_service AS first_service")
 
 
 def summarize_services(service: DataFrame) -> DataFrame:
     """Per stay: its ``service_rows``, the ``first_rows`` among them and the least ``first_service``."""
-    is_first = F.col("previous_service").isNull()
-    return service.groupBy("admission_id").agg(
-        F.count("*").alias("service_rows"),
-        F.count_if(is_first).alias("first_rows"),
-        F.min(F.when(is_first, F.col("current_service"))).alias("first_service"),
+    summary = exprs(
+        "count(*) AS service_rows",
+        "count_if(previous_service IS NULL) AS first_rows",
+        "min(current_service) FILTER (WHERE previous_service IS NULL) AS first_service",
     )
+    return service.groupBy("admission_id").agg(*summary)
 
 
 def with_service_problem(admission: DataFrame, service: DataFrame) -> DataFrame:
     """Add each stay's service summary and its ``problem``, which is null for one first assignment."""
-    rows, first_rows = F.col("service_rows"), F.col("first_rows")
-    problem = (
-        F.when(rows == 0, "no_service")
-        .when(_is_lone_transfer(), "lone_transfer")
-        .when(first_rows == 0, "no_first_service")
-        .when(first_rows > 1, "several_first_services")
-    )
     summarized = admission.join(summarize_services(service), "admission_id", "left")
-    return summarized.fillna(0, ["service_rows", "first_rows"]).withColumn("problem", problem)
+    problem = case((applies, literal(name)) for name, applies in SERVICE_PROBLEMS.items())
+    return derive_columns(summarized.fillna(0, ["service_rows", "first_rows"]), problem=problem)
 
 
 def sound_stays(admission: DataFrame, service: DataFrame) -> DataFrame:
@@ -60,14 +65,10 @@ def sound_stays(admission: DataFrame, service: DataFrame) -> DataFrame:
     Cleaning removes negative stays, stays without a service record, and stays whose only record is a
     transfer from a service that they were never assigned to.
     """
-    usable_records = summarize_services(service).where(~_is_lone_transfer())
+    usable_records = summarize_services(service).where(f"NOT ({SERVICE_PROBLEMS['lone_transfer']})")
     return drop_negative_stays(admission).join(usable_records, "admission_id")
 
 
 def clean_admissions(admission: DataFrame, service: DataFrame) -> DataFrame:
     """The sound stays, with just the admission columns that the cohorts use."""
-    return sound_stays(admission, service).select(*STAY_COLUMNS)
-
-
-def _is_lone_transfer() -> Column:
-    return (F.col("service_rows") == 1) & (F.col("first_rows") == 0)
+    return sound_stays(admission, service).selectExpr(*STAY_COLUMNS)

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.categories import CodeMatch, procedure_category
-from staycast.functions.durations import duration_hours, interval_seconds, stay_duration
+from staycast.functions.durations import STAY_TIMES, duration_hours, seconds_between
+from staycast.functions.sql import all_filled, derive_columns, exprs, literal
 from staycast.operators import cleaning, events, readings
-from staycast.operators.bands import BAND_KEY, band_join, summarize_bands
+from staycast.operators.bands import band_join, hot_patients, summarize_bands
 from staycast.operators.duplicates import dedup_keep_first
-from staycast.operators.readmissions import with_readmission
-from staycast.operators.skew import lookup_join
+from staycast.operators.readmissions import TIMELINE_COLUMNS, with_readmission
+from staycast.operators.skew import hot_keys, lookup_join
 from staycast.sources.records import StayRecords
 
 LABEL = "duration_hours"
@@ -59,6 +60,11 @@ class Cohort:
     def table_name(self) -> str:
         return f"{self.name}_cohort"
 
+    @property
+    def owns_row(self) -> str:
+        """The SQL condition that a row of stacked cohorts belongs to this one."""
+        return f"cohort = {literal(self.name)}"
+
 
 BASE = Cohort("base", train_share=0.3)
 VITALS = Cohort("vitals", readings.BODY_COLUMNS)
@@ -67,33 +73,35 @@ PROCEDURES = Cohort("procedures", ("procedure_category",))
 COHORTS = (BASE, VITALS, BP, PROCEDURES)
 
 
-def stay_features(records: StayRecords, missing_drg: events.MissingScores = "zero") -> DataFrame:
-    """The base cohort's columns, once per stay, with the least of its first services.
+def stay_features(
+    records: StayRecords, hot: Sequence[str], missing_drg: events.MissingScores = "zero"
+) -> DataFrame:
+    """The base cohort's columns once per stay, with the least of its ``first_rows`` first services.
 
-    Readmission looks at all sound stays, including those that then drop out for want of a first service,
-    a patient record or DRG scores. Only ids and times go through its windows; the wide rows are shuffled
-    once, for all joins on the stay id together.
+    Readmission looks at all sound stays, including those that then drop out for want of a first service or
+    of DRG scores. Only ids and times are shuffled by patient; the wide rows are shuffled once, for all joins
+    on the stay id together. ``hot`` lists the patients with too many stays for one task.
     """
-    timeline = records.admission.select("admission_id", "patient_id", "admission_time", "discharge_time")
+    timeline = cleaning.sound_stays(records.admission.selectExpr(*TIMELINE_COLUMNS), records.service)
+    people = records.patient.selectExpr("patient_id", "age", "gender")
     history = (
-        with_readmission(cleaning.sound_stays(timeline, records.service))
-        .where(F.col("first_rows") > 0)
-        .join(records.patient, "patient_id")
-        .select("admission_id", "first_service", "readmission_status", "age", "gender")
+        with_readmission(timeline.join(people, "patient_id"), hot)
+        .where("first_rows > 0")
+        .selectExpr("admission_id", "first_rows", "first_service", "readmission_status", "age", "gender")
     )
     stays = records.admission.join(history, "admission_id")
     stays = events.attach_event_totals(stays, records.procedures_icd, records.diagnoses_icd, records.emar)
     stays = events.attach_drg(stays, records.drg_code, missing_drg)
-    length = stay_duration()
-    lengths = {"duration_seconds": interval_seconds(length), LABEL: duration_hours(length)}
-    return stays.withColumns(lengths).select(*BASE_COLUMNS)
+    lengths = {"duration_seconds": seconds_between(*STAY_TIMES), LABEL: duration_hours(*STAY_TIMES)}
+    return stays.withColumns(lengths).selectExpr(*BASE_COLUMNS, "first_rows")
 
 
 def base_cohort(records: StayRecords, missing_drg: events.MissingScores = "zero") -> DataFrame:
     """One row per sound stay of a known patient and service that it began in."""
-    stays = stay_features(records, missing_drg).drop("first_service")
-    rows = lookup_join(cleaning.first_service(records.service), stays, ["admission_id"], "inner")
-    return rows.select(*BASE_COLUMNS)
+    stays = stay_features(records, hot_keys(records.admission, "patient_id"), missing_drg)
+    services = cleaning.first_service(records.service)
+    rows = lookup_join(services, stays.drop("first_service"), "admission_id", "inner")
+    return rows.selectExpr(*BASE_COLUMNS)
 
 
 def panel_cohort(base: DataFrame, panels: DataFrame) -> DataFrame:
@@ -104,7 +112,7 @@ def panel_cohort(base: DataFrame, panels: DataFrame) -> DataFrame:
 def procedures_cohort(base: DataFrame, procedures: DataFrame, match: CodeMatch = "text") -> DataFrame:
     """One row per base row and primary ICD-9 procedure of its stay."""
     categorized = base.join(_procedure_categories(procedures, match), "admission_id")
-    return categorized.select(*base.columns, "procedure_category")
+    return categorized.selectExpr(*base.columns, "procedure_category")
 
 
 def all_cohorts(base: DataFrame, vital: DataFrame, procedures: DataFrame) -> dict[Cohort, DataFrame]:
@@ -119,18 +127,19 @@ def all_cohorts(base: DataFrame, vital: DataFrame, procedures: DataFrame) -> dic
 
 def base_rows_of_stay(records: StayRecords, admission_id: str | None) -> DataFrame:
     """The base cohort rows of one stay. Only that stay's events and its patient's stays are processed."""
-    is_stay = F.col("admission_id") == admission_id
-    owner = records.admission.where(is_stay).select("patient_id")
+    is_wanted = F.col("admission_id") == admission_id
+    stay = records.admission.where(is_wanted).select("patient_id").first()
+    is_owner = F.col("patient_id") == (stay.patient_id if stay else None)
     narrowed = replace(
         records,
-        admission=records.admission.where(F.col("patient_id") == owner.scalar()),
-        patient=records.patient.where(F.col("patient_id") == owner.scalar()),
-        diagnoses_icd=records.diagnoses_icd.where(is_stay),
-        procedures_icd=records.procedures_icd.where(is_stay),
-        emar=records.emar.where(is_stay),
-        drg_code=records.drg_code.where(is_stay),
+        admission=records.admission.where(is_owner),
+        patient=records.patient.where(is_owner),
+        diagnoses_icd=records.diagnoses_icd.where(is_wanted),
+        procedures_icd=records.procedures_icd.where(is_wanted),
+        emar=records.emar.where(is_wanted),
+        drg_code=records.drg_code.where(is_wanted),
     )
-    return base_cohort(narrowed).where(is_stay)
+    return base_cohort(narrowed).where(is_wanted)
 
 
 def patient_order(cohort: DataFrame) -> list[Column]:
@@ -143,54 +152,69 @@ def sort_stays(cohort: DataFrame) -> DataFrame:
     return cohort.orderBy(*patient_order(cohort))
 
 
-def first_rows(cohort: DataFrame, count_as: str | None = None) -> DataFrame:
-    """Each stay's first row of a cohort, without ``chartdate``."""
-    return dedup_keep_first(cohort, ["admission_id"], _row_order(cohort), count_as).drop("chartdate")
-
-
 def clean_cohort(cohort: DataFrame) -> DataFrame:
     """Each stay's first row, if that is complete. A later complete row does not save the stay."""
-    return first_rows(cohort).dropna()
+    first_rows = dedup_keep_first(cohort, ["admission_id"], _row_order(cohort))
+    return cleaning.drop_incomplete(first_rows.drop("chartdate"))
 
 
 def stack(tables: Mapping[Cohort, DataFrame]) -> DataFrame:
     """Several cohorts as one table, told apart by ``cohort``. Columns that one lacks are null."""
-    labelled = (rows.select(F.lit(cohort.name).alias("cohort"), "*") for cohort, rows in tables.items())
+    labelled = (rows.selectExpr(f"{literal(cohort.name)} AS cohort", "*") for cohort, rows in tables.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
-def clean_cohorts(records: StayRecords, vital: DataFrame | None, cohorts: Sequence[Cohort]) -> DataFrame:
-    """The stack of the clean cohorts, straight from the raw tables.
+def first_rows(
+    records: StayRecords, vital: DataFrame | None, cohorts: Sequence[Cohort], counted: bool = False
+) -> DataFrame:
+    """The stack of every stay's first row in each of the cohorts, straight from the raw tables.
 
-    It equals cleaning each full cohort, but picks every stay's first panel and procedure directly. So the
-    work stays linear even for a patient whose stays and readings would match in vast numbers. ``vital``
-    is needed only for the vitals and bp cohorts.
+    It picks a stay's first panel and procedure directly, so the work stays linear even for a patient whose
+    stays and readings would match in vast numbers. If ``counted``, ``stay_rows`` says how many rows the stay
+    has in the full cohort. ``vital`` is needed only for the vitals and bp cohorts.
     """
-    stays = stay_features(records).dropna()
+    measured = [cohort.name for cohort in (VITALS, BP) if cohort in cohorts]
+    hot = hot_patients(records.admission, vital) if measured else hot_keys(records.admission, "patient_id")
+
+    # What a cohort adds to a stay comes as a struct named after it, and how often as <cohort>_matches.
+    stays = derive_columns(stay_features(records, hot), base="true", base_matches="1")
     if PROCEDURES in cohorts:
-        categories = _procedure_categories(records.procedures_icd, "text").groupBy("admission_id")
-        least = F.struct(F.min("procedure_category").alias("procedure_category"))
-        stays = stays.join(categories.agg(least.alias(PROCEDURES.name)), "admission_id", "left")
-    if measured := [cohort.name for cohort in (VITALS, BP) if cohort in cohorts]:
-        panels = summarize_bands(records.admission, readings.pivot_all_readings(vital), earliest=measured)
-        stays = lookup_join(stays, panels, BAND_KEY)
+        stays = stays.join(_first_procedures(records.procedures_icd), "admission_id", "left")
+    if measured:
+        tallies = {f"{name}_matches": f"int({name} IS NOT NULL)" for name in measured if counted}
+        panels = derive_columns(readings.pivot_all_readings(vital), **tallies)
+        first_panels = summarize_bands(records.admission, panels, hot, sums=list(tallies), earliest=measured)
+        stays = stays.join(first_panels, "admission_id", "left")
 
     memberships, extras = [], []
     for cohort in cohorts:
-        complete = F.lit(True)
-        for name in cohort.extra_columns:
-            value = F.col(f"{cohort.name}.{name}")
-            complete &= value.isNotNull()
-            extras.append(F.when(F.col("cohort") == cohort.name, value).alias(name))
-        memberships.append(F.when(complete, cohort.name))
-    members = stays.withColumn("cohort", F.explode(F.array(*memberships))).where("cohort IS NOT NULL")
-    return members.select("cohort", *BASE_COLUMNS, *extras)
+        rows = f"first_rows * {cohort.name}_matches" if counted else "1"
+        memberships.append(f"{literal(cohort.name)}, if({cohort.name} IS NULL, 0, {rows})")
+        extras += (f"if({cohort.owns_row}, {cohort.name}.{name}, NULL) AS {name}" for name in cohort.extra_columns)
+    return (
+        stays.selectExpr("*", f"stack({len(cohorts)}, {', '.join(memberships)}) AS (cohort, stay_rows)")
+        .where("stay_rows > 0")
+        .selectExpr("cohort", *BASE_COLUMNS, *extras, *(["stay_rows"] if counted else []))
+    )
+
+
+def clean_cohorts(records: StayRecords, vital: DataFrame | None, cohorts: Sequence[Cohort]) -> DataFrame:
+    """The stack of what ``clean_cohort`` leaves of each cohort, without building the full cohorts."""
+    extras_filled = (f"({cohort.owns_row} AND {all_filled(cohort.extra_columns)})" for cohort in cohorts)
+    complete = f"{all_filled(BASE_COLUMNS)} AND ({' OR '.join(extras_filled)})"
+    return first_rows(records, vital, cohorts).where(complete)
 
 
 def _row_order(cohort: DataFrame) -> list[str]:
     return [name for name in ROW_ORDER if name in cohort.columns]
 
 
-def _procedure_categories(procedures: DataFrame, match: CodeMatch) -> DataFrame:
-    category = procedure_category(F.col("icd_code"), match).alias("procedure_category")
+def _procedure_categories(procedures: DataFrame, match: CodeMatch = "text") -> DataFrame:
+    category = procedure_category("icd_code", match).alias("procedure_category")
     return events.primary_procedures(procedures).select("admission_id", category)
+
+
+def _first_procedures(procedures: DataFrame) -> DataFrame:
+    first = "struct(min(procedure_category) AS procedure_category) AS procedures"
+    by_stay = _procedure_categories(procedures).groupBy("admission_id")
+    return by_stay.agg(*exprs(first, "count(*) AS procedures_matches"))

@@ -1,66 +1,79 @@
 """CSV deliveries: judging their lines and turning the good ones into typed rows."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.categories import first_match
+from staycast.functions.sql import case, derive_columns, exprs, is_among, literal
 from staycast.functions.text import csv_fields, parse_integer, parse_timestamp, value_kind
 from staycast.sources.schemas import IMPORT_LINE, INTEGER, RAW_TABLES, TIME, Table
 from staycast.sources.scratch import stage
 
-LOADED = "loaded"
-HEADER = "header"
+_KEYED_TABLES = [table for table in RAW_TABLES if table.key]
 
-_PARSERS = {INTEGER: parse_integer, TIME: parse_timestamp}
+_LAYOUT_TYPE = "struct<names: array<string>, widths: array<int>, times: array<int>, integers: array<int>, key: int>"
 
 
-def check_lines(lines: DataFrame, tables: Sequence[Table] = RAW_TABLES) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` and the ``verdict`` that it earns on its own. Works on streams too.
 
     The verdict is the first that applies of ``header``, ``unknown_table``, ``bad_shape``, ``bad_value``,
     ``too_wide``, ``null_key`` and ``loaded``.
     """
-    by_table = ((F.col("target_table") == table.name, _verdict(table)) for table in tables)
-    verdict = first_match([(F.col("line_no") == 1, HEADER), *by_table]).otherwise("unknown_table")
-    return _with_fields(lines).withColumn("verdict", verdict)
+    has_bad_value = _any_unparsed("layout.times", parse_timestamp) | _any_unparsed("layout.integers", parse_integer)
+    overflows = "zip_with(fields, layout.widths, (field, width) -> length(field) > width)"
+    verdict = (
+        F.when(F.expr("line_no = 1"), "header")
+        .when(F.expr("layout IS NULL"), "unknown_table")
+        .when(F.expr("array_size(fields) IS DISTINCT FROM array_size(layout.names)"), "bad_shape")
+        .when(has_bad_value, "bad_value")
+        .when(F.expr(f"array_contains({overflows}, true)"), "too_wide")
+        .when(F.expr("fields[layout.key] = ''"), "null_key")
+        .otherwise("loaded")
+    )
+    return _with_fields(lines).withColumn("verdict", verdict).drop("layout")
 
 
 def loaded_rows(checked: DataFrame, table: Table) -> DataFrame:
     """The valid lines of one table as ``line_id`` and its typed columns. Empty fields are null."""
-    valid = checked.where((F.col("target_table") == table.name) & (F.col("verdict") == LOADED))
-    typed = (_text(position).cast(field.type).alias(field.name) for position, field in enumerate(table.fields))
-    return valid.select("line_id", *typed)
+    typed = (
+        f"cast(nullif({_field(table, field.name)}, '') AS {field.type.simpleString()}) AS {field.name}"
+        for field in table.fields
+    )
+    return checked.where(f"{_is_for(table)} AND verdict = 'loaded'").selectExpr("line_id", *typed)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines to quarantine, as delivered, with their verdict."""
-    return checked.where(~F.col("verdict").isin(LOADED, HEADER)).select(*IMPORT_LINE.columns, "verdict")
+    return checked.where("verdict NOT IN ('loaded', 'header')").selectExpr(*IMPORT_LINE.columns, "verdict")
 
 
 def latest_per_key(rows: DataFrame, table: Table) -> DataFrame:
     """Of loaded rows with the same primary key, the last delivered. Tables without a key keep all rows."""
     if not table.key:
         return rows
-    return rows.groupBy(table.key).agg(F.max_by(F.struct("*"), "line_id").alias("latest")).select("latest.*")
+    return rows.groupBy(table.key).agg(F.expr("max_by(struct(*), line_id) AS latest")).select("latest.*")
 
 
-def merge_rows(stored: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    """Apply loaded rows to a table: they replace whole rows by primary key, or else are appended.
+def apply_rows(stored: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
+    """Apply loaded rows to a table: they replace whole rows by primary key, or else are appended."""
+    kept = stored.join(rows, table.key, "left_anti") if table.key else stored
+    return kept.unionByName(latest_per_key(rows, table).drop("line_id"))
 
-    The added ``outcome`` of each row is ``kept``, ``updated`` or ``inserted``.
-    """
-    old, new = stored.select(*table.columns), latest_per_key(rows, table).select(*table.columns)
-    if not table.key:
-        return old.withColumn("outcome", F.lit("kept")).union(new.withColumn("outcome", F.lit("inserted")))
-    paired = old.select(table.key, F.struct("*").alias("old")).join(
-        new.select(table.key, F.struct("*").alias("new")), table.key, "full"
+
+def upsert_rows(stored: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
+    """Replace or insert ``rows``, one per key, and add each row's ``outcome``: kept, updated or inserted."""
+    whole_row = f"struct({', '.join(table.columns)})"
+    outcome = case([("new IS NULL", "'kept'"), ("old IS NULL", "'inserted'")], otherwise="'updated'")
+    return (
+        stored.selectExpr(table.key, f"{whole_row} AS old")
+        .join(rows.selectExpr(table.key, f"{whole_row} AS new"), table.key, "full")
+        .selectExpr("coalesce(new, old) AS merged", f"{outcome} AS outcome")
+        .select("merged.*", "outcome")
     )
-    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    merged = paired.select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
-    return merged.select("row.*", "outcome")
 
 
 @dataclass(frozen=True)
@@ -71,34 +84,36 @@ class Delivery:
 
     @classmethod
     def parse(cls, lines: DataFrame) -> "Delivery":
-        shelf = F.when(F.col("verdict") == LOADED, F.col("target_table")).otherwise("not_loaded")
-        return cls(stage(check_lines(lines).withColumn("shelf", shelf), partition_by=["shelf"]))
+        may_be_rejected = f"verdict != 'loaded' OR {is_among('target_table', _names(_KEYED_TABLES))}"
+        shelved = derive_columns(
+            check_lines(lines),
+            shelf="if(verdict = 'loaded', target_table, 'not_loaded')",
+            line_text=f"if({may_be_rejected}, line_text, NULL)",
+        )
+        return cls(stage(shelved, partition_by=["shelf"]))
 
     def rows(self, table: Table) -> DataFrame:
         """The typed rows to load into the table, with their ``line_id``."""
-        return latest_per_key(loaded_rows(self.checked.where(F.col("shelf") == table.name), table), table)
+        return latest_per_key(loaded_rows(self.checked.where(is_among("shelf", [table.name])), table), table)
 
-    def valid_lines(self) -> DataFrame:
-        """The lines that are valid on their own, in the form that ``loaded_rows`` takes."""
-        return self.checked.where(F.col("verdict") == LOADED).select("line_id", "target_table", "fields", "verdict")
+    def valid_lines(self, tables: Sequence[Table]) -> DataFrame:
+        """These tables' lines that are valid on their own, in the form that ``loaded_rows`` takes."""
+        shelves = self.checked.where(is_among("shelf", _names(tables)))
+        return shelves.selectExpr("line_id", "shelf AS target_table", "fields", "verdict")
 
     def verdicts(self) -> DataFrame:
         """All lines with their final verdict, and the ``patient_id`` of loaded ones.
 
         A valid line is ``superseded`` if a later valid line has the same primary key.
         """
-        keyed = {table.name: _text(table.columns.index(table.key)) for table in RAW_TABLES if table.key}
-        has_key = F.col("shelf").isin(*keyed)
-        contenders = self.checked.where(has_key)
-        winners = contenders.groupBy("shelf", _by_shelf(keyed)).agg(F.max("line_id").alias("line_id"))
-        decided = (
-            contenders.drop("verdict")
-            .join(winners.select("line_id", F.lit(LOADED).alias("verdict")), "line_id", "left")
-            .fillna("superseded", ["verdict"])
-        )
-        patient_id = _by_shelf({table.name: _text(table.columns.index("patient_id")) for table in RAW_TABLES})
-        lines = self.checked.where(~has_key).unionByName(decided)
-        return lines.withColumn("patient_id", F.when(F.col("verdict") == LOADED, patient_id))
+        has_key = is_among("shelf", _names(_KEYED_TABLES))
+        contenders = self.checked.where(has_key).drop("verdict")
+        key = case((_is_for(table), _field(table, table.key)) for table in _KEYED_TABLES)
+        winners = contenders.groupBy("shelf", F.expr(key)).agg(F.expr("max(line_id) AS line_id"))
+        decided = contenders.join(winners.selectExpr("line_id", "'loaded' AS verdict"), "line_id", "left")
+        lines = self.checked.where(f"NOT {has_key}").unionByName(decided.fillna("superseded", ["verdict"]))
+        patient_id = case((_is_for(table), _field(table, "patient_id")) for table in RAW_TABLES)
+        return derive_columns(lines, patient_id=f"if(verdict = 'loaded', nullif({patient_id}, ''), NULL)")
 
     def rejected(self) -> DataFrame:
         """The lines to quarantine, superseded ones included."""
@@ -107,56 +122,69 @@ class Delivery:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per delivered table and column: how many fields are of each kind, and the type that fits them all."""
-    names = first_match((F.col("target_table") == table.name, F.lit(table.columns)) for table in RAW_TABLES)
-    kinds = (
-        _with_fields(lines.where(F.col("line_no") != 1))
-        .where(F.array_size("fields") == F.array_size(names))
-        .select("target_table", F.posexplode("fields").alias("position", "field"))
-        .select("target_table", "position", value_kind(F.col("field")).alias("kind"))
+    tallies = exprs(
+        "count_if(kind = 'empty') AS empties",
+        "count_if(kind = 'integer') AS integers",
+        "count_if(kind = 'decimal') AS decimals",
+        "count_if(kind = 'timestamp') AS timestamps",
+        "count_if(kind = 'text') AS texts",
     )
-    tallies = {
-        "empties": "empty",
-        "integers": "integer",
-        "decimals": "decimal",
-        "timestamps": "timestamp",
-        "texts": "text",
-    }
-    counts = kinds.groupBy("target_table", "position").agg(
-        *(F.count_if(F.col("kind") == kind).alias(tally) for tally, kind in tallies.items())
+    counts = (
+        _with_fields(lines.where("line_no != 1"))
+        .where("array_size(fields) = array_size(layout.names)")
+        .withColumn("kinds", F.transform("fields", value_kind))
+        .selectExpr("target_table", "posexplode(kinds) AS (position, kind)")
+        .groupBy("target_table", "position")
+        .agg(*tallies)
     )
-    inferred = F.expr(
-        """CASE WHEN texts > 0 OR (timestamps > 0 AND integers + decimals > 0) THEN 'text'
-                WHEN timestamps > 0 THEN 'timestamp'
-                WHEN decimals > 0 THEN 'decimal'
-                WHEN integers > 0 THEN 'integer'
-                ELSE 'text' END"""
+    inferred_type = """CASE
+        WHEN texts > 0 OR (timestamps > 0 AND integers + decimals > 0) THEN 'text'
+        WHEN timestamps > 0 THEN 'timestamp'
+        WHEN decimals > 0 THEN 'decimal'
+        WHEN integers > 0 THEN 'integer'
+        ELSE 'text'
+    END AS inferred_type"""
+    return counts.withColumn("layout", _layout()).selectExpr(
+        "target_table",
+        "layout.names[position] AS column_name",
+        "* EXCEPT (target_table, position, layout)",
+        inferred_type,
     )
-    column_name = F.get(names, "position").alias("column_name")
-    return counts.select("target_table", column_name, *tallies, inferred.alias("inferred_type"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``. Filters cannot pass the generator, so they do not get their own copy of the parse."""
-    return lines.withColumn("fields", F.explode(F.array(csv_fields(F.col("line_text")))))
+    """Add ``fields`` and ``layout``. Filters cannot pass the generator, so the parse is never copied."""
+    parsed = F.struct(csv_fields(F.col("line_text")).alias("fields"), _layout().alias("layout"))
+    return lines.select("*", F.inline(F.array(parsed)))
+
+
+def _layout() -> Column:
+    """What a line's target table declares, with fields given by position. Null for an unknown table."""
+    layouts = {
+        table.name: {
+            "names": table.columns,
+            "widths": [field.width for field in table.fields],
+            "times": [position for position, field in enumerate(table.fields) if field.type == TIME],
+            "integers": [position for position, field in enumerate(table.fields) if field.type == INTEGER],
+            "key": table.columns.index(table.key) if table.key else None,
+        }
+        for table in RAW_TABLES
+    }
+    return F.try_element_at(F.from_json(F.lit(json.dumps(layouts)), f"map<string, {_LAYOUT_TYPE}>"), "target_table")
+
+
+def _any_unparsed(positions: str, parse: Callable[[Column], Column]) -> Column:
+    texts = F.expr(f"transform({positions}, position -> fields[position])")
+    return F.exists(texts, lambda text: (text != "") & parse(text).isNull())
 
 
-def _text(position: int) -> Column:
-    return F.expr(f"nullif(get(fields, {position}), '')")
+def _field(table: Table, name: str) -> str:
+    return f"get(fields, {table.columns.index(name)})"
 
 
-def _by_shelf(values: dict[str, Column]) -> Column:
-    return first_match((F.col("shelf") == name, value) for name, value in values.items())
+def _is_for(table: Table) -> str:
+    return f"target_table = {literal(table.name)}"
 
 
-def _verdict(table: Table) -> Column:
-    fields = list(enumerate(table.fields))
-    faults = [(~F.array_size("fields").eqNullSafe(len(fields)), "bad_shape")]
-    for position, field in fields:
-        if parse := _PARSERS.get(field.type):
-            faults.append((_text(position).isNotNull() & parse(_text(position)).isNull(), "bad_value"))
-    for position, field in fields:
-        if field.width:
-            faults.append((F.length(_text(position)) > field.width, "too_wide"))
-    if table.key:
-        faults.append((_text(table.columns.index(table.key)).isNull(), "null_key"))
-    return first_match(faults).otherwise(LOADED)
+def _names(tables: Sequence[Table]) -> list[str]:
+    return [table.name for table in tables]

@@ -2,40 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.skew import accumulate, repeat_rows
+from staycast.functions.sql import derive_columns
+from staycast.operators.skew import hot_keys, scan, sum_before
+from staycast.sources.scratch import stage
 
 
-def ascending_nulls_last(names: Sequence[str]) -> Column:
-    """One value that sorts like the named columns do, each ascending with nulls last."""
-    return F.struct(*(part for name in names for part in (F.isnull(name), name)))
-
-
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """The first row of each key, optionally with the key's number of rows in column ``count_as``.
+def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The first row of each key, with the ``order_by`` columns ascending and nulls last.
 
     It is an aggregation rather than a window, so every task thins out its own copies first.
     """
-    first = F.min_by(F.struct("*"), ascending_nulls_last(order_by)).alias("_first")
-    counted = df.groupBy(*keys).agg(first, F.count("*").alias("_rows")).select("_first.*", "_rows")
-    return counted.withColumnRenamed("_rows", count_as) if count_as else counted.drop("_rows")
+    first = F.expr(f"min_by(struct(*), struct({', '.join(_nulls_last(order_by))})) AS _first")
+    return df.groupBy(*keys).agg(first).select("_first.*")
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], block: Column) -> DataFrame:
-    """The second and later rows of each key, numbered in ``copy_no``.
+def duplicate_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The rows that ``dedup_keep_first`` removes, numbered from 2 in ``copy_no``.
 
-    ``order_by`` must tell unequal rows of a key apart. ``block`` is a coarse form of its first column,
-    such as the day of a time, by which a key's rows are divided. Equal rows travel as one row and a count.
+    The finest of the ``keys`` comes first. Equal rows get arbitrary tie-breakers, so that even a huge group
+    of exact copies can be divided among tasks.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    numbered = accumulate(
-        distinct.withColumns({"_block": F.struct(block.isNull(), block), "_last_no": F.col("_copies")}),
-        keys=keys,
-        blocks=["_block"],
-        order=[ascending_nulls_last(order_by)],
-        sums=["_last_no"],
+    rows = stage(df)
+    numbered = scan(
+        derive_columns(rows, _tie="monotonically_increasing_id()"),
+        keys,
+        [*_nulls_last(order_by), "_tie"],
+        {"_earlier": sum_before("1")},
+        hot_keys(rows, keys[0]),
     )
-    first_surplus = F.greatest(F.col("_last_no") - F.col("_copies") + 1, F.lit(2))
-    return repeat_rows(numbered, "copy_no", first_surplus, F.col("_last_no")).select(*df.columns, "copy_no")
+    return derive_columns(numbered.where("_earlier > 0"), copy_no="_earlier + 1").drop("_tie", "_earlier")
+
+
+def _nulls_last(names: Sequence[str]) -> list[str]:
+    return [part for name in names for part in (f"{name} IS NULL", name)]

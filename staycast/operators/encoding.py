@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions import categories
-from staycast.functions.text import quoted
+from staycast.functions.sql import derive_columns, is_among, literal, quoted
 from staycast.sources.small import collect_bounded
 
 STAY_CATEGORIES = (
@@ -23,7 +22,9 @@ STAY_CATEGORIES = (
 )
 CATEGORIES = (*STAY_CATEGORIES, "procedure_category")
 
-GROUPINGS = {
+Groupings = Mapping[str, Callable[[str], Column]]
+
+GROUPINGS: Groupings = {
     "race": categories.group_race,
     "primary_language": categories.group_language,
     "first_service": categories.group_service,
@@ -35,25 +36,28 @@ GROUPINGS = {
 MAX_VOCABULARY = 10_000
 
 
-def recode_categories(
-    df: DataFrame, groupings: Mapping[str, Callable[[Column], Column]] = GROUPINGS
-) -> DataFrame:
+def recode_categories(df: DataFrame, groupings: Groupings = GROUPINGS) -> DataFrame:
     """Replace each of the columns that is present by its broad groups."""
-    return df.withColumns({name: group(F.col(name)) for name, group in groupings.items() if name in df.columns})
+    return df.withColumns({name: group(name) for name, group in groupings.items() if name in df.columns})
 
 
 def grouped_category() -> Column:
     """What ``recode_categories`` makes of the ``category`` in a row of ``value_counts``."""
-    category = F.col("category")
-    cases = ((F.col("column_name") == name, group(category)) for name, group in GROUPINGS.items())
-    return categories.first_match(cases).otherwise(category)
+    groups = (
+        F.when(F.expr(f"column_name = {literal(name)}"), group("category")) for name, group in GROUPINGS.items()
+    )
+    return F.coalesce(*groups, "category")
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The distinct non-null values of the columns, as ``column_name`` and ``category``, with ``stays``."""
-    as_text = df.select(*by, *(F.col(name).cast("string") for name in columns))
-    pairs = as_text.unpivot(list(by), list(columns), "column_name", "category").where("category IS NOT NULL")
-    return pairs.groupBy(*by, "column_name", "category").agg(F.count("*").alias("stays"))
+    return (
+        df.selectExpr(*by, *(f"string({name}) AS {name}" for name in columns))
+        .unpivot(list(by), None, "column_name", "category")
+        .where("category IS NOT NULL")
+        .groupBy(*by, "column_name", "category")
+        .agg(F.expr("count(*) AS stays"))
+    )
 
 
 def fit_one_hot(df: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -61,12 +65,13 @@ def fit_one_hot(df: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame
 
     The first value, ``ordinal`` 0, is implied by the others and has no ``indicator_name``.
     """
-    numeric = [name for name, kind in df.select(*columns).dtypes if kind != "string"]
-    number = F.when(F.col("column_name").isin(numeric), F.col("category").try_cast("double"))
-    ordinal = F.row_number().over(Window.partitionBy("column_name").orderBy(number, "category")) - 1
-    indicator_name = F.when(F.col("ordinal") > 0, F.concat_ws("_", "column_name", "category"))
-    ordered = value_counts(df, columns).select("column_name", "category", ordinal.alias("ordinal"))
-    return ordered.withColumn("indicator_name", indicator_name)
+    numeric = [name for name, kind in df.dtypes if name in columns and kind != "string"]
+    number = f"if({is_among('column_name', numeric)}, try_cast(category AS double), NULL)"
+    ordinal = f"row_number() OVER (PARTITION BY column_name ORDER BY {number}, category) - 1 AS ordinal"
+    return derive_columns(
+        value_counts(df, columns).selectExpr("column_name", "category", ordinal),
+        indicator_name="if(ordinal > 0, column_name || '_' || category, NULL)",
+    )
 
 
 @dataclass(frozen=True)
@@ -82,6 +87,11 @@ class Indicator:
     name: str
     field: str
 
+    @property
+    def sql(self) -> str:
+        """Its value, as an expression over the categorical column."""
+        return f"tinyint(string({quoted(self.column)}) <=> {literal(self.category)})"
+
 
 @dataclass(frozen=True)
 class OneHotEncoding:
@@ -114,20 +124,20 @@ class OneHotEncoding:
         """The part of the encoding that applies to a table with these columns."""
         return OneHotEncoding(self.columns, tuple(one for one in self.indicators if one.column in columns))
 
-    @cached_property
-    def expressions(self) -> dict[str, Column]:
-        """Each indicator by name, as an expression over its categorical column."""
-        as_text = {name: F.col(name).cast("string") for name in self.columns}
-        return {one.name: as_text[one.column].eqNullSafe(one.category).cast("tinyint") for one in self.indicators}
-
     def apply(self, df: DataFrame) -> DataFrame:
-        """Replace the categorical columns that the table has by their indicators."""
-        kept = [quoted(name) for name in df.columns if name not in self.columns]
+        """Replace the categorical columns that the table has by their indicators, which come last."""
+        kept = [name for name in df.columns if name not in self.columns]
         indicators = self.restricted_to(df.columns).indicators
-        return df.select(*kept, *(self.expressions[one.name].alias(one.field) for one in indicators))
-
-    def active_names(self) -> Column:
-        """For a row of an encoded table, the sorted names of the indicators that are 1."""
-        ordered = sorted(self.indicators, key=lambda one: one.name)
-        names = F.array(*(F.when(F.col(quoted(one.field)) == 1, one.name) for one in ordered))
-        return F.array_compact(names.cast("array<string>"))
+        encoded = df.selectExpr(*map(quoted, kept), *(one.sql for one in indicators))
+        return encoded.toDF(*kept, *(one.field for one in indicators))
+
+    def list_active(self, encoded: DataFrame) -> DataFrame:
+        """Replace an encoded table's 0/1 columns by ``indicators``, the sorted names of those that are 1."""
+        present = [one for one in self.indicators if one.field in encoded.columns]
+        present.sort(key=lambda one: one.name)
+        flags = {one.field: f"_flag_{position}" for position, one in enumerate(present)}
+        names = ", ".join(f"if({flags[one.field]} = 1, {literal(one.name)}, NULL)" for one in present)
+        return encoded.toDF(*(flags.get(name, name) for name in encoded.columns)).selectExpr(
+            *(quoted(name) for name in encoded.columns if name not in flags),
+            f"array_compact(cast(array({names}) AS array<string>)) AS indicators",
+        )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.clinical import GIVEN_STATUSES
-from staycast.functions.durations import MICROS_PER_HOUR, MICROS_PER_SECOND, elapsed, interval_micros
+from staycast.functions.durations import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between
+from staycast.functions.sql import derive_columns, exprs, is_among
 from staycast.operators.skew import lookup_join
 
 MissingScores = Literal["zero", "drop"]
@@ -28,22 +29,27 @@ DRG_SCORES = ("drg_severity", "drg_mortality")
 
 def is_given(statuses: Sequence[str] = GIVEN_STATUSES) -> Column:
     """Whether a medication event's status means that the dose was given."""
-    return F.col("event_txt").isin(*statuses)
+    return F.expr(is_among("event_txt", statuses))
 
 
-def delay_micros() -> Column:
-    """How long after its schedule a medication event happened. Negative means early."""
-    return interval_micros(elapsed("scheduletime", "chart_time"))
+def medication_events(emar: DataFrame, statuses: Sequence[str] = GIVEN_STATUSES) -> DataFrame:
+    """Add whether each dose was ``given``, and two signed times in microseconds.
 
-
-def recording_micros() -> Column:
-    """How long after it happened a medication event was recorded. Negative means an entry error."""
-    return interval_micros(elapsed("chart_time", "storetime"))
+    ``delay`` is how long after its schedule the event happened; negative means early. ``recording`` is how
+    long after that it was stored; negative means an entry error.
+    """
+    return emar.withColumns(
+        {
+            "given": is_given(statuses),
+            "delay": micros_between("scheduletime", "chart_time"),
+            "recording": micros_between("chart_time", "storetime"),
+        }
+    )
 
 
 def count_per_stay(events: DataFrame, name: str) -> DataFrame:
     """The number of rows per stay, as column ``name``."""
-    return events.groupBy("admission_id").agg(F.count("*").alias(name))
+    return events.groupBy("admission_id").agg(F.expr(f"count(*) AS {name}"))
 
 
 def medication_totals(emar: DataFrame, statuses: Sequence[str] = GIVEN_STATUSES) -> DataFrame:
@@ -51,21 +57,18 @@ def medication_totals(emar: DataFrame, statuses: Sequence[str] = GIVEN_STATUSES)
 
     Delays are signed, so early doses offset late ones. Recording times count only where positive.
     """
-    delays = F.coalesce(F.sum(delay_micros()), F.lit(0.0))
-    recording = F.sum(F.greatest(recording_micros(), F.lit(0.0)))
-    return (
-        emar.where(F.col("admission_id").isNotNull())
-        .groupBy("admission_id")
-        .agg(
-            F.count("*").alias("medications_ordered"),
-            F.count_if(is_given(statuses)).alias("medications_given"),
-            (delays / MICROS_PER_SECOND).alias("medication_delays_seconds"),
-            (recording / MICROS_PER_SECOND).alias("medication_duration_seconds"),
-            (delays / MICROS_PER_HOUR).alias("medication_delays_hours"),
-            (recording / MICROS_PER_HOUR).alias("medication_duration_hours"),
-            F.max("chart_time").alias("last_chart_time"),
-        )
+    delays, recordings = "coalesce(sum(delay), 0)", "sum(greatest(recording, 0))"
+    totals = exprs(
+        "count(*) AS medications_ordered",
+        "count_if(given) AS medications_given",
+        f"{delays} / {MICROS_PER_SECOND} AS medication_delays_seconds",
+        f"{recordings} / {MICROS_PER_SECOND} AS medication_duration_seconds",
+        f"{delays} / {MICROS_PER_HOUR} AS medication_delays_hours",
+        f"{recordings} / {MICROS_PER_HOUR} AS medication_duration_hours",
+        "max(chart_time) AS last_chart_time",
     )
+    of_stays = medication_events(emar, statuses).where("admission_id IS NOT NULL")
+    return of_stays.groupBy("admission_id").agg(*totals)
 
 
 def attach_totals(stays: DataFrame, *totals: DataFrame) -> DataFrame:
@@ -88,25 +91,27 @@ def attach_event_totals(
     )
 
 
-def signed_time_totals(stays: DataFrame, emar: DataFrame, micros: Column) -> DataFrame:
+def signed_time_totals(stays: DataFrame, emar: DataFrame, time: Literal["delay", "recording"]) -> DataFrame:
     """Per stay with events: ``events``, ``timed_events``, ``negative_events`` and ``total_seconds``.
 
-    The total is the signed sum of ``micros``, and null if no event has the times that it needs.
+    The total is the signed sum of one of the times of ``medication_events``; null if no event has it.
     """
-    totals = emar.groupBy("admission_id").agg(
-        F.count("*").alias("events"),
-        F.count(micros).alias("timed_events"),
-        F.count_if(micros < 0).alias("negative_events"),
-        (F.sum(micros) / MICROS_PER_SECOND).alias("total_seconds"),
+    measures = exprs(
+        "count(*) AS events",
+        f"count({time}) AS timed_events",
+        f"count_if({time} < 0) AS negative_events",
+        f"sum({time}) / {MICROS_PER_SECOND} AS total_seconds",
     )
+    totals = medication_events(emar).groupBy("admission_id").agg(*measures)
     return totals.join(stays, "admission_id", "left_semi")
 
 
 def refresh_medication_counts(cohort: DataFrame, totals: DataFrame) -> DataFrame:
     """Overwrite a cohort's medication counts from ``totals``. Unmatched rows keep their values."""
-    recount = totals.select("admission_id", F.struct(*MEDICATION_COUNTS).alias("_recount"))
-    refreshed = {name: F.coalesce(f"_recount.{name}", name) for name in MEDICATION_COUNTS}
-    return lookup_join(cohort, recount, ["admission_id"]).withColumns(refreshed).select(*cohort.columns)
+    recount = totals.selectExpr("admission_id", *(f"{name} AS _new_{name}" for name in MEDICATION_COUNTS))
+    refreshed = {name: f"coalesce(_new_{name}, {name})" for name in MEDICATION_COUNTS}
+    matched = lookup_join(cohort, recount, "admission_id")
+    return derive_columns(matched, **refreshed).selectExpr(*cohort.columns)
 
 
 def first_medication_entries(emar: DataFrame) -> DataFrame:
@@ -115,23 +120,25 @@ def first_medication_entries(emar: DataFrame) -> DataFrame:
     Rows of a stay that share an ``emar_id`` are entries of one event; the earliest stored is the first.
     A row without an id is an event of its own.
     """
-    entry = F.struct(F.isnull("storetime"), "storetime", F.isnull("event_txt"), "event_txt")
-    events = (
-        emar.where(F.col("admission_id").isNotNull())
-        .groupBy("admission_id", "emar_id")
-        .agg(
-            F.count("*").alias("entries"),
-            F.count_if(is_given()).alias("given"),
-            F.min(entry)["event_txt"].alias("event_txt"),
-        )
+    per_event = exprs(
+        "count(*) AS entries",
+        "count_if(given) AS given_entries",
+        "min(struct(storetime IS NULL, storetime, event_txt IS NULL, event_txt)).event_txt AS event_txt",
     )
-    identified = F.col("emar_id").isNotNull()
-    given_once = F.when(~identified, F.col("given")).when(is_given(), 1).otherwise(0)
-    return events.groupBy("admission_id").agg(
-        F.sum("entries").alias("medications_ordered"),
-        F.sum("given").alias("medications_given"),
-        F.sum(F.when(identified, 1).otherwise(F.col("entries"))).alias("ordered_once"),
-        F.sum(given_once).alias("given_once"),
+    per_stay = exprs(
+        "sum(entries) AS medications_ordered",
+        "sum(given_entries) AS medications_given",
+        "sum(if(emar_id IS NULL, entries, 1)) AS ordered_once",
+        "sum(CASE WHEN emar_id IS NULL THEN given_entries WHEN first_given THEN 1 ELSE 0 END) AS given_once",
+    )
+    return (
+        medication_events(emar)
+        .where("admission_id IS NOT NULL")
+        .groupBy("emar_id", "admission_id")
+        .agg(*per_event)
+        .withColumn("first_given", is_given())
+        .groupBy("admission_id")
+        .agg(*per_stay)
     )
 
 
@@ -148,19 +155,20 @@ def attach_drg(stays: DataFrame, drg_code: DataFrame, missing: MissingScores = "
     """
     if missing not in ("zero", "drop"):
         raise ValueError(f"missing must be 'zero' or 'drop', not {missing!r}")
-    gravest = F.max(F.struct(*DRG_SCORES))
-    scores = drg_code.groupBy("admission_id").agg(
-        F.count("*").alias("drg_rows"), *(gravest[name].alias(name) for name in DRG_SCORES)
-    )
-    scored = (
-        stays.drop("drg_rows", *DRG_SCORES, "defaulted")
-        .join(scores, "admission_id", "left")
-        .withColumn("defaulted", F.isnull("drg_severity") | F.isnull("drg_mortality"))
-        .fillna(0, ["drg_rows", *DRG_SCORES])
+    billing = drg_code.groupBy("admission_id").agg(
+        *exprs("count(*) AS _records", "max(struct(drg_severity, drg_mortality)) AS _gravest")
     )
-    return scored if missing == "zero" else scored.where(~F.col("defaulted"))
+    scored = derive_columns(
+        stays.join(billing, "admission_id", "left"),
+        drg_rows="coalesce(_records, 0)",
+        drg_severity="coalesce(_gravest.drg_severity, 0)",
+        drg_mortality="coalesce(_gravest.drg_mortality, 0)",
+        defaulted="_gravest.drg_severity IS NULL OR _gravest.drg_mortality IS NULL",
+    ).drop("_records", "_gravest")
+    return scored if missing == "zero" else scored.where("NOT defaulted")
 
 
 def with_peak_severity(stays: DataFrame, drg_code: DataFrame) -> DataFrame:
     """Add each stay's greatest ``drg_severity``, or zero if it has none."""
-    return attach_totals(stays, drg_code.groupBy("admission_id").agg(F.max("drg_severity").alias("drg_severity")))
+    peaks = drg_code.groupBy("admission_id").agg(F.expr("max(drg_severity) AS drg_severity"))
+    return attach_totals(stays, peaks)

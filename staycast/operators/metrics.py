@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.sql import derive_columns, exprs
+
 IMPORTANCE_THRESHOLD = 0.01
 
+MEAN_SQUARED_ERROR = "avg((prediction - label) * (prediction - label))"
+
 
-def spread(value: Column) -> Column:
-    """The population standard deviation, exactly zero for equal values whatever the rounding."""
-    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+def spread(value: str) -> str:
+    """SQL for the population standard deviation, exactly zero for equal values whatever the rounding."""
+    number = f"double({value})"
+    return f"if(min({number}) = max({number}), 0, stddev_pop({number}))"
 
 
 def with_skill(errors: DataFrame) -> DataFrame:
     """Add ``r2`` and ``gain``, which compare ``rmse`` with ``baseline_rmse``; null if that is zero."""
-    ratio = F.try_divide("rmse", "baseline_rmse")
-    return errors.withColumns({"r2": 1 - ratio * ratio, "gain": 1 - ratio})
+    ratio = "try_divide(rmse, baseline_rmse)"
+    return derive_columns(errors, r2=f"1 - pow({ratio}, 2)", gain=f"1 - {ratio}")
 
 
 def regression_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -24,22 +29,13 @@ def regression_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The baseline always predicts the group's own mean. Rows without a prediction are left out.
     """
-    errors = (
-        scored.where("prediction IS NOT NULL")
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg("label").alias("label_mean"),
-            spread(F.col("label")).alias("baseline_rmse"),
-            F.sqrt(mean_squared_error()).alias("rmse"),
-        )
+    measures = exprs(
+        "count(*) AS row_count",
+        "avg(label) AS label_mean",
+        f"{spread('label')} AS baseline_rmse",
+        f"sqrt({MEAN_SQUARED_ERROR}) AS rmse",
     )
-    return with_skill(errors)
-
-
-def mean_squared_error() -> Column:
-    """The aggregate mean squared error."""
-    return F.avg(_error() * _error())
+    return with_skill(scored.where("prediction IS NOT NULL").groupBy(*by).agg(*measures))
 
 
 def split_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -50,43 +46,41 @@ def split_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def actual_vs_predicted(scored: DataFrame) -> DataFrame:
     """The table behind a scatter plot: stays per cell of a grid of whole days, and the greatest label."""
-    cells = scored.groupBy(_whole_days("label", "actual_day"), _whole_days("prediction", "predicted_day")).agg(
-        F.count("*").alias("stays"),
-        F.avg("label").alias("mean_actual_hours"),
-        F.avg("prediction").alias("mean_predicted_hours"),
-        F.max("label").alias("max_actual_hours"),
+    measures = exprs(
+        "count(*) AS stays",
+        "avg(label) AS mean_actual_hours",
+        "avg(prediction) AS mean_predicted_hours",
+        "max(max(label)) OVER () AS max_actual_hours",
     )
-    return cells.withColumn("max_actual_hours", F.max("max_actual_hours").over(Window.partitionBy()))
+    cell = _whole_days("label", "actual_day"), _whole_days("prediction", "predicted_day")
+    return scored.groupBy(*cell).agg(*measures)
 
 
 def error_direction(scored: DataFrame) -> DataFrame:
     """Over- and under-prediction, by how many whole days the stays really took."""
-    return scored.groupBy(_whole_days("label", "actual_day")).agg(
-        F.count("*").alias("stays"),
-        F.count_if(_error() > 0).alias("over_predicted"),
-        F.count_if(_error() < 0).alias("under_predicted"),
-        F.avg(_error()).alias("mean_error"),
-        F.avg(F.abs(_error())).alias("mean_abs_error"),
-        F.sqrt(mean_squared_error()).alias("rmse"),
+    measures = exprs(
+        "count(*) AS stays",
+        "count_if(prediction > label) AS over_predicted",
+        "count_if(prediction < label) AS under_predicted",
+        "avg(prediction - label) AS mean_error",
+        "avg(abs(prediction - label)) AS mean_abs_error",
+        f"sqrt({MEAN_SQUARED_ERROR}) AS rmse",
     )
+    return scored.groupBy(_whole_days("label", "actual_day")).agg(*measures)
 
 
 def rank_features(
     importances: DataFrame, by: Sequence[str], threshold: float = IMPORTANCE_THRESHOLD
 ) -> DataFrame:
     """Add each feature's ``importance_rank`` in its model, ties by name, and whether it ``is_important``."""
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("importance"), "feature"))
-    return importances.withColumns({"importance_rank": rank, "is_important": F.col("importance") > threshold})
+    rank = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY importance DESC, feature)"
+    return derive_columns(importances, importance_rank=rank, is_important=f"importance > {threshold}")
 
 
 def top_features(ranked: DataFrame, count: int = 5) -> DataFrame:
     """Each model's ``count`` most important features."""
-    return ranked.where(F.col("importance_rank") <= count)
-
-
-def _error() -> Column:
-    return F.col("prediction") - F.col("label")
+    return ranked.where(f"importance_rank <= {count:d}")
 
 
 def _whole_days(hours: str, name: str) -> Column:
-    return F.floor(F.col(hours) / 24).cast("int").alias(name)
+    return F.expr(f"int(floor({hours} / 24)) AS {name}")

@@ -1,66 +1,74 @@
 """How full the hospital is.
 
 Stays become signed changes at their two ends, which are summed per day or instant and then accumulated.
-No stay is ever compared with another or expanded over its length. Inputs are finished stays.
+No stay is ever compared with another or expanded over its length. Inputs are finished stays. The windows
+without a partition run over one row per day, so the calendar bounds them.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from staycast.functions.durations import MICROS_PER_HOUR, interval_micros
-from staycast.operators.skew import accumulate, lookup_join
+from staycast.functions.durations import MICROS_PER_HOUR, micros_between
+from staycast.functions.sql import derive_columns, exprs
+from staycast.operators.skew import lookup_join
+
+CONGESTION_COLUMNS = ("occupied_beds", "recent_admissions")
 
 
 def daily_census(stays: DataFrame) -> DataFrame:
     """Admissions, discharges, beds occupied at midnight and bed hours, for every day of the period."""
-    ends = stays.selectExpr("stack(2, admission_time, 1, discharge_time, -1) AS (time, change)")
-    day, change = F.col("time").cast("date"), F.col("change")
-    time_of_day = interval_micros(F.col("time") - day.cast("timestamp_ntz"))
-    event_days = ends.groupBy(day.alias("day")).agg(
-        F.count_if(change > 0).alias("admissions"),
-        F.count_if(change < 0).alias("discharges"),
-        (F.sum(-change * time_of_day) / MICROS_PER_HOUR).alias("partial_hours"),
+    changes = exprs(
+        "count_if(change > 0) AS admissions",
+        "count_if(change < 0) AS discharges",
+        f"sum(-change * time_of_day) / {MICROS_PER_HOUR} AS partial_hours",
     )
-
-    # From here on there is one row per day, so the unpartitioned window is bounded by the calendar.
-    calendar = Window.orderBy("day")
-    spans = event_days.withColumns(
-        {
-            "occupied_at_end": F.sum(F.col("admissions") - F.col("discharges")).over(calendar),
-            "quiet_until": F.coalesce(F.date_sub(F.lead("day").over(calendar), 1), "day"),
-        }
+    event_days = (
+        stays.selectExpr("stack(2, admission_time, 1, discharge_time, -1) AS (time, change)")
+        .selectExpr("*", "date(time) AS day")
+        .withColumn("time_of_day", micros_between("cast(day AS timestamp_ntz)", "time"))
+        .groupBy("day")
+        .agg(*changes)
+    )
+    spans = derive_columns(
+        event_days,
+        occupied_at_end="sum(admissions - discharges) OVER (ORDER BY day)",
+        quiet_until="coalesce(date_sub(lead(day) OVER (ORDER BY day), 1), day)",
     )
-    all_days = spans.withColumn("census_date", F.explode(F.sequence("day", "quiet_until")))
-    had_events = (F.col("census_date") == F.col("day")).cast("int")
-    return all_days.select(
+    return derive_columns(spans, census_date="explode(sequence(day, quiet_until))").selectExpr(
         "census_date",
-        (had_events * F.col("admissions")).alias("admissions"),
-        (had_events * F.col("discharges")).alias("discharges"),
+        "if(census_date = day, admissions, 0) AS admissions",
+        "if(census_date = day, discharges, 0) AS discharges",
         "occupied_at_end",
-        (24 * F.col("occupied_at_end") + had_events * F.col("partial_hours")).alias("bed_hours"),
+        "24 * occupied_at_end + if(census_date = day, partial_hours, 0) AS bed_hours",
     )
 
 
 def congestion_at_admission(stays: DataFrame, recent_hours: int = 24) -> DataFrame:
-    """For each stay, the other stays' ``occupied_beds`` and ``recent_admissions`` when it began."""
+    """For each stay, the other stays' ``occupied_beds`` and ``recent_admissions`` when it began.
+
+    The level at an instant is the level at the start of its day plus that day's changes so far.
+    """
     changes = stays.selectExpr(
         f"""stack(3,
             admission_time, 1, 1,
             discharge_time, -1, 0,
             admission_time + INTERVAL '{recent_hours:d}' HOUR, 0, -1
         ) AS (time, beds, recent)"""
+    ).selectExpr("*", "date(time) AS day")
+    net_changes = exprs("sum(beds) AS beds", "sum(recent) AS recent")
+    days, instants = (changes.groupBy(*keys).agg(*net_changes) for keys in (["day"], ["day", "time"]))
+    day_starts = days.selectExpr(
+        "day",
+        "sum(beds) OVER (ORDER BY day) - beds AS beds_before",
+        "sum(recent) OVER (ORDER BY day) - recent AS recent_before",
+    )
+    so_far = "OVER (PARTITION BY day ORDER BY time ROWS UNBOUNDED PRECEDING)"
+    levels = instants.join(day_starts, "day").selectExpr(
+        "time AS admission_time",
+        f"beds_before + sum(beds) {so_far} AS beds",
+        f"recent_before + sum(recent) {so_far} AS recent",
     )
-    instants = changes.groupBy("time").agg(F.sum("beds").alias("beds"), F.sum("recent").alias("recent"))
-    levels = accumulate(
-        instants.withColumn("day", F.col("time").cast("date")),
-        keys=[],
-        blocks=["day"],
-        order=["time"],
-        sums=["beds", "recent"],
-    ).select(F.col("time").alias("admission_time"), "beds", "recent")
-    own_bed = (F.col("discharge_time") > F.col("admission_time")).cast("int")
-    return lookup_join(stays, levels, ["admission_time"], "inner").select(
+    return lookup_join(stays, levels, "admission_time", "inner").selectExpr(
         "admission_id",
-        (F.col("beds") - own_bed).alias("occupied_beds"),
-        (F.col("recent") - 1).alias("recent_admissions"),
+        "beds - int(discharge_time > admission_time) AS occupied_beds",
+        "recent - 1 AS recent_admissions",
     )

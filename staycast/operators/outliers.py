@@ -7,10 +7,11 @@ come from a cohort's whole rows, outliers included, and are not refitted after r
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.clinical import PLAUSIBLE_RANGES
+from staycast.functions.sql import derive_columns, exprs, literal
 from staycast.operators.metrics import spread
 from staycast.sources.small import pin_bounded
 
@@ -21,8 +22,10 @@ _Z_TOLERANCE = 1e-12
 
 MAX_COHORTS = 1_000
 
+Rules = Mapping[str, tuple[float, float] | None]
+
 # The screened features and their valid range, ends included. None stands for the z-score rule.
-RULES = {
+RULES: Rules = {
     "procedure_count": None,
     "diagnoses_count": None,
     "medications_ordered": None,
@@ -40,8 +43,6 @@ RULES = {
     "map": None,
 }
 
-Rules = Mapping[str, tuple[float, float] | None]
-
 
 @dataclass(frozen=True)
 class OutlierScreen:
@@ -57,56 +58,53 @@ class OutlierScreen:
         rules = {name: limits for name, limits in rules.items() if name in cohorts.columns}
         moments = []
         for name in rules:
-            value = F.col(name).cast("double")
-            moments += [F.avg(value).alias(f"{name}_mean"), spread(value).alias(f"{name}_std")]
+            moments += exprs(f"avg(double({name})) AS {name}_mean", f"{spread(name)} AS {name}_std")
         statistics = pin_bounded(cohorts.groupBy("cohort").agg(*moments), MAX_COHORTS, "cohorts")
         return cls(rules, statistics, z_limit)
 
-    def score(self, cohorts: DataFrame) -> DataFrame:
-        """Add ``<feature>_z``, which is null for a constant feature, and ``<feature>_outlier``."""
-        z_scores = (f"try_divide({name} - {name}_mean, {name}_std) AS {name}_z" for name in self.rules)
-        return (
-            cohorts.join(F.broadcast(self.statistics), "cohort", "left")
-            .selectExpr(*cohorts.columns, *z_scores)
-            .withColumns({f"{name}_outlier": self._breaks_rule(name) for name in self.rules})
-        )
+    def zscores(self, cohorts: DataFrame) -> DataFrame:
+        """Add ``<feature>_z`` for each screened feature. It is null where the feature is constant."""
+        scores = (f"try_divide({name} - {name}_mean, {name}_std) AS {name}_z" for name in self.rules)
+        described = cohorts.join(F.broadcast(self.statistics), "cohort", "left")
+        return described.selectExpr(*cohorts.columns, *scores)
 
     def flag_rows(self, cohorts: DataFrame) -> DataFrame:
         """Add ``z_flagged`` and ``range_flagged``, by the kind of rule broken, and ``is_outlier``."""
-        flags = {"z_flagged": F.lit(False), "range_flagged": F.lit(False)}
+        tests = {"z_flagged": ["false"], "range_flagged": ["false"]}
         for name, limits in self.rules.items():
-            flags["range_flagged" if limits else "z_flagged"] |= F.col(f"{name}_outlier")
-        flags["is_outlier"] = flags["z_flagged"] | flags["range_flagged"]
-        return self.score(cohorts).withColumns(flags).select(*cohorts.columns, *flags)
+            tests["range_flagged" if limits else "z_flagged"].append(self._breaks_rule(name))
+        flags = (f"{' OR '.join(broken)} AS {flag}" for flag, broken in tests.items())
+        flagged = self.zscores(cohorts).selectExpr(*cohorts.columns, *flags)
+        return derive_columns(flagged, is_outlier="z_flagged OR range_flagged")
 
     def remove_outliers(self, cohorts: DataFrame) -> DataFrame:
         """The rows that break no rule."""
-        return self.flag_rows(cohorts).where(~F.col("is_outlier")).select(*cohorts.columns)
+        return self.flag_rows(cohorts).where("NOT is_outlier").drop("z_flagged", "range_flagged", "is_outlier")
 
     def flag_features(self, cohorts: DataFrame) -> DataFrame:
         """One row per stay and feature that it has: ``feature_value``, ``z_score`` and ``is_outlier``."""
-        cells = ", ".join(f"'{name}', double({name}), {name}_z, {name}_outlier" for name in self.rules)
-        unpivoted = f"stack({len(self.rules)}, {cells}) AS (feature, feature_value, z_score, is_outlier)"
-        features = self.score(cohorts).selectExpr("cohort", "admission_id", unpivoted)
+        cells = [f"{literal(name)}, double({name}), {name}_z, {self._breaks_rule(name)}" for name in self.rules]
+        unpivoted = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, feature_value, z_score, is_outlier)"
+        features = self.zscores(cohorts).selectExpr("cohort", "admission_id", unpivoted)
         return features.where("feature_value IS NOT NULL")
 
-    def _breaks_rule(self, name: str) -> Column:
+    def _breaks_rule(self, name: str) -> str:
         if limits := self.rules[name]:
-            broken = ~F.col(name).between(*limits)
-        else:
-            broken = F.nanvl(F.abs(f"{name}_z"), F.lit(0.0)) > self.z_limit + _Z_TOLERANCE
-        return F.coalesce(broken, F.lit(False))
+            low, high = limits
+            return f"coalesce({name} < {low} OR {name} > {high}, false)"
+        return f"coalesce(nanvl(abs({name}_z), 0) > {self.z_limit + _Z_TOLERANCE}, false)"
 
 
 def outlier_summary(flagged_features: DataFrame) -> DataFrame:
     """Count, range, mean and sample standard deviation of each feature's inliers and of its outliers."""
-    return flagged_features.groupBy("cohort", "feature", "is_outlier").agg(
-        F.count("*").alias("row_count"),
-        F.min("feature_value").alias("min_value"),
-        F.max("feature_value").alias("max_value"),
-        F.round(F.avg("feature_value"), 2).alias("mean_value"),
-        F.round(F.stddev_samp("feature_value"), 2).alias("std_value"),
+    summary = exprs(
+        "count(*) AS row_count",
+        "min(feature_value) AS min_value",
+        "max(feature_value) AS max_value",
+        "round(avg(feature_value), 2) AS mean_value",
+        "round(stddev_samp(feature_value), 2) AS std_value",
     )
+    return flagged_features.groupBy("cohort", "feature", "is_outlier").agg(*summary)
 
 
 def zscore_histogram(flagged_features: DataFrame, bins: int = 10) -> DataFrame:
@@ -115,21 +113,20 @@ def zscore_histogram(flagged_features: DataFrame, bins: int = 10) -> DataFrame:
     Empty bins are included and the last one is closed. Values are binned unscaled, so that whole numbers
     on an edge are not pushed across it by rounding.
     """
-    keys = ["cohort", "feature"]
-    inliers = flagged_features.where(~F.col("is_outlier"))
-    extents = inliers.groupBy(*keys).agg(
-        F.min("feature_value").alias("low"),
-        F.max("feature_value").alias("high"),
-        F.min("z_score").alias("z_min"),
-        F.max("z_score").alias("z_max"),
+    keys, inliers = ["cohort", "feature"], flagged_features.where("NOT is_outlier")
+    extremes = exprs(
+        "min(feature_value) AS low",
+        "max(feature_value) AS high",
+        "min(z_score) AS z_min",
+        "max(z_score) AS z_max",
     )
-    extents = pin_bounded(extents.where("low < high"), MAX_COHORTS * len(RULES), "cohort features")
-    position = bins * (F.col("feature_value") - F.col("low")) / (F.col("high") - F.col("low"))
-    counts = (
+    varying = inliers.groupBy(*keys).agg(*extremes).where("low < high")
+    extents = pin_bounded(varying, MAX_COHORTS * len(RULES), "cohort features")
+    counts = ", ".join(f"count_if(bin = {number})" for number in range(bins))
+    return (
         inliers.join(F.broadcast(extents), keys)
-        .groupBy(*keys, F.least(F.floor(position), F.lit(bins - 1)).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("row_count"))
+        .selectExpr("*", f"least(floor({bins} * (feature_value - low) / (high - low)), {bins - 1}) AS bin")
+        .groupBy(*keys, "z_min", "z_max")
+        .agg(F.expr(f"array({counts}) AS counts"))
+        .selectExpr(*keys, "posexplode(counts) AS (bin_no, row_count)", "z_min", "z_max")
     )
-    all_bins = extents.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    histogram = all_bins.join(counts, [*keys, "bin_no"], "left").fillna(0, ["row_count"])
-    return histogram.select(*keys, "bin_no", "row_count", "z_min", "z_max")

@@ -3,138 +3,139 @@
 Each report takes all of a table's columns in a single aggregation.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from staycast.functions.text import quoted
+from staycast.functions.sql import exprs, literal, quoted
 from staycast.sources.schemas import Table
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 # An estimated quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
 
-Measures = Callable[[Column, DataType], Mapping[str, Column]]
+# From a column's quoted name and type, the named SQL aggregates that describe it.
+Measures = Callable[[str, DataType], Sequence[str]]
 
 
-def combine_reports(label: str, reports: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+def combine_reports(label: str, reports: Mapping[str, DataFrame]) -> DataFrame:
     """Named reports with equal columns as one table, with the name in the leading column ``label``."""
-    return reduce(DataFrame.unionByName, (df.select(F.lit(name).alias(label), "*") for name, df in reports))
+    labelled = (df.selectExpr(f"{literal(name)} AS {label}", "*") for name, df in reports.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
-def total(value: Column | str) -> Column:
-    """A sum that is zero, not null, over no values."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def describe_columns(
+    df: DataFrame,
+    measures: Measures,
+    overall: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group and column: ``column_name``, the ``overall`` aggregates and its own ``measures``."""
+    described = (
+        f"struct({literal(name)} AS column_name, {', '.join(measures(quoted(name), df.schema[name].dataType))})"
+        for name in columns or df.columns
+    )
+    summary = df.groupBy(*by).agg(*exprs(*overall, f"array({', '.join(described)}) AS _columns"))
+    report = summary.selectExpr("* EXCEPT (_columns)", "inline(_columns)")
+    return report.selectExpr(*by, "column_name", f"* EXCEPT ({', '.join([*by, 'column_name'])})")
 
 
-def describe_columns(
-    df: DataFrame, measures: Measures, overall: Sequence[Column] = (), columns: Sequence[str] | None = None
+def table_shape(df: DataFrame, key: str) -> DataFrame:
+    """One row: ``row_count``, ``column_count``, and the ``duplicate_rows`` beyond one per ``key``."""
+    duplicates = f"count(*) - count(DISTINCT struct({key})) AS duplicate_rows"
+    return df.selectExpr("count(*) AS row_count", f"{len(df.columns)} AS column_count", duplicates)
+
+
+def null_counts(
+    df: DataFrame, overall: Sequence[str] = (), columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per column: ``column_name``, the ``overall`` aggregates, and the column's own ``measures``."""
-    described = []
-    for name in columns or df.columns:
-        own = measures(F.col(quoted(name)), df.schema[name].dataType)
-        cells = (value.alias(measure) for measure, value in own.items())
-        described.append(F.struct(F.lit(name).alias("column_name"), *cells))
-    summary = df.agg(*overall, F.array(*described).alias("_columns"))
-    report = summary.select("*", F.inline("_columns")).drop("_columns")
-    return report.select("column_name", *(name for name in report.columns if name != "column_name"))
-
-
-def null_counts(df: DataFrame, overall: Sequence[Column] = (), columns: Sequence[str] | None = None) -> DataFrame:
     """The ``null_count`` of each column."""
-    return describe_columns(df, lambda value, _: {"null_count": F.count_if(value.isNull())}, overall, columns)
+    return describe_columns(df, lambda value, _: [_null_count(value)], overall, columns, by)
 
 
 def profile_table(df: DataFrame) -> DataFrame:
     """The table's shape and repeated rows, and each column's null and blank values."""
-    copies = F.col("_copies")
-
-    def missing(value: Column, kind: DataType) -> dict[str, Column]:
-        blank = F.trim(value) == "" if isinstance(kind, StringType) else F.lit(False)
-        return {
-            "null_count": total(F.when(value.isNull(), copies)),
-            "blank_count": total(F.when(blank, copies)),
-        }
-
-    shape = [
-        total(copies).alias("row_count"),
-        F.lit(len(df.columns)).alias("column_count"),
-        total(copies - 1).alias("repeated_rows"),
-    ]
-    distinct_rows = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
+
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(if({condition}, _copies, 0)), 0)"
+
+    def missing(value: str, kind: DataType) -> list[str]:
+        blanks = rows_where(f"trim({value}) = ''") if isinstance(kind, StringType) else "0L"
+        return [f"{rows_where(f'{value} IS NULL')} AS null_count", f"{blanks} AS blank_count"]
+
+    rows = rows_where("true")
+    shape = [f"{rows} AS row_count", f"{len(df.columns)} AS column_count", f"{rows} - count(*) AS repeated_rows"]
+    distinct_rows = df.groupBy(*exprs(*map(quoted, df.columns))).agg(F.expr("count(*) AS _copies"))
     return describe_columns(distinct_rows, missing, shape, df.columns)
 
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """Each column's ``non_null_rows`` and a sketch's estimate of its distinct values."""
 
-    def measures(value: Column, _: DataType) -> dict[str, Column]:
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        return {"non_null_rows": F.count(value), "approx_distinct": F.hll_sketch_estimate(sketch)}
+    def measures(value: str, _: DataType) -> list[str]:
+        sketch = f"hll_sketch_agg({value}, {_SKETCH_BITS})"
+        return [f"count({value}) AS non_null_rows", f"hll_sketch_estimate({sketch}) AS approx_distinct"]
 
-    return describe_columns(df, measures)
+    hashes = (f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, df.columns))
+    # The generator keeps the hashing in generated code; inside a sketch's arguments it is interpreted.
+    return describe_columns(df.selectExpr(f"inline(array(struct({', '.join(hashes)})))"), measures)
 
 
 def approx_quantiles(
     df: DataFrame, by: Column | str, value: str, percents: Sequence[int], count_as: str
 ) -> DataFrame:
     """Per group: its number of rows, and a sketch's estimate of each percentile as ``p<percent>_<value>``."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    columns = (estimates[position].alias(f"p{percent:02d}_{value}") for position, percent in enumerate(percents))
-    return df.groupBy(by).agg(F.count("*").alias(count_as), *columns)
+    levels = ", ".join(f"{percent / 100}D" for percent in percents)
+    sketch = f"percentile_approx({value}, array({levels}), {_QUANTILE_ACCURACY})"
+    estimates = (f"{sketch}[{place}] AS p{percent:02d}_{value}" for place, percent in enumerate(percents))
+    return df.groupBy(by).agg(*exprs(f"count(*) AS {count_as}", *estimates))
 
 
 def numeric_totals(df: DataFrame) -> DataFrame:
     """Control totals for a hand-over: rows, nulls, the sum of each numeric column, and column types."""
 
-    def measures(value: Column, kind: DataType) -> dict[str, Column]:
-        number = value if isinstance(kind, NumericType) else F.lit(None)
-        return {
-            "null_count": F.count_if(value.isNull()),
-            "value_sum": F.sum(number.cast("double")),
-            "inferred_type": F.lit(kind.simpleString()),
-        }
+    def measures(value: str, kind: DataType) -> list[str]:
+        total = f"sum(double({value}))" if isinstance(kind, NumericType) else "double(NULL)"
+        return [_null_count(value), f"{total} AS value_sum", f"{literal(kind.simpleString())} AS inferred_type"]
 
-    return describe_columns(df, measures, [F.count("*").alias("row_count")])
+    return describe_columns(df, measures, ["count(*) AS row_count"])
 
 
 def text_totals(df: DataFrame) -> DataFrame:
     """Control totals for a load: rows, nulls, exact distinct values and the characters in text columns."""
 
-    def measures(value: Column, kind: DataType) -> dict[str, Column]:
-        characters = total(F.length(value)) if isinstance(kind, StringType) else F.lit(None).cast("long")
-        return {
-            "null_count": F.count_if(value.isNull()),
-            "distinct_count": F.count_distinct(value),
-            "total_chars": characters,
-        }
+    def measures(value: str, kind: DataType) -> list[str]:
+        characters = f"coalesce(sum(length({value})), 0)" if isinstance(kind, StringType) else "bigint(NULL)"
+        return [_null_count(value), f"count(DISTINCT {value}) AS distinct_count", f"{characters} AS total_chars"]
 
-    return describe_columns(df, measures, [F.count("*").alias("row_count")])
+    return describe_columns(df, measures, ["count(*) AS row_count"])
 
 
 def check_constraints(df: DataFrame, table: Table, widths: bool = True) -> DataFrame:
     """One row per declared rule with its ``violations``: the primary key and, if asked, the widths."""
     rules = []
-    if table.key:
-        rules.append(_rule(table.key, "not_null", None, F.count_if(F.isnull(table.key))))
-        rules.append(_rule(table.key, "unique", None, F.count(table.key) - F.count_distinct(table.key)))
+    if key := table.key:
+        rules.append(_rule(key, "not_null", f"count_if({key} IS NULL)"))
+        rules.append(_rule(key, "unique", f"count({key}) - count(DISTINCT {key})"))
     for field in table.fields:
         if widths and field.width:
-            rules.append(_rule(field.name, "width", field.width, F.count_if(F.length(field.name) > field.width)))
-    return df.agg(F.array(*rules).alias("rules")).select(F.inline("rules"))
+            too_wide = f"count_if(length({field.name}) > {field.width})"
+            rules.append(_rule(field.name, "width", too_wide, field.width))
+    return df.selectExpr(f"array({', '.join(rules)}) AS rules").selectExpr("inline(rules)")
 
 
-def _rule(column: str, name: str, max_width: int | None, violations: Column) -> Column:
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.lit(name).alias("rule_name"),
-        F.lit(max_width).cast("int").alias("max_width"),
-        F.count("*").alias("rows_checked"),
-        violations.alias("violations"),
-    )
+def _null_count(value: str) -> str:
+    return f"count_if({value} IS NULL) AS null_count"
+
+
+def _rule(column: str, name: str, violations: str, max_width: int | None = None) -> str:
+    return f"""struct(
+        {literal(column)} AS column_name, {literal(name)} AS rule_name, int({max_width or "NULL"}) AS max_width,
+        count(*) AS rows_checked, {violations} AS violations
+    )"""

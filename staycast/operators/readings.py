@@ -3,14 +3,13 @@
 The pivots are plain aggregations, so they run on streams as well as on tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.clinical import BLOOD_PRESSURE, BMI, BODY_MEASURES, HEIGHT, NOT_MEASURED, WEIGHT
-from staycast.functions.categories import first_match
 from staycast.functions.readings import (
     OnBad,
     is_number,
@@ -19,6 +18,7 @@ from staycast.functions.readings import (
     parse_blood_pressure,
     parse_number,
 )
+from staycast.functions.sql import case, exprs, is_among, literal
 
 Comparison = Literal["text", "numeric"]
 
@@ -27,18 +27,25 @@ PRESSURE_COLUMNS = ("sbp", "dbp", "map")
 
 # Each body column, the measure that it is taken from and the extreme that it keeps.
 _BODY_EXTREMES = {
-    "max_bmi": (BMI, F.max),
-    "min_bmi": (BMI, F.min),
-    "weight": (WEIGHT, F.max),
-    "height": (HEIGHT, F.max),
+    "max_bmi": (BMI, "max"),
+    "min_bmi": (BMI, "min"),
+    "weight": (WEIGHT, "max"),
+    "height": (HEIGHT, "max"),
 }
 BODY_COLUMNS = tuple(_BODY_EXTREMES)
 
+_IS_MEASURED = f"result_value != {literal(NOT_MEASURED)}"
+
+
+def is_named(measure: str) -> str:
+    """The SQL condition that a reading is of this measure."""
+    return f"result_name = {literal(measure)}"
+
 
 def valid_readings(vital: DataFrame, names: Sequence[str]) -> DataFrame:
     """Readings with one of the names, a patient, a time and a value other than "not measured"."""
-    named = F.col("result_name").isin(*names) & (F.col("result_value") != NOT_MEASURED)
-    return vital.where(named).where("patient_id IS NOT NULL AND chartdate IS NOT NULL")
+    is_placed = "patient_id IS NOT NULL AND chartdate IS NOT NULL"
+    return vital.where(f"{is_among('result_name', names)} AND {_IS_MEASURED} AND {is_placed}")
 
 
 def body_aggregates(compare: Comparison = "text", on_bad: OnBad = "null") -> dict[str, Column]:
@@ -51,27 +58,23 @@ def body_aggregates(compare: Comparison = "text", on_bad: OnBad = "null") -> dic
         raise ValueError(f"compare must be 'text' or 'numeric', not {compare!r}")
     aggregates = {}
     for name, (measure, extreme) in _BODY_EXTREMES.items():
-        text = _value_of(measure)
-        by_text = compare == "text"
-        aggregates[name] = parse_number(extreme(text), on_bad) if by_text else extreme(parse_number(text, on_bad))
+        if compare == "text":
+            aggregates[name] = parse_number(f"{extreme}({_value_of(measure)})", on_bad)
+        else:
+            aggregates[name] = F.call_function(extreme, parse_number(_value_of(measure), on_bad))
     return aggregates
 
 
 def pressure_aggregates(on_bad: OnBad = "null") -> dict[str, Column]:
     """The aggregates that give a panel's pressures. The two maxima may come from different readings."""
-    sbp, dbp = map(F.max, parse_blood_pressure(_value_of(BLOOD_PRESSURE), on_bad))
-    return {"sbp": sbp, "dbp": dbp, "map": mean_arterial_pressure(sbp, dbp)}
+    sbp, dbp = parse_blood_pressure(_value_of(BLOOD_PRESSURE), on_bad)
+    return {"sbp": F.max(sbp), "dbp": F.max(dbp)}
 
 
-def complete_panels(vital: DataFrame, names: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
+def complete_panels(vital: DataFrame, names: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """One row per patient and time that holds all the names, with its ``readings`` and the aggregates."""
-    return (
-        valid_readings(vital, names)
-        .groupBy(*PANEL_KEY)
-        .agg(F.count("*").alias("readings"), _panel(names, aggregates).alias("panel"))
-        .where(F.col("panel").isNotNull())
-        .select(*PANEL_KEY, "readings", "panel.*")
-    )
+    panels = _pivot(vital, names, {"readings": F.expr("count(*)"), **aggregates, "_whole": _holds_all(names)})
+    return panels.where("_whole").drop("_whole")
 
 
 def pivot_vitals(vital: DataFrame, compare: Comparison = "text", on_bad: OnBad = "null") -> DataFrame:
@@ -81,70 +84,71 @@ def pivot_vitals(vital: DataFrame, compare: Comparison = "text", on_bad: OnBad =
 
 def pivot_blood_pressure(vital: DataFrame, on_bad: OnBad = "null") -> DataFrame:
     """The panels of systolic, diastolic and mean arterial pressure."""
-    return complete_panels(vital, [BLOOD_PRESSURE], pressure_aggregates(on_bad))
+    return with_mean_pressure(complete_panels(vital, [BLOOD_PRESSURE], pressure_aggregates(on_bad)))
 
 
 def pivot_all_readings(vital: DataFrame) -> DataFrame:
     """Both kinds of panel from one pass, as the structs ``vitals`` and ``bp``; null where incomplete."""
-    return (
-        valid_readings(vital, [*BODY_MEASURES, BLOOD_PRESSURE])
-        .groupBy(*PANEL_KEY)
-        .agg(
-            _panel(BODY_MEASURES, body_aggregates()).alias("vitals"),
-            _panel([BLOOD_PRESSURE], pressure_aggregates()).alias("bp"),
-        )
+    flags = {"has_body": _holds_all(BODY_MEASURES), "has_pressure": _holds_all([BLOOD_PRESSURE])}
+    panels = _pivot(vital, [*BODY_MEASURES, BLOOD_PRESSURE], body_aggregates() | pressure_aggregates() | flags)
+    return with_mean_pressure(panels.where("has_body OR has_pressure")).selectExpr(
+        *PANEL_KEY,
+        f"if(has_body, struct({', '.join(BODY_COLUMNS)}), NULL) AS vitals",
+        f"if(has_pressure, struct({', '.join(PRESSURE_COLUMNS)}), NULL) AS bp",
     )
 
 
+def with_mean_pressure(panels: DataFrame) -> DataFrame:
+    """Add ``map``, the mean arterial pressure of ``sbp`` and ``dbp``."""
+    return panels.withColumn("map", mean_arterial_pressure("sbp", "dbp"))
+
+
 def unreadable_vitals(panels: DataFrame) -> DataFrame:
     """One row: the number of body ``panels``, and per column how many chosen values were not numbers."""
-    unreadable = (F.count_if(F.isnull(name)).alias(f"unreadable_{name}") for name in BODY_COLUMNS)
-    return panels.agg(F.count("*").alias("panels"), *unreadable)
+    unreadable = (f"count_if({name} IS NULL) AS unreadable_{name}" for name in BODY_COLUMNS)
+    return panels.selectExpr("count(*) AS panels", *unreadable)
 
 
 def unreadable_pressures(vital: DataFrame) -> DataFrame:
     """One row: the number of pressure ``readings``, and how many lack a readable systolic or diastolic."""
-    sbp, dbp = parse_blood_pressure(F.col("result_value"))
-    unreadable = F.count_if(sbp.isNull() | dbp.isNull()).alias("unreadable_readings")
-    return valid_readings(vital, [BLOOD_PRESSURE]).agg(F.count("*").alias("readings"), unreadable)
+    sbp, dbp = parse_blood_pressure("result_value")
+    return (
+        valid_readings(vital, [BLOOD_PRESSURE])
+        .withColumns({"sbp": sbp, "dbp": dbp})
+        .agg(*exprs("count(*) AS readings", "count_if(sbp IS NULL OR dbp IS NULL) AS unreadable_readings"))
+    )
 
 
 def reading_kind() -> Column:
     """Whether a reading's value is ``missing``, a ``number``, a ``pressure`` or ``unreadable``."""
-    value = F.col("result_value")
     return (
-        F.when(value.isNull() | (value == NOT_MEASURED), "missing")
-        .when(is_number(value), "number")
-        .when(is_pressure(value), "pressure")
+        F.when(F.expr(f"({_IS_MEASURED}) IS NOT TRUE"), "missing")
+        .when(is_number("result_value"), "number")
+        .when(is_pressure("result_value"), "pressure")
         .otherwise("unreadable")
     )
 
 
 def measurements(vital: DataFrame) -> DataFrame:
-    """One row per readable number of the main measures, as ``measure`` and ``measured_value``."""
-    number = parse_number(F.col("result_value"))
-    sbp, dbp = parse_blood_pressure(F.col("result_value"))
-    numbers_by_name = {
-        BMI: F.create_map(F.lit("bmi"), number),
-        HEIGHT: F.create_map(F.lit("height"), number),
-        WEIGHT: F.create_map(F.lit("weight"), number),
-        BLOOD_PRESSURE: F.create_map(F.lit("sbp"), sbp, F.lit("dbp"), dbp),
-    }
-    numbers = first_match((F.col("result_name") == name, found) for name, found in numbers_by_name.items())
-    return (
-        vital.where(F.col("result_name").isin(*numbers_by_name))
-        .select("*", F.explode(numbers).alias("measure", "measured_value"))
-        .where(F.col("measured_value").isNotNull())
-    )
+    """One row per value of the main measures, as ``measure`` and ``measured_value``; null if unreadable."""
+    number, (sbp, dbp) = parse_number("result_value"), parse_blood_pressure("result_value")
+    body_measures = {BMI: "'bmi'", HEIGHT: "'height'", WEIGHT: "'weight'"}
+    body_measure = F.expr(case((is_named(name), measure) for name, measure in body_measures.items()))
+    pressures = F.create_map(F.lit("sbp"), sbp, F.lit("dbp"), dbp)
+    numbers = F.when(F.expr(is_named(BLOOD_PRESSURE)), pressures).otherwise(F.create_map(body_measure, number))
+    named = vital.where(is_among("result_name", [*body_measures, BLOOD_PRESSURE]))
+    return named.select("*", F.explode(numbers).alias("measure", "measured_value"))
+
+
+def _pivot(vital: DataFrame, names: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    named = (value.alias(name) for name, value in aggregates.items())
+    return valid_readings(vital, names).groupBy(*PANEL_KEY).agg(*named)
 
 
-def _value_of(measure: str) -> Column:
-    return F.when(F.col("result_name") == measure, F.col("result_value"))
+def _value_of(measure: str) -> str:
+    return f"if({is_named(measure)}, result_value, NULL)"
 
 
-def _panel(names: Sequence[str], aggregates: dict[str, Column]) -> Column:
-    """The aggregates as a struct if the group holds all the names. Flags spare a distinct count's shuffle."""
-    complete = F.lit(True)
-    for name in names:
-        complete &= F.bool_or(F.col("result_name") == name)
-    return F.when(complete, F.struct(*(value.alias(name) for name, value in aggregates.items())))
+def _holds_all(names: Sequence[str]) -> Column:
+    """Whether a group has readings of all the names. Flags spare the shuffle of a distinct count."""
+    return F.expr(" AND ".join(f"bool_or({is_named(name)})" for name in names))

@@ -1,90 +1,64 @@
 """Each stay in relation to the same patient's earlier stays.
 
 A patient's stays are ordered by admission time, missing times last, and then by id. A placeholder patient
-can own a large share of all stays, so no step partitions by patient alone: stays are cut into blocks by
-day, and those of one instant further by id range.
+can own a large share of all stays. Such ``hot`` patients, found by ``skew.hot_keys``, are spread over tasks.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from staycast.clinical import READMISSION_DAYS
-from staycast.functions.durations import days, elapsed, interval_hours
-from staycast.operators.skew import accumulate, lookup_join, with_previous
+from staycast.functions.durations import STAY_TIMES, hours_between
+from staycast.functions.sql import derive_columns, exprs
+from staycast.operators.skew import lookup_join, previous, scan, sum_before
 from staycast.sources.scratch import checkpoint
 
+TIMELINE_COLUMNS = ("admission_id", "patient_id", *STAY_TIMES)
 GAP_COLUMNS = ("admission_id", "patient_id", "previous_admission_id", "gap_hours", "readmission_status")
 
-# Ids that agree in this many leading characters form one id range.
-_ID_RANGE_CHARACTERS = 5
+_STAY_ORDER = ("admission_time IS NULL", "admission_time", "admission_id")
 
 
-def with_readmission(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
+def with_readmission(stays: DataFrame, hot: Sequence[str], within_days: int = READMISSION_DAYS) -> DataFrame:
     """Add ``previous_admission_id``, ``gap_hours`` since that stay's discharge and ``readmission_status``.
 
     The status is 1 for a gap strictly under ``within_days``, overlaps included, and otherwise 0. Stays
     without a patient are left out.
     """
-    linked = with_previous(
-        stays.where(F.col("patient_id").isNotNull()),
-        "_previous",
-        F.struct("admission_id", "discharge_time"),
-        key="patient_id",
-        blocks=list(_blocks().values()),
-        order=_stay_order(),
-    )
-    gap = elapsed("_previous.discharge_time", "admission_time")
-    derived = {
-        "previous_admission_id": F.col("_previous.admission_id"),
-        "gap_hours": interval_hours(gap),
-        "readmission_status": F.when(gap < days(within_days), 1).otherwise(0),
-    }
-    return linked.withColumns(derived).drop("_previous")
+    last_stay = {"_last": previous("struct(admission_id, discharge_time)")}
+    linked = scan(stays.where("patient_id IS NOT NULL"), ["patient_id"], _STAY_ORDER, last_stay, hot)
+    return derive_columns(
+        linked.withColumn("gap_hours", hours_between("_last.discharge_time", "admission_time")),
+        previous_admission_id="_last.admission_id",
+        readmission_status=f"if(gap_hours < {24 * within_days}, 1, 0)",
+    ).drop("_last")
 
 
-def readmission_chains(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
+def readmission_chains(
+    stays: DataFrame, hot: Sequence[str], within_days: int = READMISSION_DAYS
+) -> DataFrame:
     """Join each run of readmissions to the stay that began it, in a fixed number of passes.
 
     Returns every stay with its chain's ``index_admission_id``, its ``chain_position`` from 1, and the
     chain's size and last discharge, ``chain_stays`` and ``chain_end``.
     """
-    narrow = stays.select("admission_id", "patient_id", "admission_time", "discharge_time")
-    blocks = _blocks()
-    # Chain starts carry their sort key, so the running maximum is the most recent start.
-    start = F.when(F.col("readmission_status") == 0, F.struct(*_stay_order()))
-    marked = with_readmission(narrow, within_days).withColumns({**blocks, "start": start, "stay_no": F.lit(1)})
-    numbered = accumulate(
-        checkpoint(marked),
-        keys=["patient_id"],
-        blocks=list(blocks),
-        order=_stay_order(),
-        sums=["stay_no"],
-        maxima=["start"],
-    )
+    flagged = with_readmission(stays.selectExpr(*TIMELINE_COLUMNS), hot, within_days)
+    marked = derive_columns(flagged, start="if(readmission_status = 0, admission_id, NULL)")
+    history = {"last_start": previous("start"), "stay_no": sum_before("1")}
     members = checkpoint(
-        numbered.select(*narrow.columns, "stay_no", F.col("start.admission_id").alias("index_admission_id"))
+        scan(marked, ["patient_id"], _STAY_ORDER, history, hot).selectExpr(
+            *TIMELINE_COLUMNS, "stay_no", "coalesce(start, last_start) AS index_admission_id"
+        )
     )
     chains = members.groupBy("index_admission_id").agg(
-        F.min("stay_no").alias("first_no"),
-        F.count("*").alias("chain_stays"),
-        F.max("discharge_time").alias("chain_end"),
+        *exprs("min(stay_no) AS first_no", "count(*) AS chain_stays", "max(discharge_time) AS chain_end")
     )
-    return lookup_join(members, chains, ["index_admission_id"], "inner").select(
+    return lookup_join(members, chains, "index_admission_id", "inner").selectExpr(
         "admission_id",
         "patient_id",
         "index_admission_id",
-        (F.col("stay_no") - F.col("first_no") + 1).alias("chain_position"),
+        "stay_no - first_no + 1 AS chain_position",
         "chain_stays",
         "chain_end",
     )
-
-
-def _stay_order() -> list[Column]:
-    return [F.isnull("admission_time"), F.col("admission_time"), F.col("admission_id")]
-
-
-def _blocks() -> dict[str, Column]:
-    return {
-        "day": F.struct(F.isnull("admission_time"), F.col("admission_time").cast("date")),
-        "id_range": F.struct("admission_time", F.col("admission_id").substr(1, _ID_RANGE_CHARACTERS)),
-    }

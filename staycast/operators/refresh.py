@@ -11,38 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.cohorts import base_cohort
-from staycast.operators.delivery import loaded_rows, merge_rows
+from staycast.operators.delivery import apply_rows, loaded_rows
+from staycast.settings import BROADCAST_STAYS
 from staycast.sources.records import STAY_EVENT_TABLES, STAY_TABLES, StayRecords
 from staycast.sources.schemas import ADMISSION, PATIENT
 from staycast.sources.scratch import stage
 
-# Up to this many stay ids, about 60 MB in memory, are sent to every executor to thin out the event scans.
-MAX_BROADCAST_STAYS = 1_000_000
-
 
 def with_lines(records: StayRecords, lines: DataFrame) -> StayRecords:
     """The tables as they are after applying checked delivery lines."""
-    merged = {table.name: merge_rows(records[table], loaded_rows(lines, table), table) for table in STAY_TABLES}
-    return StayRecords(**{name: rows.drop("outcome") for name, rows in merged.items()})
-
-
-def refresh_cohort(
-    cohort: DataFrame,
-    raw: StayRecords,
-    applied: DataFrame,
-    new: DataFrame,
-    max_broadcast_stays: int = MAX_BROADCAST_STAYS,
-) -> DataFrame:
-    """The base cohort after the ``new`` lines, given the one for ``raw`` and the ``applied`` lines."""
-    lines = applied.unionByName(new)
+    return StayRecords(
+        **{table.name: apply_rows(records[table], loaded_rows(lines, table), table) for table in STAY_TABLES}
+    )
+
+
+def refresh_cohort(cohort: DataFrame, raw: StayRecords, lines: DataFrame, new: DataFrame) -> DataFrame:
+    """The base cohort of ``raw`` with all ``lines``, from a ``cohort`` that lacks only the ``new`` ones."""
     patients = stage(_touched_patients(raw, lines, new))
     current = with_lines(raw, lines)
-    stays = stage(current.admission.join(patients, "patient_id", "left_semi").select(*ADMISSION.used_columns))
-    narrowed = {"admission": stays}
+    their_stays = current.admission.join(patients, "patient_id", "left_semi")
+    stays = stage(their_stays.selectExpr(*ADMISSION.used_columns))
+
+    narrowed = {ADMISSION.name: stays}
     # With too many stays to filter by, events are totalled for all stays and the joins drop the rest.
-    if stays.count() <= max_broadcast_stays:
+    if stays.count() <= BROADCAST_STAYS.of(stays.sparkSession):
         ids = F.broadcast(stays.select("admission_id"))
-        narrowed |= {table.name: current[table].join(ids, "admission_id", "left_semi") for table in STAY_EVENT_TABLES}
+        for table in STAY_EVENT_TABLES:
+            narrowed[table.name] = current[table].join(ids, "admission_id", "left_semi")
     untouched = cohort.join(patients, "patient_id", "left_anti")
     return base_cohort(replace(current, **narrowed)).unionByName(untouched)
 

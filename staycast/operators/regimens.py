@@ -1,64 +1,68 @@
 """*Regimens*, the sets of medications that stays were given, and which medications go together."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions.sql import derive_columns, exprs, is_among, literal
 from staycast.operators.events import is_given
 from staycast.operators.skew import lookup_join
+from staycast.session import run_together
 from staycast.sources.scratch import stage
 
 # A regimen with more medications than this is divided into slices, so no task pairs up a large one alone.
 SLICE_SIZE = 128
 
-_PAIR = ["drug_a", "drug_b"]
-
 
 def given_medications(stays: DataFrame, emar: DataFrame) -> DataFrame:
     """One row per stay and medication that it was given, with its ``doses`` and the stay's columns."""
-    doses = (
-        emar.where(is_given() & F.col("medication").isNotNull())
+    return (
+        emar.where(is_given())
+        .where("medication IS NOT NULL")
         .groupBy("admission_id", "medication")
-        .agg(F.count("*").alias("doses"))
+        .agg(F.expr("count(*) AS doses"))
+        .join(stays, "admission_id")
     )
-    return doses.join(stays, "admission_id")
 
 
 def medication_pairs(given: DataFrame, min_stays: int = 3, slice_size: int = SLICE_SIZE) -> DataFrame:
     """Every pair of medications given together in at least ``min_stays`` stays, counted exactly.
 
-    ``given`` has one row per ``admission_id`` and ``medication``, with the stay's ``hours``. The result has
-    the pair in name order, its ``stays``, their ``mean_hours`` and the pair's ``lift``.
+    ``given`` has one row per ``admission_id`` and ``medication``, with the stay's ``hours``. It is read
+    several times and should be stored. The result has the pair in name order, its ``stays``, their
+    ``mean_hours`` and the pair's ``lift``.
 
     Three things keep the work near the size of the answer. Medications in too few stays are dropped first.
     The ``min_stays - 1`` largest regimens, such as a standing account with every drug there is, are never
     paired up: a frequent pair must occur in another regimen too, so they only confirm pairs found there.
     And pairs are counted by the task that forms them, so only counts per distinct pair are shuffled.
     """
-    given = stage(given.select("admission_id", "medication", "hours"))
-    support = given.groupBy("medication").agg(F.count("*").alias("support"))
-    drugs = stage(support.where(F.col("support") >= min_stays).withColumn("drug", F.monotonically_increasing_id()))
-    items = given.join(drugs, "medication").select("admission_id", "hours", "drug")
-
-    sizes = stage(given.groupBy("admission_id").agg(F.count("*").alias("size")))
-    largest = sizes.orderBy(F.desc("size"), "admission_id").take(min_stays - 1)
-    is_largest = F.col("admission_id").isin([row.admission_id for row in largest])
-    counts = _count_pairs(lookup_join(items.where(~is_largest), sizes, ["admission_id"]), slice_size)
-    counts = _add_confirmations(counts, items.where(is_largest)).where(F.col("stays") >= min_stays)
+    frequent = given.groupBy("medication").agg(F.expr("count(*) AS support")).where(f"support >= {min_stays}")
+    tallies = {
+        "drugs": partial(stage, derive_columns(frequent, drug="monotonically_increasing_id()")),
+        "sizes": partial(stage, given.groupBy("admission_id").agg(F.expr("count(*) AS size"))),
+    }
+    drugs, sizes = run_together(given.sparkSession, tallies).values()
+    items = given.join(drugs, "medication").selectExpr("admission_id", "hours", "drug")
+
+    by_size = sizes.orderBy(F.desc("size"), "admission_id").take(min_stays)
+    is_largest = is_among("admission_id", (row.admission_id for row in by_size[: min_stays - 1]))
+    paired = derive_columns(items.where(f"NOT {is_largest}"), slices="1")
+    if by_size and by_size[-1]["size"] > slice_size:
+        paired = derive_columns(lookup_join(paired, sizes, "admission_id"), slices=f"ceil(size / {slice_size})")
+    counts = _add_confirmations(_count_pairs(_tiles(paired)), items.where(is_largest))
+    counts = counts.where(f"stays >= {min_stays}")
 
     for side in ("a", "b"):
-        renamed = drugs.withColumnsRenamed({name: f"{name}_{side}" for name in drugs.columns})
-        counts = counts.join(renamed, f"drug_{side}")
-    regimens = sizes.select(F.count("*")).scalar()
-    return counts.select(
-        F.least("medication_a", "medication_b").alias("medication_a"),
-        F.greatest("medication_a", "medication_b").alias("medication_b"),
+        counts = counts.join(drugs.toDF(*(f"{name}_{side}" for name in drugs.columns)), f"drug_{side}")
+    return counts.withColumn("regimens", sizes.selectExpr("count(*)").scalar()).selectExpr(
+        "least(medication_a, medication_b) AS medication_a",
+        "greatest(medication_a, medication_b) AS medication_b",
         "stays",
-        (F.col("total_hours") / F.col("stays")).alias("mean_hours"),
-        (F.col("stays") / F.col("support_a") * regimens / F.col("support_b")).alias("lift"),
+        "total_hours / stays AS mean_hours",
+        "stays / support_a * regimens / support_b AS lift",
     )
 
 
@@ -73,7 +77,7 @@ class RegimenEncoder:
     def fit(cls, given: DataFrame, medication_count: int = 40, pair_count: int = 20) -> "RegimenEncoder":
         common = given.groupBy("medication").count().orderBy(F.desc("count"), "medication")
         medications = [row.medication for row in common.take(medication_count)]
-        pairs = medication_pairs(given.where(F.col("medication").isin(medications)))
+        pairs = medication_pairs(given.where(is_among("medication", medications)))
         ranked = pairs.orderBy(F.desc("stays"), "medication_a", "medication_b").take(pair_count)
         return cls(tuple(medications), tuple((row.medication_a, row.medication_b) for row in ranked))
 
@@ -83,45 +87,50 @@ class RegimenEncoder:
 
     def attach(self, stays: DataFrame, given: DataFrame) -> DataFrame:
         """Add the features as the array ``regimen``, all zeros for a stay that was given nothing."""
-        received = {name: F.bool_or(F.col("medication") == name) for name in self.medications}
-        flags = (reduce(and_, map(received.get, combination)).cast("int") for combination in self._combinations)
-        arrays = given.groupBy("admission_id").agg(F.array(F.count("*"), *flags).alias("regimen"))
-        regimen = F.coalesce("regimen", F.array_repeat(F.lit(0), len(self.feature_names))).cast("array<float>")
-        return stays.join(arrays, "admission_id", "left").withColumn("regimen", regimen)
+        values = ["count(*)"]
+        for combination in self._combinations:
+            received = (f"bool_or(medication = {literal(name)})" for name in combination)
+            values.append(f"int({' AND '.join(received)})")
+        arrays = given.groupBy("admission_id").agg(F.expr(f"array({', '.join(values)}) AS regimen"))
+        regimen = f"cast(coalesce(regimen, array_repeat(0, {len(values)})) AS array<float>)"
+        return derive_columns(stays.join(arrays, "admission_id", "left"), regimen=regimen)
 
     @property
     def _combinations(self) -> list[tuple[str, ...]]:
         return [*((name,) for name in self.medications), *self.pairs]
 
 
-def _count_pairs(items: DataFrame, slice_size: int) -> DataFrame:
-    """Stays and hours per pair of drugs. Each two slices of a regimen form a tile that is counted apart."""
-    slices = F.ceil(F.col("size") / slice_size)
-    sliced = items.withColumns({"slices": slices, "slice": F.pmod(F.xxhash64("drug"), slices)})
-    tiled = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).withColumns(
-        {"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")}
-    )
-    tiles = tiled.groupBy("admission_id", "hours", "low", "high").agg(
-        F.collect_list(F.when(F.col("slice") == F.col("low"), F.col("drug"))).alias("low_drugs"),
-        F.collect_list(F.when(F.col("slice") == F.col("high"), F.col("drug"))).alias("high_drugs"),
+def _tiles(items: DataFrame) -> DataFrame:
+    """Per regimen and two of its ``slices``, ``low`` and ``high``: the drugs of each."""
+    partners = "explode(sequence(0, slices - 1)) AS partner"
+    sliced = items.selectExpr("*", "pmod(xxhash64(drug), slices) AS slice", partners)
+    tile = exprs("admission_id", "hours", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
+    sides = exprs(
+        "collect_list(drug) FILTER (WHERE slice <= partner) AS low_drugs",
+        "collect_list(drug) FILTER (WHERE slice > partner) AS high_drugs",
     )
+    return sliced.groupBy(*tile).agg(*sides)
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    """Stays and hours per pair of drugs, from within single slices and across different ones."""
+    others = "if(low < high, high_drugs, slice(low_drugs, position + 2, size(low_drugs)))"
     return (
-        tiles.withColumn("one", F.explode("low_drugs"))
-        .withColumn("other", F.explode("high_drugs"))
-        .where("low < high OR one < other")
-        .groupBy(F.least("one", "other").alias("drug_a"), F.greatest("one", "other").alias("drug_b"))
-        .agg(F.count("*").alias("stays"), F.sum("hours").alias("total_hours"))
+        tiles.selectExpr("*", "posexplode(low_drugs) AS (position, one)")
+        .selectExpr("hours", "one", f"explode({others}) AS other")
+        .groupBy(*exprs("least(one, other) AS drug_a", "greatest(one, other) AS drug_b"))
+        .agg(*exprs("count(*) AS stays", "sum(hours) AS total_hours"))
     )
 
 
 def _add_confirmations(counts: DataFrame, largest_items: DataFrame) -> DataFrame:
     """Add to each pair those of the few largest regimens that hold both of its drugs."""
-    holders = largest_items.groupBy("drug").agg(F.collect_list(F.struct("admission_id", "hours")).alias("holders"))
+    holders = largest_items.groupBy("drug").agg(F.expr("collect_list(struct(admission_id, hours))"))
     for side in ("a", "b"):
         counts = counts.join(holders.toDF(f"drug_{side}", f"holders_{side}"), f"drug_{side}", "left")
-    shared = F.coalesce(F.array_intersect("holders_a", "holders_b"), F.array())
-    return counts.select(
-        *_PAIR,
-        (F.col("stays") + F.size(shared)).alias("stays"),
-        F.aggregate(shared, F.col("total_hours"), lambda hours, stay: hours + stay["hours"]).alias("total_hours"),
+    return derive_columns(counts, shared="coalesce(array_intersect(holders_a, holders_b), array())").selectExpr(
+        "drug_a",
+        "drug_b",
+        "stays + size(shared) AS stays",
+        "aggregate(shared, total_hours, (total, stay) -> total + stay.hours) AS total_hours",
     )

@@ -1,102 +1,123 @@
-"""Joins and ordered calculations that stay spread out when one key holds much of a table.
+"""Joins and ordered calculations that stay spread out when one key holds much of a table."""
 
-A window partitioned by a key sends all of that key's rows to one task. The functions here cut each key's
-rows into *blocks*: runs that are contiguous in the sort order, such as a patient's stays of one day.
-Blocks are processed on their own and only their boundaries meet. Blocks are given from coarse to fine,
-each level dividing the one before.
-"""
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COPIES_PER_CHUNK = 10_000
+from staycast.functions.sql import exprs
+from staycast.settings import HOT_KEY_ROWS, task_count
+from staycast.sources.scratch import stage
+
+# If even more keys are hot, each of the rest holds under one part in this many of the rows.
+MAX_HOT_KEYS = 10_000
+
+# How many rows a key just at the limit is expected to show in the sample that finds hot keys.
+_SAMPLED_AT_LIMIT = 100
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows whose key may be very frequent to an aggregate with one row per key.
 
     Adaptive execution splits a hot partition only if both sides are shuffled for this very join, which a
-    side that was just grouped by the keys is not. Joining on the keys' hash as well ensures that it is.
+    side that was just grouped by the key is not. Joining on the key's hash as well ensures that it is.
     """
-    key_hash = F.xxhash64(*keys)
-    hashed_lookup = lookup.withColumn("_key_hash", key_hash)
-    joined = facts.withColumn("_key_hash", key_hash).join(hashed_lookup, ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    facts, lookup = (side.selectExpr("*", f"hash({key}) AS _key_hash") for side in (facts, lookup))
+    return facts.join(lookup, ["_key_hash", key], how).drop("_key_hash")
 
 
-def with_previous(
-    df: DataFrame, name: str, value: Column, *, key: str, blocks: Sequence[Column], order: Sequence[Column]
-) -> DataFrame:
-    """Add column ``name``: ``value`` in the key's preceding row. ``value`` must never be null.
+def hot_keys(df: DataFrame, key: str) -> list:
+    """The values of ``key`` that seem to have too many rows for one task.
+
+    They are estimated from a small sample. That only chooses how ``scan`` divides its work; no result
+    depends on it.
+    """
+    limit = HOT_KEY_ROWS.of(df.sparkSession)
+    share = min(_SAMPLED_AT_LIMIT / limit, 1.0)
+    counts = df.select(key).sample(share, seed=0).groupBy(key).count()
+    frequent = counts.where(f"{key} IS NOT NULL AND count > {share * limit}").orderBy(F.desc("count"))
+    return [row[key] for row in frequent.take(MAX_HOT_KEYS)]
 
-    Rows inside a block find their predecessor there. Only each block's first and last row go on to the
-    next coarser level, where one block's last row directly precedes the next block's first.
+
+@dataclass(frozen=True)
+class Running:
+    """A value that a row takes from the rows before or after it, as SQL in three forms.
+
+    ``over_rows`` is the window function of ``{value}``. ``of_block`` is the aggregate that stands in for a
+    whole block of rows. ``merged`` combines what a row finds ``{inside}`` its block and ``{outside}`` it.
     """
-    df = df.withColumns({"_value": value, name: F.when(F.lit(False), value), "_on_edge": F.lit(True)})
-    for level in range(len(blocks), -1, -1):
-        settled_apart = F.when(~F.col("_on_edge"), F.xxhash64("_value"))
-        window = Window.partitionBy(key, *blocks[:level], settled_apart).orderBy(*order)
-        before, after = F.lag("_value").over(window), F.lead("_on_edge").over(window)
-        on_edge = F.col("_on_edge") & (before.isNull() | after.isNull())
-        df = df.withColumns({name: F.coalesce(name, before), "_on_edge": on_edge})
-    return df.drop("_value", "_on_edge")
-
-
-def accumulate(
-    df: DataFrame,
-    *,
-    keys: Sequence[str],
-    blocks: Sequence[str],
-    order: Sequence[str | Column],
-    sums: Sequence[str] = (),
-    maxima: Sequence[str] = (),
-    include_current: bool = True,
+
+    value: str
+    over_rows: str
+    of_block: str
+    merged: str = "coalesce({inside}, {outside})"
+
+
+def previous(value: str) -> Running:
+    """The last non-null value among the earlier rows."""
+    of_block = "max_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)"
+    return Running(value, "lag({value}) IGNORE NULLS OVER ({window})", of_block)
+
+
+def following(value: str) -> Running:
+    """The first non-null value among the later rows."""
+    of_block = "min_by({value}, {position}) FILTER (WHERE {value} IS NOT NULL)"
+    return Running(value, "lead({value}) IGNORE NULLS OVER ({window})", of_block)
+
+
+def sum_before(value: str) -> Running:
+    """The sum over the earlier rows; zero if there are none."""
+    over_rows = "coalesce(sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    return Running(value, over_rows, "sum({value})", "{inside} + {outside}")
+
+
+def scan(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running], hot: Sequence
 ) -> DataFrame:
-    """Replace the columns ``sums`` and ``maxima`` by their running sums and maxima within each key.
+    """Add ``columns`` that look along each key's rows in ascending ``order``. Keys must not be null.
 
-    ``blocks`` name non-null columns that ascend with ``order``. Each block accumulates its own rows and
-    then takes in the accumulated totals of the blocks before it. ``df`` is read once per level.
+    A window would send all rows of a key to one task. So the rows whose first key is in ``hot`` are cut
+    into *blocks*, ranges of the order, instead. Each block is scanned on its own, and learns what lies
+    outside it from one summary row per block. ``order`` should be close to unique, as ties are never cut.
     """
-    scope = [*keys, *blocks]
-    last_row = Window.currentRow if include_current else -1
-    frame = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    within = df.withColumns(
-        {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in sums}
-        | {name: F.max(name).over(frame) for name in maxima}
-    )
-    if not blocks:
-        return within
+    if not hot:
+        return _windowed(df, keys, order, columns)
+    is_hot = F.col(keys[0]).isin(*hot)
+    ordinary = _windowed(df.where(~is_hot), keys, order, columns)
+    return ordinary.unionByName(_in_blocks(df.where(is_hot), keys, order, columns))
 
-    totals = df.groupBy(*scope).agg(
-        *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
+
+def _windowed(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    added = (
+        f"{column.over_rows.format(value=column.value, window=window)} AS {name}"
+        for name, column in columns.items()
     )
-    carried = {name: f"_carried_{name}" for name in (*sums, *maxima)}
-    earlier = accumulate(
-        totals,
-        keys=keys,
-        blocks=blocks[:-1],
-        order=blocks[-1:],
-        sums=sums,
-        maxima=maxima,
-        include_current=False,
-    ).withColumnsRenamed(carried)
-    combined = {name: F.col(name) + F.col(carried[name]) for name in sums}
-    combined |= {name: F.greatest(name, carried[name]) for name in maxima}
-    return within.join(earlier, scope).withColumns(combined).drop(*carried.values())
-
-
-def repeat_rows(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row once per number from ``first`` to ``last``, which goes into column ``name``.
-
-    Long runs are cut into chunks and spread over the cluster before they are written out.
-    """
-    chunks = (
-        df.where(first <= last)
-        .withColumns({"_last": last, "_first": first})
-        .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(COPIES_PER_CHUNK))))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df.selectExpr("*", *added)
+
+
+def _in_blocks(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    # Range bounds come from a sample, so the blocks are stored for both of their readers to agree on them.
+    ranges = df.repartitionByRange(task_count(df.sparkSession), *exprs(*keys, *order))
+    blocks, block_key = stage(ranges.selectExpr("*", "spark_partition_id() AS _block")), [*keys, "_block"]
+
+    position = f"struct({', '.join(order)})"
+    summaries, outside, merged = [], {}, {}
+    for name, column in columns.items():
+        summaries.append(f"{column.of_block.format(value=column.value, position=position)} AS {name}")
+        outside[f"_outside_{name}"] = Running(name, column.over_rows, column.of_block)
+        merged[name] = F.expr(column.merged.format(inside=name, outside=f"_outside_{name}"))
+
+    # There are no more blocks than tasks plus hot keys, whatever the amount of data.
+    surroundings = _windowed(blocks.groupBy(*block_key).agg(*exprs(*summaries)), keys, ["_block"], outside)
+    return (
+        _windowed(blocks, block_key, order, columns)
+        .join(F.broadcast(surroundings.drop(*columns)), block_key)
+        .withColumns(merged)
+        .drop("_block", *outside)
     )
-    numbers = F.sequence("_first", F.least("_last", F.col("_first") + (COPIES_PER_CHUNK - 1)))
-    return chunks.withColumn(name, F.explode(numbers)).drop("_first", "_last")

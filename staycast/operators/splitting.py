@@ -13,10 +13,10 @@ def train_test_split(key: str, train: float | Column, test: float | Column, seed
 
     The test share is drawn first, so tables with different training shares test on the same keys.
     """
-    draw = uniform_draw(F.col(key), seed)
+    draw = uniform_draw(key, seed)
     return F.when(draw < test, "test").when(draw < test + train, "train").otherwise("unused")
 
 
 def fold_number(key: str, folds: int, seed: int = SEED) -> Column:
     """A fold from 0 to ``folds - 1``, drawn independently of the split."""
-    return F.floor(uniform_draw(F.col(key), f"{seed}:fold") * folds).cast("int")
+    return (uniform_draw(key, f"{seed}:fold") * folds).cast("int")

@@ -1,9 +1,9 @@
 """Capacity planning: bed use, congestion, and length of stay by case mix. All use finished stays only."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from staycast.functions.categories import or_missing
+from staycast.functions.sql import derive_columns, exprs
 from staycast.operators import occupancy
 from staycast.operators.cleaning import finished_stays
 from staycast.operators.events import with_peak_severity
@@ -31,17 +31,14 @@ def approx_stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def stay_length_by_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report length of stay and bed use by admission type and severity."""
-    return (
-        _graded_stays(spark, data_dir)
-        .groupBy(or_missing("admission_type"), "drg_severity")
-        .agg(
-            F.count("*").alias("stays"),
-            F.sum("hours").alias("total_hours"),
-            F.avg("hours").alias("mean_hours"),
-            F.stddev_samp("hours").alias("std_hours"),
-            F.max("hours").alias("max_hours"),
-        )
+    summary = exprs(
+        "count(*) AS stays",
+        "sum(hours) AS total_hours",
+        "avg(hours) AS mean_hours",
+        "stddev_samp(hours) AS std_hours",
+        "max(hours) AS max_hours",
     )
+    return _graded_stays(spark, data_dir).groupBy(or_missing("admission_type"), "drg_severity").agg(*summary)
 
 
 def case_mix_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,38 +47,33 @@ def case_mix_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     A group's squared error about any value follows from its size, mean and variance. So the stays are read
     once, and no forecast has to be joined back to them.
     """
-    case_mix = ["admission_type", "drg_severity"]
-    cells = (
-        _graded_stays(spark, data_dir)
-        .groupBy(*case_mix, F.year("admission_time").alias("admission_year"))
-        .agg(
-            F.count("*").alias("stays"),
-            F.avg("hours").alias("mean"),
-            F.var_pop("hours").alias("variance"),
-            F.min("hours").alias("shortest"),
-            F.max("hours").alias("longest"),
-        )
-    )
 
-    def mean_over(*keys: str) -> Column:
-        peers = Window.partitionBy(*keys)
-        return F.sum(F.col("stays") * F.col("mean")).over(peers) / F.sum("stays").over(peers)
-
-    def rmse_about(value: str) -> Column:
-        return F.expr(f"sqrt(sum(stays * (variance + pow(mean - {value}, 2))) / sum(stays))")
-
-    all_equal = F.min("shortest") == F.max("longest")
-    errors = (
-        cells.withColumns({"forecast": mean_over(*case_mix), "year_mean": mean_over("admission_year")})
-        .groupBy("admission_year")
-        .agg(
-            F.sum("stays").alias("stays"),
-            F.max("year_mean").alias("label_mean"),
-            F.when(all_equal, 0.0).otherwise(rmse_about("year_mean")).alias("baseline_rmse"),
-            rmse_about("forecast").alias("rmse"),
-        )
+    def mean_over(keys: str) -> str:
+        return f"sum(size * mean) OVER (PARTITION BY {keys}) / sum(size) OVER (PARTITION BY {keys})"
+
+    def rmse_about(value: str) -> str:
+        return f"sqrt(sum(size * (variance + pow(mean - {value}, 2))) / sum(size))"
+
+    cell = exprs("admission_type", "drg_severity", "year(admission_time) AS admission_year")
+    moments = exprs(
+        "count(*) AS size",
+        "avg(hours) AS mean",
+        "var_pop(hours) AS variance",
+        "min(hours) AS shortest",
+        "max(hours) AS longest",
+    )
+    cells = derive_columns(
+        _graded_stays(spark, data_dir).groupBy(*cell).agg(*moments),
+        forecast=mean_over("admission_type, drg_severity"),
+        year_mean=mean_over("admission_year"),
+    )
+    errors = exprs(
+        "sum(size) AS stays",
+        "max(year_mean) AS label_mean",
+        f"if(min(shortest) = max(longest), 0, {rmse_about('year_mean')}) AS baseline_rmse",
+        f"{rmse_about('forecast')} AS rmse",
     )
-    return with_skill(errors)
+    return with_skill(cells.groupBy("admission_year").agg(*errors))
 
 
 def _finished_stays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.sql import exprs
 from staycast.operators import cleaning, cohorts, profiling, readings
-from staycast.operators.cohorts import BASE, BP, PROCEDURES, VITALS, Cohort
+from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, Cohort
 from staycast.operators.duplicates import duplicate_rows
 from staycast.operators.events import MEDICATION_TIMES
+from staycast.operators.readmissions import TIMELINE_COLUMNS
 from staycast.plans import steps
 from staycast.session import run_together
-from staycast.sources import schemas
 from staycast.sources.csv_files import read_inferred, write_csv
-from staycast.sources.records import input_fingerprint, read_stay_records, read_table
+from staycast.sources.records import StayRecords, input_fingerprint, read_stay_records, read_table
+from staycast.sources.schemas import RAW_TABLES, VITAL
+from staycast.sources.scratch import stage
+from staycast.sources.small import small_table
 from staycast.sources.store import TableStore
 
 
@@ -34,8 +38,9 @@ def vitals_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     ``vitals_parse_report`` counts the values that were chosen for a panel but are not numbers.
     """
-    panels = readings.pivot_vitals(read_table(spark, data_dir, schemas.VITAL))
-    return _store_panel_cohort(spark, data_dir, output_dir, VITALS, panels, readings.unreadable_vitals(panels))
+    panels = stage(readings.pivot_vitals(read_table(spark, data_dir, VITAL)))
+    report = readings.unreadable_vitals(panels)
+    return _store_panel_cohort(TableStore(spark, output_dir), data_dir, VITALS, panels, report)
 
 
 def bp_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,9 +48,9 @@ def bp_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
     ``bp_parse_report`` counts the readings that lack a readable systolic or diastolic pressure.
     """
-    vital = read_table(spark, data_dir, schemas.VITAL)
-    panels = readings.pivot_blood_pressure(vital)
-    return _store_panel_cohort(spark, data_dir, output_dir, BP, panels, readings.unreadable_pressures(vital))
+    vital = read_table(spark, data_dir, VITAL)
+    panels, report = readings.pivot_blood_pressure(vital), readings.unreadable_pressures(vital)
+    return _store_panel_cohort(TableStore(spark, output_dir), data_dir, BP, panels, report)
 
 
 def procedures_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +65,7 @@ def build_all_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Run again on the same output folder, it keeps the tables that are finished, unless the input changed.
     """
-    store = TableStore(spark, output_dir, input_fingerprint(spark, data_dir, schemas.RAW_TABLES))
+    store = TableStore(spark, output_dir, input_fingerprint(spark, data_dir, RAW_TABLES))
     built = steps.ensure_cohorts(store, data_dir)
     return cohorts.stack({cohort: _summary(rows) for cohort, rows in built.items()})
 
@@ -69,40 +74,41 @@ def export_cohorts_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write the cohorts as CSV in patient order, and return control totals of what reads back from it."""
     store = TableStore(spark, output_dir)
 
-    def round_trip(cohort: Cohort, rows: DataFrame) -> DataFrame:
+    def export(cohort: Cohort, rows: DataFrame) -> DataFrame:
         path = store.publish(f"{cohort.table_name}_csv", partial(write_csv, cohorts.sort_stays(rows)))
         return profiling.numeric_totals(read_inferred(spark, path))
 
-    exports = {cohort: partial(round_trip, cohort, rows) for cohort, rows in steps.all_cohorts(spark, data_dir).items()}
+    built = steps.all_cohorts(spark, data_dir)
+    exports = {cohort: partial(export, cohort, rows) for cohort, rows in built.items()}
     return cohorts.stack(run_together(spark, exports))
 
 
 def profile_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each cohort's rows and duplicate stays, and each column's nulls among the stays' first rows."""
-    rows = F.col("stay_rows")
-    shape = [profiling.total(rows).alias("row_count"), profiling.total(rows - 1).alias("duplicate_rows")]
-    profiles = {
-        cohort: profiling.null_counts(cohorts.first_rows(table, count_as="stay_rows"), shape, cohort.columns)
-        for cohort, table in steps.all_cohorts(spark, data_dir).items()
-    }
-    return cohorts.stack(profiles)
+    records, vital = read_stay_records(spark, data_dir), read_table(spark, data_dir, VITAL)
+    stays = cohorts.first_rows(records, vital, COHORTS, counted=True)
+    shape = ["sum(stay_rows) AS row_count", "sum(stay_rows - 1) AS duplicate_rows"]
+    counts = profiling.null_counts(stays, shape, by=["cohort"])
+    declared = [(cohort.name, name) for cohort in COHORTS for name in cohort.columns]
+    every_column = small_table(spark, declared, "cohort string, column_name string")
+    return every_column.join(counts, ["cohort", "column_name"], "left").fillna(0)
 
 
 def cohort_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the surplus rows that deduplication removes from each cohort."""
-    keys, shown = ["cohort", "admission_id"], ["patient_id", "first_service", "chartdate", "procedure_category"]
-    rows = cohorts.stack(steps.all_cohorts(spark, data_dir)).select(*keys, *shown)
-    surplus = duplicate_rows(rows, keys, cohorts.ROW_ORDER, block=F.col("chartdate").cast("date"))
-    return surplus.select(*keys, "copy_no", *shown)
+    records, vital = read_stay_records(spark, data_dir), read_table(spark, data_dir, VITAL)
+    members = stage(_members(records).join(cleaning.first_service(records.service), "admission_id"))
+    stacked = cohorts.stack(cohorts.all_cohorts(members, vital, records.procedures_icd))
+    keys, shown = ["admission_id", "cohort"], ["patient_id", "first_service", "chartdate", "procedure_category"]
+    surplus = duplicate_rows(stacked.selectExpr(*keys, *shown), keys, cohorts.ROW_ORDER)
+    return surplus.selectExpr("cohort", "admission_id", "copy_no", *shown)
 
 
 def lookup_stay(spark: SparkSession, data_dir: str, admission_id: str | None = None) -> DataFrame:
     """Fetch one stay's base cohort rows; by default those of the first stay that is duplicated."""
     records = read_stay_records(spark, data_dir)
     if admission_id is None:
-        duplicated = cleaning.sound_stays(records.admission, records.service).where(F.col("first_rows") > 1)
-        in_cohort = duplicated.join(records.patient, "patient_id", "left_semi")
-        admission_id = in_cohort.agg(F.min("admission_id")).first()[0]
+        admission_id = _members(records).where("first_rows > 1").agg(F.min("admission_id")).first()[0]
     return cohorts.base_rows_of_stay(records, admission_id)
 
 
@@ -110,24 +116,30 @@ def preview_cohort(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFra
     """Show the first rows of the base cohort in patient order."""
     base = cohorts.base_cohort(read_stay_records(spark, data_dir))
     order = cohorts.patient_order(base)
-    return base.orderBy(*order).limit(rows).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
+    row_no = F.row_number().over(Window.orderBy(*order)).alias("row_no")
+    return base.orderBy(*order).limit(rows).select(row_no, "*")
+
+
+def _members(records: StayRecords) -> DataFrame:
+    """The ids, times and ``first_rows`` of the sound stays of known patients, without any features."""
+    sound = cleaning.sound_stays(records.admission, records.service)
+    return sound.join(records.patient, "patient_id", "left_semi").selectExpr(*TIMELINE_COLUMNS, "first_rows")
 
 
 def _store_panel_cohort(
-    spark: SparkSession, data_dir: str, output_dir: str | None, cohort: Cohort, panels: DataFrame, report: DataFrame
+    store: TableStore, data_dir: str, cohort: Cohort, panels: DataFrame, report: DataFrame
 ) -> DataFrame:
-    rows = cohorts.panel_cohort(cohorts.base_cohort(read_stay_records(spark, data_dir)), panels)
-    tables = {cohort.table_name: rows, f"{cohort.name}_parse_report": report}
-    return TableStore(spark, output_dir).write_all(tables)[cohort.table_name]
+    rows = cohorts.panel_cohort(cohorts.base_cohort(read_stay_records(store.spark, data_dir)), panels)
+    return store.write_all({cohort.table_name: rows, f"{cohort.name}_parse_report": report})[cohort.table_name]
 
 
 def _summary(rows: DataFrame) -> DataFrame:
-    stays = rows.groupBy("patient_id", "admission_id").agg(F.count("*").alias("rows"), F.sum(cohorts.LABEL).alias("hours"))
-    return stays.agg(
-        profiling.total("rows").alias("row_count"),
-        F.count("*").alias("stay_count"),
-        F.count_distinct("patient_id").alias("patient_count"),
-        (profiling.total("rows") - F.count("*")).alias("duplicate_rows"),
-        F.lit(len(rows.drop("chartdate").columns)).alias("column_count"),
-        profiling.total("hours").cast("double").alias("total_hours"),
+    stays = rows.groupBy("patient_id", "admission_id").agg(*exprs("count(*) AS copies", f"sum({LABEL}) AS hours"))
+    return stays.selectExpr(
+        "coalesce(sum(copies), 0) AS row_count",
+        "count(*) AS stay_count",
+        "count(DISTINCT patient_id) AS patient_count",
+        "coalesce(sum(copies - 1), 0) AS duplicate_rows",
+        f"{len(rows.drop('chartdate').columns)} AS column_count",
+        "double(coalesce(sum(hours), 0)) AS total_hours",
     )

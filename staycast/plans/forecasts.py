@@ -3,70 +3,79 @@
 from functools import partial, reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from staycast.clinical import ADMISSION_TYPE_GROUPS
+from staycast.functions.sql import derive_columns, is_among, literal
 from staycast.models.cohort_forests import predict_splits
 from staycast.models.compact import CompactForest, StayScorer
-from staycast.models.dataset import is_in
-from staycast.models.forests import Forests, ForestSpec
-from staycast.models.params import TUNED_PARAMS
-from staycast.operators import metrics, occupancy, regimens
+from staycast.models.forests import Forests
+from staycast.models.params import TUNED_PARAMS, ForestSpec
+from staycast.operators import metrics
 from staycast.operators.cleaning import finished_stays
 from staycast.operators.cohorts import BASE, LABEL
+from staycast.operators.occupancy import CONGESTION_COLUMNS, congestion_at_admission
+from staycast.operators.regimens import RegimenEncoder, given_medications
 from staycast.operators.splitting import train_test_split
 from staycast.plans import steps
 from staycast.session import run_together
 from staycast.sources.records import read_table
 from staycast.sources.schemas import ADMISSION, EMAR
-from staycast.sources.scratch import stage
+from staycast.sources.scratch import checkpoint, stage
 from staycast.sources.small import small_table
 from staycast.sources.store import TableStore
 
+# The feature sets that are compared, by the arrays that they are made of.
+_FEATURE_SETS = {
+    "base": ("features",),
+    "regimens": ("features", "regimen"),
+    "congestion": ("features", "congestion"),
+    "both": ("features", "regimen", "congestion"),
+}
+
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the serving model, load it again, and store its prediction for every complete stay."""
     store, data = TableStore(spark, output_dir), steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
     scorer = StayScorer.load(spark, steps.train_stay_model(store, data))
-    scored = scorer.score(data.stays.where(is_in(BASE)))
+    scored = scorer.score(data.stays.where(BASE.owns_row))
     return store.write("predictions", scored.select("admission_id", "split", LABEL, "predicted_hours"))
 
 
 def score_stays(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store predictions for every complete stay from the model that an earlier job saved in ``model_dir``."""
     scorer = StayScorer.load(spark, TableStore(spark, model_dir).location(steps.STAY_MODEL))
-    scored = scorer.score(steps.clean_cohorts(spark, data_dir, (BASE,)))
+    scored = scorer.score(steps.clean_cohorts(spark, data_dir, [BASE]))
     predictions = scored.select("admission_id", "patient_id", LABEL, "predicted_hours")
     return TableStore(spark, output_dir).write("predictions", predictions)
 
 
 def prediction_error_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a forest over-predicts and under-predicts, by how long the test stays really were."""
-    features, examples = _base_examples(spark, data_dir)
+    features, examples = steps.base_examples(spark, data_dir)
     forest = CompactForest.fit(examples.where("split = 'train'"), features)
     return metrics.error_direction(forest.predict(examples.where("split = 'test'")))
 
 
 def patient_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test a forest on patients that it has never seen, by splitting on patients instead of stays."""
-    features, examples = _base_examples(spark, data_dir)
+    features, examples = steps.base_examples(spark, data_dir)
     examples = examples.withColumn("split", train_test_split("patient_id", train=0.8, test=0.2))
-    scored = CompactForest.fit(examples.where("split = 'train'"), features).predict(examples, "predicted_hours")
+    forest = CompactForest.fit(examples.where("split = 'train'"), features)
+    scored = forest.predict(examples, "predicted_hours")
     return scored.select("admission_id", "patient_id", "split", LABEL, "predicted_hours")
 
 
 def forests_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict urgent, observation and planned stays with a forest for their type and with a pooled one."""
-    features, examples = _base_examples(spark, data_dir)
-    stay_type = F.col("admission_type")
-    subsets = {name: examples.where(stay_type == name) for name in ADMISSION_TYPE_GROUPS}
-    subsets["pooled"] = examples.where(stay_type.isin(*ADMISSION_TYPE_GROUPS))
-    fits = {name: partial(CompactForest.fit, rows.where("split = 'train'"), features) for name, rows in subsets.items()}
-    forests = run_together(spark, fits)
-
-    by_type = reduce(DataFrame.union, (forests[name].predict(subsets[name], "type_hours") for name in ADMISSION_TYPE_GROUPS))
-    scored = forests["pooled"].predict(by_type, "pooled_hours")
+    features, examples = steps.base_examples(spark, data_dir)
+    types = {name: [name] for name in ADMISSION_TYPE_GROUPS} | {"pooled": list(ADMISSION_TYPE_GROUPS)}
+    subsets = {name: examples.where(is_among("admission_type", members)) for name, members in types.items()}
+    training = {name: rows.where("split = 'train'") for name, rows in subsets.items()}
+    forests = run_together(spark, {name: partial(CompactForest.fit, training[name], features) for name in types})
+
+    by_type = (forests[name].predict(subsets[name], "type_hours") for name in ADMISSION_TYPE_GROUPS)
+    scored = forests["pooled"].predict(reduce(DataFrame.union, by_type), "pooled_hours")
     return scored.select("admission_id", "admission_type", "split", LABEL, "type_hours", "pooled_hours")
 
 
@@ -78,7 +87,7 @@ def reduce_features_until_stable(spark: SparkSession, data_dir: str, output_dir:
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
     features, history = data.features(BASE), []
     for number in count(1):
-        forest = CompactForest.fit(data.examples({BASE: features}).where("split = 'train'"), features)
+        forest = steps.fit_base_forest(data, features)
         importances = forest.importances()
         kept = tuple(name for name in features if importances[name] > metrics.IMPORTANCE_THRESHOLD)
         is_final = len(kept) in (0, len(features))
@@ -86,7 +95,7 @@ def reduce_features_until_stable(spark: SparkSession, data_dir: str, output_dir:
         if is_final:
             break
         features = kept
-    TableStore(spark, output_dir).publish(steps.STAY_MODEL, StayScorer(forest, data.vocabulary).save)
+    TableStore(spark, output_dir).publish(steps.STAY_MODEL, StayScorer(forest, data.encoding).save)
     columns = "round_no int, feature string, importance double, kept boolean, is_final boolean"
     return small_table(spark, history, columns)
 
@@ -98,41 +107,26 @@ def forest_with_regimens_and_congestion(spark: SparkSession, data_dir: str) -> D
     ``regimens``, plus ``congestion``, and plus ``both``. Regimen features are chosen on training stays only.
     ``rmse_reduction`` is the fall in hours against ``base`` on the same split.
     """
-    features, examples = _base_examples(spark, data_dir)
-    stays = stage(examples.where("split != 'unused'").select("admission_id", "id", "split", "label", "features"))
-    labelled = stays.select("admission_id", "split", F.col("label").alias("hours"))
-    given = stage(regimens.given_medications(labelled, read_table(spark, data_dir, EMAR)))
-    encoder = regimens.RegimenEncoder.fit(given.where("split = 'train'"))
-    congestion = occupancy.congestion_at_admission(finished_stays(read_table(spark, data_dir, ADMISSION)))
-    crowding = ("occupied_beds", "recent_admissions")
-    enriched = encoder.attach(stays, given).join(congestion, "admission_id")
-    enriched = stage(enriched.withColumn("congestion", F.array(*crowding).cast("array<float>")))
-
-    names = {"features": features, "regimen": encoder.feature_names, "congestion": crowding}
-    feature_sets = {
-        "base": ["features"],
-        "regimens": ["features", "regimen"],
-        "congestion": ["features", "congestion"],
-        "both": ["features", "regimen", "congestion"],
-    }
-    specs = {
-        model: ForestSpec(tuple(name for part in parts for name in names[part]), TUNED_PARAMS)
-        for model, parts in feature_sets.items()
-    }
-    variants = (
-        F.struct(F.lit(model).alias("model"), F.concat(*parts).alias("features")) for model, parts in feature_sets.items()
+    features, examples = steps.base_examples(spark, data_dir)
+    stays = examples.where("split != 'unused'")
+    labelled = stays.selectExpr("admission_id", "split", "label AS hours")
+    given = stage(given_medications(labelled, read_table(spark, data_dir, EMAR)))
+    encoder = RegimenEncoder.fit(given.where("split = 'train'"))
+    congestion = congestion_at_admission(finished_stays(read_table(spark, data_dir, ADMISSION))).selectExpr(
+        "admission_id", f"cast(array({', '.join(CONGESTION_COLUMNS)}) AS array<float>) AS congestion"
     )
-    examples = enriched.select("id", "split", "label", F.inline(F.array(*variants)))
-    scored = predict_splits(Forests.fit(examples.where("split = 'train'"), specs), examples)
-
-    described = scored.withColumns({"feature_set": F.col("model"), "feature_count": F.size("features")})
-    base_rmse = F.max(F.when(F.col("feature_set") == "base", F.col("rmse"))).over(Window.partitionBy("split"))
-    errors = metrics.split_metrics(described, ["feature_set", "feature_count"])
-    return errors.withColumn("rmse_reduction", base_rmse - F.col("rmse"))
 
+    names = {"features": features, "regimen": encoder.feature_names, "congestion": CONGESTION_COLUMNS}
+    specs, arrays = {}, []
+    for model, parts in _FEATURE_SETS.items():
+        specs[model] = ForestSpec(tuple(name for part in parts for name in names[part]), TUNED_PARAMS)
+        arrays.append(f"{literal(model)}, concat({', '.join(parts)})")
+    variants = checkpoint(encoder.attach(stays, given).join(congestion, "admission_id")).selectExpr(
+        "id", "split", "label", f"stack({len(arrays)}, {', '.join(arrays)}) AS (model, features)"
+    )
+    scored = predict_splits(Forests.fit(variants.where("split = 'train'"), specs), variants)
 
-def _base_examples(spark: SparkSession, data_dir: str) -> tuple[tuple[str, ...], DataFrame]:
-    """The base cohort's feature names, and its model-ready stays as examples with those features."""
-    data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
-    features = data.features(BASE)
-    return features, data.examples({BASE: features})
+    described = derive_columns(scored, feature_set="model", feature_count="size(features)")
+    base_rmse = "max(if(feature_set = 'base', rmse, NULL)) OVER (PARTITION BY split)"
+    errors = metrics.split_metrics(described, ["feature_set", "feature_count"])
+    return derive_columns(errors, rmse_reduction=f"{base_rmse} - rmse")

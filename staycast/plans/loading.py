@@ -1,10 +1,9 @@
 """Getting source files and later deliveries into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.operators import profiling
-from staycast.operators.delivery import Delivery, infer_types, merge_rows
+from staycast.operators.delivery import Delivery, infer_types, upsert_rows
 from staycast.sources.csv_files import read_typed
 from staycast.sources.records import read_table
 from staycast.sources.schemas import ADMISSION, IMPORT_LINE, RAW_TABLES
@@ -17,11 +16,11 @@ def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     A record that does not fit its declared types fails the job. Repeated and over-wide rows are kept.
     """
     sources = {
-        table.name: read_typed(spark, f"{data_dir}/{table.name}.csv", table).select(*table.used_columns)
+        table.name: read_typed(spark, f"{data_dir}/{table.name}.csv", table).selectExpr(*table.used_columns)
         for table in RAW_TABLES
     }
     stored = TableStore(spark, output_dir).write_all(sources)
-    totals = ((name, profiling.text_totals(rows)) for name, rows in stored.items())
+    totals = {name: profiling.text_totals(rows) for name, rows in stored.items()}
     return profiling.combine_reports("table_name", totals)
 
 
@@ -38,12 +37,11 @@ def upsert_admissions(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The first run starts from the input's admission table, later runs from the stored one.
     """
-    store = TableStore(spark, output_dir)
-    lines = read_table(spark, data_dir, IMPORT_LINE).where(F.col("target_table") == ADMISSION.name)
-    delivery = Delivery.parse(lines)
-    current = store.read(ADMISSION.name) if store.has(ADMISSION.name) else read_table(spark, data_dir, ADMISSION)
-    merged = merge_rows(current, delivery.rows(ADMISSION), ADMISSION)
-    return store.write_all({ADMISSION.name: merged, "rejected_lines": delivery.rejected()})[ADMISSION.name]
+    store, name = TableStore(spark, output_dir), ADMISSION.name
+    delivery = Delivery.parse(read_table(spark, data_dir, IMPORT_LINE).where(f"target_table = '{name}'"))
+    current = store.read(name) if store.has(name) else read_table(spark, data_dir, ADMISSION)
+    merged = upsert_rows(current, delivery.rows(ADMISSION), ADMISSION)
+    return store.write_all({name: merged, "rejected_lines": delivery.rejected()})[name]
 
 
 def infer_delivery_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Medication events: their timing, their entry errors and their relation to length of stay."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.functions.durations import MICROS_PER_MINUTE
+from staycast.functions.sql import exprs
 from staycast.operators import events, regimens
 from staycast.operators.cleaning import finished_stays
 from staycast.operators.profiling import approx_quantiles
 from staycast.sources.records import read_table
 from staycast.sources.schemas import ADMISSION, EMAR
+from staycast.sources.scratch import stage
 
 
 def medication_timing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,43 +22,43 @@ def medication_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 def medication_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum how late or early each stay's medication events were against their schedule."""
     stays, emar = read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, EMAR)
-    totals = events.signed_time_totals(stays, emar, events.delay_micros())
+    totals = events.signed_time_totals(stays, emar, "delay")
     return totals.withColumnsRenamed({"negative_events": "early_events", "total_seconds": "delay_seconds"})
 
 
 def negative_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stays whose medication events were, in total, recorded before they happened."""
     stays, emar = read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, EMAR)
-    totals = events.signed_time_totals(stays, emar, events.recording_micros())
-    return totals.where(F.col("total_seconds") < 0).drop("events")
+    return events.signed_time_totals(stays, emar, "recording").where("total_seconds < 0").drop("events")
 
 
 def repeated_medication_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stays whose medication counts are inflated by events entered more than once."""
     counts = events.first_medication_entries(read_table(spark, data_dir, EMAR))
-    return counts.where(F.col("medications_ordered") > F.col("ordered_once"))
+    return counts.where("medications_ordered > ordered_once")
 
 
 def approx_medication_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how early or late each medication is typically charted."""
-    minutes = (events.delay_micros() / MICROS_PER_MINUTE).alias("minutes")
-    delays = read_table(spark, data_dir, EMAR).dropna(subset=["medication", "chart_time", "scheduletime"])
-    return approx_quantiles(delays.select("medication", minutes), "medication", "minutes", (5, 50, 95), "events")
+    timed = read_table(spark, data_dir, EMAR).dropna(subset=["medication", "chart_time", "scheduletime"])
+    delays = events.medication_events(timed).selectExpr("medication", f"delay / {MICROS_PER_MINUTE} AS minutes")
+    return approx_quantiles(delays, "medication", "minutes", (5, 50, 95), "events")
 
 
 def medication_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each medication to the length of the stays in which it was given."""
-    return _given_medications(spark, data_dir).groupBy("medication").agg(
-        F.sum("doses").alias("doses"),
-        F.count("*").alias("stays"),
-        F.avg("hours").alias("mean_hours"),
-        F.stddev_samp("hours").alias("std_hours"),
+    summary = exprs(
+        "sum(doses) AS doses",
+        "count(*) AS stays",
+        "avg(hours) AS mean_hours",
+        "stddev_samp(hours) AS std_hours",
     )
+    return _given_medications(spark, data_dir).groupBy("medication").agg(*summary)
 
 
 def medication_pair_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find medications given in the same stays, how strongly they go together and how long those last."""
-    return regimens.medication_pairs(_given_medications(spark, data_dir))
+    return regimens.medication_pairs(stage(_given_medications(spark, data_dir).drop("doses")))
 
 
 def _given_medications(spark: SparkSession, data_dir: str) -> DataFrame:

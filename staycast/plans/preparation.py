@@ -1,9 +1,9 @@
 """From cohorts to numeric training tables: cleaning, grouping, encoding, outliers and splitting."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from staycast.models.dataset import NUMERIC_FEATURES, cohort_split, fit_vocabulary, is_in
+from staycast.functions.sql import derive_columns, exprs, is_among
+from staycast.models.dataset import NUMERIC_FEATURES, cohort_split, fit_vocabulary
 from staycast.operators import encoding, outliers
 from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, stack
 from staycast.operators.encoding import OneHotEncoding, recode_categories, value_counts
@@ -22,8 +22,8 @@ def clean_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recode_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse race, language, service, admission type and location into broad groups in every cohort."""
-    recoded = recode_categories(steps.clean_cohorts(spark, data_dir))
-    return recoded.select("cohort", "admission_id", *encoding.CATEGORIES)
+    clean = steps.clean_cohorts(spark, data_dir)
+    return recode_categories(clean.selectExpr("cohort", "admission_id", *encoding.CATEGORIES))
 
 
 def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,39 +34,39 @@ def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the stays per grouped category, to reveal imbalance and rare values."""
-    counts = _base_value_counts(recode_categories(steps.clean_cohorts(spark, data_dir, steps.BASE_AND_VOCABULARY)))
-    column = Window.partitionBy("column_name")
-    return counts.withColumns(
-        {
-            "share": F.col("stays") / F.sum("stays").over(column),
-            "frequency_rank": F.row_number().over(column.orderBy(F.desc("stays"), "category")),
-        }
+    recoded = recode_categories(steps.clean_cohorts(spark, data_dir, steps.BASE_AND_VOCABULARY))
+    return derive_columns(
+        _base_value_counts(recoded),
+        share="stays / sum(stays) OVER (PARTITION BY column_name)",
+        frequency_rank="row_number() OVER (PARTITION BY column_name ORDER BY stays DESC, category)",
     )
 
 
 def fit_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store the ``vocabulary`` of the procedures cohort, which encodes all cohorts."""
-    recoded = recode_categories(steps.clean_cohorts(spark, data_dir, (PROCEDURES,)))
+    recoded = recode_categories(steps.clean_cohorts(spark, data_dir, [PROCEDURES]))
     return TableStore(spark, output_dir).write("vocabulary", encoding.fit_one_hot(recoded))
 
 
 def apply_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each cohort with 0/1 columns for its categories, and list the indicators set in every row."""
     clean = stage(steps.clean_cohorts(spark, data_dir))
-    vocabulary = fit_vocabulary(clean)
-    one_hot, recoded = OneHotEncoding.from_vocabulary(vocabulary), recode_categories(clean)
-    names = {cohort: f"{cohort.name}_encoded" for cohort in COHORTS}
-    tables = {name: one_hot.apply(recoded.where(is_in(cohort)).select(*cohort.columns)) for cohort, name in names.items()}
+    vocabulary, recoded = fit_vocabulary(clean), recode_categories(clean)
+    one_hot = OneHotEncoding.from_vocabulary(vocabulary)
+    tables = {
+        f"{cohort.name}_encoded": one_hot.apply(recoded.where(cohort.owns_row).selectExpr(*cohort.columns))
+        for cohort in COHORTS
+    }
     stored = TableStore(spark, output_dir).write_all(tables | {"vocabulary": vocabulary.coalesce(1)})
 
     listings = {}
-    for cohort, name in names.items():
-        own = one_hot.restricted_to(cohort.columns)
-        listings[cohort] = stored[name].select(
+    for cohort in COHORTS:
+        table = stored[f"{cohort.name}_encoded"]
+        listings[cohort] = one_hot.list_active(table).selectExpr(
             "admission_id",
-            own.active_names().alias("indicators"),
-            F.lit(len(own.indicators)).alias("indicator_count"),
-            F.lit(len(stored[name].columns)).alias("encoded_columns"),
+            "indicators",
+            f"{len(one_hot.restricted_to(cohort.columns).indicators)} AS indicator_count",
+            f"{len(table.columns)} AS encoded_columns",
         )
     return stack(listings)
 
@@ -74,14 +74,13 @@ def apply_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that the vocabulary lacks, and the first value that they encode the same as."""
     recoded = recode_categories(steps.clean_cohorts(spark, data_dir))
-    learned = F.when(is_in(PROCEDURES), F.col("category"))
-    return (
-        value_counts(recoded, encoding.STAY_CATEGORIES, by=["cohort"])
-        .withColumn("confused_with", F.min(learned).over(Window.partitionBy("column_name")))
-        .withColumn("is_known", F.count(learned).over(Window.partitionBy("column_name", "category")) > 0)
-        .where(~F.col("is_known"))
-        .drop("is_known")
+    learned = f"if({PROCEDURES.owns_row}, category, NULL)"
+    compared = derive_columns(
+        value_counts(recoded, encoding.STAY_CATEGORIES, by=["cohort"]),
+        confused_with=f"min({learned}) OVER (PARTITION BY column_name)",
+        sightings=f"count({learned}) OVER (PARTITION BY column_name, category)",
     )
+    return compared.where("sightings = 0").drop("sightings")
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,18 +102,14 @@ def zscore_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_removal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many stays each cohort loses to outlier removal, and to which kind of rule."""
     clean = _screened_columns(spark, data_dir)
-    counts = (
-        OutlierScreen.fit(clean)
-        .flag_rows(clean)
-        .groupBy("cohort")
-        .agg(
-            F.count("*").alias("rows_before"),
-            F.count_if("z_flagged").alias("z_flagged"),
-            F.count_if("range_flagged").alias("range_flagged"),
-            F.count_if("is_outlier").alias("rows_removed"),
-            F.count_if(~F.col("is_outlier")).alias("rows_after"),
-        )
+    tallies = exprs(
+        "count(*) AS rows_before",
+        "count_if(z_flagged) AS z_flagged",
+        "count_if(range_flagged) AS range_flagged",
+        "count_if(is_outlier) AS rows_removed",
+        "count_if(NOT is_outlier) AS rows_after",
     )
+    counts = OutlierScreen.fit(clean).flag_rows(clean).groupBy("cohort").agg(*tallies)
     every_cohort = small_table(spark, [(cohort.name,) for cohort in COHORTS], "cohort string")
     return every_cohort.join(counts, "cohort", "left").fillna(0)
 
@@ -123,13 +118,9 @@ def model_ready_cohorts(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store each cohort as a clean numeric table for training, with the values fitted on the way."""
     data = steps.model_data(spark, data_dir)
     stored = TableStore(spark, output_dir).write_all(data.tables())
-    listings = {}
-    for cohort in COHORTS:
-        own = data.encoding.restricted_to(cohort.columns)
-        table = stored[f"{cohort.name}_model_ready"].withColumn("indicators", own.active_names())
-        listings[cohort] = table.drop(*(indicator.field for indicator in own.indicators))
+    listings = {cohort: data.encoding.list_active(stored[f"{cohort.name}_model_ready"]) for cohort in COHORTS}
     numbers = (*NUMERIC_FEATURES, *VITALS.extra_columns, *BP.extra_columns)
-    return stack(listings).select("cohort", "admission_id", LABEL, *numbers, "indicators")
+    return stack(listings).selectExpr("cohort", "admission_id", LABEL, *numbers, "indicators")
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,29 +132,29 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the error of always predicting the test stays' mean: the yardstick for every model."""
-    hours = F.col(LABEL).cast("double")
-    test_hours = F.when(F.col("split") == "test", hours)
-    baselines = (
-        split_train_test(spark, data_dir)
-        .groupBy("cohort")
-        .agg(
-            F.count("*").alias("cohort_rows"),
-            F.avg(hours).alias("cohort_mean"),
-            spread(hours).alias("cohort_rmse"),
-            F.count(test_hours).alias("test_rows"),
-            F.avg(test_hours).alias("test_mean"),
-            spread(test_hours).alias("baseline_rmse"),
-        )
+    baselines = exprs(
+        "count(*) AS cohort_rows",
+        "avg(hours) AS cohort_mean",
+        f"{spread('hours')} AS cohort_rmse",
+        "count(test_hours) AS test_rows",
+        "avg(test_hours) AS test_mean",
+        f"{spread('test_hours')} AS baseline_rmse",
+    )
+    stays = derive_columns(
+        split_train_test(spark, data_dir),
+        hours=f"double({LABEL})",
+        test_hours=f"if(split = 'test', double({LABEL}), NULL)",
     )
-    return baselines.where(F.col("test_rows") > 0)
+    return stays.groupBy("cohort").agg(*baselines).where("test_rows > 0")
 
 
 def _screened_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just what outlier screening needs of the clean cohorts, stored for its two passes."""
-    return stage(steps.clean_cohorts(spark, data_dir).select("cohort", "admission_id", *outliers.RULES))
+    return stage(steps.clean_cohorts(spark, data_dir).selectExpr("cohort", "admission_id", *outliers.RULES))
 
 
 def _base_value_counts(stacked: DataFrame) -> DataFrame:
     """Value counts in the base cohort, and for the column that it lacks, in the procedures cohort."""
     counts = value_counts(stacked, encoding.CATEGORIES, by=["cohort"])
-    return counts.where(is_in(BASE) | F.col("column_name").isin(*PROCEDURES.extra_columns)).drop("cohort")
+    is_extra = is_among("column_name", PROCEDURES.extra_columns)
+    return counts.where(f"{BASE.owns_row} OR {is_extra}").drop("cohort")

@@ -1,105 +1,119 @@
 """Checks of the raw tables, to run before building on them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staycast.functions.categories import first_match
+from staycast.functions.sql import case, derive_columns, exprs, literal
 from staycast.operators import cleaning, profiling
 from staycast.sources.records import STAY_EVENT_TABLES, read_table, verify_schemas
-from staycast.sources.schemas import ADMISSION, PATIENT, RAW_TABLES, SERVICE, VITAL
+from staycast.sources.schemas import ADMISSION, PATIENT, RAW_TABLES, SERVICE, VITAL, Table
 from staycast.sources.small import small_table
 
+_PATIENT_CHECKS = {
+    "row_count": "true",
+    "null_patient": "patient_id IS NULL",
+    "unknown_patient": "patient_id IS NOT NULL AND registered IS NULL",
+}
+_STAY_CHECKS = {
+    "null_stay": "admission_id IS NULL",
+    "unknown_stay": "admission_id IS NOT NULL AND admitted IS NULL",
+    "wrong_patient": "patient_id != owner_id",
+}
+
+# Why a stay does not reach the base cohort, in the order in which the reasons are tried.
+_REMOVALS = {
+    "negative_stay": cleaning.NEGATIVE_STAY,
+    "no_service": "problem = 'no_service'",
+    "lone_transfer": "problem = 'lone_transfer'",
+    "no_first_service": "problem = 'no_first_service'",
+    "no_patient": "registered IS NULL",
+}
+
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count violations of the declared primary keys and widths. Wrong column names or types are an error."""
     verify_schemas(spark, data_dir, RAW_TABLES)
-    reports = (
-        (table.name, profiling.check_constraints(read_table(spark, data_dir, table), table)) for table in RAW_TABLES
-    )
+    tables = _raw_tables(spark, data_dir)
+    reports = {table.name: profiling.check_constraints(rows, table) for table, rows in tables.items()}
     return profiling.combine_reports("table_name", reports)
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each raw table's shape and repeated rows, and each column's null and blank values."""
-    reports = ((table.name, profiling.profile_table(read_table(spark, data_dir, table))) for table in RAW_TABLES)
+    tables = _raw_tables(spark, data_dir)
+    reports = {table.name: profiling.profile_table(rows) for table, rows in tables.items()}
     return profiling.combine_reports("table_name", reports)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every raw column's number of distinct values, to tell categories from identifiers."""
-    reports = (
-        (table.name, profiling.estimate_distinct(read_table(spark, data_dir, table))) for table in RAW_TABLES
-    )
+    tables = _raw_tables(spark, data_dir)
+    reports = {table.name: profiling.estimate_distinct(rows) for table, rows in tables.items()}
     return profiling.combine_reports("table_name", reports)
 
 
 def orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per table, the rows that joins lose or misplace through missing, unknown or conflicting ids.
 
-    The checks of the stay id are null for tables that do not refer to a stay.
+    The checks of the stay id are null for tables that do not refer to a stay. Rows are counted per
+    distinct pair of ids first, and only those pairs are looked up.
     """
     tables = (ADMISSION, *STAY_EVENT_TABLES, VITAL)
-    references = []
-    for table in tables:
-        stay = F.col("admission_id") if table in STAY_EVENT_TABLES else F.lit(None).cast("string")
-        rows = read_table(spark, data_dir, table).select("patient_id", stay.alias("admission_id"))
-        references.append((table.name, rows))
-    owners = read_table(spark, data_dir, ADMISSION).select("admission_id", F.struct("patient_id").alias("stay"))
-    patients = read_table(spark, data_dir, PATIENT).select("patient_id", F.lit(True).alias("registered"))
-    resolved = (
-        profiling.combine_reports("table_name", references)
-        .groupBy("table_name", "patient_id", "admission_id")
-        .agg(F.count("*").alias("rows"))
-        .join(owners, "admission_id", "left")
-        .join(patients, "patient_id", "left")
-    )
-
-    patient_checks = {
-        "row_count": "true",
-        "null_patient": "patient_id IS NULL",
-        "unknown_patient": "patient_id IS NOT NULL AND registered IS NULL",
-    }
-    stay_checks = {
-        "null_stay": "admission_id IS NULL",
-        "unknown_stay": "admission_id IS NOT NULL AND stay IS NULL",
-        "wrong_patient": "patient_id != stay.patient_id",
+    ids = {
+        table.name: read_table(spark, data_dir, table).selectExpr(
+            "patient_id", "admission_id" if table in STAY_EVENT_TABLES else "string(NULL) AS admission_id"
+        )
+        for table in tables
     }
-    counts = resolved.groupBy("table_name").agg(
-        *(F.sum(F.when(F.expr(test), F.col("rows"))).alias(name) for name, test in (patient_checks | stay_checks).items())
+    owners = read_table(spark, data_dir, ADMISSION).selectExpr(
+        "admission_id", "patient_id AS owner_id", "true AS admitted"
     )
-    expected = [(table.name, table in STAY_EVENT_TABLES) for table in tables]
-    return (
-        small_table(spark, expected, "table_name string, refers_to_stay boolean")
-        .join(counts, "table_name", "left")
-        .fillna(0)
-        .select("table_name", *patient_checks, *(F.when(F.col("refers_to_stay"), F.col(name)).alias(name) for name in stay_checks))
+    checks = _PATIENT_CHECKS | _STAY_CHECKS
+    counts = (
+        profiling.combine_reports("table_name", ids)
+        .groupBy("table_name", "patient_id", "admission_id")
+        .count()
+        .join(owners, "admission_id", "left")
+        .join(_registered_patients(spark, data_dir), "patient_id", "left")
+        .groupBy("table_name")
+        .agg(*exprs(*(f"sum(count) FILTER (WHERE {test}) AS {name}" for name, test in checks.items())))
     )
+    audited = [(table.name, table in STAY_EVENT_TABLES) for table in tables]
+    report = small_table(spark, audited, "table_name string, has_stay boolean").join(counts, "table_name", "left")
+    applicable = {name: f"if(has_stay, {name}, NULL)" for name in _STAY_CHECKS}
+    return derive_columns(report.fillna(0), **applicable).drop("has_stay")
 
 
 def service_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stays that do not have exactly one first service assignment, and say what is wrong."""
-    stays = cleaning.with_service_problem(read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, SERVICE))
-    return stays.where("problem IS NOT NULL").select("admission_id", "service_rows", "first_rows", "problem")
+    faulty = _judged_stays(spark, data_dir).where("problem IS NOT NULL")
+    return faulty.select("admission_id", "service_rows", "first_rows", "problem")
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every admission: how many each rule removes on the way to the base cohort."""
-    stays = cleaning.with_service_problem(read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, SERVICE))
-    patients = read_table(spark, data_dir, PATIENT).select("patient_id", F.lit(True).alias("registered"))
-    rules = {
-        "negative_stay": cleaning.is_negative_stay(),
-        **{problem: F.col("problem") == problem for problem in ("no_service", "lone_transfer", "no_first_service")},
-        "no_patient": F.isnull("registered"),
-    }
-    removed_at = first_match((applies, step) for step, applies in enumerate(rules.values(), 1))
-    fates = stays.join(patients, "patient_id", "left").select(removed_at.otherwise(len(rules) + 1).alias("step"))
+    last = len(_REMOVALS)
+    fate = case(((applies, step) for step, applies in enumerate(_REMOVALS.values(), 1)), otherwise=last + 1)
     steps = (
-        F.struct(
-            F.lit(step).alias("step_no"),
-            F.lit(reason).alias("reason"),
-            F.count_if(F.col("step") == step).alias("removed"),
-            F.count_if(F.col("step") > step).alias("remaining"),
-        )
-        for step, reason in enumerate(rules, 1)
+        f"struct({step}, {literal(reason)}, count_if(fate = {step}), count_if(fate > {step}))"
+        for step, reason in enumerate(_REMOVALS, 1)
     )
-    return fates.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return (
+        _judged_stays(spark, data_dir)
+        .join(_registered_patients(spark, data_dir), "patient_id", "left")
+        .selectExpr(f"{fate} AS fate")
+        .selectExpr(f"array({', '.join(steps)}) AS steps")
+        .selectExpr("inline(steps) AS (step_no, reason, removed, remaining)")
+    )
+
+
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    return {table: read_table(spark, data_dir, table) for table in RAW_TABLES}
+
+
+def _judged_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    admission, service = (read_table(spark, data_dir, table) for table in (ADMISSION, SERVICE))
+    return cleaning.with_service_problem(admission, service)
+
+
+def _registered_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, PATIENT).selectExpr("patient_id", "true AS registered")

@@ -1,18 +1,24 @@
 """Body measurements and blood pressure: panels, their coverage of stays, and entry errors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast import clinical
-from staycast.functions.categories import first_match
 from staycast.functions.readings import parse_number
+from staycast.functions.sql import case, derive_columns, exprs, literal
 from staycast.operators import readings
-from staycast.operators.bands import BAND_KEY, summarize_bands
-from staycast.operators.skew import lookup_join
+from staycast.operators.bands import hot_patients, summarize_bands
+from staycast.operators.events import attach_totals
 from staycast.sources.records import read_table
 from staycast.sources.schemas import ADMISSION, VITAL
 from staycast.sources.store import TableStore
 
+_READING_TALLIES = {
+    "bmi_readings": clinical.BMI,
+    "weight_readings": clinical.WEIGHT,
+    "height_readings": clinical.HEIGHT,
+    "pressure_readings": clinical.BLOOD_PRESSURE,
+}
+
 
 def vitals_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot readings into BMI, weight and height panels, in text order and in the corrected numeric order."""
@@ -29,53 +35,47 @@ def blood_pressure_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stays have which measurements in their time band, and when."""
-    tallies = {
-        "bmi_readings": clinical.BMI,
-        "weight_readings": clinical.WEIGHT,
-        "height_readings": clinical.HEIGHT,
-        "pressure_readings": clinical.BLOOD_PRESSURE,
-    }
-    time = F.col("chartdate")
+    stays, vital = read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, VITAL)
+    tallies = (f"count_if({readings.is_named(name)}) AS {tally}" for tally, name in _READING_TALLIES.items())
     visits = (
-        readings.valid_readings(read_table(spark, data_dir, VITAL), list(tallies.values()))
+        readings.valid_readings(vital, list(_READING_TALLIES.values()))
         .groupBy(*readings.PANEL_KEY)
-        .agg(*(F.count_if(F.col("result_name") == name).alias(tally) for tally, name in tallies.items()))
-        .withColumns({"reading_times": F.lit(1), "first_reading": time, "last_reading": time})
+        .agg(*exprs(*tallies))
+    )
+    bands = summarize_bands(
+        stays,
+        derive_columns(visits, reading_times="1", first_reading="chartdate", last_reading="chartdate"),
+        hot_patients(stays, vital),
+        sums=[*_READING_TALLIES, "reading_times"],
+        earliest=["first_reading"],
+        latest=["last_reading"],
     )
-    stays, counts = read_table(spark, data_dir, ADMISSION), [*tallies, "reading_times"]
-    bands = summarize_bands(stays, visits, sums=counts, earliest=["first_reading"], latest=["last_reading"])
-    covered = lookup_join(stays, bands, BAND_KEY).fillna(0, counts)
-    return covered.select("admission_id", *counts, "first_reading", "last_reading")
+    return attach_totals(stays.select("admission_id"), bands)
 
 
 def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings outside the clinical limits, so that they can be corrected at the source."""
-    value = F.col("measured_value")
-    direction = first_match(
-        (F.col("measure") == measure, F.when(value < low, "low").when(value > high, "high"))
-        for measure, (low, high) in clinical.PLAUSIBLE_RANGES.items()
-    )
-    return (
-        readings.measurements(read_table(spark, data_dir, VITAL))
-        .select("patient_id", "chartdate", "result_value", "measure", value, direction.alias("direction"))
-        .where("direction IS NOT NULL")
-    )
+    breaches = []
+    for measure, (low, high) in clinical.PLAUSIBLE_RANGES.items():
+        breaches.append((f"measure = {literal(measure)} AND measured_value < {low}", "'low'"))
+        breaches.append((f"measure = {literal(measure)} AND measured_value > {high}", "'high'"))
+    shown = ("patient_id", "chartdate", "result_value", "measure", "measured_value")
+    values = readings.measurements(read_table(spark, data_dir, VITAL))
+    return values.selectExpr(*shown, f"{case(breaches)} AS direction").where("direction IS NOT NULL")
 
 
 def reading_value_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each measurement's values by kind, and set those that cannot be read aside."""
     named = read_table(spark, data_dir, VITAL).where("result_name IS NOT NULL")
-    TableStore(spark, output_dir).write("unreadable_readings", named.where(readings.reading_kind() == "unreadable"))
+    judged = named.withColumns({"kind": readings.reading_kind(), "number": parse_number("result_value")})
+    unreadable = judged.where("kind = 'unreadable'").drop("kind", "number")
+    TableStore(spark, output_dir).write("unreadable_readings", unreadable)
 
-    number = parse_number(F.col("result_value")).alias("number")
     kinds = ("missing", "number", "pressure", "unreadable")
-    return (
-        named.select("result_name", readings.reading_kind().alias("kind"), number)
-        .groupBy("result_name")
-        .agg(
-            F.count("*").alias("readings"),
-            *(F.count_if(F.col("kind") == kind).alias(f"{kind}_values") for kind in kinds),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
-        )
+    audit = exprs(
+        "count(*) AS readings",
+        *(f"count_if(kind = '{kind}') AS {kind}_values" for kind in kinds),
+        "min(number) AS min_number",
+        "max(number) AS max_number",
     )
+    return judged.groupBy("result_name").agg(*audit)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.clinical import COMMON_LANGUAGES
-from staycast.functions import durations
 from staycast.functions.categories import group_service, or_missing, procedure_category
+from staycast.functions.durations import STAY_TIMES, duration_hours, hours_between, seconds_between
+from staycast.functions.sql import exprs, is_among
 from staycast.operators import cleaning, events, readmissions
 from staycast.operators.encoding import recode_categories
+from staycast.operators.skew import hot_keys
 from staycast.sources.records import read_table
 from staycast.sources.schemas import ADMISSION, DIAGNOSES, EMAR, PROCEDURES, SERVICE
 from staycast.sources.store import TableStore
@@ -20,12 +22,11 @@ def clean_admissions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stay_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each possible stay's length, exactly and as the label that the models predict."""
-    length = durations.stay_duration()
     return cleaning.drop_negative_stays(read_table(spark, data_dir, ADMISSION)).select(
         "admission_id",
-        durations.interval_seconds(length).alias("duration_seconds"),
-        durations.interval_hours(length).alias("exact_hours"),
-        durations.duration_hours(length).alias("duration_hours"),
+        seconds_between(*STAY_TIMES).alias("duration_seconds"),
+        hours_between(*STAY_TIMES).alias("exact_hours"),
+        duration_hours(*STAY_TIMES).alias("duration_hours"),
     )
 
 
@@ -39,17 +40,16 @@ def stay_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the services that stays began in, with their broad groups."""
     services = cleaning.first_service(read_table(spark, data_dir, SERVICE))
-    return services.withColumn("service_group", group_service(F.col("first_service")))
+    return services.withColumn("service_group", group_service("first_service"))
 
 
 def primary_procedure_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorize each primary ICD-9 procedure, as the cohorts do and by its chapter digits."""
-    code = F.col("icd_code")
     return events.primary_procedures(read_table(spark, data_dir, PROCEDURES)).select(
         "admission_id",
-        code,
-        procedure_category(code, "text").alias("procedure_category"),
-        procedure_category(code, "prefix").alias("prefix_category"),
+        "icd_code",
+        procedure_category("icd_code", "text").alias("procedure_category"),
+        procedure_category("icd_code", "prefix").alias("prefix_category"),
     )
 
 
@@ -63,33 +63,42 @@ def other_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the languages that grouping folds into ``Other``, with their stays and patients."""
     return (
         read_table(spark, data_dir, ADMISSION)
-        .where(~F.col("primary_language").isin(*COMMON_LANGUAGES))
+        .where(f"NOT {is_among('primary_language', COMMON_LANGUAGES)}")
         .groupBy("primary_language")
-        .agg(F.count("*").alias("stays"), F.count_distinct("patient_id").alias("patients"))
+        .agg(*exprs("count(*) AS stays", "count(DISTINCT patient_id) AS patients"))
     )
 
 
 def readmission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each clean stay's time since the patient's previous discharge, and flag readmissions."""
-    return readmissions.with_readmission(_clean_admissions(spark, data_dir)).select(*readmissions.GAP_COLUMNS)
+    flagged = readmissions.with_readmission(_clean_admissions(spark, data_dir), _hot_patients(spark, data_dir))
+    return flagged.select(*readmissions.GAP_COLUMNS)
 
 
 def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the monthly share of stays that are readmissions, by insurer."""
-    dated = _clean_admissions(spark, data_dir).where(F.col("admission_time").isNotNull())
-    month = F.trunc(F.col("admission_time").cast("date"), "month").alias("admission_month")
+    dated = _clean_admissions(spark, data_dir).where("admission_time IS NOT NULL")
+    rates = exprs(
+        "count(*) AS stays",
+        "sum(readmission_status) AS readmissions",
+        "sum(readmission_status) / count(*) AS readmission_rate",
+    )
     return (
-        readmissions.with_readmission(dated)
-        .groupBy(month, or_missing("insurance"))
-        .agg(F.count("*").alias("stays"), F.sum("readmission_status").alias("readmissions"))
-        .withColumn("readmission_rate", F.col("readmissions") / F.col("stays"))
+        readmissions.with_readmission(dated, _hot_patients(spark, data_dir))
+        .groupBy(F.expr("trunc(date(admission_time), 'month') AS admission_month"), or_missing("insurance"))
+        .agg(*rates)
     )
 
 
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each run of readmissions into one episode of care."""
-    return readmissions.readmission_chains(_clean_admissions(spark, data_dir))
+    return readmissions.readmission_chains(_clean_admissions(spark, data_dir), _hot_patients(spark, data_dir))
 
 
 def _clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_admissions(read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, SERVICE))
+    admission, service = (read_table(spark, data_dir, table) for table in (ADMISSION, SERVICE))
+    return cleaning.clean_admissions(admission, service)
+
+
+def _hot_patients(spark: SparkSession, data_dir: str) -> list[str]:
+    return hot_keys(read_table(spark, data_dir, ADMISSION), "patient_id")

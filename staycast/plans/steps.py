@@ -1,18 +1,17 @@
 """Stretches of work that several jobs share."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.models.compact import CompactForest, StayScorer
-from staycast.models.dataset import ModelData
+from staycast.models.dataset import EXAMPLE_COLUMNS, ModelData
 from staycast.operators import cleaning, cohorts, profiling
-from staycast.operators.cohorts import BASE, BP, COHORTS, PROCEDURES, VITALS, Cohort
-from staycast.session import run_together
-from staycast.sources import schemas
+from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, Cohort
 from staycast.sources.records import read_stay_records, read_table, verify_schemas
-from staycast.sources.scratch import stage
+from staycast.sources.schemas import RAW_TABLES, VITAL
+from staycast.sources.scratch import checkpoint, stage
 from staycast.sources.store import TableStore
 
 # Work on the base cohort alone still needs the procedures cohort, which the vocabulary is fitted on.
@@ -20,6 +19,13 @@ BASE_AND_VOCABULARY = (BASE, PROCEDURES)
 
 STAY_MODEL = "stay_model"
 
+_UNUSED_BY_MODELS = (
+    "discharge_time",
+    "duration_seconds",
+    "medication_delays_seconds",
+    "medication_duration_seconds",
+)
+
 
 class BrokenKey(ValueError):
     """A primary key is null or repeated."""
@@ -27,30 +33,32 @@ class BrokenKey(ValueError):
 
 def require_primary_keys(spark: SparkSession, data_dir: str) -> None:
     """Raise ``BrokenKey`` unless every raw table's primary key is filled and unique."""
-    reports = (
-        (table.name, profiling.check_constraints(read_table(spark, data_dir, table), table, widths=False))
-        for table in schemas.RAW_TABLES
+    reports = {
+        table.name: profiling.check_constraints(read_table(spark, data_dir, table), table, widths=False)
+        for table in RAW_TABLES
         if table.key
-    )
-    if rule := profiling.combine_reports("table_name", reports).where(F.col("violations") > 0).first():
-        raise BrokenKey(f"{rule.table_name}.{rule.column_name}: {rule.violations} rows break {rule.rule_name}")
+    }
+    broken = profiling.combine_reports("table_name", reports).where("violations > 0").collect()
+    problems = [f"{rule.table_name}.{rule.column_name} breaks {rule.rule_name}" for rule in broken]
+    if problems:
+        raise BrokenKey("; ".join(problems))
 
 
 def ensure_cohorts(store: TableStore, data_dir: str) -> dict[Cohort, DataFrame]:
     """Check the raw tables, then store the clean admissions and those cohorts that are not finished."""
     spark = store.spark
-    verify_schemas(spark, data_dir, schemas.RAW_TABLES)
+    verify_schemas(spark, data_dir, RAW_TABLES)
     require_primary_keys(spark, data_dir)
     records = read_stay_records(spark, data_dir)
-    first_tables = store.ensure_all(
+    stored = store.ensure_all(
         {
             "clean_admissions": partial(cleaning.clean_admissions, records.admission, records.service),
             BASE.table_name: partial(cohorts.base_cohort, records),
         }
     )
-    vital = read_table(spark, data_dir, schemas.VITAL)
-    planned = cohorts.all_cohorts(first_tables[BASE.table_name], vital, records.procedures_icd)
-    stored = store.ensure_all({cohort.table_name: rows for cohort, rows in planned.items()})
+    vital = read_table(spark, data_dir, VITAL)
+    planned = cohorts.all_cohorts(stored[BASE.table_name], vital, records.procedures_icd)
+    stored |= store.ensure_all({cohort.table_name: rows for cohort, rows in planned.items() if cohort != BASE})
     return {cohort: stored[cohort.table_name] for cohort in COHORTS}
 
 
@@ -58,22 +66,35 @@ def all_cohorts(spark: SparkSession, data_dir: str) -> dict[Cohort, DataFrame]:
     """The four cohorts of an input folder. The base rows are computed once for all of them."""
     records = read_stay_records(spark, data_dir)
     base = stage(cohorts.base_cohort(records))
-    return cohorts.all_cohorts(base, read_table(spark, data_dir, schemas.VITAL), records.procedures_icd)
+    return cohorts.all_cohorts(base, read_table(spark, data_dir, VITAL), records.procedures_icd)
 
 
-def clean_cohorts(spark: SparkSession, data_dir: str, wanted: tuple[Cohort, ...] = COHORTS) -> DataFrame:
+def clean_cohorts(spark: SparkSession, data_dir: str, wanted: Sequence[Cohort] = COHORTS) -> DataFrame:
     """The stacked clean cohorts of an input folder."""
-    vital = read_table(spark, data_dir, schemas.VITAL) if VITALS in wanted or BP in wanted else None
+    vital = read_table(spark, data_dir, VITAL) if VITALS in wanted or BP in wanted else None
     return cohorts.clean_cohorts(read_stay_records(spark, data_dir), vital, wanted)
 
 
-def model_data(spark: SparkSession, data_dir: str, wanted: tuple[Cohort, ...] = COHORTS) -> ModelData:
+def model_data(spark: SparkSession, data_dir: str, wanted: Sequence[Cohort] = COHORTS) -> ModelData:
     """The clean cohorts of an input folder, stored for reuse, with their encoding and outlier rules."""
-    return ModelData.fit(stage(clean_cohorts(spark, data_dir, wanted)))
+    return ModelData.fit(stage(clean_cohorts(spark, data_dir, wanted).drop(*_UNUSED_BY_MODELS)))
 
 
-def train_stay_model(store: TableStore, data: ModelData) -> str:
-    """Fit the serving model on the base cohort's training stays, save it and return its folder."""
+def base_examples(spark: SparkSession, data_dir: str) -> tuple[tuple[str, ...], DataFrame]:
+    """The base cohort's feature names, and its model-ready stays as stored examples with those features."""
+    data = model_data(spark, data_dir, BASE_AND_VOCABULARY)
     features = data.features(BASE)
-    forest = CompactForest.fit(data.examples({BASE: features}).where("split = 'train'"), features)
-    return store.publish(STAY_MODEL, StayScorer(forest, data.vocabulary).save)
+    context = ("admission_id", "patient_id", "admission_time", "admission_type", "split", LABEL)
+    return features, checkpoint(data.examples({BASE: features}).selectExpr(*context, *EXAMPLE_COLUMNS))
+
+
+def fit_base_forest(data: ModelData, features: Sequence[str]) -> CompactForest:
+    """A compact forest on the given features of the base cohort's training stays."""
+    training = data.examples({BASE: features}).where("split = 'train'")
+    return CompactForest.fit(checkpoint(training.selectExpr(*EXAMPLE_COLUMNS)), features)
+
+
+def train_stay_model(store: TableStore, data: ModelData) -> str:
+    """Fit the serving model on all of the base cohort's features, save it and return its folder."""
+    scorer = StayScorer(fit_base_forest(data, data.features(BASE)), data.encoding)
+    return store.publish(STAY_MODEL, scorer.save)

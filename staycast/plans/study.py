@@ -1,11 +1,12 @@
 """The length-of-stay study: can a random forest predict a stay to within five hours, and from what?"""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from staycast.models.cohort_forests import CohortForests, tune_on_base
+from staycast.functions.sql import derive_columns
+from staycast.models.cohort_forests import CohortForests, Features, tune_on_base
 from staycast.models.dataset import ModelData
 from staycast.models.params import TUNED_PARAMS
 from staycast.models.search import SEARCHED, best_params
@@ -32,24 +33,26 @@ def length_of_stay_study(spark: SparkSession, data_dir: str, output_dir: str | N
     built = steps.ensure_cohorts(store, data_dir)
     clean = cohorts.stack({cohort: cohorts.clean_cohort(rows) for cohort, rows in built.items()})
     data = ModelData.fit(store.ensure("clean_cohorts", clean))
-    store.ensure_all(data.tables())
+    search = partial(tune_on_base, data, data.features(BASE))
+    params = best_params(store.ensure_all(data.tables() | {"search_results": search})["search_results"])
 
-    params = best_params(store.ensure("search_results", partial(tune_on_base, data, data.features(BASE))))
-    if not store.has("forests"):
-        store.publish("forests", CohortForests.fit(data, _all_features(data), params).forests.save)
-    fitted = CohortForests.load(data, COHORTS, store.location("forests"))
+    if store.has("forests"):
+        fitted = CohortForests.load(data, COHORTS, store.location("forests"))
+    else:
+        fitted = CohortForests.fit(data, _all_features(data), params)
+        store.publish("forests", fitted.forests.save)
 
-    stored = store.ensure_all({"predictions": fitted.predictions, "feature_importances": fitted.importances})
-    errors = metrics.split_metrics(stored["predictions"], ["cohort"]).select(
+    results = {"predictions": fitted.predictions, "feature_importances": lambda: fitted.importances.coalesce(1)}
+    errors = metrics.split_metrics(store.ensure_all(results)["predictions"], ["cohort"]).selectExpr(
         "cohort",
         "split",
-        *(F.lit(getattr(params, name)).alias(name) for name in SEARCHED),
+        *(f"{getattr(params, name)} AS {name}" for name in SEARCHED),
         "row_count",
         "label_mean",
         "baseline_rmse",
         "rmse",
         "r2",
-        (F.col("rmse") <= TARGET_RMSE_HOURS).alias("meets_target"),
+        f"rmse <= {TARGET_RMSE_HOURS} AS meets_target",
     )
     return store.ensure("metrics", errors)
 
@@ -64,11 +67,12 @@ def tune_forest_grid(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def train_cohort_forests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a forest per cohort with the tuned settings, and predict its training and test stays."""
-    fitted = _tuned_forests(steps.model_data(spark, data_dir))
+    data = steps.model_data(spark, data_dir)
+    fitted = _tuned_forests(data)
     TableStore(spark, output_dir).publish("forests", fitted.forests.save)
-    unused = fitted.examples.where("split = 'unused'")
-    stays = fitted.predictions().unionByName(unused, allowMissingColumns=True)
-    return stays.select("cohort", "admission_id", "split", LABEL, F.col("prediction").alias("predicted_hours"))
+    shown = ("cohort", "admission_id", "split", LABEL)
+    unused = data.inliers.where("split = 'unused'").selectExpr(*shown, "NULL AS predicted_hours")
+    return fitted.predictions().selectExpr(*shown, "prediction AS predicted_hours").union(unused)
 
 
 def out_of_bag_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,65 +84,68 @@ def out_of_bag_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the cohorts' forests by training, test and out-of-bag error, and mark the best on test."""
-    test_result = F.when(F.col("split") == "test", F.struct("rmse", "cohort"))
-    best = F.min(test_result).over(Window.partitionBy())["cohort"]
+    best = "(min(if(split = 'test', struct(rmse, cohort), NULL)) OVER ()).cohort"
     errors = _tuned_forests(steps.model_data(spark, data_dir)).metrics()
-    return errors.withColumn("is_best", F.col("cohort").eqNullSafe(best))
+    return derive_columns(errors, is_best=f"cohort <=> {best}")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features that drive each cohort's forest, marking those above one percent."""
-    return _tuned_forests(steps.model_data(spark, data_dir)).importances()
+    return _tuned_forests(steps.model_data(spark, data_dir)).importances
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate predicted against actual days for the test stays of the vitals forest."""
-    fitted = _tuned_forests(steps.model_data(spark, data_dir, (VITALS, PROCEDURES)), (VITALS,))
+    fitted = _tuned_forests(steps.model_data(spark, data_dir, [VITALS, PROCEDURES]), [VITALS])
     return metrics.actual_vs_predicted(fitted.predictions(["test"]))
 
 
 def reduce_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the features above one percent importance, tune and fit again, and compare with the full set."""
-    reports = (
-        (feature_set, fitted.metrics().join(_feature_lists(spark, fitted), "cohort"))
-        for feature_set, fitted in _initial_and_reduced(spark, data_dir, output_dir).items()
-    )
+    """Keep the features above one percent importance, tune and fit again, and compare with the full set.
+
+    The reduced forests are stored, with their feature lists and the results of the second search.
+    """
+    store = TableStore(spark, output_dir)
+    fits, search = _initial_and_reduced(steps.model_data(spark, data_dir))
+    tables = {"kept_features": _feature_lists(spark, fits["reduced"].features), "reduced_search_results": search}
+    saves = {
+        "tables": partial(store.write_all, tables),
+        "forests": partial(store.publish, "reduced_forests", fits["reduced"].forests.save),
+    }
+    run_together(spark, saves)
+
+    reports = {
+        feature_set: fitted.metrics().join(_feature_lists(spark, fitted.features), "cohort")
+        for feature_set, fitted in fits.items()
+    }
     columns = ("cohort", "feature_set", "split", "features", "row_count", "baseline_rmse", "rmse", "r2")
     return combine_reports("feature_set", reports).select(*columns)
 
 
-def top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five strongest predictors of each cohort's forest, before and after feature reduction."""
-    fits = _initial_and_reduced(spark, data_dir, output_dir)
-    importances = combine_reports("feature_set", ((name, fitted.importances()) for name, fitted in fits.items()))
+    fits, _ = _initial_and_reduced(steps.model_data(spark, data_dir))
+    importances = combine_reports("feature_set", {name: fitted.importances for name, fitted in fits.items()})
     strongest = metrics.top_features(importances)
     return strongest.select("cohort", "feature_set", "importance_rank", "feature", "importance")
 
 
-def _all_features(data: ModelData, wanted: tuple[Cohort, ...] = COHORTS) -> dict[Cohort, tuple[str, ...]]:
+def _all_features(data: ModelData, wanted: Sequence[Cohort] = COHORTS) -> Features:
     return {cohort: data.features(cohort) for cohort in wanted}
 
 
-def _tuned_forests(data: ModelData, wanted: tuple[Cohort, ...] = COHORTS) -> CohortForests:
+def _tuned_forests(data: ModelData, wanted: Sequence[Cohort] = COHORTS) -> CohortForests:
     return CohortForests.fit(data, _all_features(data, wanted), TUNED_PARAMS)
 
 
-def _initial_and_reduced(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict[str, CohortForests]:
-    """The tuned forests and their reduced successors, which are stored with their features and search."""
-    store, data = TableStore(spark, output_dir), steps.model_data(spark, data_dir)
+def _initial_and_reduced(data: ModelData) -> tuple[dict[str, CohortForests], DataFrame]:
+    """The tuned forests and their reduced successors, and the search that the latter were tuned by."""
     initial = _tuned_forests(data)
     kept = initial.important_features()
     search = tune_on_base(data, kept[BASE])
-    reduced = CohortForests.fit(data, kept, best_params(search))
-    tables = {"kept_features": _feature_lists(spark, reduced), "reduced_search_results": search}
-    saves = {
-        "tables": partial(store.write_all, tables),
-        "forests": partial(store.publish, "reduced_forests", reduced.forests.save),
-    }
-    run_together(spark, saves)
-    return {"initial": initial, "reduced": reduced}
+    return {"initial": initial, "reduced": CohortForests.fit(data, kept, best_params(search))}, search
 
 
-def _feature_lists(spark: SparkSession, fitted: CohortForests) -> DataFrame:
-    rows = [(cohort.name, list(names)) for cohort, names in fitted.features.items()]
-    return small_table(spark, rows, "cohort string, features array<string>")
+def _feature_lists(spark: SparkSession, features: Features) -> DataFrame:
+    rows = [(cohort.name, list(names)) for cohort, names in features.items()]
+    return small_table(spark, rows, "cohort string, features array<string>").coalesce(1)

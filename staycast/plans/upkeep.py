@@ -1,12 +1,14 @@
 """Keeping stored tables right as late and corrected records come in. Every job is safe to repeat."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.operators import cohorts, events, refresh
-from staycast.operators.cohorts import BASE, COHORTS
+from staycast.operators.cohorts import BASE, COHORTS, LABEL
 from staycast.operators.delivery import Delivery
-from staycast.sources.records import read_stay_records, read_table
+from staycast.session import run_together
+from staycast.sources.records import STAY_TABLES, read_stay_records, read_table
 from staycast.sources.schemas import ADMISSION, DRG_CODE, EMAR, IMPORT_LINE
 from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
@@ -19,10 +21,13 @@ def backfill_medication_counts(spark: SparkSession, data_dir: str, output_dir: s
     store = TableStore(spark, output_dir)
     totals = events.medication_totals(read_table(spark, data_dir, EMAR))
     recount = stage(totals.select("admission_id", *events.MEDICATION_COUNTS))
-    names = [cohort.table_name for cohort in COHORTS]
-    repaired = store.write_all({name: events.refresh_medication_counts(store.read(name), recount) for name in names})
-    shown = ("admission_id", "first_service", cohorts.LABEL, *events.MEDICATION_COUNTS)
-    return cohorts.stack({cohort: repaired[cohort.table_name].select(*shown) for cohort in COHORTS})
+
+    def repair(name: str) -> DataFrame:
+        repaired = store.write(name, events.refresh_medication_counts(store.read(name), recount))
+        return repaired.select("admission_id", "first_service", LABEL, *events.MEDICATION_COUNTS)
+
+    repairs = {cohort: partial(repair, cohort.table_name) for cohort in COHORTS}
+    return cohorts.stack(run_together(spark, repairs))
 
 
 def merge_drg_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,12 +46,19 @@ def refresh_base_cohort(spark: SparkSession, data_dir: str, output_dir: str | No
     the same result, because touched patients are rebuilt rather than adjusted.
     """
     store, raw = TableStore(spark, output_dir), read_stay_records(spark, data_dir)
-    cohort = store.ensure(BASE.table_name, lambda: cohorts.base_cohort(raw))
-    delivery = Delivery.parse(read_table(spark, data_dir, IMPORT_LINE))
-    applied = store.read(APPLIED_LINES) if store.has(APPLIED_LINES) else delivery.valid_lines().where(F.lit(False))
-    new = delivery.valid_lines().join(applied, "line_id", "left_anti")
+    inputs = {
+        "cohort": partial(store.ensure, BASE.table_name, partial(cohorts.base_cohort, raw)),
+        "delivery": partial(Delivery.parse, read_table(spark, data_dir, IMPORT_LINE)),
+    }
+    cohort, delivery = run_together(spark, inputs).values()
+
+    lines = new = delivery.valid_lines(STAY_TABLES)
+    if store.has(APPLIED_LINES):
+        applied = store.read(APPLIED_LINES)
+        new = new.join(applied, "line_id", "left_anti")
+        lines = applied.unionByName(new)
 
-    refreshed = refresh.refresh_cohort(cohort, raw, applied, new)
+    refreshed = refresh.refresh_cohort(cohort, raw, lines, new)
     stored = store.write_all({BASE.table_name: refreshed, "rejected_lines": delivery.rejected()})
-    store.write(APPLIED_LINES, applied.unionByName(new))
+    store.write(APPLIED_LINES, lines)
     return stored[BASE.table_name]

@@ -24,8 +24,23 @@ class Folder:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def holds(self, name: str) -> bool:
-        return self._files.exists(self._hadoop_path(f"{self.path}/{name}"))
-
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it is already there."""
-        self._files.create(self._hadoop_path(f"{self.path}/{name}"), False).close()
+        return self._files.exists(self._entry(name))
+
+    def write_text(self, name: str, text: str = "") -> None:
+        """Create a small file, failing if it is already there."""
+        stream = self._files.create(self._entry(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def _entry(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -43,8 +43,8 @@ class TableStore:
         version = table.child(f"v{number:06d}")
         write(version.path)
         if self._source_marker:
-            version.touch(self._source_marker)
-        version.touch(FINISHED)
+            version.write_text(self._source_marker)
+        version.write_text(FINISHED)
         return version.path
 
     def has(self, name: str) -> bool:

@@ -3,13 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staycast.models.compact import StayScorer
-from staycast.models.dataset import ModelData, is_in
+from staycast.models.dataset import ModelData
 from staycast.operators import cleaning
 from staycast.operators.cohorts import BASE, BASE_COLUMNS, LABEL
-from staycast.operators.readmissions import GAP_COLUMNS, with_readmission
+from staycast.operators.readmissions import GAP_COLUMNS, TIMELINE_COLUMNS, with_readmission
+from staycast.operators.skew import hot_keys
 from staycast.plans import steps
 from staycast.sources.records import read_table, stream_table
 from staycast.sources.schemas import ADMISSION, SERVICE
@@ -17,7 +17,6 @@ from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
 from staycast.streaming.sinks import append_stream, upsert_stream
 
-_TIMELINE = ("admission_id", "patient_id", "admission_time", "discharge_time")
 _LINKED_STAYS = """admission_id string, patient_id string, admission_time timestamp_ntz,
     discharge_time timestamp_ntz, previous_admission_id string, gap_hours double, readmission_status int"""
 
@@ -30,7 +29,7 @@ def stream_readmissions(
     The stored table is the only state, so no patient's history has to fit into one task.
     """
     linked = upsert_stream(
-        stream_table(spark, data_dir, ADMISSION, files_per_batch).select(*_TIMELINE),
+        stream_table(spark, data_dir, ADMISSION, files_per_batch).select(*TIMELINE_COLUMNS),
         TableStore(spark, output_dir),
         "readmissions",
         ["admission_id"],
@@ -54,17 +53,18 @@ def stream_score_admissions(
     scorer = StayScorer.load(spark, store.location(steps.STAY_MODEL))
 
     derived = [name for name in BASE_COLUMNS if name not in cleaning.STAY_COLUMNS]
-    arrivals = stream_table(spark, data_dir, ADMISSION, files_per_batch).select(*cleaning.STAY_COLUMNS)
-    stays = arrivals.join(clean.where(is_in(BASE)).select("admission_id", *derived), "admission_id")
+    arrivals = stream_table(spark, data_dir, ADMISSION, files_per_batch).selectExpr(*cleaning.STAY_COLUMNS)
+    stays = arrivals.join(clean.where(BASE.owns_row).selectExpr("admission_id", *derived), "admission_id")
     predictions = scorer.score(stays).select("admission_id", "patient_id", LABEL, "predicted_hours")
     return append_stream(predictions, store, "admission_predictions")
 
 
 def _revise_links(service: DataFrame, admission: DataFrame, known: DataFrame) -> DataFrame:
     """A batch's sound stays, and the known stays that one of them now directly precedes."""
-    arrivals = stage(cleaning.sound_stays(admission, service).select(*_TIMELINE))
-    history = known.join(arrivals, "patient_id", "left_semi").select(
-        *_TIMELINE, F.struct("previous_admission_id").alias("stored_link")
+    arrivals = stage(cleaning.sound_stays(admission, service).select(*TIMELINE_COLUMNS))
+    history = known.join(arrivals.select("patient_id").distinct(), "patient_id", "left_semi")
+    stays = history.selectExpr(*TIMELINE_COLUMNS, "struct(previous_admission_id) AS stored_link").unionByName(
+        arrivals, allowMissingColumns=True
     )
-    relinked = with_readmission(history.unionByName(arrivals, allowMissingColumns=True))
-    return relinked.where(~F.col("stored_link").eqNullSafe(F.struct("previous_admission_id")))
+    relinked = with_readmission(stays, hot_keys(stays, "patient_id"))
+    return relinked.where("stored_link IS DISTINCT FROM struct(previous_admission_id)")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.durations import MICROS_PER_MINUTE
-from staycast.operators import delivery, events
+from staycast.functions.sql import exprs
+from staycast.operators import events
+from staycast.operators.delivery import check_lines, loaded_rows, rejected_lines
 from staycast.session import run_together
 from staycast.sources.records import stream_table
 from staycast.sources.schemas import EMAR, IMPORT_LINE
@@ -20,8 +22,8 @@ def stream_load_medication_lines(
     """Append delivered medication lines to a typed table, and invalid ones to ``rejected_lines``."""
     store = TableStore(spark, output_dir)
     lines = stream_table(spark, data_dir, IMPORT_LINE, files_per_batch)
-    checked = delivery.check_lines(lines.where(F.col("target_table") == EMAR.name), [EMAR])
-    streams = {EMAR.name: delivery.loaded_rows(checked, EMAR), "rejected_lines": delivery.rejected_lines(checked)}
+    checked = check_lines(lines.where(f"target_table = '{EMAR.name}'"))
+    streams = {EMAR.name: loaded_rows(checked, EMAR), "rejected_lines": rejected_lines(checked)}
     appends = {name: partial(append_stream, rows, store, name) for name, rows in streams.items()}
     return run_together(spark, appends)[EMAR.name]
 
@@ -39,17 +41,17 @@ def stream_daily_medication_delays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Monitor medication delays and recording errors per day, correcting days that receive late rows."""
-    charted = F.col("chart_time")
+    measures = exprs(
+        "count(*) AS events",
+        "count_if(given) AS given_events",
+        "count_if(delay > 0) AS delayed_events",
+        "count_if(recording < 0) AS stored_early",
+        f"avg(delay) / {MICROS_PER_MINUTE} AS mean_delay_minutes",
+    )
     days = (
-        stream_table(spark, data_dir, EMAR, files_per_batch)
-        .where(charted.isNotNull())
-        .groupBy(charted.cast("date").alias("chart_date"))
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(events.is_given()).alias("given_events"),
-            F.count_if(charted > F.col("scheduletime")).alias("delayed_events"),
-            F.count_if(F.col("storetime") < charted).alias("stored_early"),
-            (F.avg(events.delay_micros()) / MICROS_PER_MINUTE).alias("mean_delay_minutes"),
-        )
+        events.medication_events(stream_table(spark, data_dir, EMAR, files_per_batch))
+        .where("chart_time IS NOT NULL")
+        .groupBy(F.expr("date(chart_time) AS chart_date"))
+        .agg(*measures)
     )
     return upsert_stream(days, TableStore(spark, output_dir), "daily_medication_delays", ["chart_date"])

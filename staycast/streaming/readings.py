@@ -3,19 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staycast.functions.readings import mean_arterial_pressure
+from staycast.functions.sql import derive_columns
 from staycast.operators import readings
-from staycast.operators.bands import BAND_KEY, summarize_bands
-from staycast.operators.skew import lookup_join
+from staycast.operators.bands import hot_patients, summarize_bands
 from staycast.sources.records import read_table, stream_table
 from staycast.sources.schemas import ADMISSION, VITAL
 from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
 from staycast.streaming.sinks import upsert_stream
 
-_STAY_PRESSURES = "admission_id string, readings long, chartdate timestamp_ntz, sbp double, dbp double, map double"
+_STAY_PRESSURES = """admission_id string, readings long, chartdate timestamp_ntz,
+    sbp double, dbp double, map double"""
 
 
 def stream_vitals_panels(
@@ -42,24 +41,21 @@ def stream_stay_blood_pressure(
 
 def _revise_pressures(admission: DataFrame, vital: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of the stays that a batch of readings falls into, merged with what was known of them."""
-    panels = stage(readings.pivot_blood_pressure(vital).withColumn("new", F.struct("chartdate", "sbp", "dbp")))
-    stays = admission.join(panels, "patient_id", "left_semi")
-    bands = summarize_bands(stays, panels, sums=["readings"], earliest=["new"]).where("readings > 0")
-    earlier = known.select("admission_id", F.struct("readings", "chartdate", "sbp", "dbp").alias("old"))
-    touched = lookup_join(stays, bands, BAND_KEY, "inner").join(earlier, "admission_id", "left")
+    panels = derive_columns(stage(readings.pivot_blood_pressure(vital)), new="struct(chartdate, sbp, dbp)")
+    stays = admission.join(panels.select("patient_id").distinct(), "patient_id", "left_semi")
+    bands = summarize_bands(stays, panels, hot_patients(admission, panels), sums=["readings"], earliest=["new"])
+    earlier = known.selectExpr("admission_id", "struct(readings, chartdate, sbp, dbp) AS old")
+    touched = bands.where("readings > 0").join(earlier, "admission_id", "left")
+    merged = derive_columns(touched, chartdate="least(old.chartdate, new.chartdate)").selectExpr(
+        "admission_id",
+        "readings + coalesce(old.readings, 0) AS readings",
+        "chartdate",
+        _highest_at_earliest("sbp"),
+        _highest_at_earliest("dbp"),
+    )
+    return readings.with_mean_pressure(merged)
 
-    def highest_at_earliest(name: str):
-        candidates = (F.when(F.col(f"{side}.chartdate") == F.col("chartdate"), F.col(f"{side}.{name}")) for side in ("old", "new"))
-        return F.greatest(*candidates).alias(name)
 
-    return (
-        touched.withColumn("chartdate", F.least("old.chartdate", "new.chartdate"))
-        .select(
-            "admission_id",
-            (F.col("readings") + F.coalesce("old.readings", F.lit(0))).alias("readings"),
-            "chartdate",
-            highest_at_earliest("sbp"),
-            highest_at_earliest("dbp"),
-        )
-        .withColumn("map", mean_arterial_pressure(F.col("sbp"), F.col("dbp")))
-    )
+def _highest_at_earliest(name: str) -> str:
+    old, new = (f"if({side}.chartdate = chartdate, {side}.{name}, NULL)" for side in ("old", "new"))
+    return f"greatest({old}, {new}) AS {name}"
