@@ -4,7 +4,9 @@ The statements lie in ``sql/`` beside the jobs. They are written for DuckDB, ove
 tables, in the most direct way and with no regard for scale. ``$name`` stands for another statement's rows.
 """
 
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
 _PACKAGES = ("staycast.plans", "staycast.streaming")
@@ -15,6 +17,11 @@ def sql_definition(name: str) -> str:
     return expand(_source(name))
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _files()
+
+
 def expand(statement: str) -> str:
     """The statement with everything that it refers to as ``$name`` put in front as common tables."""
     parts: dict[str, str] = {}
@@ -34,8 +41,10 @@ def _resolve(statement: str, parts: dict[str, str]) -> str:
 
 
 def _source(name: str) -> str:
-    for package in _PACKAGES:
-        path = files(package) / "sql" / f"{name}.sql"
-        if path.is_file():
-            return path.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL definition named {name!r}")
+    return _files()[name].read_text(encoding="utf-8")
+
+
+@cache
+def _files() -> dict[str, Traversable]:
+    folders = (files(package) / "sql" for package in _PACKAGES)
+    return {path.name.removesuffix(".sql"): path for folder in folders for path in folder.iterdir()}

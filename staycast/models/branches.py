@@ -15,7 +15,7 @@ import pyarrow as pa
 LEAF = -1
 
 # A branch is stored as one array per node attribute. Its root is node 0. A row goes left if its value of the
-# feature is at most the threshold.
+# feature is at most the threshold. Both children of a leaf are the leaf itself.
 NODE_TYPES = {
     "feature": pa.int16(),
     "threshold": pa.float32(),
@@ -74,10 +74,11 @@ def vote_group(rows: pa.Table, branches: pa.Table, prunings: list[Pruning]) -> p
     trees, total, oob_trees, oob_total = np.zeros((4, len(prunings), rows.num_rows), np.int64)
     for position, tree in enumerate(branches["tree"].to_pylist()):
         nodes = {name: branches[name][position].values.to_numpy() for name in NODE_TYPES}
-        descend, unseen = cache(partial(_descend, nodes, features)), draws[:, tree - bundle] == 0
+        values_within = cache(partial(_values, nodes, _paths(nodes, features)))
+        unseen = draws[:, tree - bundle] == 0
         for number, pruning in enumerate(prunings):
             if tree < pruning.trees:
-                values = descend(pruning.max_depth - depth, pruning.min_split)
+                values = values_within(pruning.max_depth - depth, pruning.min_split)
                 trees[number] += 1
                 total[number] += values
                 oob_trees[number] += unseen
@@ -242,25 +243,29 @@ def _by_branch(nodes: dict[str, np.ndarray]) -> dict[str, pa.Array]:
     offsets = np.cumulative_sum(np.bincount(nodes["branch"]), include_initial=True)
     number = np.empty_like(order)
     number[order] = np.arange(order.size) - offsets[nodes["branch"][order]]
-    nodes = nodes | {side: number[nodes[side]] * (nodes["feature"] != LEAF) for side in ("left", "right")}
+    is_leaf = nodes["feature"] == LEAF
+    nodes = nodes | {side: np.where(is_leaf, number, number[nodes[side]]) for side in ("left", "right")}
     return {
         name: pa.ListArray.from_arrays(offsets, pa.array(nodes[name][order]).cast(kind))
         for name, kind in NODE_TYPES.items()
     }
 
 
-def _descend(nodes: dict[str, np.ndarray], features: np.ndarray, levels: int, min_split: int) -> np.ndarray:
-    """A branch's value for each row, going down at most ``levels`` and not past smaller nodes."""
-    passable = (nodes["feature"] != LEAF) & (nodes["rows"] >= min_split)
-    position, moving = np.zeros(len(features), np.int64), np.arange(len(features))
-    for _ in range(levels):
-        moving = moving[passable[position[moving]]]
-        if not moving.size:
-            break
-        node = position[moving]
-        goes_right = features[moving, nodes["feature"][node]] > nodes["threshold"][node]
-        position[moving] = np.where(goes_right, nodes["right"][node], nodes["left"][node])
-    return nodes["value"][position]
+def _paths(nodes: dict[str, np.ndarray], features: np.ndarray) -> np.ndarray:
+    """The node that each row is at after every step down a branch."""
+    steps, row_start = [np.zeros(len(features), np.int64)], np.arange(len(features)) * features.shape[1]
+    children = np.stack([nodes["left"], nodes["right"]], axis=1, dtype=np.int64)
+    while (feature := nodes["feature"].take(steps[-1])).max() != LEAF:
+        goes_right = features.take(row_start + feature) > nodes["threshold"].take(steps[-1])
+        steps.append(children.take(2 * steps[-1] + goes_right))
+    return np.stack(steps)
+
+
+def _values(nodes: dict[str, np.ndarray], paths: np.ndarray, levels: int, min_split: int) -> np.ndarray:
+    """Each row's value, going down its path at most ``levels`` and not past smaller nodes."""
+    passable = nodes["rows"] >= min_split
+    steps = passable.take(paths[:-1][: max(levels, 0)]).sum(axis=0, dtype=np.int8)
+    return nodes["value"].take(paths[steps, np.arange(steps.size)])
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

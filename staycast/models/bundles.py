@@ -19,8 +19,6 @@ from staycast.settings import task_count
 # A bundle's trees together have at most this many times a task's rows, which bounds the nodes it holds.
 _MAX_TREE_LOAD = 16
 
-_BUNDLES_PER_CORE = 2
-
 RowCounts = Mapping[str, int]
 
 
@@ -33,10 +31,11 @@ class Bundles:
 
     @classmethod
     def plan(cls, specs: Mapping[str, ForestSpec], rows: RowCounts, task_rows: int, cores: int) -> "Bundles":
-        """Bundles of about equal work. Trees that may need a trunk go their own ways, one to a bundle."""
-        work = sum(count * specs[model].params.trees for model, count in rows.items())
-        per_bundle = min(work / (_BUNDLES_PER_CORE * cores), _MAX_TREE_LOAD * task_rows)
-        sizes = {model: 1 if count > task_rows else math.ceil(per_bundle / count) for model, count in rows.items()}
+        """A bundle of every forest per core. Trees that may need a trunk go their own ways, one to a bundle."""
+        sizes = {}
+        for model, count in rows.items():
+            most = _MAX_TREE_LOAD * task_rows // count if count <= task_rows else 1
+            sizes[model] = min(math.ceil(specs[model].params.trees / cores), most)
         return cls(specs, sizes)
 
     def count(self, model: str) -> int:
@@ -45,7 +44,7 @@ class Bundles:
     def deal(self, examples: DataFrame, rows: RowCounts, task_rows: int) -> DataFrame:
         """A copy of each example per ``bundle``, at the root ``node``, with the bundle's ``last_tree``."""
         copies = sum(count * self.count(model) for model, count in rows.items())
-        if copies > _MAX_TREE_LOAD * task_rows:
+        if copies > task_rows:
             examples = examples.repartition(task_count(examples.sparkSession), "id")
 
         def by_model(values: Mapping[str, int]) -> str:
@@ -68,8 +67,8 @@ class Bundles:
         and adaptive execution would merge tasks by their bytes rather than by their work.
         """
         spark = df.sparkSession
-        groups = sum(self.count(model) * math.ceil(count / task_rows) for model, count in rows.items())
-        tasks = min(max(groups, 1), max(task_count(spark), 4 * spark.sparkContext.defaultParallelism))
+        is_divided = any(count > task_rows for count in rows.values())
+        tasks = task_count(spark) if is_divided else spark.sparkContext.defaultParallelism
         turns, earlier = [], 0
         for model, size in self.sizes.items():
             turns.append((f"model = {literal(model)}", f"{earlier} + bundle DIV {size}"))

@@ -19,7 +19,7 @@ from staycast.operators.encoding import Indicator, OneHotEncoding, recode_catego
 from staycast.operators.splitting import SEED
 from staycast.sources.folders import Folder
 
-TREES = 50
+TREES = 30
 MAX_DEPTH = 8
 MIN_LEAF = 3
 

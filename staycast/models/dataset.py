@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.clinical import RARE_INDICATORS
-from staycast.functions.sql import case, derive_columns, is_among, quoted
-from staycast.operators.cohorts import COHORTS, LABEL, PROCEDURES, Cohort
+from staycast.functions.sql import case, derive_columns, is_among, literal, quoted
+from staycast.operators.cohorts import BASE, COHORTS, LABEL, PROCEDURES, Cohort
 from staycast.operators.encoding import (
     CATEGORIES,
     MAX_VOCABULARY,
@@ -36,6 +37,9 @@ NUMERIC_FEATURES = (
     "medication_duration_hours",
 )
 
+# Of those, the ones that are known when a stay begins, as all of its categories are.
+ADMISSION_FEATURES = ("age", "readmission_status")
+
 EXAMPLE_COLUMNS = ("model", "id", "label", "features")
 
 
@@ -58,9 +62,19 @@ def numeric_features(cohort: Cohort) -> tuple[str, ...]:
 
 
 def feature_array(names: Sequence[str], encoding: OneHotEncoding) -> str:
-    """SQL for the array that models take: the named numeric columns and indicators of a recoded row."""
-    indicators = {indicator.name: indicator.sql for indicator in encoding.indicators}
-    return f"cast(array({', '.join(indicators.get(name, quoted(name)) for name in names)}) AS array<float>)"
+    """SQL for the array that models take: the named numeric columns and indicators of a recoded row.
+
+    Neighbouring indicators of one column share a loop, which keeps the generated code small.
+    """
+    indicators = {indicator.name: indicator for indicator in encoding.indicators}
+    parts = ["array()"]
+    for column, run in groupby(names, lambda name: indicators[name].column if name in indicators else None):
+        if column is None:
+            parts.append(f"array({', '.join(f'float({quoted(name)})' for name in run)})")
+        else:
+            categories = ", ".join(literal(indicators[name].category) for name in run)
+            parts.append(f"transform(array({categories}), one -> if(one = string({quoted(column)}), 1F, 0F))")
+    return f"cast(concat({', '.join(parts)}) AS array<float>)"
 
 
 @dataclass(frozen=True)
@@ -99,6 +113,10 @@ class ModelData:
         indicators = self.encoding.restricted_to(cohort.columns).indicators
         return tuple(sorted([*numeric_features(cohort), *(indicator.name for indicator in indicators)]))
 
+    def features_at_admission(self) -> tuple[str, ...]:
+        """The base cohort's features without those that accumulate during a stay."""
+        return tuple(name for name in self.features(BASE) if name in ADMISSION_FEATURES or name not in NUMERIC_FEATURES)
+
     def model_ready(self, cohort: Cohort) -> DataFrame:
         """The cohort's inliers as a numeric table: ``admission_id``, the label and one column per feature."""
         categories = [name for name in CATEGORIES if name in cohort.columns]
@@ -107,7 +125,8 @@ class ModelData:
 
     def tables(self) -> dict[str, DataFrame]:
         """What to store of the preparation: every cohort's numeric table, and the fitted values."""
-        fitted = {"vocabulary": self.vocabulary, "outlier_statistics": self.screen.statistics}
+        statistics = self.screen.statistics(self.clean.sparkSession)
+        fitted = {"vocabulary": self.vocabulary, "outlier_statistics": statistics}
         numeric = {f"{cohort.name}_model_ready": self.model_ready(cohort) for cohort in COHORTS}
         return numeric | {name: rows.coalesce(1) for name, rows in fitted.items()}
 

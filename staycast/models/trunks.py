@@ -66,7 +66,7 @@ def route(rows: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Move each row's ``node`` down through the levels, to the branch or leaf that it reaches."""
     for level in levels:
         cuts = level.where("feature IS NOT NULL").selectExpr(*NODE_KEY, "feature", "threshold")
-        child = "coalesce(2 * node + int(features[feature] > threshold), node)"
+        child = "coalesce(2 * node + int(get(features, feature) > threshold), node)"
         rows = derive_columns(rows.join(cuts, NODE_KEY, "left"), node=child).drop("feature", "threshold")
     return rows
 

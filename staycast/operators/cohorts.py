@@ -200,9 +200,13 @@ def first_rows(
 
 def clean_cohorts(records: StayRecords, vital: DataFrame | None, cohorts: Sequence[Cohort]) -> DataFrame:
     """The stack of what ``clean_cohort`` leaves of each cohort, without building the full cohorts."""
+    return first_rows(records, vital, cohorts).where(is_complete(cohorts))
+
+
+def is_complete(cohorts: Sequence[Cohort]) -> str:
+    """The SQL condition that a row of these stacked cohorts has a value in every column of its own cohort."""
     extras_filled = (f"({cohort.owns_row} AND {all_filled(cohort.extra_columns)})" for cohort in cohorts)
-    complete = f"{all_filled(BASE_COLUMNS)} AND ({' OR '.join(extras_filled)})"
-    return first_rows(records, vital, cohorts).where(complete)
+    return f"{all_filled(BASE_COLUMNS)} AND ({' OR '.join(extras_filled)})"
 
 
 def _row_order(cohort: DataFrame) -> list[str]:

@@ -107,10 +107,12 @@ class OneHotEncoding:
         for entry in sorted(entries, key=lambda entry: (entry.column_name, entry.ordinal)):
             if entry.indicator_name is None:
                 continue
-            field, spelling = entry.indicator_name, 1
+            # The file writers would expand ${...} in a column name.
+            stem = entry.indicator_name.replace("${", "$ {")
+            field, spelling = stem, 1
             while field.casefold() in taken:
                 spelling += 1
-                field = f"{entry.indicator_name}#{spelling}"
+                field = f"{stem}#{spelling}"
             taken.add(field.casefold())
             indicators.append(Indicator(entry.column_name, entry.category, entry.indicator_name, field))
         return cls(tuple(columns), tuple(indicators))

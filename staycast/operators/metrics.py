@@ -69,6 +69,20 @@ def error_direction(scored: DataFrame) -> DataFrame:
     return scored.groupBy(_whole_days("label", "actual_day")).agg(*measures)
 
 
+def with_intervals(scored: DataFrame, unseen: DataFrame, coverage: float) -> DataFrame:
+    """Add ``low`` and ``high`` bounds that hold the label with about the probability ``coverage``.
+
+    ``unseen`` has predictions that were made without their labels. Errors grow with the length of a stay, so
+    the bounds are multiples of the prediction: the central quantiles of label over prediction there.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError(f"coverage must lie between 0 and 1, not {coverage}")
+    levels = f"array({(1 - coverage) / 2}D, {(1 + coverage) / 2}D)"
+    ratios = unseen.selectExpr(f"percentile_approx(try_divide(label, prediction), {levels})").scalar()
+    bounds = {"low": "prediction * _ratios[0]", "high": "prediction * _ratios[1]"}
+    return derive_columns(scored.withColumn("_ratios", ratios), **bounds).drop("_ratios")
+
+
 def rank_features(
     importances: DataFrame, by: Sequence[str], threshold: float = IMPORTANCE_THRESHOLD
 ) -> DataFrame:

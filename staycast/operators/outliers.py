@@ -4,23 +4,24 @@ Measurements with clinical limits are judged by those alone, every other feature
 come from a cohort's whole rows, outliers included, and are not refitted after removal.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.clinical import PLAUSIBLE_RANGES
-from staycast.functions.sql import derive_columns, exprs, literal
+from staycast.functions.sql import case, derive_columns, exprs, literal
 from staycast.operators.metrics import spread
-from staycast.sources.small import pin_bounded
+from staycast.sources.small import collect_bounded, pin_bounded, small_table
 
 Z_LIMIT = 3.0
 
 # Keeps rounding in the statistics from flagging a value that lies exactly on the limit.
 _Z_TOLERANCE = 1e-12
 
-MAX_COHORTS = 1_000
+MAX_COHORT_FEATURES = 10_000
 
 Rules = Mapping[str, tuple[float, float] | None]
 
@@ -44,37 +45,43 @@ RULES: Rules = {
 }
 
 
+class Moments(NamedTuple):
+    """A feature's mean and population standard deviation in one cohort."""
+
+    cohort: str
+    feature: str
+    mean: float
+    std: float
+
+
 @dataclass(frozen=True)
 class OutlierScreen:
-    """Rules with fitted ``statistics``: per cohort, a ``<feature>_mean`` and a ``<feature>_std`` column."""
+    """Rules with the moments that they were fitted to. Applying it needs no join and no shuffle."""
 
     rules: Rules
-    statistics: DataFrame
+    moments: Sequence[Moments]
     z_limit: float = Z_LIMIT
 
     @classmethod
     def fit(cls, cohorts: DataFrame, rules: Rules = RULES, z_limit: float = Z_LIMIT) -> "OutlierScreen":
-        """Take means and population standard deviations of the features that are present, in one pass."""
+        """Take the moments of the features that are present, in one pass."""
         rules = {name: limits for name, limits in rules.items() if name in cohorts.columns}
-        moments = []
-        for name in rules:
-            moments += exprs(f"avg(double({name})) AS {name}_mean", f"{spread(name)} AS {name}_std")
-        statistics = pin_bounded(cohorts.groupBy("cohort").agg(*moments), MAX_COHORTS, "cohorts")
-        return cls(rules, statistics, z_limit)
-
-    def zscores(self, cohorts: DataFrame) -> DataFrame:
-        """Add ``<feature>_z`` for each screened feature. It is null where the feature is constant."""
-        scores = (f"try_divide({name} - {name}_mean, {name}_std) AS {name}_z" for name in self.rules)
-        described = cohorts.join(F.broadcast(self.statistics), "cohort", "left")
-        return described.selectExpr(*cohorts.columns, *scores)
+        moments = exprs("avg(feature_value)", spread("feature_value"))
+        described = _feature_values(cohorts, rules).groupBy("cohort", "feature").agg(*moments)
+        rows = collect_bounded(described, MAX_COHORT_FEATURES, "features in all cohorts")
+        return cls(rules, sorted(Moments(*row) for row in rows), z_limit)
+
+    def statistics(self, spark: SparkSession) -> DataFrame:
+        """The moments as a table."""
+        return small_table(spark, self.moments, "cohort string, feature string, mean double, std double")
 
     def flag_rows(self, cohorts: DataFrame) -> DataFrame:
         """Add ``z_flagged`` and ``range_flagged``, by the kind of rule broken, and ``is_outlier``."""
         tests = {"z_flagged": ["false"], "range_flagged": ["false"]}
         for name, limits in self.rules.items():
-            tests["range_flagged" if limits else "z_flagged"].append(self._breaks_rule(name))
-        flags = (f"{' OR '.join(broken)} AS {flag}" for flag, broken in tests.items())
-        flagged = self.zscores(cohorts).selectExpr(*cohorts.columns, *flags)
+            broken = self._breaks_rule(name, name, self._z_score(name))
+            tests["range_flagged" if limits else "z_flagged"].append(broken)
+        flagged = derive_columns(cohorts, **{flag: " OR ".join(broken) for flag, broken in tests.items()})
         return derive_columns(flagged, is_outlier="z_flagged OR range_flagged")
 
     def remove_outliers(self, cohorts: DataFrame) -> DataFrame:
@@ -82,17 +89,33 @@ class OutlierScreen:
         return self.flag_rows(cohorts).where("NOT is_outlier").drop("z_flagged", "range_flagged", "is_outlier")
 
     def flag_features(self, cohorts: DataFrame) -> DataFrame:
-        """One row per stay and feature that it has: ``feature_value``, ``z_score`` and ``is_outlier``."""
-        cells = [f"{literal(name)}, double({name}), {name}_z, {self._breaks_rule(name)}" for name in self.rules]
-        unpivoted = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, feature_value, z_score, is_outlier)"
-        features = self.zscores(cohorts).selectExpr("cohort", "admission_id", unpivoted)
-        return features.where("feature_value IS NOT NULL")
-
-    def _breaks_rule(self, name: str) -> str:
-        if limits := self.rules[name]:
+        """One row per stay and feature that it has: ``feature_value``, ``z_score`` and ``is_outlier``.
+
+        The z-score is null where the feature is constant.
+        """
+        tests = (
+            (f"feature = {literal(name)}", self._breaks_rule(name, "feature_value", "z_score"))
+            for name in self.rules
+        )
+        return (
+            _feature_values(cohorts, self.rules)
+            .join(F.broadcast(self.statistics(cohorts.sparkSession)), ["cohort", "feature"], "left")
+            .selectExpr("*", "try_divide(feature_value - mean, std) AS z_score")
+            .selectExpr("cohort", "admission_id", "feature", "feature_value", "z_score", f"{case(tests)} AS is_outlier")
+        )
+
+    def _z_score(self, feature: str) -> str:
+        return case(
+            (f"cohort = {literal(own.cohort)}", f"({feature} - double('{own.mean}')) / double('{own.std}')")
+            for own in self.moments
+            if own.feature == feature and own.std > 0
+        )
+
+    def _breaks_rule(self, feature: str, value: str, z_score: str) -> str:
+        if limits := self.rules[feature]:
             low, high = limits
-            return f"coalesce({name} < {low} OR {name} > {high}, false)"
-        return f"coalesce(nanvl(abs({name}_z), 0) > {self.z_limit + _Z_TOLERANCE}, false)"
+            return f"({value} < {low} OR {value} > {high}) IS TRUE"
+        return f"(nanvl(abs({z_score}), 0) > {self.z_limit + _Z_TOLERANCE}) IS TRUE"
 
 
 def outlier_summary(flagged_features: DataFrame) -> DataFrame:
@@ -121,7 +144,7 @@ def zscore_histogram(flagged_features: DataFrame, bins: int = 10) -> DataFrame:
         "max(z_score) AS z_max",
     )
     varying = inliers.groupBy(*keys).agg(*extremes).where("low < high")
-    extents = pin_bounded(varying, MAX_COHORTS * len(RULES), "cohort features")
+    extents = pin_bounded(varying, MAX_COHORT_FEATURES, "features in all cohorts")
     counts = ", ".join(f"count_if(bin = {number})" for number in range(bins))
     return (
         inliers.join(F.broadcast(extents), keys)
@@ -130,3 +153,9 @@ def zscore_histogram(flagged_features: DataFrame, bins: int = 10) -> DataFrame:
         .agg(F.expr(f"array({counts}) AS counts"))
         .selectExpr(*keys, "posexplode(counts) AS (bin_no, row_count)", "z_min", "z_max")
     )
+
+
+def _feature_values(cohorts: DataFrame, features: Collection[str]) -> DataFrame:
+    pairs = ", ".join(f"{literal(name)}, double({name})" for name in features)
+    unpivoted = cohorts.selectExpr("*", f"stack({len(features)}, {pairs}) AS (feature, feature_value)")
+    return unpivoted.where("feature_value IS NOT NULL")

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from staycast.functions.sql import exprs, literal, quoted
 from staycast.sources.schemas import Table
@@ -97,11 +97,12 @@ def approx_quantiles(
     return df.groupBy(by).agg(*exprs(f"count(*) AS {count_as}", *estimates))
 
 
-def numeric_totals(df: DataFrame) -> DataFrame:
-    """Control totals for a hand-over: rows, nulls, the sum of each numeric column, and column types."""
+def numeric_totals(df: DataFrame, sent: StructType) -> DataFrame:
+    """Control totals for a hand-over: rows, nulls and types, and sums of the columns ``sent`` as numbers."""
+    numbers = {quoted(field.name) for field in sent if isinstance(field.dataType, NumericType)}
 
     def measures(value: str, kind: DataType) -> list[str]:
-        total = f"sum(double({value}))" if isinstance(kind, NumericType) else "double(NULL)"
+        total = f"sum(double({value}))" if value in numbers else "double(NULL)"
         return [_null_count(value), f"{total} AS value_sum", f"{literal(kind.simpleString())} AS inferred_type"]
 
     return describe_columns(df, measures, ["count(*) AS row_count"])

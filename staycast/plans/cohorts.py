@@ -76,7 +76,7 @@ def export_cohorts_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     def export(cohort: Cohort, rows: DataFrame) -> DataFrame:
         path = store.publish(f"{cohort.table_name}_csv", partial(write_csv, cohorts.sort_stays(rows)))
-        return profiling.numeric_totals(read_inferred(spark, path))
+        return profiling.numeric_totals(read_inferred(spark, path), rows.schema)
 
     built = steps.all_cohorts(spark, data_dir)
     exports = {cohort: partial(export, cohort, rows) for cohort, rows in built.items()}

@@ -1,38 +1,18 @@
-"""Forecasting from the base cohort: a saved model for scoring, and probes of where forests fall short."""
-
-from functools import partial, reduce
-from itertools import count
+"""Forecasts to act on: scoring with a saved model, ranges for single stays and bed demand per day."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.clinical import ADMISSION_TYPE_GROUPS
-from staycast.functions.sql import derive_columns, is_among, literal
-from staycast.models.cohort_forests import predict_splits
-from staycast.models.compact import CompactForest, StayScorer
-from staycast.models.forests import Forests
-from staycast.models.params import TUNED_PARAMS, ForestSpec
+from staycast.functions.sql import derive_columns
+from staycast.models.cohort_forests import CohortForests
+from staycast.models.compact import StayScorer
+from staycast.models.params import TUNED_PARAMS
 from staycast.operators import metrics
-from staycast.operators.cleaning import finished_stays
 from staycast.operators.cohorts import BASE, LABEL
-from staycast.operators.occupancy import CONGESTION_COLUMNS, congestion_at_admission
-from staycast.operators.regimens import RegimenEncoder, given_medications
-from staycast.operators.splitting import train_test_split
+from staycast.operators.occupancy import daily_census
 from staycast.plans import steps
-from staycast.session import run_together
-from staycast.sources.records import read_table
-from staycast.sources.schemas import ADMISSION, EMAR
-from staycast.sources.scratch import checkpoint, stage
-from staycast.sources.small import small_table
+from staycast.sources.scratch import checkpoint
 from staycast.sources.store import TableStore
 
-# The feature sets that are compared, by the arrays that they are made of.
-_FEATURE_SETS = {
-    "base": ("features",),
-    "regimens": ("features", "regimen"),
-    "congestion": ("features", "congestion"),
-    "both": ("features", "regimen", "congestion"),
-}
-
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the serving model, load it again, and store its prediction for every complete stay."""
@@ -50,83 +30,36 @@ def score_stays(spark: SparkSession, data_dir: str, model_dir: str, output_dir:
     return TableStore(spark, output_dir).write("predictions", predictions)
 
 
-def prediction_error_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where a forest over-predicts and under-predicts, by how long the test stays really were."""
-    features, examples = steps.base_examples(spark, data_dir)
-    forest = CompactForest.fit(examples.where("split = 'train'"), features)
-    return metrics.error_direction(forest.predict(examples.where("split = 'test'")))
-
-
-def patient_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test a forest on patients that it has never seen, by splitting on patients instead of stays."""
-    features, examples = steps.base_examples(spark, data_dir)
-    examples = examples.withColumn("split", train_test_split("patient_id", train=0.8, test=0.2))
-    forest = CompactForest.fit(examples.where("split = 'train'"), features)
-    scored = forest.predict(examples, "predicted_hours")
-    return scored.select("admission_id", "patient_id", "split", LABEL, "predicted_hours")
-
-
-def forests_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict urgent, observation and planned stays with a forest for their type and with a pooled one."""
-    features, examples = steps.base_examples(spark, data_dir)
-    types = {name: [name] for name in ADMISSION_TYPE_GROUPS} | {"pooled": list(ADMISSION_TYPE_GROUPS)}
-    subsets = {name: examples.where(is_among("admission_type", members)) for name, members in types.items()}
-    training = {name: rows.where("split = 'train'") for name, rows in subsets.items()}
-    forests = run_together(spark, {name: partial(CompactForest.fit, training[name], features) for name in types})
-
-    by_type = (forests[name].predict(subsets[name], "type_hours") for name in ADMISSION_TYPE_GROUPS)
-    scored = forests["pooled"].predict(reduce(DataFrame.union, by_type), "pooled_hours")
-    return scored.select("admission_id", "admission_type", "split", LABEL, "type_hours", "pooled_hours")
-
+def stay_length_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
+    """Give each test stay a range of hours that holds its length with the probability ``coverage``.
 
-def reduce_features_until_stable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repeat the one percent importance cut and refit until all remaining features pass, or none does.
-
-    The last forest is saved as a serving model. Each pass but the last drops a feature, so the loop ends.
+    The ranges are calibrated on out-of-bag errors, so no stays have to be set aside for that.
     """
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
-    features, history = data.features(BASE), []
-    for number in count(1):
-        forest = steps.fit_base_forest(data, features)
-        importances = forest.importances()
-        kept = tuple(name for name in features if importances[name] > metrics.IMPORTANCE_THRESHOLD)
-        is_final = len(kept) in (0, len(features))
-        history += [(number, name, importances[name], name in kept, is_final) for name in features]
-        if is_final:
-            break
-        features = kept
-    TableStore(spark, output_dir).publish(steps.STAY_MODEL, StayScorer(forest, data.encoding).save)
-    columns = "round_no int, feature string, importance double, kept boolean, is_final boolean"
-    return small_table(spark, history, columns)
+    scored = checkpoint(CohortForests.fit(data, {BASE: data.features(BASE)}, TUNED_PARAMS).predictions())
+    unseen = scored.selectExpr("label", "oob_prediction AS prediction")
+    return metrics.with_intervals(scored.where("split = 'test'"), unseen, coverage).selectExpr(
+        "admission_id",
+        LABEL,
+        "prediction AS predicted_hours",
+        "low AS low_hours",
+        "high AS high_hours",
+        "label BETWEEN low AND high AS is_covered",
+    )
 
 
-def forest_with_regimens_and_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the base forest's error falls with medication regimens and congestion as features.
+def forecast_bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn predictions made at admission into occupied beds per day, beside the beds really occupied.
 
-    Four forests with the tuned settings train on the same stays and samples: on the ``base`` features, plus
-    ``regimens``, plus ``congestion``, and plus ``both``. Regimen features are chosen on training stays only.
-    ``rmse_reduction`` is the fall in hours against ``base`` on the same split.
+    It covers the complete stays that the forest was not trained on, outliers included.
     """
-    features, examples = steps.base_examples(spark, data_dir)
-    stays = examples.where("split != 'unused'")
-    labelled = stays.selectExpr("admission_id", "split", "label AS hours")
-    given = stage(given_medications(labelled, read_table(spark, data_dir, EMAR)))
-    encoder = RegimenEncoder.fit(given.where("split = 'train'"))
-    congestion = congestion_at_admission(finished_stays(read_table(spark, data_dir, ADMISSION))).selectExpr(
-        "admission_id", f"cast(array({', '.join(CONGESTION_COLUMNS)}) AS array<float>) AS congestion"
-    )
-
-    names = {"features": features, "regimen": encoder.feature_names, "congestion": CONGESTION_COLUMNS}
-    specs, arrays = {}, []
-    for model, parts in _FEATURE_SETS.items():
-        specs[model] = ForestSpec(tuple(name for part in parts for name in names[part]), TUNED_PARAMS)
-        arrays.append(f"{literal(model)}, concat({', '.join(parts)})")
-    variants = checkpoint(encoder.attach(stays, given).join(congestion, "admission_id")).selectExpr(
-        "id", "split", "label", f"stack({len(arrays)}, {', '.join(arrays)}) AS (model, features)"
-    )
-    scored = predict_splits(Forests.fit(variants.where("split = 'train'"), specs), variants)
-
-    described = derive_columns(scored, feature_set="model", feature_count="size(features)")
-    base_rmse = "max(if(feature_set = 'base', rmse, NULL)) OVER (PARTITION BY split)"
-    errors = metrics.split_metrics(described, ["feature_set", "feature_count"])
-    return derive_columns(errors, rmse_reduction=f"{base_rmse} - rmse")
+    data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
+    scorer = StayScorer(steps.fit_base_forest(data, data.features_at_admission()), data.encoding)
+    scored = scorer.score(data.stays.where(f"{BASE.owns_row} AND split != 'train'"))
+    expected_end = "admission_time + predicted_hours * INTERVAL '1' HOUR AS expected_end"
+    stays = checkpoint(scored.selectExpr("admission_time", "discharge_time", expected_end).dropna())
+
+    actual = daily_census(stays).selectExpr("census_date", "occupied_at_end AS occupied_beds")
+    forecast = daily_census(derive_columns(stays, discharge_time="expected_end"))
+    days = actual.join(forecast.selectExpr("census_date", "occupied_at_end AS forecast_beds"), "census_date", "full")
+    return derive_columns(days.fillna(0), forecast_error="forecast_beds - occupied_beds")

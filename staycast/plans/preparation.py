@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.functions.sql import derive_columns, exprs, is_among
-from staycast.models.dataset import NUMERIC_FEATURES, cohort_split, fit_vocabulary
+from staycast.functions.sql import case, derive_columns, exprs, is_among
+from staycast.models.dataset import NUMERIC_FEATURES, ModelData, cohort_split, fit_vocabulary
 from staycast.operators import encoding, outliers
-from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, stack
+from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, first_rows, is_complete, stack
 from staycast.operators.encoding import OneHotEncoding, recode_categories, value_counts
 from staycast.operators.metrics import spread
 from staycast.operators.outliers import OutlierScreen
 from staycast.plans import steps
+from staycast.sources.records import read_stay_records, read_table
+from staycast.sources.schemas import VITAL
 from staycast.sources.scratch import stage
 from staycast.sources.small import small_table
 from staycast.sources.store import TableStore
@@ -109,9 +111,7 @@ def outlier_removal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_if(is_outlier) AS rows_removed",
         "count_if(NOT is_outlier) AS rows_after",
     )
-    counts = OutlierScreen.fit(clean).flag_rows(clean).groupBy("cohort").agg(*tallies)
-    every_cohort = small_table(spark, [(cohort.name,) for cohort in COHORTS], "cohort string")
-    return every_cohort.join(counts, "cohort", "left").fillna(0)
+    return _for_every_cohort(OutlierScreen.fit(clean).flag_rows(clean).groupBy("cohort").agg(*tallies))
 
 
 def model_ready_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -148,6 +148,31 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.groupBy("cohort").agg(*baselines).where("test_rows > 0")
 
 
+def cohort_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each cohort's rows and columns from the full table to the matrix that its forest trains on."""
+    records, vital = read_stay_records(spark, data_dir), read_table(spark, data_dir, VITAL)
+    stays = stage(first_rows(records, vital, COHORTS, counted=True))
+    data = ModelData.fit(stays.where(is_complete(COHORTS)))
+    loaded = exprs("sum(stay_rows) AS row_count", "count(*) AS stays")
+    kept = exprs(
+        "count(*) AS complete_stays",
+        "count_if(NOT is_outlier) AS inlier_stays",
+        "count_if(split = 'train') AS training_stays",
+    )
+    counts = stays.groupBy("cohort").agg(*loaded).join(data.stays.groupBy("cohort").agg(*kept), "cohort", "left")
+    return derive_columns(
+        _for_every_cohort(counts),
+        column_count=case((cohort.owns_row, len(cohort.columns)) for cohort in COHORTS),
+        feature_count=case((cohort.owns_row, len(data.features(cohort))) for cohort in COHORTS),
+    )
+
+
+def _for_every_cohort(counts: DataFrame) -> DataFrame:
+    """Counts by cohort, with zeros for a cohort that has no rows."""
+    names = small_table(counts.sparkSession, [(cohort.name,) for cohort in COHORTS], "cohort string")
+    return names.join(counts, "cohort", "left").fillna(0)
+
+
 def _screened_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just what outlier screening needs of the clean cohorts, stored for its two passes."""
     return stage(steps.clean_cohorts(spark, data_dir).selectExpr("cohort", "admission_id", *outliers.RULES))

@@ -1,6 +1,7 @@
 WITH numbers AS (
     UNPIVOT (
-        SELECT cohort, admission_id, COLUMNS('_count|_hours|_bmi|^(medications_.*|age|height|weight|sbp|dbp|map)')::DOUBLE
+        SELECT cohort, admission_id,
+               COLUMNS('_count|_hours|_bmi|^(medications_.*|age|height|weight|sbp|dbp|map)')::DOUBLE
         FROM $clean_cohorts
     ) ON COLUMNS(* EXCLUDE (cohort, admission_id)) INTO NAME feature VALUE feature_value
 )

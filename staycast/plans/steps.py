@@ -9,6 +9,7 @@ from staycast.models.compact import CompactForest, StayScorer
 from staycast.models.dataset import EXAMPLE_COLUMNS, ModelData
 from staycast.operators import cleaning, cohorts, profiling
 from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, Cohort
+from staycast.operators.readmissions import TIMELINE_COLUMNS
 from staycast.sources.records import read_stay_records, read_table, verify_schemas
 from staycast.sources.schemas import RAW_TABLES, VITAL
 from staycast.sources.scratch import checkpoint, stage
@@ -19,12 +20,7 @@ BASE_AND_VOCABULARY = (BASE, PROCEDURES)
 
 STAY_MODEL = "stay_model"
 
-_UNUSED_BY_MODELS = (
-    "discharge_time",
-    "duration_seconds",
-    "medication_delays_seconds",
-    "medication_duration_seconds",
-)
+_UNUSED_BY_MODELS = ("duration_seconds", "medication_delays_seconds", "medication_duration_seconds")
 
 
 class BrokenKey(ValueError):
@@ -84,7 +80,7 @@ def base_examples(spark: SparkSession, data_dir: str) -> tuple[tuple[str, ...],
     """The base cohort's feature names, and its model-ready stays as stored examples with those features."""
     data = model_data(spark, data_dir, BASE_AND_VOCABULARY)
     features = data.features(BASE)
-    context = ("admission_id", "patient_id", "admission_time", "admission_type", "split", LABEL)
+    context = (*TIMELINE_COLUMNS, "admission_type", "split", LABEL)
     return features, checkpoint(data.examples({BASE: features}).selectExpr(*context, *EXAMPLE_COLUMNS))
 
 

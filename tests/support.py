@@ -1,17 +1,25 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import datetime
+from io import StringIO
+from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from staycast.session import run_together
+from staycast.sources.folders import Folder
 from staycast.sources.schemas import IMPORT_LINE, RAW_TABLES, Table
+from staycast.sources.small import small_table
+from staycast.sources.store import FINISHED
 
 ALL_TABLES = (*RAW_TABLES, IMPORT_LINE)
 
@@ -20,6 +28,18 @@ Rows = list[dict]
 at = datetime.fromisoformat
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session on the same cluster with other settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows under a declared schema. Columns that a row does not mention are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
@@ -55,18 +75,68 @@ def column(df: DataFrame, name: str) -> list:
     return [row[name] for row in df.collect()]
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Sequence, kind: str = "string") -> list:
+    """The expression's result for each of the values, which it finds in the column ``x``."""
+    return column(small_table(spark, [(value,) for value in values], f"x {kind}").select(expression.alias("y")), "y")
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; the final one if the rows have been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def run_jobs(spark: SparkSession, calls: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Rows]:
+    """The rows of several jobs. They run side by side, since small jobs leave most cores idle."""
+    return run_together(spark, {name: lambda call=call: rows_of(call()) for name, call in calls.items()})
+
+
+def grouped(rows: Iterable[dict], *names: str) -> dict[object, Rows]:
+    """The rows by the value of one column, or by the tuple of several."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(itemgetter(*names)(row), []).append(row)
+    return groups
+
+
+def only(rows: Iterable[Mapping], *names: str) -> Rows:
+    return [{name: row[name] for name in names} for row in rows]
+
+
+def versions(output_dir: Path) -> dict[str, int]:
+    """How often each table in an output folder has been written."""
+    return {table.name: len(list(table.glob("v*"))) for table in output_dir.iterdir()}
+
+
+def stop_before_finishing(table: str) -> AbstractContextManager:
+    """While this is active, a job stops when it has written the table's files but not yet marked them."""
+    write_text = Folder.write_text
+
+    def write_or_stop(folder: Folder, name: str, text: str = "") -> None:
+        if name == FINISHED and Path(folder.path).parent.name == table:
+            raise Stopped
+        write_text(folder, name, text)
+
+    return patch.object(Folder, "write_text", write_or_stop)
+
+
 def assert_same_rows(actual: DataFrame | Rows, expected: DataFrame | Rows, tolerance: float = 1e-9) -> None:
     """Both sides have the same columns and, in any order, the same rows. Doubles may differ slightly."""
     actual, expected = (rows_of(side) if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
         assert list(found) == list(wanted), f"columns {list(found)}, expected {list(wanted)}"
-        differing = {name: (found[name], wanted[name]) for name in found if not _same(found[name], wanted[name], tolerance)}
-        assert not differing, f"(found, expected) = {differing} in {found}"
+        for name, value in found.items():
+            assert _same(value, wanted[name], tolerance), f"{name} should be {wanted[name]!r} in {found}"
+
+
+def labels(rows: Rows) -> list[float]:
+    return [float(row["duration_hours"]) for row in rows]
 
 
-def rmse(pairs: Sequence[tuple]) -> float:
-    return math.sqrt(sum((float(one) - float(other)) ** 2 for one, other in pairs) / len(pairs))
+def rmse(rows: Rows, prediction: str = "predicted_hours") -> float:
+    return math.dist(labels(rows), [row[prediction] for row in rows]) / math.sqrt(len(rows))
 
 
 def _same(found: object, wanted: object, tolerance: float) -> bool:
