@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from staycast.functions.sql import case, literal
 
-# The Poisson(1) distribution function, scaled to the range of a 64-bit hash. What lies beyond is below 1e-9.
-_POISSON_STEPS = [
-    int(share * 2**64) - 2**63 for share in accumulate(1 / (math.e * math.factorial(k)) for k in range(12))
-]
+# A row is drawn more often than this with a probability below 1e-10.
+_MOST_DRAWS = 12
 
 
 def uniform_draw(key: str, seed: int | str) -> Column:
@@ -20,12 +18,13 @@ def uniform_draw(key: str, seed: int | str) -> Column:
     return F.expr(f"bigint(conv(left({digest}, 8), 16, 10)) / {2**32}")
 
 
-def bootstrap_draws(row_seed: str, trees: str) -> Column:
-    """For each tree number in the array ``trees``: how often that tree's bootstrap sample holds the row.
+def bootstrap_draws(row_seed: str, tree: str, share: float = 1.0) -> str:
+    """SQL for how often a tree's bootstrap sample, ``share`` times the size of the table, holds a row.
 
-    Drawing n rows out of n with replacement picks each about Poisson(1) times. Deciding that row by row
-    needs no coordination, and tells again later which trees never saw the row.
+    Drawing with replacement picks each row about Poisson(share) times. Deciding that row by row needs no
+    coordination, and tells again later which trees never saw the row.
     """
-    steps = ((f"draw < {step}", times) for times, step in enumerate(_POISSON_STEPS))
-    draws = f"transform({trees}, tree -> xxhash64({row_seed}, tree))"
-    return F.expr(f"transform({draws}, draw -> tinyint({case(steps, otherwise=len(_POISSON_STEPS))}))")
+    chances = (math.exp(-share) * share**times / math.factorial(times) for times in range(_MOST_DRAWS))
+    bounds = (min(int(chance * 2**64), 2**64 - 1) - 2**63 for chance in accumulate(chances))
+    steps = ((f"xxhash64({row_seed}, {tree}) <= {bound}L", f"{times}Y") for times, bound in enumerate(bounds))
+    return case(steps, otherwise=f"{_MOST_DRAWS}Y")

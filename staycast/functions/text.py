@@ -22,9 +22,9 @@ def csv_fields(line: Column) -> Column:
     Spark's CSV reader repairs stray and unclosed quotes silently, so it cannot tell good lines from bad.
     """
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)
-    return F.when(~line.rlike(r'["\r\n]'), F.split(line, ",")).when(
-        matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"), F.transform(raw_fields, _unquote)
-    )
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    is_record = matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
+    return F.when(is_plain, F.split(line, ",")).when(is_record, F.transform(raw_fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:
@@ -46,6 +46,7 @@ def value_kind(text: Column) -> Column:
     """The narrowest of ``empty``, ``integer``, ``decimal``, ``timestamp`` and ``text`` that fits."""
     return (
         F.when(text == "", "empty")
+        .when(F.ascii(text) > ord("9"), "text")
         .when(matches(text, "[+-]?[0-9]{1,18}"), "integer")
         .when(matches(text, DECIMAL_PATTERN), "decimal")
         .when(parse_timestamp(text).isNotNull(), "timestamp")

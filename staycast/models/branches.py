@@ -27,7 +27,9 @@ NODE_TYPES = {
 }
 
 # Small branches grow side by side, up to this many rows in all.
-_BATCH_ROWS = 60_000
+_BATCH_ROWS = 100_000
+
+_NEVER = np.iinfo(np.uint64).max
 
 
 class Growth(NamedTuple):
@@ -97,6 +99,9 @@ class _Sums(NamedTuple):
     weight: np.ndarray
     total: np.ndarray
 
+    def only(self, wanted: np.ndarray) -> "_Sums":
+        return _Sums(*(sums[wanted] for sums in self))
+
 
 class _Features:
     """A feature matrix, with its 0/1 columns as ``flags`` and the row order of each other column."""
@@ -145,32 +150,34 @@ class _Sample:
             sides = side.take(ordering)
             self.orderings[feature] = np.concatenate([ordering.compress(sides == half) for half in (1, 2)])
 
-    def best_cuts(self, nodes: _Sums, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per feature and node: the greatest fall in squared error that a cut gives, and its threshold."""
-        node_count, flags = nodes.rows.size, self.features.flags
-        gains = np.zeros((self.features.matrix.shape[1], node_count))
-        thresholds = np.full(gains.shape, 0.5, np.float32)
-
-        ones = self._sums(self.ones, self.flag_of_one * node_count + self.node[self.ones], gains[flags].size)
-        ones = _Sums(*(sums.reshape(flags.size, node_count) for sums in ones))
-        gains[flags] = _gain(ones.weight, ones.total, nodes) * _leaves_fit(ones.rows, nodes, min_leaf)
-
-        starts = np.cumsum(nodes.rows) - nodes.rows
-        own = _Sums(*(np.repeat(sums, nodes.rows) for sums in nodes))
-        before = _Sums(*(np.repeat(np.cumsum(sums) - sums, nodes.rows) for sums in nodes))
-        leaves_fit = _leaves_fit(np.arange(1, self.open.size + 1) - before.rows, own, min_leaf)
-        for feature, ordering in self.orderings.items():
-            values = self.values[feature].take(ordering)
-            left_weight = np.cumsum(self.weight.take(ordering)) - before.weight
-            left_total = np.cumsum(self.total.take(ordering)) - before.total
-            gain = _gain(left_weight, left_total, own)
-            gain *= leaves_fit & (values != np.roll(values, -1))
-            gains[feature] = np.maximum.reduceat(gain, starts)
-            peaks = np.flatnonzero(gain == np.repeat(gains[feature], nodes.rows))
-            cut = peaks[np.searchsorted(peaks, starts)]
-            halfway = values[cut] / 2 + values[cut + 1] / 2
-            thresholds[feature] = np.where(halfway < values[cut + 1], halfway, values[cut])
-        return gains / nodes.weight, thresholds
+    def best_cuts(self, nodes: _Sums, seeds: np.ndarray, growth: Growth) -> tuple[np.ndarray, ...]:
+        """Per node: the feature and threshold that lower the squared error most, and by how much.
+
+        Features take turns in each node's own random order, which decides the offer and breaks ties.
+        """
+        shape, flags = (self.features.matrix.shape[1], seeds.size), self.features.flags
+        ones = self._sums(self.ones, self.flag_of_one * seeds.size + self.node[self.ones], flags.size * seeds.size)
+        ones = _Sums(*(sums.reshape(flags.size, seeds.size) for sums in ones))
+        turn = _mix(seeds + np.arange(shape[0], dtype=np.uint64)[:, None])
+        is_offered = self._offer(nodes, ones, turn, growth.offered)
+
+        gains, thresholds = np.zeros(shape), np.full(shape, 0.5, np.float32)
+        leaves_fit = _leaves_fit(ones.rows, nodes, growth.min_leaf)
+        gains[flags] = _gain(ones.weight, ones.total, nodes) * (leaves_fit & is_offered[flags])
+        of_all_nodes = _Sweep(nodes, growth.min_leaf) if is_offered.all() else None
+        for feature, pairs in self.orderings.items():
+            wanted = is_offered[feature]
+            if not wanted.any():
+                continue
+            if of_all_nodes is None:
+                pairs = pairs.compress(np.repeat(wanted, nodes.rows))
+            sweep = of_all_nodes or _Sweep(nodes.only(wanted), growth.min_leaf)
+            ordered = (of_pairs.take(pairs) for of_pairs in (self.values[feature], self.weight, self.total))
+            gains[feature, wanted], thresholds[feature, wanted] = sweep.best_cuts(*ordered)
+
+        best = gains.max(axis=0)
+        chosen = np.where(gains == best, turn, _NEVER).argmin(axis=0)
+        return np.where(best > 0, chosen, LEAF), thresholds[chosen, np.arange(seeds.size)], best / nodes.weight
 
     def divide(self, feature: np.ndarray, threshold: np.ndarray) -> None:
         """Move on to the children of the nodes that were cut: all left ones, then all right ones."""
@@ -180,11 +187,44 @@ class _Sample:
         goes_right = self.features.matrix[self.row[self.open], feature[node]] > threshold[node]
         self.node[self.open] = (np.cumsum(is_cut) - 1)[node] + goes_right * is_cut.sum()
 
+    def _offer(self, nodes: _Sums, ones: _Sums, turn: np.ndarray, offered: int) -> np.ndarray:
+        """Each node is offered the features of the first turns, and more until one of them varies in it."""
+        if offered >= len(turn):
+            return np.ones(turn.shape, bool)
+        varies, ends = np.zeros(turn.shape, bool), np.cumsum(nodes.rows)
+        varies[self.features.flags] = _leaves_fit(ones.rows, nodes, 1)
+        for feature, pairs in self.orderings.items():
+            varies[feature] = self.values[feature][pairs[ends - nodes.rows]] < self.values[feature][pairs[ends - 1]]
+        last_turn = np.partition(turn, offered - 1, axis=0)[offered - 1]
+        return turn <= np.maximum(last_turn, np.where(varies, turn, _NEVER).min(axis=0))
+
     def _sums(self, pairs: np.ndarray, group: np.ndarray, groups: int) -> _Sums:
         summed = None, self.weight.take(pairs), self.total.take(pairs)
         return _Sums(*(np.bincount(group, values, groups) for values in summed))
 
 
+class _Sweep:
+    """Tries every cut of one feature in many nodes at once, given its pairs by node and then by value."""
+
+    def __init__(self, nodes: _Sums, min_leaf: int):
+        self._sizes, self._starts = nodes.rows, np.cumsum(nodes.rows) - nodes.rows
+        self._own = _Sums(*(np.repeat(sums, nodes.rows) for sums in nodes))
+        self._before = _Sums(*(np.repeat(np.cumsum(sums) - sums, nodes.rows) for sums in nodes))
+        left_rows = np.arange(1, nodes.rows.sum() + 1) - self._before.rows
+        self._leaves_fit = _leaves_fit(left_rows, self._own, min_leaf)
+
+    def best_cuts(self, values: np.ndarray, weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's greatest gain, and its threshold halfway between two neighbouring values."""
+        gain = _gain(np.cumsum(weight) - self._before.weight, np.cumsum(total) - self._before.total, self._own)
+        gain *= self._leaves_fit & (values != np.append(values[1:], values[-1]))
+        best = np.maximum.reduceat(gain, self._starts)
+        peaks = np.flatnonzero(gain == np.repeat(best, self._sizes))
+        cut = peaks[np.searchsorted(peaks, self._starts)]
+        below, above = values[cut], values[cut + 1]
+        halfway = below / 2 + above / 2
+        return best, np.where(halfway < above, halfway, below)
+
+
 def _grow(sample: _Sample, seeds: np.ndarray, growth: Growth) -> dict[str, np.ndarray]:
     """The nodes of all branches, level after level, with the ``branch`` that each belongs to."""
     branch, lefts, numbered, levels = np.arange(seeds.size), seeds.size, 0, []
@@ -194,10 +234,8 @@ def _grow(sample: _Sample, seeds: np.ndarray, growth: Growth) -> dict[str, np.nd
         is_open = nodes.rows >= max(growth.min_split, 2 * growth.min_leaf)
         if len(levels) < growth.max_depth and is_open.any():
             sample.keep(is_open, np.arange(branch.size) < lefts)
-            gains, thresholds = sample.best_cuts(_Sums(*(sums[is_open] for sums in nodes)), growth.min_leaf)
-            chosen = _choose_features(gains, seeds[is_open], growth.offered), np.arange(is_open.sum())
-            gain[is_open], threshold[is_open] = gains[chosen], thresholds[chosen]
-            feature[is_open] = np.where(gains[chosen] > 0, chosen[0], LEAF)
+            cuts = sample.best_cuts(nodes.only(is_open), seeds[is_open], growth)
+            feature[is_open], threshold[is_open], gain[is_open] = cuts
             sample.divide(feature[is_open], threshold[is_open])
 
         is_cut = feature != LEAF
@@ -219,19 +257,6 @@ def _leaves_fit(rows: np.ndarray, node: _Sums, min_leaf: int) -> np.ndarray:
     return np.minimum(rows, node.rows - rows) >= min_leaf
 
 
-def _choose_features(gains: np.ndarray, seeds: np.ndarray, offered: int) -> np.ndarray:
-    """Each node's best of the first ``offered`` features in its own random order, the earliest on a tie.
-
-    If none of them can cut the node, the offer extends to the first feature that can.
-    """
-    turn, never = _mix(seeds + np.arange(len(gains), dtype=np.uint64)[:, None]), np.iinfo(np.uint64).max
-    if offered < len(gains):
-        last_offered = np.partition(turn, offered - 1, axis=0)[offered - 1]
-        first_usable = np.where(gains > 0, turn, never).min(axis=0)
-        gains = gains * (turn <= np.maximum(last_offered, first_usable))
-    return np.where(gains == gains.max(axis=0), turn, never).argmin(axis=0)
-
-
 def _drawn(pair_of: np.ndarray, rows: np.ndarray) -> np.ndarray:
     pairs = pair_of[:, rows].ravel()
     return pairs.compress(pairs >= 0)

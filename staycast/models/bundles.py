@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from staycast.functions.draws import bootstrap_draws
-from staycast.functions.sql import case, is_among, literal
+from staycast.functions.sql import case, derive_columns, is_among, literal
 from staycast.models.params import ForestSpec
 from staycast.settings import task_count
 
@@ -43,9 +43,11 @@ class Bundles:
 
     def deal(self, examples: DataFrame, rows: RowCounts, task_rows: int) -> DataFrame:
         """A copy of each example per ``bundle``, at the root ``node``, with the bundle's ``last_tree``."""
+        tasks = task_count(examples.sparkSession)
         copies = sum(count * self.count(model) for model, count in rows.items())
-        if copies > task_rows:
-            examples = examples.repartition(task_count(examples.sparkSession), "id")
+        # Rows that fill only a few partitions may still make more copies than those tasks should write.
+        if copies > task_rows and sum(rows.values()) < tasks * task_rows:
+            examples = examples.repartition(tasks, "id")
 
         def by_model(values: Mapping[str, int]) -> str:
             return case(((f"model = {literal(model)}", value) for model, value in values.items()), otherwise=1)
@@ -76,7 +78,20 @@ class Bundles:
         task = f"int(pmod({case(turns, otherwise=0)} + hash(node, {shard}), {tasks})) AS task"
         return df.selectExpr("*", task).repartitionById(tasks, "task")
 
-
-def with_draws(dealt: DataFrame) -> DataFrame:
-    """Add ``draws``: how often each tree of the bundle draws the row."""
-    return dealt.withColumn("draws", bootstrap_draws("row_seed", "sequence(bundle, last_tree)"))
+    def with_draws(self, dealt: DataFrame) -> DataFrame:
+        """Add ``draws``: how often each tree of the bundle draws the row."""
+        return derive_columns(dealt, draws=f"transform(sequence(bundle, last_tree), tree -> {self._draws('tree')})")
+
+    def with_weight(self, dealt: DataFrame) -> DataFrame:
+        """In bundles of one tree, keep only the rows that it draws, and add how often as ``weight``."""
+        weighted = derive_columns(dealt, weight=f"if(bundle = last_tree, double({self._draws('bundle')}), NULL)")
+        return weighted.where("weight IS DISTINCT FROM 0")
+
+    def _draws(self, tree: str) -> str:
+        shares = {model: spec.params.sample_share for model, spec in self.specs.items()}
+        partial_samples = (
+            (f"model = {literal(model)}", bootstrap_draws("row_seed", tree, share))
+            for model, share in shares.items()
+            if share < 1
+        )
+        return case(partial_samples, otherwise=bootstrap_draws("row_seed", tree))

@@ -26,6 +26,9 @@ MIN_LEAF = 3
 # Every partition sends its own histograms of all nodes, so partitions grow in size as well as in number.
 _ROWS_IN_ONE_PARTITION = 2_500
 
+# With fewer rows than this, a tree's bootstrap sample may well be empty, and MLlib lets such a tree predict 0.
+_FEWEST_TO_SAMPLE = 20
+
 _MANIFEST = "scorer.json"
 
 
@@ -50,9 +53,10 @@ class CompactForest:
         MLlib draws its samples by position, so the rows are first arranged by id to make the fit repeatable.
         """
         rows = examples.select("id", "label", "features")
-        partitions = math.ceil(math.sqrt(rows.count() / _ROWS_IN_ONE_PARTITION))
-        if not partitions:
+        count = rows.count()
+        if not count:
             return cls(tuple(features), None)
+        partitions = math.ceil(math.sqrt(count / _ROWS_IN_ONE_PARTITION))
         arranged = rows.repartition(partitions, "id").sortWithinPartitions("id")
         learner = RandomForestRegressor(
             featuresCol="_vector",
@@ -60,6 +64,7 @@ class CompactForest:
             maxDepth=max_depth,
             minInstancesPerNode=MIN_LEAF,
             featureSubsetStrategy="onethird",
+            bootstrap=count >= _FEWEST_TO_SAMPLE,
             seed=seed,
         )
         return cls(tuple(features), learner.fit(_with_vector(arranged)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from staycast.functions.sql import derive_columns, exprs, is_among
 from staycast.models import branches, trunks
 from staycast.models.branches import LEAF, Pruning
-from staycast.models.bundles import Bundles, RowCounts, with_draws
+from staycast.models.bundles import Bundles, RowCounts
 from staycast.models.params import DEEPEST, ForestParams, ForestSpec
 from staycast.models.trunks import NODE_KEY
 from staycast.session import run_together
@@ -67,18 +67,17 @@ class Forests:
         rows, task_rows = _rows_per_model(examples, specs), FOREST_TASK_ROWS.of(spark)
         bundles = Bundles.plan(specs, rows, task_rows, spark.sparkContext.defaultParallelism)
         targets = examples.selectExpr("model", "id", "features", f"rint(label * {_UNITS}) AS target")
-        dealt, trunk = bundles.deal(targets, rows, task_rows), []
+        dealt = bundles.with_weight(bundles.deal(trunks.with_bins(targets), rows, task_rows))
 
-        if large := {model: specs[model] for model, count in rows.items() if count > task_rows}:
-            dealt = with_draws(dealt).where("array_max(draws) > 0")
-            trunk = trunks.grow_trunks(dealt.where(is_among("model", large)), large, task_rows)
+        large = {model: specs[model] for model, count in rows.items() if count > task_rows}
+        trunk = trunks.grow_trunks(dealt.where(is_among("model", large)), large, task_rows) if large else []
         leaves = [level.where("feature IS NULL") for level in trunk]
         if trunk:
             dealt = trunks.route(dealt, trunk).join(reduce(DataFrame.union, leaves), NODE_KEY, "left_anti")
 
         growth = {model: spec.growth for model, spec in specs.items()}
         grown = (
-            with_draws(bundles.spread(dealt, rows, task_rows))
+            bundles.with_draws(bundles.spread(dealt, rows, task_rows))
             .selectExpr("task", *NODE_KEY, "features", "target", "draws")
             .groupBy("task", *NODE_KEY)
             .applyInArrow(lambda group: branches.grow_group(group, growth), _BRANCH_SCHEMA)
@@ -170,7 +169,7 @@ class Forests:
 
         group = ["task", *NODE_KEY, "shard"]
         votes = (
-            with_draws(arriving)
+            bundles.with_draws(arriving)
             .selectExpr(*group, "id", "features", "draws")
             .groupBy(*group)
             .cogroup(voters.groupBy(*group))

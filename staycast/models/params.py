@@ -18,7 +18,8 @@ class ForestParams:
     """How a forest is grown.
 
     ``min_split`` rows are needed to split a node and ``min_leaf`` on each side, counting a row once however
-    often it was drawn. ``max_features`` says how many features each split may choose from.
+    often it was drawn. ``max_features`` says how many features each split may choose from. Each tree draws
+    ``sample_share`` times as many rows as there are; training cost falls in proportion.
     """
 
     trees: int = 100
@@ -26,11 +27,14 @@ class ForestParams:
     min_split: int = 2
     min_leaf: int = 1
     max_features: Literal["all", "sqrt"] = "all"
+    sample_share: float = 1.0
     seed: int = SEED
 
     def __post_init__(self) -> None:
         if self.trees < 1 or self.min_split < 2 or self.min_leaf < 1 or not 0 <= self.max_depth <= DEEPEST:
             raise ValueError(f"impossible forest: {self}")
+        if not 0 < self.sample_share <= 1:
+            raise ValueError(f"sample_share must be above 0 and at most 1, not {self.sample_share}")
         if self.max_features not in ("all", "sqrt"):
             raise ValueError(f"max_features must be 'all' or 'sqrt', not {self.max_features!r}")
 

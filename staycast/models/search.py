@@ -35,7 +35,7 @@ def grid_search(
     Candidates that differ only in tree count, depth and minimum split are prunings of one forest. So only
     the largest of each such family is grown, once per fold, and all in the same jobs: 6 forests, not 48.
     """
-    if len({(candidate.max_features, candidate.seed) for candidate in grid}) != 1:
+    if len({(candidate.max_features, candidate.sample_share, candidate.seed) for candidate in grid}) != 1:
         raise ValueError(f"candidates may differ only in {', '.join(SEARCHED)}")
     families = {}
     for candidate in grid:

@@ -30,16 +30,22 @@ _SETTINGS_SCHEMA = """model string, feature_count int,
     max_depth int, min_split int, min_leaf int, offered int, seed long"""
 
 
+def with_bins(examples: DataFrame) -> DataFrame:
+    """Add ``bins``, a map from the position of each feature that is not zero to the upper edge of its bin."""
+    edges = f"transform(features, (x, position) -> struct(position, {_bin_edge('x')} AS edge))"
+    return derive_columns(examples, bins=f"map_from_entries(filter({edges}, cell -> cell.edge != 0))")
+
+
 def grow_trunks(drawn: DataFrame, specs: Mapping[str, ForestSpec], task_rows: int) -> list[DataFrame]:
     """Split nodes until each has at most ``task_rows`` rows or is a leaf, and return the levels.
 
-    ``drawn`` has one row per tree and sampled row: the node key, ``features``, ``target`` and ``draws``. A
-    level has each node's ``value``, and unless it is a leaf, its ``feature``, ``threshold`` and ``gain``.
+    ``drawn`` has one row per tree and sampled row: the node key, ``features``, ``bins``, ``target`` and ``weight``.
+    A level has each node's ``value``, and unless it is a leaf, its ``feature``, ``threshold`` and ``gain``.
     """
     listed = [(model, len(spec.features), *spec.growth) for model, spec in specs.items()]
     settings = small_table(drawn.sparkSession, listed, _SETTINGS_SCHEMA)
     sums = exprs("count(*) AS rows", "sum(weight) AS weight", "sum(weight * target) AS total")
-    drawn = drawn.selectExpr(*NODE_KEY, "features", "target", "double(draws[0]) AS weight")
+    drawn = drawn.selectExpr(*NODE_KEY, "features", "bins", "target", "weight")
     nodes, levels = drawn.groupBy(*NODE_KEY).agg(*sums), []
     while True:
         crowded = stage(nodes.where(f"rows > {task_rows}"))
@@ -50,12 +56,8 @@ def grow_trunks(drawn: DataFrame, specs: Mapping[str, ForestSpec], task_rows: in
         if node_count > _LARGE_LEVEL:
             drawn = stage(drawn)
 
-        bins = (
-            drawn.selectExpr("*", "posexplode(features) AS (feature, x)")
-            .where("x != 0")
-            .groupBy(*NODE_KEY, "feature", F.expr(f"{_bin_edge('x')} AS edge"))
-            .agg(*sums)
-        )
+        cells = drawn.selectExpr("*", "explode(bins) AS (feature, edge)")
+        bins = cells.groupBy(*NODE_KEY, "feature", "edge").agg(*sums)
         splittable = crowded.join(settings, "model").where(f"max_depth > {len(levels)} AND rows >= min_split")
         decided = crowded.join(_best_cuts(bins, splittable), NODE_KEY, "left")
         levels.append(stage(derive_columns(decided, value="bigint(rint(total / weight))")))

@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from staycast.clinical import READING_LOOKBACK_DAYS
-from staycast.functions.sql import exprs
+from staycast.functions.sql import derive_columns, exprs
 from staycast.operators.skew import following, hot_keys, previous, scan, sum_before
 
 # At the same instant a band opens before a reading and closes after it.
 _OPENS, _READING, _CLOSES = -1, 0, 1
 
+# Week numbers wrap around after this many, which bounds the copies of a stay that ends in the year 9999.
+_WEEK_CYCLE = 512
+
 
 def hot_patients(admission: DataFrame, vital: DataFrame) -> list[str]:
     """The patients with too many stays and readings for one task."""
@@ -27,14 +30,11 @@ def band_join(stays: DataFrame, readings: DataFrame, lookback_days: int = READIN
     They meet by patient and week, a stay in each week that its band touches. That spreads a patient with a
     huge history over the calendar, and compares a stay only with the readings of its own time.
     """
-    weeks = f"explode(sequence({_week('_opens')}, {_week('discharge_time')})) AS _week"
-    return (
-        _with_band(stays, lookback_days)
-        .selectExpr("*", weeks)
-        .join(readings.selectExpr("*", f"{_week('chartdate')} AS _week"), ["patient_id", "_week"])
-        .where(_in_band("chartdate"))
-        .drop("_opens", "_week")
-    )
+    first, last = _week("_opens"), _week("discharge_time")
+    weeks = f"explode(sequence({first}, least({last}, {first} + {_WEEK_CYCLE - 1})))"
+    sides = derive_columns(_with_band(stays, lookback_days), _week=weeks), derive_columns(readings, _week=_week())
+    stays, readings = (derive_columns(side, _week=f"pmod(_week, {_WEEK_CYCLE})") for side in sides)
+    return stays.join(readings, ["patient_id", "_week"]).where(_in_band("chartdate")).drop("_opens", "_week")
 
 
 def summarize_bands(
@@ -100,7 +100,7 @@ def _in_band(time: str) -> str:
     return f"{time} >= _opens AND {time} <= discharge_time"
 
 
-def _week(time: str) -> str:
+def _week(time: str = "chartdate") -> str:
     return f"unix_date(date({time})) DIV 7"
 
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from staycast.functions.categories import CodeMatch, procedure_category
 from staycast.functions.durations import STAY_TIMES, duration_hours, seconds_between
-from staycast.functions.sql import all_filled, derive_columns, exprs, literal
+from staycast.functions.sql import all_filled, derive_columns, exprs, is_among, literal
 from staycast.operators import cleaning, events, readings
 from staycast.operators.bands import band_join, hot_patients, summarize_bands
 from staycast.operators.duplicates import dedup_keep_first
 from staycast.operators.readmissions import TIMELINE_COLUMNS, with_readmission
 from staycast.operators.skew import hot_keys, lookup_join
 from staycast.sources.records import StayRecords
+from staycast.sources.small import collect_bounded
 
 LABEL = "duration_hours"
 
@@ -125,11 +126,11 @@ def all_cohorts(base: DataFrame, vital: DataFrame, procedures: DataFrame) -> dic
     }
 
 
-def base_rows_of_stay(records: StayRecords, admission_id: str | None) -> DataFrame:
-    """The base cohort rows of one stay. Only that stay's events and its patient's stays are processed."""
-    is_wanted = F.col("admission_id") == admission_id
-    stay = records.admission.where(is_wanted).select("patient_id").first()
-    is_owner = F.col("patient_id") == (stay.patient_id if stay else None)
+def base_rows_of_stays(records: StayRecords, admission_ids: Sequence[str]) -> DataFrame:
+    """The base cohort rows of a few stays. Only their events and their patients' stays are processed."""
+    is_wanted = is_among("admission_id", admission_ids)
+    owners = records.admission.where(is_wanted).select("patient_id").dropna()
+    is_owner = is_among("patient_id", (row.patient_id for row in collect_bounded(owners, len(admission_ids), "stays")))
     narrowed = replace(
         records,
         admission=records.admission.where(is_owner),

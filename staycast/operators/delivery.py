@@ -60,8 +60,9 @@ def latest_per_key(rows: DataFrame, table: Table) -> DataFrame:
 
 def apply_rows(stored: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
     """Apply loaded rows to a table: they replace whole rows by primary key, or else are appended."""
-    kept = stored.join(rows, table.key, "left_anti") if table.key else stored
-    return kept.unionByName(latest_per_key(rows, table).drop("line_id"))
+    delivered = latest_per_key(rows, table).drop("line_id")
+    kept = stored.join(delivered, table.key, "left_anti") if table.key else stored
+    return kept.unionByName(delivered)
 
 
 def upsert_rows(stored: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
@@ -132,8 +133,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     counts = (
         _with_fields(lines.where("line_no != 1"))
         .where("array_size(fields) = array_size(layout.names)")
-        .withColumn("kinds", F.transform("fields", value_kind))
-        .selectExpr("target_table", "posexplode(kinds) AS (position, kind)")
+        .selectExpr("target_table", "posexplode(fields) AS (position, field)")
+        .withColumn("kind", value_kind(F.col("field")))
         .groupBy("target_table", "position")
         .agg(*tallies)
     )
@@ -154,8 +155,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields`` and ``layout``. Filters cannot pass the generator, so the parse is never copied."""
-    parsed = F.struct(csv_fields(F.col("line_text")).alias("fields"), _layout().alias("layout"))
-    return lines.select("*", F.inline(F.array(parsed)))
+    fields = F.explode(F.array(csv_fields(F.col("line_text"))))
+    return lines.withColumn("fields", fields).withColumn("layout", _layout())
 
 
 def _layout() -> Column:

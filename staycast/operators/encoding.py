@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions import categories
-from staycast.functions.sql import derive_columns, is_among, literal, quoted
+from staycast.functions.sql import case, derive_columns, is_among, literal, quoted
 from staycast.sources.small import collect_bounded
 
 STAY_CATEGORIES = (
@@ -87,11 +87,6 @@ class Indicator:
     name: str
     field: str
 
-    @property
-    def sql(self) -> str:
-        """Its value, as an expression over the categorical column."""
-        return f"tinyint(string({quoted(self.column)}) <=> {literal(self.category)})"
-
 
 @dataclass(frozen=True)
 class OneHotEncoding:
@@ -128,18 +123,21 @@ class OneHotEncoding:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace the categorical columns that the table has by their indicators, which come last."""
-        kept = [name for name in df.columns if name not in self.columns]
-        indicators = self.restricted_to(df.columns).indicators
-        encoded = df.selectExpr(*map(quoted, kept), *(one.sql for one in indicators))
-        return encoded.toDF(*kept, *(one.field for one in indicators))
+        kept = (quoted(name) for name in df.columns if name not in self.columns)
+        indicators = (
+            f"tinyint(string({quoted(one.column)}) <=> {literal(one.category)}) AS {quoted(one.field)}"
+            for one in self.restricted_to(df.columns).indicators
+        )
+        return df.selectExpr(*kept, *indicators)
 
     def list_active(self, encoded: DataFrame) -> DataFrame:
         """Replace an encoded table's 0/1 columns by ``indicators``, the sorted names of those that are 1."""
         present = [one for one in self.indicators if one.field in encoded.columns]
-        present.sort(key=lambda one: one.name)
-        flags = {one.field: f"_flag_{position}" for position, one in enumerate(present)}
-        names = ", ".join(f"if({flags[one.field]} = 1, {literal(one.name)}, NULL)" for one in present)
-        return encoded.toDF(*(flags.get(name, name) for name in encoded.columns)).selectExpr(
-            *(quoted(name) for name in encoded.columns if name not in flags),
-            f"array_compact(cast(array({names}) AS array<string>)) AS indicators",
+        per_column = (
+            case((f"{quoted(one.field)} = 1", literal(one.name)) for one in present if one.column == column)
+            for column in self.columns
         )
+        names = f"sort_array(array_compact(cast(array({', '.join(per_column)}) AS array<string>)))"
+        fields = {one.field for one in present}
+        kept = (quoted(name) for name in encoded.columns if name not in fields)
+        return encoded.selectExpr(*kept, f"{names} AS indicators")

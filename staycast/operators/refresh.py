@@ -25,21 +25,24 @@ def with_lines(records: StayRecords, lines: DataFrame) -> StayRecords:
     )
 
 
-def refresh_cohort(cohort: DataFrame, raw: StayRecords, lines: DataFrame, new: DataFrame) -> DataFrame:
-    """The base cohort of ``raw`` with all ``lines``, from a ``cohort`` that lacks only the ``new`` ones."""
-    patients = stage(_touched_patients(raw, lines, new))
-    current = with_lines(raw, lines)
-    their_stays = current.admission.join(patients, "patient_id", "left_semi")
+def records_of_patients(records: StayRecords, patients: DataFrame) -> StayRecords:
+    """Enough of the tables to build the base cohort rows of the distinct ``patients``, and no other stays."""
+    their_stays = records.admission.join(patients, "patient_id", "left_semi")
     stays = stage(their_stays.selectExpr(*ADMISSION.used_columns))
-
     narrowed = {ADMISSION.name: stays}
     # With too many stays to filter by, events are totalled for all stays and the joins drop the rest.
     if stays.count() <= BROADCAST_STAYS.of(stays.sparkSession):
         ids = F.broadcast(stays.select("admission_id"))
         for table in STAY_EVENT_TABLES:
-            narrowed[table.name] = current[table].join(ids, "admission_id", "left_semi")
-    untouched = cohort.join(patients, "patient_id", "left_anti")
-    return base_cohort(replace(current, **narrowed)).unionByName(untouched)
+            narrowed[table.name] = records[table].join(ids, "admission_id", "left_semi")
+    return replace(records, **narrowed)
+
+
+def refresh_cohort(cohort: DataFrame, raw: StayRecords, lines: DataFrame, new: DataFrame) -> DataFrame:
+    """The base cohort of ``raw`` with all ``lines``, from a ``cohort`` that lacks only the ``new`` ones."""
+    patients = stage(_touched_patients(raw, lines, new))
+    rebuilt = base_cohort(records_of_patients(with_lines(raw, lines), patients))
+    return rebuilt.unionByName(cohort.join(patients, "patient_id", "left_anti"))
 
 
 def _touched_patients(raw: StayRecords, lines: DataFrame, new: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def _in_blocks(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     # Range bounds come from a sample, so the blocks are stored for both of their readers to agree on them.
-    ranges = df.repartitionByRange(task_count(df.sparkSession), *exprs(*keys, *order))
+    tasks = task_count(df.sparkSession)
+    ranges = df.repartitionByRange(tasks, *exprs(*keys, *order))
     blocks, block_key = stage(ranges.selectExpr("*", "spark_partition_id() AS _block")), [*keys, "_block"]
 
     position = f"struct({', '.join(order)})"
@@ -116,7 +117,7 @@ def _in_blocks(
     # There are no more blocks than tasks plus hot keys, whatever the amount of data.
     surroundings = _windowed(blocks.groupBy(*block_key).agg(*exprs(*summaries)), keys, ["_block"], outside)
     return (
-        _windowed(blocks, block_key, order, columns)
+        _windowed(blocks.repartitionById(tasks, "_block"), block_key, order, columns)
         .join(F.broadcast(surroundings.drop(*columns)), block_key)
         .withColumns(merged)
         .drop("_block", *outside)

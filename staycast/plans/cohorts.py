@@ -109,12 +109,17 @@ def lookup_stay(spark: SparkSession, data_dir: str, admission_id: str | None = N
     records = read_stay_records(spark, data_dir)
     if admission_id is None:
         admission_id = _members(records).where("first_rows > 1").agg(F.min("admission_id")).first()[0]
-    return cohorts.base_rows_of_stay(records, admission_id)
+    return cohorts.base_rows_of_stays(records, [] if admission_id is None else [admission_id])
 
 
 def preview_cohort(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """Show the first rows of the base cohort in patient order."""
-    base = cohorts.base_cohort(read_stay_records(spark, data_dir))
+    """Show the first rows of the base cohort in patient order.
+
+    All stays are ranked by their ids alone, so features are built only for those that come first.
+    """
+    records = read_stay_records(spark, data_dir)
+    leading = _members(records).where("first_rows > 0").orderBy("patient_id", "admission_id").select("admission_id")
+    base = cohorts.base_rows_of_stays(records, [stay.admission_id for stay in leading.take(rows)])
     order = cohorts.patient_order(base)
     row_no = F.row_number().over(Window.orderBy(*order)).alias("row_no")
     return base.orderBy(*order).limit(rows).select(row_no, "*")

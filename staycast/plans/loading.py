@@ -10,13 +10,16 @@ from staycast.sources.schemas import ADMISSION, IMPORT_LINE, RAW_TABLES
 from staycast.sources.store import TableStore
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_raw_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_end: str = "\n"
+) -> DataFrame:
     """Load the eight ``<table>.csv`` sources, store their used columns and return control totals.
 
-    A record that does not fit its declared types fails the job. Repeated and over-wide rows are kept.
+    A record that does not fit its declared types fails the job. Repeated and over-wide rows are kept. Fields
+    may hold line breaks, so no file can be divided among tasks: a large source should be a folder of files.
     """
     sources = {
-        table.name: read_typed(spark, f"{data_dir}/{table.name}.csv", table).selectExpr(*table.used_columns)
+        table.name: read_typed(spark, f"{data_dir}/{table.name}.csv", table, line_end).selectExpr(*table.used_columns)
         for table in RAW_TABLES
     }
     stored = TableStore(spark, output_dir).write_all(sources)

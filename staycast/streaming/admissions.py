@@ -5,20 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.models.compact import StayScorer
-from staycast.models.dataset import ModelData
 from staycast.operators import cleaning
-from staycast.operators.cohorts import BASE, BASE_COLUMNS, LABEL
+from staycast.operators.cohorts import BASE, clean_cohorts
 from staycast.operators.readmissions import GAP_COLUMNS, TIMELINE_COLUMNS, with_readmission
+from staycast.operators.refresh import records_of_patients
 from staycast.operators.skew import hot_keys
 from staycast.plans import steps
-from staycast.sources.records import read_table, stream_table
+from staycast.sources.records import read_stay_records, read_table, stream_table
 from staycast.sources.schemas import ADMISSION, SERVICE
 from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
-from staycast.streaming.sinks import append_stream, upsert_stream
+from staycast.streaming.sinks import upsert_stream
 
 _LINKED_STAYS = """admission_id string, patient_id string, admission_time timestamp_ntz,
     discharge_time timestamp_ntz, previous_admission_id string, gap_hours double, readmission_status int"""
+_PREDICTIONS = "admission_id string, patient_id string, duration_hours decimal(18, 4), predicted_hours double"
 
 
 def stream_readmissions(
@@ -44,19 +45,20 @@ def stream_score_admissions(
 ) -> DataFrame:
     """Predict each arriving complete stay with the saved serving model, which the first run trains.
 
-    A stay's own columns come from the stream, and those derived from other tables from the input folder.
+    Each batch builds the features of its own patients only, from the other tables as they are by then.
     """
     store = TableStore(spark, output_dir)
-    clean = stage(steps.clean_cohorts(spark, data_dir, steps.BASE_AND_VOCABULARY))
     if not store.has(steps.STAY_MODEL):
-        steps.train_stay_model(store, ModelData.fit(clean))
+        steps.train_stay_model(store, steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY))
     scorer = StayScorer.load(spark, store.location(steps.STAY_MODEL))
 
-    derived = [name for name in BASE_COLUMNS if name not in cleaning.STAY_COLUMNS]
-    arrivals = stream_table(spark, data_dir, ADMISSION, files_per_batch).selectExpr(*cleaning.STAY_COLUMNS)
-    stays = arrivals.join(clean.where(BASE.owns_row).selectExpr("admission_id", *derived), "admission_id")
-    predictions = scorer.score(stays).select("admission_id", "patient_id", LABEL, "predicted_hours")
-    return append_stream(predictions, store, "admission_predictions")
+    def score(arrivals: DataFrame, _known: DataFrame) -> DataFrame:
+        patients = arrivals.select("patient_id").distinct()
+        records = records_of_patients(read_stay_records(spark, data_dir), patients)
+        return scorer.score(clean_cohorts(records, None, [BASE]).join(arrivals, "admission_id", "left_semi"))
+
+    admission = stream_table(spark, data_dir, ADMISSION, files_per_batch).select("admission_id", "patient_id")
+    return upsert_stream(admission, store, "admission_predictions", ["admission_id"], score, _PREDICTIONS)
 
 
 def _revise_links(service: DataFrame, admission: DataFrame, known: DataFrame) -> DataFrame:

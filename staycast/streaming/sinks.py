@@ -46,11 +46,14 @@ class KeyedTable:
         return next((int(name.removeprefix("batch-")) for name in finished), -1)
 
     def _latest(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0]
-        aged = reduce(DataFrame.unionByName, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)))
-        row = F.max_by(F.struct(*self._schema.names), "_age").alias("_row")
-        return aged.groupBy(*self._keys).agg(row).select("_row.*")
+        """The first part overlaid with the later ones. While those are small, it is not shuffled."""
+        oldest, *later = parts
+        if not later:
+            return oldest
+        aged = reduce(DataFrame.union, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(later)))
+        newest = F.max_by(F.struct(*self._schema.names), "_age").alias("_row")
+        changed = aged.groupBy(*self._keys).agg(newest).select("_row.*")
+        return changed.unionByName(oldest.join(aged, list(self._keys), "left_anti"))
 
 
 def append_stream(rows: DataFrame, store: TableStore, name: str) -> DataFrame:

@@ -2,5 +2,4 @@ SELECT line_id, fields[1] AS patient_id, fields[2] AS admission_id, fields[3] AS
        fields[5] AS poe_id, fields[6] AS pharmacy_id, fields[7] AS enter_provider_id,
        fields[8]::TIMESTAMP AS chart_time, fields[9] AS medication, fields[10] AS event_txt,
        fields[11]::TIMESTAMP AS scheduletime, fields[12]::TIMESTAMP AS storetime
-FROM $delivered_records JOIN $load_delivery USING (line_id, target_table)
-WHERE target_table = 'emar' AND verdict = 'loaded'
+FROM $loaded_records WHERE target_table = 'emar'

@@ -4,18 +4,13 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from staycast.definitions import expand, sql_definition
+from staycast.definitions import sql_definition
 from staycast.operators.profiling import approx_quantiles, estimate_distinct
 from staycast.plans.capacity import approx_stay_length_quantiles
 from staycast.plans.medications import approx_medication_delay_quantiles
 from staycast.plans.quality import approx_distinct_profile
 from tests.support import grouped, run_sql
 
-STAY_HOURS = """SELECT coalesce(admission_type, '(missing)') AS name, list(hours ORDER BY hours) AS sorted
-    FROM $finished_stays GROUP BY ALL"""
-DELAY_MINUTES = """SELECT medication AS name, list(delay / 6e7 ORDER BY delay) AS sorted
-    FROM $medication_events WHERE medication IS NOT NULL AND delay IS NOT NULL GROUP BY ALL"""
-
 
 @pytest.fixture(params=["awkward_dir", "sample_dir", "empty_dir"])
 def data_dir(request) -> str:
@@ -35,13 +30,13 @@ def test_distinct_counts_are_close(spark, data_dir):
 @pytest.mark.parametrize(
     ("job", "statement", "levels"),
     [
-        (approx_stay_length_quantiles, STAY_HOURS, (0.5, 0.9, 0.99)),
-        (approx_medication_delay_quantiles, DELAY_MINUTES, (0.05, 0.5, 0.95)),
+        (approx_stay_length_quantiles, "sorted_stay_hours", (0.5, 0.9, 0.99)),
+        (approx_medication_delay_quantiles, "sorted_delay_minutes", (0.05, 0.5, 0.95)),
     ],
     ids=["stays", "delays"],
 )
 def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir, job, statement, levels):
-    groups = {row["name"]: row["sorted"] for row in run_sql(expand(statement), data_dir)}
+    groups = {row["name"]: row["sorted"] for row in run_sql(sql_definition(statement), data_dir)}
     rows = job(spark, data_dir).collect()
     assert {name: count for name, count, *_ in rows} == {name: len(values) for name, values in groups.items()}
     for name, count, *estimates in rows:

@@ -7,11 +7,12 @@ from statistics import fmean, pstdev
 
 import pytest
 
-from staycast.definitions import expand
+from staycast.definitions import sql_definition
 from staycast.jobs import JOBS
-from staycast.models.compact import StayScorer
+from staycast.models.compact import CompactForest, StayScorer
 from staycast.operators.cohorts import BASE, LABEL
 from staycast.plans import forecasts, steps, validation
+from staycast.sources.small import small_table
 from tests.support import assert_same_rows, column, grouped, labels, only, rmse, run_jobs, run_sql
 
 FORECAST_JOBS = {
@@ -20,15 +21,6 @@ FORECAST_JOBS = {
     if job.__module__ in (forecasts.__name__, validation.__name__) and job is not forecasts.score_stays
 }
 
-BASE_STAYS = expand("""
-SELECT admission_id, coalesce(split, 'outlier') AS split, stay.duration_hours, patient_id, admission_time,
-       discharge_time, recoded.admission_type
-FROM $clean_cohorts stay
-JOIN $recode_cohorts recoded USING (cohort, admission_id)
-LEFT JOIN $split_train_test USING (cohort, admission_id)
-WHERE cohort = 'base'
-""")
-
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir) -> dict[str, list[dict]]:
@@ -37,7 +29,7 @@ def results(spark, sample_dir) -> dict[str, list[dict]]:
 
 @pytest.fixture(scope="module")
 def stays(sample_dir) -> list[dict]:
-    return run_sql(BASE_STAYS, sample_dir)
+    return run_sql(sql_definition("scored_stays"), sample_dir)
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +59,14 @@ def test_a_loaded_model_equals_the_original_and_needs_no_label(spark, awkward_di
     assert None not in column(scored, "predicted_hours")
 
 
+@pytest.mark.parametrize("hours", [[50.0], [50.0, 52.0]])
+def test_a_forest_of_very_few_stays_keeps_to_their_range(spark, hours):
+    rows = [(str(label), label, [label, 1.0]) for label in hours]
+    examples = small_table(spark, rows, "id string, label double, features array<float>")
+    predictions = column(CompactForest.fit(examples, ["a", "b"]).predict(examples), "prediction")
+    assert all(min(hours) <= prediction <= max(hours) for prediction in predictions)
+
+
 def test_short_stays_are_overestimated_and_long_ones_underestimated(results):
     test = grouped(results["score_with_saved_model"], "split")["test"]
     days = sorted(results["prediction_error_direction"], key=lambda day: day["actual_day"])

@@ -74,8 +74,9 @@ def walk(tree, features: np.ndarray) -> float:
 @pytest.fixture(scope="module")
 def draws(spark) -> np.ndarray:
     """How often each tree drew each training row."""
-    drawn = bootstrap_draws(f"xxhash64({PARAMS.seed}L, string(id))", f"sequence(0, {PARAMS.trees - 1})")
-    return np.array(column(spark.range(TRAINING_ROWS).select(drawn.alias("draws")), "draws")).T
+    drawn = bootstrap_draws(f"xxhash64({PARAMS.seed}L, string(id))", "tree")
+    by_tree = f"transform(sequence(0, {PARAMS.trees - 1}), tree -> {drawn}) AS draws"
+    return np.array(column(spark.range(TRAINING_ROWS).selectExpr(by_tree), "draws")).T
 
 
 @pytest.fixture(scope="module")
@@ -184,6 +185,13 @@ def test_offering_few_features_varies_the_first_cut(spark, whole):
     assert len(first_cuts[1] - {LEAF}) == len(first_cuts[1]) > 2
 
 
+def test_smaller_samples_spare_the_trunk(divided):
+    sampled = fit(divided.branches.sparkSession, replace(PARAMS, sample_share=0.1))
+    assert not sampled.trunk
+    assert np.mean([rows[0] for rows in column(sampled.branches, "rows")]) == pytest.approx(38, abs=6)
+    assert np.sqrt(np.mean((predicted(sampled, "prediction") - Y)[TRAINING_ROWS:] ** 2)) < 0.5 * Y.std()
+
+
 @pytest.mark.parametrize("task_rows", [1_000, 20])
 def test_copies_that_cannot_be_told_apart_form_one_leaf(spark, task_rows):
     session = session_with(spark, {FOREST_TASK_ROWS.setting: task_rows})

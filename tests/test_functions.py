@@ -139,8 +139,10 @@ class TestDraws:
         assert sorted(tenths) == list(range(10))
         assert all(abs(count - 2_000) < 200 for count in tenths.values())
 
-    def test_bootstrap_draws_follow_the_poisson_distribution(self, spark):
-        draws = spark.range(1_000).select(F.explode(bootstrap_draws("xxhash64(id)", "sequence(0, 99)")).alias("n"))
-        counts = Counter(column(draws, "n"))
+    @pytest.mark.parametrize("share", [1, 0.05])
+    def test_bootstrap_draws_follow_the_poisson_distribution(self, spark, share):
+        draws = bootstrap_draws("xxhash64(id DIV 100)", "int(id % 100)", share)
+        counts = Counter(column(spark.range(100_000).selectExpr(f"{draws} AS n"), "n"))
         for times in range(5):
-            assert counts[times] / 100_000 == pytest.approx(1 / math.e / math.factorial(times), abs=0.006)
+            chance = math.exp(-share) * share**times / math.factorial(times)
+            assert counts[times] / 100_000 == pytest.approx(chance, abs=0.006)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from staycast.clinical import BLOOD_PRESSURE, BMI, HEIGHT, WEIGHT
+from staycast.functions.sql import derive_columns
 from staycast.operators import readings
 from staycast.operators.bands import band_join, summarize_bands
 from staycast.sources.schemas import ADMISSION, VITAL
@@ -63,6 +64,12 @@ class TestBands:
     def test_the_lookback_can_be_changed(self, stays, values):
         assert column(band_join(stays, values, lookback_days=0), "value") == [4]
 
+    def test_an_endless_stay_meets_each_reading_once(self, spark, stays):
+        years = [("p", at(f"{year}-06-01"), year) for year in range(2000, 9999, 7)]
+        yearly = small_table(spark, years, "patient_id string, chartdate timestamp_ntz, value int")
+        endless = derive_columns(stays.where("admission_id = 'open'"), discharge_time="timestamp_ntz'9999-12-31'")
+        assert sorted(column(band_join(endless, yearly), "value")) == list(range(2021, 9999, 7))
+
     @pytest.mark.parametrize("hot", [[], ["p"]])
     def test_a_summary_covers_the_same_readings(self, stays, values, hot):
         named = values.selectExpr("*", "value AS first", "value AS last")

@@ -79,11 +79,15 @@ def test_every_line_is_loaded_or_rejected_exactly_once(spark, awkward_tables, aw
 
 def test_arriving_stays_get_the_saved_models_batch_predictions(spark, awkward_tables, awkward_dir, tmp_path):
     feed = Feed(tmp_path, awkward_tables, ADMISSION)
-    feed.deliver(4)
-    for _ in range(2):
-        streamed = stream_score_admissions(spark, feed.data_dir, feed.output_dir, files_per_batch=2)
-    assert streamed.where("predicted_hours IS NOT NULL").count() == streamed.count() > 100
-    assert_same_rows(streamed, score_stays(spark, awkward_dir, model_dir=feed.output_dir))
+    feed.deliver(3)
+    early = stream_score_admissions(spark, feed.data_dir, feed.output_dir, files_per_batch=2)
+    assert early.where("predicted_hours IS NOT NULL").count() == early.count() > 100
+    assert_same_rows(early, score_stays(spark, feed.data_dir, model_dir=feed.output_dir))
+
+    feed.deliver(1)
+    late = score_stays(spark, awkward_dir, model_dir=feed.output_dir).join(early, "admission_id", "left_anti")
+    assert not late.isEmpty()
+    assert_same_rows(stream_score_admissions(spark, feed.data_dir, feed.output_dir), early.union(late))
 
 
 def test_a_keyed_table_reads_back_only_to_its_last_snapshot(spark, tmp_path):

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.definitions import expand, sql_definition
+from staycast.definitions import sql_definition
 from staycast.operators.cohorts import BASE, VITALS
 from staycast.operators.events import MEDICATION_COUNTS
 from staycast.plans import loading, steps, upkeep
@@ -23,16 +23,12 @@ from tests.support import (
     write_input,
 )
 
-LOADED_RECORDS = expand("""
-SELECT line_id, target_table, fields FROM $delivered_records JOIN $load_delivery USING (line_id, target_table)
-WHERE verdict = 'loaded'
-""")
 PARSERS = {TEXT: str, INTEGER: int, TIME: datetime.fromisoformat}
 
 
 def delivered_rows(data_dir: str) -> dict[str, list[dict]]:
     """The typed rows of a delivery by table, worked out without Spark."""
-    records, rows = grouped(run_sql(LOADED_RECORDS, data_dir), "target_table"), {}
+    records, rows = grouped(run_sql(sql_definition("loaded_records"), data_dir), "target_table"), {}
     for table in RAW_TABLES:
         rows[table.name] = [
             {
