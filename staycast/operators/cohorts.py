@@ -19,7 +19,9 @@ from staycast.operators.bands import band_join, hot_patients, summarize_bands
 from staycast.operators.duplicates import dedup_keep_first
 from staycast.operators.readmissions import TIMELINE_COLUMNS, with_readmission
 from staycast.operators.skew import hot_keys, lookup_join
-from staycast.sources.records import StayRecords
+from staycast.settings import BROADCAST_STAYS
+from staycast.sources.records import STAY_EVENT_TABLES, StayRecords
+from staycast.sources.schemas import SERVICE
 from staycast.sources.small import collect_bounded
 
 LABEL = "duration_hours"
@@ -126,21 +128,24 @@ def all_cohorts(base: DataFrame, vital: DataFrame, procedures: DataFrame) -> dic
     }
 
 
+def restrict_to_stays(records: StayRecords, admission: DataFrame) -> StayRecords:
+    """The records with only these admissions. If they are few, other stays' events are dropped on reading."""
+    narrowed = {}
+    if admission.count() <= BROADCAST_STAYS.of(admission.sparkSession):
+        ids = F.broadcast(admission.select("admission_id"))
+        narrowed = {table.name: records[table].join(ids, "admission_id", "left_semi") for table in STAY_EVENT_TABLES}
+    return replace(records, admission=admission, **narrowed)
+
+
 def base_rows_of_stays(records: StayRecords, admission_ids: Sequence[str]) -> DataFrame:
     """The base cohort rows of a few stays. Only their events and their patients' stays are processed."""
     is_wanted = is_among("admission_id", admission_ids)
     owners = records.admission.where(is_wanted).select("patient_id").dropna()
     is_owner = is_among("patient_id", (row.patient_id for row in collect_bounded(owners, len(admission_ids), "stays")))
-    narrowed = replace(
-        records,
-        admission=records.admission.where(is_owner),
-        patient=records.patient.where(is_owner),
-        diagnoses_icd=records.diagnoses_icd.where(is_wanted),
-        procedures_icd=records.procedures_icd.where(is_wanted),
-        emar=records.emar.where(is_wanted),
-        drg_code=records.drg_code.where(is_wanted),
-    )
-    return base_cohort(narrowed).where(is_wanted)
+    # Service records decide which of the patients' other stays count, so those are needed as well.
+    own_events = {table.name: records[table].where(is_wanted) for table in STAY_EVENT_TABLES if table != SERVICE}
+    histories = restrict_to_stays(records, records.admission.where(is_owner))
+    return base_cohort(replace(histories, patient=records.patient.where(is_owner), **own_events)).where(is_wanted)
 
 
 def patient_order(cohort: DataFrame) -> list[Column]:

@@ -4,15 +4,12 @@ A stay's row depends on its own events, its patient's record and that patient's
 else. So the patient is the unit of work: all rows of the patients that a delivery touches are replaced.
 """
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from staycast.operators.cohorts import base_cohort
+from staycast.operators.cohorts import base_cohort, restrict_to_stays
 from staycast.operators.delivery import apply_rows, loaded_rows
-from staycast.settings import BROADCAST_STAYS
 from staycast.sources.records import STAY_EVENT_TABLES, STAY_TABLES, StayRecords
 from staycast.sources.schemas import ADMISSION, PATIENT
 from staycast.sources.scratch import stage
@@ -28,14 +25,7 @@ def with_lines(records: StayRecords, lines: DataFrame) -> StayRecords:
 def records_of_patients(records: StayRecords, patients: DataFrame) -> StayRecords:
     """Enough of the tables to build the base cohort rows of the distinct ``patients``, and no other stays."""
     their_stays = records.admission.join(patients, "patient_id", "left_semi")
-    stays = stage(their_stays.selectExpr(*ADMISSION.used_columns))
-    narrowed = {ADMISSION.name: stays}
-    # With too many stays to filter by, events are totalled for all stays and the joins drop the rest.
-    if stays.count() <= BROADCAST_STAYS.of(stays.sparkSession):
-        ids = F.broadcast(stays.select("admission_id"))
-        for table in STAY_EVENT_TABLES:
-            narrowed[table.name] = records[table].join(ids, "admission_id", "left_semi")
-    return replace(records, **narrowed)
+    return restrict_to_stays(records, stage(their_stays.selectExpr(*ADMISSION.used_columns)))
 
 
 def refresh_cohort(cohort: DataFrame, raw: StayRecords, lines: DataFrame, new: DataFrame) -> DataFrame:

@@ -28,16 +28,17 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
-    """The values of ``key`` that seem to have too many rows for one task.
+    """The values of ``key`` that have more rows than the set limit and than half of an average task.
 
     They are estimated from a small sample. That only chooses how ``scan`` divides its work; no result
     depends on it.
     """
     limit = HOT_KEY_ROWS.of(df.sparkSession)
     share = min(_SAMPLED_AT_LIMIT / limit, 1.0)
-    counts = df.select(key).sample(share, seed=0).groupBy(key).count()
-    frequent = counts.where(f"{key} IS NOT NULL AND count > {share * limit}").orderBy(F.desc("count"))
-    return [row[key] for row in frequent.take(MAX_HOT_KEYS)]
+    counts = df.select(key).dropna().sample(share, seed=0).rollup(key).count()
+    frequent = dict(counts.where(f"count > {share * limit}").orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    per_task = frequent.pop(None, 0) / task_count(df.sparkSession)
+    return [value for value, count in frequent.items() if count > per_task / 2]
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     # Joins leave hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept rows however late, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,6 +24,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Long jobs re-plan often and reuse much generated code.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

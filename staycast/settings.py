@@ -16,7 +16,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A key with more rows than this is hot: ordered calculations spread it over several tasks.
+# Ordered calculations spread a frequent key over several tasks once it has more rows than this.
 HOT_KEY_ROWS = Limit("spark.staycast.hotKeyRows", 50_000)
 
 # The most rows that one task grows trees from or predicts for: about 400 MB of arrays at 50 features.

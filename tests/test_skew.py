@@ -42,12 +42,17 @@ def test_hot_keys_are_those_over_the_limit(spark):
     assert skew.hot_keys(rows, "key") == [-1]
 
 
+def test_keys_that_are_all_large_are_not_hot(spark):
+    session = session_with(spark, {HOT_KEY_ROWS.setting: 10})
+    assert skew.hot_keys(session.range(90_000).selectExpr("id % 3000 AS key"), "key") == []
+
+
 def test_no_task_scans_a_whole_hot_key(spark):
-    session = session_with(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False})
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 16})
     rows = session.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS place", "1 AS value")
     scanned = skew.scan(rows, ["key"], ["place"], LOOKS, hot=[-1]).selectExpr("*", "spark_partition_id() AS task")
-    tasks = scanned.where("key = -1").groupBy("task").agg({"total": "count", "before": "max"})
-    assert max(column(tasks, "count(total)")) < 2_500
+    tasks = grouped((row for row in rows_of(scanned) if row["key"] == -1), "task")
+    assert max(map(len, tasks.values())) < 1_000
 
 
 def test_a_lookup_splits_a_hot_partition(spark):
