@@ -7,39 +7,47 @@ from typing import get_args
 
 from staycast.jobs import JOBS
 from staycast.session import build_session
-from staycast.sources.store import TableStore
-
-_COMMON_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. With an output folder, its result is stored there as the table ``<job>_result``."""
+    """Run one job and print the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
-    name, output_dir, shown = (options.pop(option) for option in ("job", "output_dir", "show"))
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
-        options["output_dir"] = output_dir
+    name, result_path, shown = (options.pop(option) for option in ("job", "result", "show"))
 
     spark = build_session()
     result = JOBS[name](spark, **options)
-    if output_dir:
-        result = TableStore(spark, output_dir).write(f"{name}_result", result)
+    if result_path:
+        result.write.parquet(result_path)
+        result = spark.read.parquet(result_path)
     result.show(shown, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A command per job, with an option for each of the job's own parameters."""
+    """A command per job, with an option for each parameter after the session and the input folder."""
     parser = argparse.ArgumentParser(prog="staycast", description="Hospital stay cohorts and forecasts.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        purpose, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        required = {own.name for own in parameters.values() if own.default is own.empty}
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        purpose = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--output-dir", required="output_dir" in required, help="where to store tables")
+        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            _add_option(command, parameter)
+        command.add_argument("--result", help="a new folder to write the whole result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        for own in parameters.values():
-            if own.name not in _COMMON_PARAMETERS:
-                kind = (get_args(own.annotation) or [own.annotation])[0]
-                flag = "--" + own.name.replace("_", "-")
-                command.add_argument(flag, type=kind, required=own.name in required, default=argparse.SUPPRESS)
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    is_required = parameter.default is parameter.empty
+    command.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        type=(get_args(parameter.annotation) or [parameter.annotation])[0],
+        required=is_required,
+        default=argparse.SUPPRESS,
+        help=None if is_required else f"default: {parameter.default!r}",
+    )

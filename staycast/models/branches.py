@@ -53,11 +53,15 @@ class Pruning(NamedTuple):
 def grow_group(rows: pa.Table, growth_by_model: dict[str, Growth]) -> pa.Table:
     """Grow the branch below one node for each tree of one bundle, from the rows that reach the node."""
     model, bundle, node = (rows[name][0].as_py() for name in ("model", "bundle", "node"))
-    growth, draws, labels = growth_by_model[model], _matrix(rows["draws"]).T, rows["target"].to_numpy()
+    growth = growth_by_model[model]
+    draws = _matrix(rows["draws"]).T
+    labels = rows["target"].to_numpy()
     growth = growth._replace(max_depth=growth.max_depth - (node.bit_length() - 1))
     features = _Features(_matrix(rows["features"]))
 
-    sampling, batch_size, grown = np.flatnonzero(draws.any(axis=1)), max(_BATCH_ROWS // len(labels), 1), []
+    sampling = np.flatnonzero(draws.any(axis=1))
+    batch_size = max(_BATCH_ROWS // len(labels), 1)
+    grown = []
     for start in range(0, sampling.size, batch_size):
         trees = bundle + sampling[start : start + batch_size]
         seeds = _mix(_mix(_mix(trees.astype(np.uint64)) + growth.seed % 2**64) + node)
@@ -71,8 +75,10 @@ def vote_group(rows: pa.Table, branches: pa.Table, prunings: list[Pruning]) -> p
     """Sum the branches' values per row and pruning: over all, and over those that never drew the row."""
     if not rows.num_rows or not branches.num_rows:
         return pa.table({})
-    bundle, depth = branches["bundle"][0].as_py(), branches["node"][0].as_py().bit_length() - 1
-    features, draws = _matrix(rows["features"]), _matrix(rows["draws"])
+    bundle = branches["bundle"][0].as_py()
+    depth = branches["node"][0].as_py().bit_length() - 1
+    features = _matrix(rows["features"])
+    draws = _matrix(rows["draws"])
     trees, total, oob_trees, oob_total = np.zeros((4, len(prunings), rows.num_rows), np.int64)
     for position, tree in enumerate(branches["tree"].to_pylist()):
         nodes = {name: branches[name][position].values.to_numpy() for name in NODE_TYPES}
@@ -110,7 +116,9 @@ class _Features:
         if not np.isfinite(matrix).all():
             raise ValueError("features must be finite numbers")
         is_flag = ((matrix == 0) | (matrix == 1)).all(axis=0)
-        self.matrix, self.flags, self.is_one = matrix, np.flatnonzero(is_flag), matrix[:, is_flag] == 1
+        self.matrix = matrix
+        self.flags = np.flatnonzero(is_flag)
+        self.is_one = matrix[:, is_flag] == 1
         self.by_value = {feature: np.argsort(matrix[:, feature]) for feature in np.flatnonzero(~is_flag)}
 
 
@@ -145,7 +153,8 @@ class _Sample:
         self.node[self.open] = (np.cumsum(kept) - 1)[node]
         self.open = self.open[kept[node]]
         remaining = side.take(self.ones) > 0
-        self.ones, self.flag_of_one = self.ones[remaining], self.flag_of_one[remaining]
+        self.ones = self.ones[remaining]
+        self.flag_of_one = self.flag_of_one[remaining]
         for feature, ordering in self.orderings.items():
             sides = side.take(ordering)
             self.orderings[feature] = np.concatenate([ordering.compress(sides == half) for half in (1, 2)])
@@ -155,13 +164,15 @@ class _Sample:
 
         Features take turns in each node's own random order, which decides the offer and breaks ties.
         """
-        shape, flags = (self.features.matrix.shape[1], seeds.size), self.features.flags
+        shape = (self.features.matrix.shape[1], seeds.size)
+        flags = self.features.flags
         ones = self._sums(self.ones, self.flag_of_one * seeds.size + self.node[self.ones], flags.size * seeds.size)
         ones = _Sums(*(sums.reshape(flags.size, seeds.size) for sums in ones))
         turn = _mix(seeds + np.arange(shape[0], dtype=np.uint64)[:, None])
         is_offered = self._offer(nodes, ones, turn, growth.offered)
 
-        gains, thresholds = np.zeros(shape), np.full(shape, 0.5, np.float32)
+        gains = np.zeros(shape)
+        thresholds = np.full(shape, 0.5, np.float32)
         leaves_fit = _leaves_fit(ones.rows, nodes, growth.min_leaf)
         gains[flags] = _gain(ones.weight, ones.total, nodes) * (leaves_fit & is_offered[flags])
         of_all_nodes = _Sweep(nodes, growth.min_leaf) if is_offered.all() else None
@@ -191,7 +202,8 @@ class _Sample:
         """Each node is offered the features of the first turns, and more until one of them varies in it."""
         if offered >= len(turn):
             return np.ones(turn.shape, bool)
-        varies, ends = np.zeros(turn.shape, bool), np.cumsum(nodes.rows)
+        varies = np.zeros(turn.shape, bool)
+        ends = np.cumsum(nodes.rows)
         varies[self.features.flags] = _leaves_fit(ones.rows, nodes, 1)
         for feature, pairs in self.orderings.items():
             varies[feature] = self.values[feature][pairs[ends - nodes.rows]] < self.values[feature][pairs[ends - 1]]
@@ -207,7 +219,8 @@ class _Sweep:
     """Tries every cut of one feature in many nodes at once, given its pairs by node and then by value."""
 
     def __init__(self, nodes: _Sums, min_leaf: int):
-        self._sizes, self._starts = nodes.rows, np.cumsum(nodes.rows) - nodes.rows
+        self._sizes = nodes.rows
+        self._starts = np.cumsum(nodes.rows) - nodes.rows
         self._own = _Sums(*(np.repeat(sums, nodes.rows) for sums in nodes))
         self._before = _Sums(*(np.repeat(np.cumsum(sums) - sums, nodes.rows) for sums in nodes))
         left_rows = np.arange(1, nodes.rows.sum() + 1) - self._before.rows
@@ -220,17 +233,22 @@ class _Sweep:
         best = np.maximum.reduceat(gain, self._starts)
         peaks = np.flatnonzero(gain == np.repeat(best, self._sizes))
         cut = peaks[np.searchsorted(peaks, self._starts)]
-        below, above = values[cut], values[cut + 1]
+        below = values[cut]
+        above = values[cut + 1]
         halfway = below / 2 + above / 2
         return best, np.where(halfway < above, halfway, below)
 
 
 def _grow(sample: _Sample, seeds: np.ndarray, growth: Growth) -> dict[str, np.ndarray]:
     """The nodes of all branches, level after level, with the ``branch`` that each belongs to."""
-    branch, lefts, numbered, levels = np.arange(seeds.size), seeds.size, 0, []
+    branch = np.arange(seeds.size)
+    lefts = seeds.size
+    numbered = 0
+    levels = []
     while branch.size:
         nodes = sample.node_sums()
-        feature, (threshold, gain) = np.full(branch.size, LEAF), np.zeros((2, branch.size))
+        feature = np.full(branch.size, LEAF)
+        threshold, gain = np.zeros((2, branch.size))
         is_open = nodes.rows >= max(growth.min_split, 2 * growth.min_leaf)
         if len(levels) < growth.max_depth and is_open.any():
             sample.keep(is_open, np.arange(branch.size) < lefts)
@@ -239,8 +257,10 @@ def _grow(sample: _Sample, seeds: np.ndarray, growth: Growth) -> dict[str, np.nd
             sample.divide(feature[is_open], threshold[is_open])
 
         is_cut = feature != LEAF
-        lefts, numbered = is_cut.sum(), numbered + branch.size
-        left, value = numbered + np.cumsum(is_cut) - 1, np.rint(nodes.total / nodes.weight)
+        lefts = is_cut.sum()
+        numbered = numbered + branch.size
+        left = numbered + np.cumsum(is_cut) - 1
+        value = np.rint(nodes.total / nodes.weight)
         attributes = feature, threshold, left, left + lefts, value, nodes.rows, gain
         levels.append({"branch": branch, **dict(zip(NODE_TYPES, attributes, strict=True))})
         branch = np.tile(branch[is_cut], 2)
@@ -278,7 +298,8 @@ def _by_branch(nodes: dict[str, np.ndarray]) -> dict[str, pa.Array]:
 
 def _paths(nodes: dict[str, np.ndarray], features: np.ndarray) -> np.ndarray:
     """The node that each row is at after every step down a branch."""
-    steps, row_start = [np.zeros(len(features), np.int64)], np.arange(len(features)) * features.shape[1]
+    steps = [np.zeros(len(features), np.int64)]
+    row_start = np.arange(len(features)) * features.shape[1]
     children = np.stack([nodes["left"], nodes["right"]], axis=1, dtype=np.int64)
     while (feature := nodes["feature"].take(steps[-1])).max() != LEAF:
         goes_right = features.take(row_start + feature) > nodes["threshold"].take(steps[-1])

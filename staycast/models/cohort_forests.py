@@ -1,7 +1,7 @@
 """A deep forest per cohort: tuning, fitting, predicting and cutting down to the features that matter."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from staycast.functions.sql import derive_columns, is_among
 from staycast.models.dataset import EXAMPLE_COLUMNS, ModelData
 from staycast.models.forests import Forests
 from staycast.models.params import ForestParams, ForestSpec
-from staycast.models.search import grid_search
+from staycast.models.search import GRID, grid_search
 from staycast.operators import metrics
 from staycast.operators.cohorts import BASE, LABEL, Cohort
 from staycast.sources.scratch import checkpoint
@@ -21,9 +21,10 @@ Features = Mapping[Cohort, Sequence[str]]
 SCORED_SPLITS = ("train", "test")
 
 
-def tune_on_base(data: ModelData, features: Sequence[str]) -> DataFrame:
+def tune_on_base(data: ModelData, features: Sequence[str], sample_share: float = 1.0) -> DataFrame:
     """Search the grid on the base cohort's training stays. The winner serves all cohorts."""
-    return grid_search(data.examples({BASE: features}).where("split = 'train'"), features)
+    grid = [replace(candidate, sample_share=sample_share) for candidate in GRID]
+    return grid_search(data.examples({BASE: features}).where("split = 'train'"), features, grid)
 
 
 def predict_splits(forests: Forests, examples: DataFrame, splits: Sequence[str] = SCORED_SPLITS) -> DataFrame:

@@ -64,7 +64,8 @@ class Forests:
     def fit(cls, examples: DataFrame, specs: Mapping[str, ForestSpec]) -> "Forests":
         """Fit each model's forest to its examples, on bootstrap samples and by squared error."""
         spark = examples.sparkSession
-        rows, task_rows = _rows_per_model(examples, specs), FOREST_TASK_ROWS.of(spark)
+        rows = _rows_per_model(examples, specs)
+        task_rows = FOREST_TASK_ROWS.of(spark)
         bundles = Bundles.plan(specs, rows, task_rows, spark.sparkContext.defaultParallelism)
         targets = examples.selectExpr("model", "id", "features", f"rint(label * {_UNITS}) AS target")
         dealt = bundles.with_weight(bundles.deal(trunks.with_bins(targets), rows, task_rows))
@@ -162,7 +163,8 @@ class Forests:
 
     def _vote(self, examples: DataFrame, prunings: list[Pruning]) -> DataFrame:
         bundles = self.bundles
-        rows, task_rows = _rows_per_model(examples, bundles.sizes), FOREST_TASK_ROWS.of(examples.sparkSession)
+        rows = _rows_per_model(examples, bundles.sizes)
+        task_rows = FOREST_TASK_ROWS.of(examples.sparkSession)
         dealt = bundles.deal(examples.select("model", "id", "features"), rows, task_rows)
         sides = self._shard(trunks.route(dealt, self.trunk), rows, task_rows)
         arriving, voters = (bundles.spread(side, rows, task_rows, "shard") for side in sides)

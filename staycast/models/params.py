@@ -57,7 +57,8 @@ class ForestSpec:
     @property
     def growth(self) -> Growth:
         params = self.params
-        depth, offered = params.depth_limit if self.features else 0, params.offered(len(self.features))
+        depth = params.depth_limit if self.features else 0
+        offered = params.offered(len(self.features))
         return Growth(depth, params.min_split, params.min_leaf, offered, params.seed)
 
 

@@ -46,7 +46,8 @@ def grow_trunks(drawn: DataFrame, specs: Mapping[str, ForestSpec], task_rows: in
     settings = small_table(drawn.sparkSession, listed, _SETTINGS_SCHEMA)
     sums = exprs("count(*) AS rows", "sum(weight) AS weight", "sum(weight * target) AS total")
     drawn = drawn.selectExpr(*NODE_KEY, "features", "bins", "target", "weight")
-    nodes, levels = drawn.groupBy(*NODE_KEY).agg(*sums), []
+    nodes = drawn.groupBy(*NODE_KEY).agg(*sums)
+    levels = []
     while True:
         crowded = stage(nodes.where(f"rows > {task_rows}"))
         node_count = crowded.count()
@@ -61,7 +62,8 @@ def grow_trunks(drawn: DataFrame, specs: Mapping[str, ForestSpec], task_rows: in
         splittable = crowded.join(settings, "model").where(f"max_depth > {len(levels)} AND rows >= min_split")
         decided = crowded.join(_best_cuts(bins, splittable), NODE_KEY, "left")
         levels.append(stage(derive_columns(decided, value="bigint(rint(total / weight))")))
-        drawn, nodes = route(drawn, levels[-1:]), _children(levels[-1])
+        drawn = route(drawn, levels[-1:])
+        nodes = _children(levels[-1])
 
 
 def route(rows: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:

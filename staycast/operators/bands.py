@@ -30,11 +30,15 @@ def band_join(stays: DataFrame, readings: DataFrame, lookback_days: int = READIN
     They meet by patient and week, a stay in each week that its band touches. That spreads a patient with a
     huge history over the calendar, and compares a stay only with the readings of its own time.
     """
-    first, last = _week("_opens"), _week("discharge_time")
-    weeks = f"explode(sequence({first}, least({last}, {first} + {_WEEK_CYCLE - 1})))"
-    sides = derive_columns(_with_band(stays, lookback_days), _week=weeks), derive_columns(readings, _week=_week())
-    stays, readings = (derive_columns(side, _week=f"pmod(_week, {_WEEK_CYCLE})") for side in sides)
-    return stays.join(readings, ["patient_id", "_week"]).where(_in_band("chartdate")).drop("_opens", "_week")
+    first = _week("_opens")
+    last = f"least({_week('discharge_time')}, {first} + {_WEEK_CYCLE - 1})"
+    copies = derive_columns(_with_band(stays, lookback_days), _week=f"explode(sequence({first}, {last}))")
+    return (
+        derive_columns(copies, _week=f"pmod(_week, {_WEEK_CYCLE})")
+        .join(derive_columns(readings, _week=f"pmod({_week('chartdate')}, {_WEEK_CYCLE})"), ["patient_id", "_week"])
+        .where(_in_band("chartdate"))
+        .drop("_opens", "_week")
+    )
 
 
 def summarize_bands(
@@ -100,7 +104,7 @@ def _in_band(time: str) -> str:
     return f"{time} >= _opens AND {time} <= discharge_time"
 
 
-def _week(time: str = "chartdate") -> str:
+def _week(time: str) -> str:
     return f"unix_date(date({time})) DIV 7"
 
 

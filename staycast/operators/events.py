@@ -57,7 +57,8 @@ def medication_totals(emar: DataFrame, statuses: Sequence[str] = GIVEN_STATUSES)
 
     Delays are signed, so early doses offset late ones. Recording times count only where positive.
     """
-    delays, recordings = "coalesce(sum(delay), 0)", "sum(greatest(recording, 0))"
+    delays = "coalesce(sum(delay), 0)"
+    recordings = "sum(greatest(recording, 0))"
     totals = exprs(
         "count(*) AS medications_ordered",
         "count_if(given) AS medications_given",

@@ -136,7 +136,8 @@ def zscore_histogram(flagged_features: DataFrame, bins: int = 10) -> DataFrame:
     Empty bins are included and the last one is closed. Values are binned unscaled, so that whole numbers
     on an edge are not pushed across it by rounding.
     """
-    keys, inliers = ["cohort", "feature"], flagged_features.where("NOT is_outlier")
+    keys = ["cohort", "feature"]
+    inliers = flagged_features.where("NOT is_outlier")
     extremes = exprs(
         "min(feature_value) AS low",
         "max(feature_value) AS high",

@@ -131,7 +131,8 @@ def reading_kind() -> Column:
 
 def measurements(vital: DataFrame) -> DataFrame:
     """One row per value of the main measures, as ``measure`` and ``measured_value``; null if unreadable."""
-    number, (sbp, dbp) = parse_number("result_value"), parse_blood_pressure("result_value")
+    number = parse_number("result_value")
+    sbp, dbp = parse_blood_pressure("result_value")
     body_measures = {BMI: "'bmi'", HEIGHT: "'height'", WEIGHT: "'weight'"}
     body_measure = F.expr(case((is_named(name), measure) for name, measure in body_measures.items()))
     pressures = F.create_map(F.lit("sbp"), sbp, F.lit("dbp"), dbp)

@@ -106,7 +106,8 @@ def _in_blocks(
     # Range bounds come from a sample, so the blocks are stored for both of their readers to agree on them.
     tasks = task_count(df.sparkSession)
     ranges = df.repartitionByRange(tasks, *exprs(*keys, *order))
-    blocks, block_key = stage(ranges.selectExpr("*", "spark_partition_id() AS _block")), [*keys, "_block"]
+    blocks = stage(ranges.selectExpr("*", "spark_partition_id() AS _block"))
+    block_key = [*keys, "_block"]
 
     position = f"struct({', '.join(order)})"
     summaries, outside, merged = [], {}, {}

@@ -14,23 +14,38 @@ from staycast.sources.schemas import ADMISSION, DRG_CODE
 
 
 def daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count admissions, discharges, occupied beds and bed hours per calendar day."""
+    """Show how full the hospital was on every day of the period.
+
+    One row per calendar day, quiet ones included, with its admissions and discharges, the beds occupied at
+    midnight and the hours of bed use.
+    """
     return occupancy.daily_census(_finished_stays(spark, data_dir))
 
 
 def congestion_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each stay the number of occupied beds and of arrivals in the 24 hours up to its admission."""
+    """Describe how busy the hospital was at the moment each stay began.
+
+    ``occupied_beds`` counts the other stays under way, and ``recent_admissions`` those that began in the 24
+    hours before. Both are known at admission, so they can serve as features.
+    """
     return occupancy.congestion_at_admission(_finished_stays(spark, data_dir))
 
 
 def approx_stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the long tail of length of stay per admission type."""
+    """Give the 50th, 90th and 99th percentile of hours per admission type, from a sketch.
+
+    Lengths of stay have a long tail, so beds planned on the mean alone would run out.
+    """
     stays = _finished_stays(spark, data_dir)
     return approx_quantiles(stays, or_missing("admission_type"), "hours", (50, 90, 99), "stays")
 
 
 def stay_length_by_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report length of stay and bed use by admission type and severity."""
+    """Show which kinds of case take up the beds.
+
+    One row per admission type and greatest severity, with its stays and their total, mean, spread and longest
+    hours.
+    """
     summary = exprs(
         "count(*) AS stays",
         "sum(hours) AS total_hours",
@@ -42,10 +57,11 @@ def stay_length_by_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_mix_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score, by year, the simplest forecast: the mean of all stays of the same type and severity.
+    """Score, by year, a forecast that needs no model: the mean of all stays of the same type and severity.
 
-    A group's squared error about any value follows from its size, mean and variance. So the stays are read
-    once, and no forecast has to be joined back to them.
+    A forest is worth running only where it does better than this. A group's squared error about any value
+    follows from its size, mean and variance, so the stays are read once and no forecast is joined back to
+    them.
     """
 
     def mean_over(keys: str) -> str:

@@ -22,20 +22,28 @@ from staycast.sources.store import TableStore
 
 
 def base_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the main feature table: counts, service, readmission, demographics, severity and timing."""
+    """Store the feature table that every other cohort and model starts from.
+
+    One row per clean stay of a known patient and service that it began in. It has the admission's own
+    columns, event counts, readmission status, age and gender, DRG scores, medication times and the label.
+    """
     rows = cohorts.base_cohort(read_stay_records(spark, data_dir))
     return TableStore(spark, output_dir).write(BASE.table_name, rows)
 
 
 def drg_complete_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the base cohort's stays that have both DRG scores, without the medication times."""
+    """Store the base cohort's stays whose billing record has both scores, without the medication times.
+
+    It suits analyses in which a missing severity must not pass for zero.
+    """
     rows = cohorts.base_cohort(read_stay_records(spark, data_dir), missing_drg="drop")
     return TableStore(spark, output_dir).write("drg_complete_stays", rows.drop(*MEDICATION_TIMES))
 
 
 def vitals_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the base cohort with each complete BMI, weight and height panel in a stay's time band.
+    """Store the base cohort's rows with body measurements, to test whether those explain length of stay.
 
+    One row per base row and panel of BMI, weight and height from two days before admission until discharge.
     ``vitals_parse_report`` counts the values that were chosen for a panel but are not numbers.
     """
     panels = stage(readings.pivot_vitals(read_table(spark, data_dir, VITAL)))
@@ -44,25 +52,31 @@ def vitals_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def bp_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the base cohort with the pressures of each reading time in a stay's time band.
+    """Store the base cohort's rows with blood pressure, to test whether that explains length of stay.
 
-    ``bp_parse_report`` counts the readings that lack a readable systolic or diastolic pressure.
+    One row per base row and reading time from two days before admission until discharge. ``bp_parse_report``
+    counts the readings that lack a readable systolic or diastolic pressure.
     """
     vital = read_table(spark, data_dir, VITAL)
-    panels, report = readings.pivot_blood_pressure(vital), readings.unreadable_pressures(vital)
+    panels = readings.pivot_blood_pressure(vital)
+    report = readings.unreadable_pressures(vital)
     return _store_panel_cohort(TableStore(spark, output_dir), data_dir, BP, panels, report)
 
 
 def procedures_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the base cohort with the category of each stay's primary ICD-9 procedure."""
+    """Store the base cohort's rows with the kind of their main procedure.
+
+    One row per base row and first-listed ICD-9 procedure. Stays without one, or coded in ICD-10, are absent.
+    """
     records = read_stay_records(spark, data_dir)
     rows = cohorts.procedures_cohort(cohorts.base_cohort(records), records.procedures_icd)
     return TableStore(spark, output_dir).write(PROCEDURES.table_name, rows)
 
 
 def build_all_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the raw tables, store the clean admissions and all four cohorts, and summarize them.
+    """Check the raw tables, then store the clean admissions and all four cohorts.
 
+    Returns each stored cohort's size. A null or repeated primary key stops the job before it writes anything.
     Run again on the same output folder, it keeps the tables that are finished, unless the input changed.
     """
     store = TableStore(spark, output_dir, input_fingerprint(spark, data_dir, RAW_TABLES))
@@ -71,7 +85,11 @@ def build_all_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def export_cohorts_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the cohorts as CSV in patient order, and return control totals of what reads back from it."""
+    """Write each cohort as a folder of CSV files in patient order, for tools outside Spark.
+
+    The files are then read back as a recipient would read them, with inferred types. Returns control totals
+    per column of what came back.
+    """
     store = TableStore(spark, output_dir)
 
     def export(cohort: Cohort, rows: DataFrame) -> DataFrame:
@@ -84,8 +102,13 @@ def export_cohorts_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def profile_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each cohort's rows and duplicate stays, and each column's nulls among the stays' first rows."""
-    records, vital = read_stay_records(spark, data_dir), read_table(spark, data_dir, VITAL)
+    """Show what cleaning will cost each cohort, and why.
+
+    One row per cohort and column, with the cohort's rows and surplus rows, and the column's nulls among the
+    stays' first rows. Each such null loses a stay.
+    """
+    records = read_stay_records(spark, data_dir)
+    vital = read_table(spark, data_dir, VITAL)
     stays = cohorts.first_rows(records, vital, COHORTS, counted=True)
     shape = ["sum(stay_rows) AS row_count", "sum(stay_rows - 1) AS duplicate_rows"]
     counts = profiling.null_counts(stays, shape, by=["cohort"])
@@ -95,17 +118,26 @@ def profile_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the surplus rows that deduplication removes from each cohort."""
-    records, vital = read_stay_records(spark, data_dir), read_table(spark, data_dir, VITAL)
+    """List every row of a cohort that is not the first of its stay, numbered in ``copy_no``.
+
+    The service, reading time and procedure category show what made the stay repeat. Features play no role in
+    that, so they are not built.
+    """
+    records = read_stay_records(spark, data_dir)
+    vital = read_table(spark, data_dir, VITAL)
     members = stage(_members(records).join(cleaning.first_service(records.service), "admission_id"))
     stacked = cohorts.stack(cohorts.all_cohorts(members, vital, records.procedures_icd))
-    keys, shown = ["admission_id", "cohort"], ["patient_id", "first_service", "chartdate", "procedure_category"]
+    keys = ["admission_id", "cohort"]
+    shown = ["patient_id", "first_service", "chartdate", "procedure_category"]
     surplus = duplicate_rows(stacked.selectExpr(*keys, *shown), keys, cohorts.ROW_ORDER)
     return surplus.selectExpr("cohort", "admission_id", "copy_no", *shown)
 
 
 def lookup_stay(spark: SparkSession, data_dir: str, admission_id: str | None = None) -> DataFrame:
-    """Fetch one stay's base cohort rows; by default those of the first stay that is duplicated."""
+    """Build the base cohort rows of a single stay, for tracing where a value came from.
+
+    Without an ``admission_id``, it takes the first stay that has more than one row.
+    """
     records = read_stay_records(spark, data_dir)
     if admission_id is None:
         admission_id = _members(records).where("first_rows > 1").agg(F.min("admission_id")).first()[0]
@@ -113,7 +145,7 @@ def lookup_stay(spark: SparkSession, data_dir: str, admission_id: str | None = N
 
 
 def preview_cohort(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """Show the first rows of the base cohort in patient order.
+    """Give a glimpse of the base cohort: its first ``rows`` in patient order.
 
     All stays are ranked by their ids alone, so features are built only for those that come first.
     """

@@ -15,8 +15,13 @@ from staycast.sources.store import TableStore
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save the serving model, load it again, and store its prediction for every complete stay."""
-    store, data = TableStore(spark, output_dir), steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
+    """Fit and save the serving model, then score every complete stay with the saved copy.
+
+    Outliers and unknown categories get a prediction too, as they would in use. The predictions are stored
+    with each stay's ``split``.
+    """
+    store = TableStore(spark, output_dir)
+    data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
     scorer = StayScorer.load(spark, steps.train_stay_model(store, data))
     scored = scorer.score(data.stays.where(BASE.owns_row))
     return store.write("predictions", scored.select("admission_id", "split", LABEL, "predicted_hours"))

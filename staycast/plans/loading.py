@@ -13,10 +13,13 @@ from staycast.sources.store import TableStore
 def load_raw_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, line_end: str = "\n"
 ) -> DataFrame:
-    """Load the eight ``<table>.csv`` sources, store their used columns and return control totals.
+    """Turn the eight ``<table>.csv`` sources into narrow, typed tables.
 
-    A record that does not fit its declared types fails the job. Repeated and over-wide rows are kept. Fields
-    may hold line breaks, so no file can be divided among tasks: a large source should be a folder of files.
+    Returns control totals per stored column, to check against the sending system. A record that does not fit
+    its declared types fails the job; repeated and over-wide rows are kept.
+
+    Fields may hold line breaks, so no file can be divided among tasks: a large source should be a folder of
+    files.
     """
     sources = {
         table.name: read_typed(spark, f"{data_dir}/{table.name}.csv", table, line_end).selectExpr(*table.used_columns)
@@ -28,7 +31,12 @@ def load_raw_tables(
 
 
 def load_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse a delivery into eight typed tables and ``rejected_lines``, and return each line's verdict."""
+    """Sort a delivery's lines into eight typed tables and ``rejected_lines``.
+
+    One bad line should not hold up the rest, so every line gets a verdict instead of failing the job. Of
+    several valid lines with one primary key, the last wins. Returns each line's verdict. A rerun replaces the
+    tables, so nothing is loaded twice.
+    """
     delivery = Delivery.parse(read_table(spark, data_dir, IMPORT_LINE))
     tables = {table.name: delivery.rows(table) for table in RAW_TABLES}
     TableStore(spark, output_dir).write_all(tables | {"rejected_lines": delivery.rejected()})
@@ -36,11 +44,14 @@ def load_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def upsert_admissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a delivery's new and corrected stays into the stored admissions, with each row's ``outcome``.
+    """Apply a delivery's admission lines to the stored admissions.
 
-    The first run starts from the input's admission table, later runs from the stored one.
+    A valid line replaces the whole row with its id or adds one; nothing is deleted. Returns the table with
+    each row's ``outcome``: kept, updated or inserted. The first run starts from the input's admission table,
+    later runs from the stored one.
     """
-    store, name = TableStore(spark, output_dir), ADMISSION.name
+    store = TableStore(spark, output_dir)
+    name = ADMISSION.name
     delivery = Delivery.parse(read_table(spark, data_dir, IMPORT_LINE).where(f"target_table = '{name}'"))
     current = store.read(name) if store.has(name) else read_table(spark, data_dir, ADMISSION)
     merged = upsert_rows(current, delivery.rows(ADMISSION), ADMISSION)
@@ -48,5 +59,9 @@ def upsert_admissions(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def infer_delivery_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each delivered column's type from all its values, and count the values of each kind."""
+    """Work out what each delivered column really holds, whatever its declared type.
+
+    One row per table and column, with its number of empty, integer, decimal, timestamp and text fields and
+    the narrowest type that fits them all. A few texts among many numbers point to a sender's error.
+    """
     return infer_types(read_table(spark, data_dir, IMPORT_LINE))

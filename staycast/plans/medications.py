@@ -13,40 +13,66 @@ from staycast.sources.scratch import stage
 
 
 def medication_timing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each stay's medication delay and recording time, leaving out entry errors."""
+    """Give each admission the two medication times that the cohorts use, in seconds and hours.
+
+    The delay sums how long after their schedule events happened. The duration sums how long they took to be
+    recorded, without events that were stored before they happened. Both are zero if nothing contributes.
+    """
     totals = events.medication_totals(read_table(spark, data_dir, EMAR))
     stays = events.attach_totals(read_table(spark, data_dir, ADMISSION), totals)
     return stays.select("admission_id", *events.MEDICATION_TIMES)
 
 
 def medication_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum how late or early each stay's medication events were against their schedule."""
-    stays, emar = read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, EMAR)
+    """Show which stays ran behind or ahead of their medication schedule.
+
+    One row per admission with events. Early doses offset late ones in ``delay_seconds``, which is null if no
+    event has both times.
+    """
+    stays = read_table(spark, data_dir, ADMISSION)
+    emar = read_table(spark, data_dir, EMAR)
     totals = events.signed_time_totals(stays, emar, "delay")
     return totals.withColumnsRenamed({"negative_events": "early_events", "total_seconds": "delay_seconds"})
 
 
 def negative_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stays whose medication events were, in total, recorded before they happened."""
-    stays, emar = read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, EMAR)
+    """Find the stays whose recording times add up to less than zero.
+
+    An event cannot be stored before it happens, so a negative total points to a wrong clock or to doses that
+    were entered in advance.
+    """
+    stays = read_table(spark, data_dir, ADMISSION)
+    emar = read_table(spark, data_dir, EMAR)
     return events.signed_time_totals(stays, emar, "recording").where("total_seconds < 0").drop("events")
 
 
 def repeated_medication_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the stays whose medication counts are inflated by events entered more than once."""
+    """Measure how far double entry inflates the medication counts.
+
+    One row per stay in which an ``emar_id`` recurs, with the counts as the cohorts have them and with each
+    event counted once.
+    """
     counts = events.first_medication_entries(read_table(spark, data_dir, EMAR))
     return counts.where("medications_ordered > ordered_once")
 
 
 def approx_medication_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how early or late each medication is typically charted."""
+    """Describe each medication's usual delay by its 5th, 50th and 95th percentile, in minutes.
+
+    Single entries can be days off schedule, which would swamp a mean. The percentiles come from a sketch, so
+    a very common drug costs no more than a rare one.
+    """
     timed = read_table(spark, data_dir, EMAR).dropna(subset=["medication", "chart_time", "scheduletime"])
     delays = events.medication_events(timed).selectExpr("medication", f"delay / {MICROS_PER_MINUTE} AS minutes")
     return approx_quantiles(delays, "medication", "minutes", (5, 50, 95), "events")
 
 
 def medication_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate each medication to the length of the stays in which it was given."""
+    """Show how long the stays are in which each medication is given.
+
+    One row per name, with its doses and the number, mean and spread of the finished stays that received it. A
+    stay counts once however many doses it had.
+    """
     summary = exprs(
         "sum(doses) AS doses",
         "count(*) AS stays",
@@ -57,7 +83,11 @@ def medication_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medication_pair_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find medications given in the same stays, how strongly they go together and how long those last."""
+    """Find the medications that are given together in at least three finished stays.
+
+    One row per pair, with those stays' number and mean length. A ``lift`` above 1 means that the two meet
+    more often than chance would have it.
+    """
     return regimens.medication_pairs(stage(_given_medications(spark, data_dir).drop("doses")))
 
 

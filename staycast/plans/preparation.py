@@ -18,24 +18,40 @@ from staycast.sources.store import TableStore
 
 
 def clean_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each cohort to its first row per stay, then drop the stays with any missing value."""
+    """Give each cohort at most one row per stay, with no value missing.
+
+    A stay that repeated would weigh more in training, and the forests cannot take nulls. The first row is
+    chosen before nulls are looked at, so a later complete row does not save a stay.
+    """
     return steps.clean_cohorts(spark, data_dir)
 
 
 def recode_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse race, language, service, admission type and location into broad groups in every cohort."""
+    """Show each clean stay's categories as the models see them.
+
+    Race, language, service, admission type and location have many thinly filled values. Broad groups keep the
+    number of indicators small.
+    """
     clean = steps.clean_cohorts(spark, data_dir)
     return recode_categories(clean.selectExpr("cohort", "admission_id", *encoding.CATEGORIES))
 
 
 def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each categorical column's values, with the group that each is mapped to."""
+    """Lay out the grouping as it applies to the data at hand.
+
+    One row per categorical column and value of the clean cohorts, with the group that it joins. A value that
+    is its own group may be a new code or a misspelling.
+    """
     values = _base_value_counts(steps.clean_cohorts(spark, data_dir, steps.BASE_AND_VOCABULARY))
     return values.select("column_name", "category", encoding.grouped_category().alias("grouped_category"))
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank the stays per grouped category, to reveal imbalance and rare values."""
+    """Show how evenly the clean stays fill each categorical column.
+
+    One row per column and grouped value, with its stays, share and rank. A value with very few stays makes a
+    useless indicator.
+    """
     recoded = recode_categories(steps.clean_cohorts(spark, data_dir, steps.BASE_AND_VOCABULARY))
     return derive_columns(
         _base_value_counts(recoded),
@@ -45,15 +61,23 @@ def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn and store the ``vocabulary`` of the procedures cohort, which encodes all cohorts."""
+    """Store the ``vocabulary`` that decides which indicator columns exist.
+
+    It is learned once, from the procedures cohort, so that a feature means the same in every model. One row
+    per column and value; each column's first value gets no indicator.
+    """
     recoded = recode_categories(steps.clean_cohorts(spark, data_dir, [PROCEDURES]))
     return TableStore(spark, output_dir).write("vocabulary", encoding.fit_one_hot(recoded))
 
 
 def apply_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each cohort with 0/1 columns for its categories, and list the indicators set in every row."""
+    """Store each clean cohort with 0/1 columns in place of its categories.
+
+    Returns the names of the indicators that each stay sets, and the width of its stored table.
+    """
     clean = stage(steps.clean_cohorts(spark, data_dir))
-    vocabulary, recoded = fit_vocabulary(clean), recode_categories(clean)
+    vocabulary = fit_vocabulary(clean)
+    recoded = recode_categories(clean)
     one_hot = OneHotEncoding.from_vocabulary(vocabulary)
     tables = {
         f"{cohort.name}_encoded": one_hot.apply(recoded.where(cohort.owns_row).selectExpr(*cohort.columns))
@@ -74,7 +98,11 @@ def apply_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that the vocabulary lacks, and the first value that they encode the same as."""
+    """Warn of values that the vocabulary lacks.
+
+    Such a value sets no indicator, so a model cannot tell it from the column's first value, given as
+    ``confused_with``. One row per cohort, column and value, with its stays.
+    """
     recoded = recode_categories(steps.clean_cohorts(spark, data_dir))
     learned = f"if({PROCEDURES.owns_row}, category, NULL)"
     compared = derive_columns(
@@ -86,23 +114,37 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every numeric feature of every stay a z-score, and flag it by that or by clinical limits."""
+    """Judge every numeric feature of every clean stay.
+
+    One row per cohort, stay and feature, with its z-score. Body measurements and the two pressures are
+    outliers beyond their clinical limits, all other features beyond three standard deviations.
+    """
     clean = _screened_columns(spark, data_dir)
     return OutlierScreen.fit(clean).flag_features(clean)
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each numeric feature's inliers and outliers by count, range, mean and spread."""
+    """Show what the outlier rules cut off, to check that they catch errors rather than ordinary stays.
+
+    One row for each feature's inliers and one for its outliers, with their count, extremes, mean and spread.
+    """
     return outliers.outlier_summary(flag_outliers(spark, data_dir))
 
 
 def zscore_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate each numeric feature's inlier z-scores in ten bins of equal width."""
+    """Give the shape of each feature once its outliers are gone.
+
+    Ten rows per cohort and feature count the inliers in bins of equal width, ready to plot.
+    """
     return outliers.zscore_histogram(flag_outliers(spark, data_dir))
 
 
 def outlier_removal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many stays each cohort loses to outlier removal, and to which kind of rule."""
+    """Count the stays that outlier removal takes from each cohort.
+
+    ``z_flagged`` and ``range_flagged`` say which kind of rule they broke. A stay may break both, but is
+    removed once.
+    """
     clean = _screened_columns(spark, data_dir)
     tallies = exprs(
         "count(*) AS rows_before",
@@ -115,7 +157,11 @@ def outlier_removal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_ready_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each cohort as a clean numeric table for training, with the values fitted on the way."""
+    """Store the numeric table that each cohort's forest trains on, with the values fitted on the way.
+
+    Each has the clean stays that are not outliers, with the label, the numeric features and a 0/1 column per
+    indicator. Returns the same stays with their indicators as a list.
+    """
     data = steps.model_data(spark, data_dir)
     stored = TableStore(spark, output_dir).write_all(data.tables())
     listings = {cohort: data.encoding.list_active(stored[f"{cohort.name}_model_ready"]) for cohort in COHORTS}
@@ -124,14 +170,22 @@ def model_ready_cohorts(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each model-ready stay, at random but repeatably, to the split that all model jobs use."""
+    """Say which model-ready stays are for training and which for testing.
+
+    The split is a hash of the stay id, so every model job arrives at the same one. A fifth is for testing.
+    The base cohort is large enough to train on 30% and leaves the rest ``unused``.
+    """
     clean = _screened_columns(spark, data_dir)
     inliers = OutlierScreen.fit(clean).remove_outliers(clean)
     return inliers.select("cohort", "admission_id", LABEL, cohort_split().alias("split"))
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the error of always predicting the test stays' mean: the yardstick for every model."""
+    """Give the error of a forecast that knows nothing about a stay.
+
+    Always predicting the mean errs by the labels' standard deviation. One row per cohort has that figure for
+    the test stays and for all stays; the two should be close.
+    """
     baselines = exprs(
         "count(*) AS cohort_rows",
         "avg(hours) AS cohort_mean",
@@ -149,8 +203,12 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each cohort's rows and columns from the full table to the matrix that its forest trains on."""
-    records, vital = read_stay_records(spark, data_dir), read_table(spark, data_dir, VITAL)
+    """Follow each cohort's rows and columns from the full table to the matrix that its forest trains on.
+
+    One row per cohort shows at a glance which step loses the most stays.
+    """
+    records = read_stay_records(spark, data_dir)
+    vital = read_table(spark, data_dir, VITAL)
     stays = stage(first_rows(records, vital, COHORTS, counted=True))
     data = ModelData.fit(stays.where(is_complete(COHORTS)))
     loaded = exprs("sum(stay_rows) AS row_count", "count(*) AS stays")

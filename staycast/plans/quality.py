@@ -30,7 +30,11 @@ _REMOVALS = {
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations of the declared primary keys and widths. Wrong column names or types are an error."""
+    """Test the raw tables against their declared keys and widths, which files do not enforce.
+
+    One row per rule with its number of ``violations``, zeros included. Wrong column names or types are an
+    error.
+    """
     verify_schemas(spark, data_dir, RAW_TABLES)
     tables = _raw_tables(spark, data_dir)
     reports = {table.name: profiling.check_constraints(rows, table) for table, rows in tables.items()}
@@ -38,24 +42,34 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each raw table's shape and repeated rows, and each column's null and blank values."""
+    """Take a first look at the raw tables: how large, how repetitive and how full they are.
+
+    One row per column, with its null and blank values and its table's rows, columns and exact repeats.
+    """
     tables = _raw_tables(spark, data_dir)
     reports = {table.name: profiling.profile_table(rows) for table, rows in tables.items()}
     return profiling.combine_reports("table_name", reports)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every raw column's number of distinct values, to tell categories from identifiers."""
+    """Size up every raw column's variety in one pass, without shuffling its values.
+
+    One row per column, with a sketch's estimate of its distinct values, good to about one percent. Columns
+    with few values can be encoded as categories; those with very many are identifiers or free text.
+    """
     tables = _raw_tables(spark, data_dir)
     reports = {table.name: profiling.estimate_distinct(rows) for table, rows in tables.items()}
     return profiling.combine_reports("table_name", reports)
 
 
 def orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per table, the rows that joins lose or misplace through missing, unknown or conflicting ids.
+    """Measure how well each table's patient and stay ids resolve.
 
-    The checks of the stay id are null for tables that do not refer to a stay. Rows are counted per
-    distinct pair of ids first, and only those pairs are looked up.
+    No foreign key holds in the raw data, and joins lose such rows silently. One row per table counts those
+    whose id is null or unknown, or whose patient is not the stay's. The stay checks are null for tables that
+    do not refer to a stay.
+
+    Rows are counted per distinct pair of ids first, and only those pairs are looked up.
     """
     tables = (ADMISSION, *STAY_EVENT_TABLES, VITAL)
     ids = {
@@ -84,13 +98,20 @@ def orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stays that do not have exactly one first service assignment, and say what is wrong."""
+    """List the stays that do not have exactly one first service assignment, with the ``problem``.
+
+    These are the stays that drop out of the cohorts, or appear in them more than once.
+    """
     faulty = _judged_stays(spark, data_dir).where("problem IS NOT NULL")
     return faulty.select("admission_id", "service_rows", "first_rows", "problem")
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every admission: how many each rule removes on the way to the base cohort."""
+    """Explain the gap between the admission table and the base cohort.
+
+    One row per rule, in the order in which they apply, with the stays that it is the first to remove and
+    those ``remaining`` after it.
+    """
     last = len(_REMOVALS)
     fate = case(((applies, step) for step, applies in enumerate(_REMOVALS.values(), 1)), otherwise=last + 1)
     steps = (

@@ -35,7 +35,8 @@ def blood_pressure_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stay_reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stays have which measurements in their time band, and when."""
-    stays, vital = read_table(spark, data_dir, ADMISSION), read_table(spark, data_dir, VITAL)
+    stays = read_table(spark, data_dir, ADMISSION)
+    vital = read_table(spark, data_dir, VITAL)
     tallies = (f"count_if({readings.is_named(name)}) AS {tally}" for tally, name in _READING_TALLIES.items())
     visits = (
         readings.valid_readings(vital, list(_READING_TALLIES.values()))

@@ -16,12 +16,20 @@ from staycast.sources.store import TableStore
 
 
 def clean_admissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the admissions without impossible stays and stays with missing or broken service records."""
+    """Store the admissions that are fit for analysis, with only the columns that the cohorts use.
+
+    A stay goes if it ends before it begins, has no service record, or has only a transfer record. Stays with
+    a missing time remain.
+    """
     return TableStore(spark, output_dir).write("clean_admissions", _clean_admissions(spark, data_dir))
 
 
 def stay_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each possible stay's length, exactly and as the label that the models predict."""
+    """Show how each stay's two times become the label, ``duration_hours``.
+
+    The label drops the seconds; ``duration_seconds`` and ``exact_hours`` keep them. Negative stays are left
+    out, and a missing time gives nulls.
+    """
     return cleaning.drop_negative_stays(read_table(spark, data_dir, ADMISSION)).select(
         "admission_id",
         seconds_between(*STAY_TIMES).alias("duration_seconds"),
@@ -31,20 +39,31 @@ def stay_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stay_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each stay's procedures, diagnoses, and ordered and given medications."""
+    """Measure how much care each admission involved.
+
+    One row per admission with its rows in the procedure, diagnosis and medication tables, and the doses that
+    reached the patient. Repeated rows count, and a stay without any has zeros.
+    """
     tables = (read_table(spark, data_dir, table) for table in (ADMISSION, PROCEDURES, DIAGNOSES, EMAR))
     counted = events.attach_event_totals(*tables)
     return counted.select("admission_id", "procedure_count", "diagnoses_count", *events.MEDICATION_COUNTS)
 
 
 def first_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the services that stays began in, with their broad groups."""
+    """Name the service that took each stay in, and that service's broad group.
+
+    One row per assignment without a previous service, so a stay may appear several times or not at all.
+    """
     services = cleaning.first_service(read_table(spark, data_dir, SERVICE))
     return services.withColumn("service_group", group_service("first_service"))
 
 
 def primary_procedure_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categorize each primary ICD-9 procedure, as the cohorts do and by its chapter digits."""
+    """Place each first-listed ICD-9 procedure in its chapter, in two ways.
+
+    ``procedure_category`` is what the cohorts use and ``prefix_category`` the corrected form. Where they
+    differ, the cohorts leave a procedure uncategorized.
+    """
     return events.primary_procedures(read_table(spark, data_dir, PROCEDURES)).select(
         "admission_id",
         "icd_code",
@@ -54,13 +73,21 @@ def primary_procedure_categories(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def group_admission_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group race, language, type and location on the raw admissions, for reports outside the cohorts."""
+    """Give every admission the broad groups that the models see.
+
+    Race, language, type and location are grouped as in the cohorts, but no stay is removed, so reports over
+    all admissions can use the same groups.
+    """
     columns = ("admission_id", "race", "primary_language", "admission_type", "admission_location")
     return recode_categories(read_table(spark, data_dir, ADMISSION).select(*columns))
 
 
 def other_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the languages that grouping folds into ``Other``, with their stays and patients."""
+    """Show what hides behind the language group ``Other``.
+
+    One row per spelling, with its stays and patients. Variants of a common language, such as ``ENGLISH``,
+    turn up here.
+    """
     return (
         read_table(spark, data_dir, ADMISSION)
         .where(f"NOT {is_among('primary_language', COMMON_LANGUAGES)}")
@@ -70,13 +97,21 @@ def other_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each clean stay's time since the patient's previous discharge, and flag readmissions."""
+    """Link each clean stay to the same patient's stay before it.
+
+    Gives the hours since that stay's discharge, negative for an overlap, and the ``readmission_status`` that
+    the cohorts carry: 1 for a gap under 30 days.
+    """
     flagged = readmissions.with_readmission(_clean_admissions(spark, data_dir), _hot_patients(spark, data_dir))
     return flagged.select(*readmissions.GAP_COLUMNS)
 
 
 def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the monthly share of stays that are readmissions, by insurer."""
+    """Follow readmissions over time and across payers.
+
+    One row per month of admission and insurance, with its clean stays and how many of them began under 30
+    days after the patient's previous discharge.
+    """
     dated = _clean_admissions(spark, data_dir).where("admission_time IS NOT NULL")
     rates = exprs(
         "count(*) AS stays",
@@ -91,7 +126,11 @@ def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each run of readmissions into one episode of care."""
+    """Group stays that follow one another as readmissions into episodes.
+
+    Each clean stay gets its episode's first stay, its own place in it, and the episode's size and last
+    discharge. That shows the whole course of an illness, which single stays understate.
+    """
     return readmissions.readmission_chains(_clean_admissions(spark, data_dir), _hot_patients(spark, data_dir))
 
 

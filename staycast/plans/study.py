@@ -1,6 +1,7 @@
 """The length-of-stay study: can a random forest predict a stay to within five hours, and from what?"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +24,25 @@ from staycast.sources.store import TableStore
 TARGET_RMSE_HOURS = 5
 
 
-def length_of_stay_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole study, from the raw tables through tuning and four forests to their errors.
+def length_of_stay_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_share: float = 1.0
+) -> DataFrame:
+    """Run everything: the cohorts, their preparation, the search, four forests and their errors.
 
-    Every stage is stored. Run again on the same output folder, it keeps the stages that are finished,
-    unless the input changed.
+    Returns the errors per cohort on training, test and out-of-bag stays, and whether they meet the target.
+    Every stage is stored. Run again on the same output folder, it keeps the stages that are finished, unless
+    the input changed.
+
+    On cohorts of many millions of stays, a ``sample_share`` below 1 gives each tree a smaller bootstrap
+    sample.
     """
-    store = TableStore(spark, output_dir, input_fingerprint(spark, data_dir, RAW_TABLES))
-    built = steps.ensure_cohorts(store, data_dir)
-    clean = cohorts.stack({cohort: cohorts.clean_cohort(rows) for cohort, rows in built.items()})
-    data = ModelData.fit(store.ensure("clean_cohorts", clean))
-    search = partial(tune_on_base, data, data.features(BASE))
-    params = best_params(store.ensure_all(data.tables() | {"search_results": search})["search_results"])
+    source = input_fingerprint(spark, data_dir, RAW_TABLES)
+    preparation = TableStore(spark, output_dir, source)
+    data = _ensure_prepared(preparation, data_dir)
 
+    store = TableStore(spark, preparation.root.path, f"{source}-{sample_share:g}")
+    search = store.ensure("search_results", partial(tune_on_base, data, data.features(BASE), sample_share))
+    params = replace(best_params(search), sample_share=sample_share)
     if store.has("forests"):
         fitted = CohortForests.load(data, COHORTS, store.location("forests"))
     else:
@@ -58,17 +65,27 @@ def length_of_stay_study(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def tune_forest_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cross-validate sixteen forest settings on the base training stays, and store the winner."""
+    """Find out whether other forest settings beat the default ones.
+
+    Sixteen candidates are cross-validated on three folds of the base training stays. Returns each one's
+    errors, and stores the winner as ``best_params``.
+    """
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
     results = tune_on_base(data, data.features(BASE))
     tables = {"search_results": results, "best_params": results.where("is_best").select(*SEARCHED)}
     return TableStore(spark, output_dir).write_all(tables)["search_results"]
 
 
-def train_cohort_forests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save a forest per cohort with the tuned settings, and predict its training and test stays."""
+def train_cohort_forests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_share: float = 1.0
+) -> DataFrame:
+    """Fit and save a forest per cohort with the tuned settings, without searching again.
+
+    Returns every model-ready stay with its prediction, which is null for ``unused`` stays. ``sample_share``
+    is the size of each tree's bootstrap sample, relative to the training stays.
+    """
     data = steps.model_data(spark, data_dir)
-    fitted = _tuned_forests(data)
+    fitted = CohortForests.fit(data, _all_features(data), replace(TUNED_PARAMS, sample_share=sample_share))
     TableStore(spark, output_dir).publish("forests", fitted.forests.save)
     shown = ("cohort", "admission_id", "split", LABEL)
     unused = data.inliers.where("split = 'unused'").selectExpr(*shown, "NULL AS predicted_hours")
@@ -76,34 +93,49 @@ def train_cohort_forests(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def out_of_bag_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each training stay with only the trees that never sampled it."""
+    """Give every training stay a prediction that did not see it.
+
+    About a third of the trees leave any stay out of their sample. Their mean, ``oob_hours``, errs like a
+    prediction for a new stay, while ``predicted_hours`` from all trees is too good.
+    """
     training = _tuned_forests(steps.model_data(spark, data_dir)).predictions(["train"])
     renamed = training.withColumnsRenamed({"oob_prediction": "oob_hours", "prediction": "predicted_hours"})
     return renamed.select("cohort", "admission_id", LABEL, "oob_trees", "oob_hours", "predicted_hours")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the cohorts' forests by training, test and out-of-bag error, and mark the best on test."""
+    """Answer which cohort's extra columns pay off.
+
+    One row per cohort for its training, test and out-of-bag stays, with the forest's error and its ``gain``
+    over predicting the mean. ``is_best`` marks the cohort with the lowest test error.
+    """
     best = "(min(if(split = 'test', struct(rmse, cohort), NULL)) OVER ()).cohort"
     errors = _tuned_forests(steps.model_data(spark, data_dir)).metrics()
     return derive_columns(errors, is_best=f"cohort <=> {best}")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features that drive each cohort's forest, marking those above one percent."""
+    """Explain each cohort's forest by how much every feature lowers its squared error.
+
+    A cohort's shares add up to 1. Features above one percent are the ones that reduction keeps.
+    """
     return _tuned_forests(steps.model_data(spark, data_dir)).importances
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate predicted against actual days for the test stays of the vitals forest."""
+    """Condense the vitals forest's test predictions into a grid of whole days, for plotting.
+
+    One row per cell with stays. A perfect forest would fill only the diagonal.
+    """
     fitted = _tuned_forests(steps.model_data(spark, data_dir, [VITALS, PROCEDURES]), [VITALS])
     return metrics.actual_vs_predicted(fitted.predictions(["test"]))
 
 
 def reduce_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the features above one percent importance, tune and fit again, and compare with the full set.
+    """Test whether the features above one percent importance do as well as all of them.
 
-    The reduced forests are stored, with their feature lists and the results of the second search.
+    The search and the four fits are repeated on those features. Returns both sets' errors, and stores the
+    reduced forests with their feature lists and the results of the second search.
     """
     store = TableStore(spark, output_dir)
     fits, search = _initial_and_reduced(steps.model_data(spark, data_dir))
@@ -123,13 +155,25 @@ def reduce_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five strongest predictors of each cohort's forest, before and after feature reduction."""
+    """Name the five features that each forest relies on most.
+
+    Lists that agree between the ``initial`` and the ``reduced`` forests can be trusted more.
+    """
     fits, _ = _initial_and_reduced(steps.model_data(spark, data_dir))
     importances = combine_reports("feature_set", {name: fitted.importances for name, fitted in fits.items()})
     strongest = metrics.top_features(importances)
     return strongest.select("cohort", "feature_set", "importance_rank", "feature", "importance")
 
 
+def _ensure_prepared(store: TableStore, data_dir: str) -> ModelData:
+    """Store whichever of the cohorts and their model-ready tables are not finished."""
+    built = steps.ensure_cohorts(store, data_dir)
+    clean = cohorts.stack({cohort: cohorts.clean_cohort(rows) for cohort, rows in built.items()})
+    data = ModelData.fit(store.ensure("clean_cohorts", clean))
+    store.ensure_all(data.tables())
+    return data
+
+
 def _all_features(data: ModelData, wanted: Sequence[Cohort] = COHORTS) -> Features:
     return {cohort: data.features(cohort) for cohort in wanted}
 

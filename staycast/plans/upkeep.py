@@ -17,7 +17,11 @@ APPLIED_LINES = "applied_lines"
 
 
 def backfill_medication_counts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Recount medications once and overwrite both counts in the four cohorts stored in ``output_dir``."""
+    """Overwrite both medication counts in the four cohorts stored in ``output_dir``.
+
+    It mends cohorts that were built before the medication events were complete, at the cost of one recount
+    rather than a rebuild. Other columns, and stays without events, keep their values.
+    """
     store = TableStore(spark, output_dir)
     totals = events.medication_totals(read_table(spark, data_dir, EMAR))
     recount = stage(totals.select("admission_id", *events.MEDICATION_COUNTS))
@@ -31,7 +35,11 @@ def backfill_medication_counts(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def merge_drg_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge severity and mortality scores into the stored ``stays``, which start out as the admissions."""
+    """Set severity and mortality in the stored ``stays``, which start out as the admissions.
+
+    Billing comes after discharge, so this is run again as records arrive. Both scores are taken from a stay's
+    gravest record; ``defaulted`` marks the stays in which one was missing and became zero.
+    """
     store = TableStore(spark, output_dir)
     stays = store.ensure("stays", read_table(spark, data_dir, ADMISSION))
     merged = store.write("stays", events.attach_drg(stays, read_table(spark, data_dir, DRG_CODE)))
@@ -39,13 +47,14 @@ def merge_drg_scores(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def refresh_base_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored base cohort up to date with a delivery, rebuilding only the patients it touches.
+    """Apply a delivery to the stored base cohort, rebuilding only the patients that it touches.
 
     The raw tables stay as they are. ``applied_lines`` keeps the valid lines of all deliveries so far, so a
-    line that comes again is ignored. It is written last: a run that stops earlier is simply redone, with
-    the same result, because touched patients are rebuilt rather than adjusted.
+    line that comes again is ignored. It is written last: a run that stops earlier is simply redone, with the
+    same result, because touched patients are rebuilt rather than adjusted.
     """
-    store, raw = TableStore(spark, output_dir), read_stay_records(spark, data_dir)
+    store = TableStore(spark, output_dir)
+    raw = read_stay_records(spark, data_dir)
     inputs = {
         "cohort": partial(store.ensure, BASE.table_name, partial(cohorts.base_cohort, raw)),
         "delivery": partial(Delivery.parse, read_table(spark, data_dir, IMPORT_LINE)),

@@ -36,14 +36,22 @@ _FEATURE_SETS = {
 
 
 def prediction_error_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where a forest over-predicts and under-predicts, by how long the test stays really were."""
+    """Break the test error down by the real length of the stays, in whole days.
+
+    Too high a forecast wastes a bed and too low a one overbooks it, so each row counts both and gives the
+    signed mean error.
+    """
     features, examples = steps.base_examples(spark, data_dir)
     forest = CompactForest.fit(examples.where("split = 'train'"), features)
     return metrics.error_direction(forest.predict(examples.where("split = 'test'")))
 
 
 def patient_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test a forest on patients that it has never seen, by splitting on patients instead of stays."""
+    """Check that the forest's accuracy does not come from recognizing patients.
+
+    A fifth of the patients are held out with all of their stays. Returns every model-ready base stay with its
+    split and prediction.
+    """
     features, examples = steps.base_examples(spark, data_dir)
     examples = examples.withColumn("split", train_test_split("patient_id", train=0.8, test=0.2))
     forest = CompactForest.fit(examples.where("split = 'train'"), features)
@@ -52,7 +60,11 @@ def patient_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test a forest on the latest fifth of the stays, having trained it on those that had ended by then."""
+    """Check that the forest's accuracy carries over to later stays.
+
+    The latest fifth of the stays is held out, and only stays that had ended by then are trained on. Returns
+    every model-ready base stay with its split and prediction.
+    """
     features, examples = steps.base_examples(spark, data_dir)
     examples = split_by_time(examples, test=0.2)
     forest = CompactForest.fit(examples.where("split = 'train'"), features)
@@ -78,7 +90,11 @@ def admission_time_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forests_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict urgent, observation and planned stays with a forest for their type and with a pooled one."""
+    """Test whether urgent, observation and planned stays are better served by forests of their own.
+
+    Each such stay gets two predictions: ``type_hours`` from its own type's forest, and ``pooled_hours`` from
+    one trained on all three.
+    """
     features, examples = steps.base_examples(spark, data_dir)
     types = {name: [name] for name in ADMISSION_TYPE_GROUPS} | {"pooled": list(ADMISSION_TYPE_GROUPS)}
     subsets = {name: examples.where(is_among("admission_type", members)) for name, members in types.items()}
@@ -91,9 +107,10 @@ def forests_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reduce_features_until_stable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repeat the one percent importance cut and refit until all remaining features pass, or none does.
+    """Shrink the base forest's features to a set in which every one matters.
 
-    The last forest is saved as a serving model. Each pass but the last drops a feature, so the loop ends.
+    Dropping features shifts importance among the rest, so the one percent cut is repeated until it drops
+    none, or all. Returns the importances of every pass, and saves the last forest as a serving model.
     """
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
     features, history = data.features(BASE), []

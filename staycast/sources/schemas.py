@@ -12,7 +12,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, INTEGER, TIME = StringType(), IntegerType(), TimestampNTZType()
+TEXT = StringType()
+INTEGER = IntegerType()
+TIME = TimestampNTZType()
 
 
 @dataclass(frozen=True)

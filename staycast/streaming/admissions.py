@@ -15,7 +15,7 @@ from staycast.sources.records import read_stay_records, read_table, stream_table
 from staycast.sources.schemas import ADMISSION, SERVICE
 from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
-from staycast.streaming.sinks import upsert_stream
+from staycast.streaming.sinks import revise_stream
 
 _LINKED_STAYS = """admission_id string, patient_id string, admission_time timestamp_ntz,
     discharge_time timestamp_ntz, previous_admission_id string, gap_hours double, readmission_status int"""
@@ -25,17 +25,18 @@ _PREDICTIONS = "admission_id string, patient_id string, duration_hours decimal(1
 def stream_readmissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Flag readmissions as stays arrive. A stay that comes late corrects the one that follows it.
+    """Maintain ``readmission_gaps`` while admissions come in, in any order.
 
-    The stored table is the only state, so no patient's history has to fit into one task.
+    A stay that comes late takes its place and corrects the one that follows it. The stored table is the only
+    state, so no patient's history has to fit into one task.
     """
-    linked = upsert_stream(
+    linked = revise_stream(
         stream_table(spark, data_dir, ADMISSION, files_per_batch).select(*TIMELINE_COLUMNS),
         TableStore(spark, output_dir),
         "readmissions",
         ["admission_id"],
-        revise=partial(_revise_links, read_table(spark, data_dir, SERVICE)),
-        schema=_LINKED_STAYS,
+        _LINKED_STAYS,
+        partial(_revise_links, read_table(spark, data_dir, SERVICE)),
     )
     return linked.select(*GAP_COLUMNS)
 
@@ -43,9 +44,10 @@ def stream_readmissions(
 def stream_score_admissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Predict each arriving complete stay with the saved serving model, which the first run trains.
+    """Score each complete stay once, when its admission record comes in.
 
-    Each batch builds the features of its own patients only, from the other tables as they are by then.
+    The first run trains and saves the serving model, and later runs keep it. Each batch builds the features
+    of its own patients only, from the other tables as they are by then.
     """
     store = TableStore(spark, output_dir)
     if not store.has(steps.STAY_MODEL):
@@ -58,7 +60,7 @@ def stream_score_admissions(
         return scorer.score(clean_cohorts(records, None, [BASE]).join(arrivals, "admission_id", "left_semi"))
 
     admission = stream_table(spark, data_dir, ADMISSION, files_per_batch).select("admission_id", "patient_id")
-    return upsert_stream(admission, store, "admission_predictions", ["admission_id"], score, _PREDICTIONS)
+    return revise_stream(admission, store, "admission_predictions", ["admission_id"], _PREDICTIONS, score)
 
 
 def _revise_links(service: DataFrame, admission: DataFrame, known: DataFrame) -> DataFrame:

@@ -19,7 +19,11 @@ from staycast.streaming.sinks import append_stream, upsert_stream
 def stream_load_medication_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append delivered medication lines to a typed table, and invalid ones to ``rejected_lines``."""
+    """Load delivered medication lines continuously.
+
+    Valid lines are appended to a typed ``emar`` table and the others to ``rejected_lines``, by the same rules
+    as in a batch load. Each line ends up in one of them once.
+    """
     store = TableStore(spark, output_dir)
     lines = stream_table(spark, data_dir, IMPORT_LINE, files_per_batch)
     checked = check_lines(lines.where(f"target_table = '{EMAR.name}'"))
@@ -31,7 +35,11 @@ def stream_load_medication_lines(
 def stream_medication_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each stay's medication counts and timing totals current."""
+    """Maintain the medication features of stays that are still under way.
+
+    One row per stay, with its counts, its two total times and its latest event. A batch rewrites only the
+    stays that it touches.
+    """
     totals = events.medication_totals(stream_table(spark, data_dir, EMAR, files_per_batch))
     in_hours = totals.drop("medication_delays_seconds", "medication_duration_seconds")
     return upsert_stream(in_hours, TableStore(spark, output_dir), "medication_totals", ["admission_id"])
@@ -40,7 +48,11 @@ def stream_medication_totals(
 def stream_daily_medication_delays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Monitor medication delays and recording errors per day, correcting days that receive late rows."""
+    """Watch for days on which doses run late or are recorded wrongly.
+
+    One row per day of charting, with its events, those given, delayed or stored early, and the mean delay. A
+    late event corrects its own day.
+    """
     measures = exprs(
         "count(*) AS events",
         "count_if(given) AS given_events",

@@ -11,7 +11,7 @@ from staycast.sources.records import read_table, stream_table
 from staycast.sources.schemas import ADMISSION, VITAL
 from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
-from staycast.streaming.sinks import upsert_stream
+from staycast.streaming.sinks import revise_stream, upsert_stream
 
 _STAY_PRESSURES = """admission_id string, readings long, chartdate timestamp_ntz,
     sbp double, dbp double, map double"""
@@ -20,7 +20,11 @@ _STAY_PRESSURES = """admission_id string, readings long, chartdate timestamp_ntz
 def stream_vitals_panels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Assemble BMI, weight and height readings that arrive separately into complete panels."""
+    """Publish a body panel as soon as its BMI, weight and height have all come in.
+
+    The three may arrive in different batches. Further readings for the same patient and time revise the
+    panel.
+    """
     panels = readings.pivot_vitals(stream_table(spark, data_dir, VITAL, files_per_batch))
     return upsert_stream(panels, TableStore(spark, output_dir), "vitals_panels", readings.PANEL_KEY)
 
@@ -28,14 +32,18 @@ def stream_vitals_panels(
 def stream_stay_blood_pressure(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Attach arriving pressure readings to stays, keeping each stay's count and earliest pressures."""
-    return upsert_stream(
+    """Maintain each stay's first blood pressure, the one that the models use.
+
+    One row per stay with a reading in its time band, with the number of such readings and the pressures at
+    the earliest time. An earlier reading that comes late replaces them.
+    """
+    return revise_stream(
         stream_table(spark, data_dir, VITAL, files_per_batch),
         TableStore(spark, output_dir),
         "stay_blood_pressure",
         ["admission_id"],
-        revise=partial(_revise_pressures, read_table(spark, data_dir, ADMISSION)),
-        schema=_STAY_PRESSURES,
+        _STAY_PRESSURES,
+        partial(_revise_pressures, read_table(spark, data_dir, ADMISSION)),
     )
 
 

@@ -24,7 +24,10 @@ class KeyedTable:
     def __init__(
         self, store: TableStore, keys: Sequence[str], schema: StructType, snapshot_every: int = SNAPSHOT_EVERY
     ):
-        self._store, self._keys, self._schema, self._snapshot_every = store, keys, schema, snapshot_every
+        self._store = store
+        self._keys = keys
+        self._schema = schema
+        self._snapshot_every = snapshot_every
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows. A batch that is replayed replaces its earlier attempt."""
@@ -63,24 +66,29 @@ def append_stream(rows: DataFrame, store: TableStore, name: str) -> DataFrame:
     return store.spark.read.schema(rows.schema).parquet(path)
 
 
-def upsert_stream(
+def upsert_stream(rows: DataFrame, store: TableStore, name: str, keys: Sequence[str]) -> DataFrame:
+    """Upsert what the stream has available into the keyed table ``name``, and return that table."""
+    return revise_stream(rows, store, name, keys, rows.schema, lambda batch, _known: batch)
+
+
+def revise_stream(
     rows: DataFrame,
     store: TableStore,
     name: str,
     keys: Sequence[str],
-    revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    schema: str | None = None,
+    schema: StructType | str,
+    revise: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Apply what the stream has available to the keyed table ``name``, and return that table.
+    """Like ``upsert_stream``, where the rows to upsert depend on what the table already holds.
 
-    By default the stream's rows are the changes. Otherwise ``revise`` derives the changes, with the given
-    ``schema``, from a batch and the table as it was before that batch, so a replay gives the same ones.
+    ``revise`` derives them from a batch and the table as it was before that batch, so a replay gives the
+    same ones.
     """
     batches = TableStore(store.spark, store.root.child(name).path)
-    table = KeyedTable(batches, keys, StructType.fromDDL(schema) if schema else rows.schema)
+    table = KeyedTable(batches, keys, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(revise(batch, table.read(before=batch_id)) if revise else batch, batch_id)
+        table.upsert(revise(batch, table.read(before=batch_id)), batch_id)
 
     _drain(rows.writeStream.outputMode("update").foreachBatch(apply_batch), store, name)
     return table.read()

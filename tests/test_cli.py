@@ -7,17 +7,16 @@ from staycast.jobs import JOBS
 from staycast.sources.store import TableStore
 
 
-def test_a_job_runs_with_its_own_options_and_stores_its_result(spark, awkward_dir, tmp_path, capsys):
-    main(["preview_cohort", awkward_dir, "--rows", "3", "--output-dir", str(tmp_path)])
-    assert TableStore(spark, str(tmp_path)).read("preview_cohort_result").count() == 3
+def test_a_job_runs_with_its_own_options_and_writes_its_result(spark, awkward_dir, tmp_path, capsys):
+    main(["preview_cohort", awkward_dir, "--rows", "3", "--result", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 3
     assert "row_no" in capsys.readouterr().out
 
 
 def test_a_job_stores_its_tables_in_the_output_folder(spark, awkward_dir, tmp_path):
-    main(["reading_value_audit", awkward_dir, "--output-dir", str(tmp_path)])
-    store = TableStore(spark, str(tmp_path))
-    unreadable = store.read("reading_value_audit_result").agg({"unreadable_values": "sum"}).first()[0]
-    assert store.read("unreadable_readings").count() == unreadable > 0
+    main(["reading_value_audit", awkward_dir, "--output-dir", str(tmp_path), "--result", str(tmp_path / "result")])
+    unreadable = spark.read.parquet(str(tmp_path / "result")).agg({"unreadable_values": "sum"}).first()[0]
+    assert TableStore(spark, str(tmp_path)).read("unreadable_readings").count() == unreadable > 0
 
 
 @pytest.mark.parametrize("arguments", [["score_stays", "in"], ["backfill_medication_counts", "in"], ["nonsense", "in"]])

@@ -15,7 +15,7 @@ from staycast.models.search import GRID, SEARCHED
 from staycast.operators.cohorts import COHORTS
 from staycast.plans import study
 from staycast.sources.store import TableStore
-from tests.support import assert_same_rows, grouped, labels, only, rmse, run_jobs, run_sql, versions
+from tests.support import assert_same_rows, grouped, labels, only, rmse, rows_of, run_jobs, run_sql, versions
 
 STUDY_JOBS = {name: job for name, job in JOBS.items() if job.__module__ == study.__name__}
 STORING_JOBS = ("length_of_stay_study", "train_cohort_forests", "reduce_and_refit")
@@ -142,6 +142,16 @@ def test_the_study_resumes_without_repeating_finished_stages(spark, sample_dir,
     assert versions(folder) == finished | unfinished
 
 
+def test_another_sample_share_refits_but_keeps_the_cohorts(spark, sample_dir, results, output):
+    folder = output / "length_of_stay_study"
+    before = versions(folder)
+    sampled = rows_of(study.length_of_stay_study(spark, sample_dir, str(folder), sample_share=0.3))
+    rewritten = {name for name, count in versions(folder).items() if count > before[name]}
+    assert rewritten == {"search_results", "forests", "predictions", "feature_importances", "metrics"}
+    assert len(sampled) == len(results["length_of_stay_study"])
+    assert all(row["rmse"] < row["baseline_rmse"] for row in sampled)
+
+
 def test_a_hospital_without_stays_has_nothing_to_report(spark, empty_dir):
     results = run_jobs(spark, {name: partial(job, spark, empty_dir) for name, job in STUDY_JOBS.items()})
     listings = {"tune_forest_grid", "feature_importances", "top_features"}
