@@ -49,12 +49,9 @@ class Bundles:
         if copies > task_rows and sum(rows.values()) < tasks * task_rows:
             examples = examples.repartition(tasks, "id")
 
-        def by_model(values: Mapping[str, int]) -> str:
-            return case(((f"model = {literal(model)}", value) for model, value in values.items()), otherwise=1)
-
-        trees = by_model({model: spec.params.trees for model, spec in self.specs.items()})
-        seed = by_model({model: spec.params.seed for model, spec in self.specs.items()})
-        size = by_model(self.sizes)
+        trees = _by_model({model: spec.params.trees for model, spec in self.specs.items()})
+        seed = _by_model({model: spec.params.seed for model, spec in self.specs.items()})
+        size = _by_model(self.sizes)
         return (
             examples.where(is_among("model", self.sizes))
             .selectExpr("*", f"xxhash64(bigint({seed}), id) AS row_seed", "1L AS node")
@@ -62,6 +59,10 @@ class Bundles:
             .selectExpr("*", f"least(bundle + {size}, {trees}) - 1 AS last_tree")
         )
 
+    def regroup(self, branches: DataFrame) -> DataFrame:
+        """Assign whole trees that were grown in other bundles to these."""
+        return derive_columns(branches, bundle=f"tree - tree % {_by_model(self.sizes)}")
+
     def spread(self, df: DataFrame, rows: RowCounts, task_rows: int, shard: str = "0") -> DataFrame:
         """Shuffle dealt rows or branches so that each (bundle, node, shard) lies in one ``task``.
 
@@ -95,3 +96,7 @@ class Bundles:
             if share < 1
         )
         return case(partial_samples, otherwise=bootstrap_draws("row_seed", tree))
+
+
+def _by_model(values: Mapping[str, int]) -> str:
+    return case(((f"model = {literal(model)}", value) for model, value in values.items()), otherwise=1)

@@ -66,7 +66,8 @@ class Forests:
         spark = examples.sparkSession
         rows = _rows_per_model(examples, specs)
         task_rows = FOREST_TASK_ROWS.of(spark)
-        bundles = Bundles.plan(specs, rows, task_rows, spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        bundles = Bundles.plan(specs, rows, task_rows, cores)
         targets = examples.selectExpr("model", "id", "features", f"rint(label * {_UNITS}) AS target")
         dealt = bundles.with_weight(bundles.deal(trunks.with_bins(targets), rows, task_rows))
 
@@ -83,6 +84,10 @@ class Forests:
             .groupBy("task", *NODE_KEY)
             .applyInArrow(lambda group: branches.grow_group(group, growth), _BRANCH_SCHEMA)
         )
+        if large and not trunk:
+            # Every sample fitted a task, so these trees can share their copies of the rows when they vote.
+            bundles = Bundles.plan(specs, rows | dict.fromkeys(large, task_rows), task_rows, cores)
+            grown = bundles.regroup(grown)
         return cls(bundles, trunk, checkpoint(reduce(DataFrame.union, map(trunks.as_leaves, leaves), grown)))
 
     def predict(self, examples: DataFrame) -> DataFrame:

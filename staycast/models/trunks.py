@@ -57,7 +57,8 @@ def grow_trunks(drawn: DataFrame, specs: Mapping[str, ForestSpec], task_rows: in
         if node_count > _LARGE_LEVEL:
             drawn = stage(drawn)
 
-        cells = drawn.selectExpr("*", "explode(bins) AS (feature, edge)")
+        # A plain explode would imply a filter for empty maps, for which the bins are computed twice more.
+        cells = drawn.selectExpr("*", "explode_outer(bins) AS (feature, edge)").where("feature IS NOT NULL")
         bins = cells.groupBy(*NODE_KEY, "feature", "edge").agg(*sums)
         splittable = crowded.join(settings, "model").where(f"max_depth > {len(levels)} AND rows >= min_split")
         decided = crowded.join(_best_cuts(bins, splittable), NODE_KEY, "left")

@@ -112,12 +112,17 @@ def test_every_node_takes_the_best_cut_within_the_limits(whole, draws):
 
 
 def test_distributed_histograms_find_the_best_cuts_too(divided, draws):
-    roots = divided.trunk[0].collect()
-    assert len(divided.trunk) > 1 and len(roots) == PARAMS.trees
-    for root in roots[:4]:
-        drawn = draws[root.bundle]
-        assert root.gain / 1e12 == pytest.approx(best_gain(np.flatnonzero(drawn), drawn))
-        assert root.gain / 1e12 == pytest.approx(gain_of(np.flatnonzero(drawn), drawn, root.feature, root.threshold))
+    assert len(divided.trunk) > 1
+    reaching = {(tree, 1): np.flatnonzero(drawn) for tree, drawn in enumerate(draws)}
+    for level in divided.trunk:
+        for node in level.where("bundle < 4").collect():
+            rows, drawn = reaching[node.bundle, node.node], draws[node.bundle]
+            assert node.rows == len(rows)
+            assert node.gain / 1e12 == pytest.approx(best_gain(rows, drawn))
+            assert node.gain / 1e12 == pytest.approx(gain_of(rows, drawn, node.feature, node.threshold))
+            is_left = X[rows, node.feature] <= node.threshold
+            reaching[node.bundle, 2 * node.node] = rows[is_left]
+            reaching[node.bundle, 2 * node.node + 1] = rows[~is_left]
 
 
 def test_no_task_gets_more_than_its_limit_and_no_row_is_lost(divided, draws):
@@ -185,11 +190,15 @@ def test_offering_few_features_varies_the_first_cut(spark, whole):
     assert len(first_cuts[1] - {LEAF}) == len(first_cuts[1]) > 2
 
 
-def test_smaller_samples_spare_the_trunk(divided):
-    sampled = fit(divided.branches.sparkSession, replace(PARAMS, sample_share=0.1))
+def test_small_samples_of_a_large_table_need_no_trunk(spark, divided):
+    params = replace(PARAMS, trees=40, sample_share=0.1)
+    sampled = fit(divided.branches.sparkSession, params)
     assert not sampled.trunk
-    assert np.mean([rows[0] for rows in column(sampled.branches, "rows")]) == pytest.approx(38, abs=6)
-    assert np.sqrt(np.mean((predicted(sampled, "prediction") - Y)[TRAINING_ROWS:] ** 2)) < 0.5 * Y.std()
+    assert np.mean([rows[0] for rows in column(sampled.branches, "rows")]) == pytest.approx(38, abs=4)
+
+    predictions = predicted(sampled, "prediction", "oob_trees")
+    assert predictions.tolist() == predicted(fit(spark, params), "prediction", "oob_trees").tolist()
+    assert np.sqrt(np.mean((predictions[0] - Y)[TRAINING_ROWS:] ** 2)) < 0.5 * Y.std()
 
 
 @pytest.mark.parametrize("task_rows", [1_000, 20])
