@@ -8,7 +8,7 @@ from staycast.operators import cohorts, events, refresh
 from staycast.operators.cohorts import BASE, COHORTS, LABEL
 from staycast.operators.delivery import Delivery
 from staycast.session import run_together
-from staycast.sources.records import STAY_TABLES, read_stay_records, read_table
+from staycast.sources.records import STAY_TABLES, input_fingerprint, read_stay_records, read_table
 from staycast.sources.schemas import ADMISSION, DRG_CODE, EMAR, IMPORT_LINE
 from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
@@ -52,8 +52,12 @@ def refresh_base_cohort(spark: SparkSession, data_dir: str, output_dir: str | No
     The raw tables stay as they are. ``applied_lines`` keeps the valid lines of all deliveries so far, so a
     line that comes again is ignored. It is written last: a run that stops earlier is simply redone, with the
     same result, because touched patients are rebuilt rather than adjusted.
+
+    New raw tables may or may not contain those lines, so they need a new output folder.
     """
-    store = TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir, input_fingerprint(spark, data_dir, STAY_TABLES))
+    if store.is_outdated(APPLIED_LINES):
+        raise ValueError(f"the deliveries in {output_dir} were applied to other raw tables")
     raw = read_stay_records(spark, data_dir)
     inputs = {
         "cohort": partial(store.ensure, BASE.table_name, partial(cohorts.base_cohort, raw)),

@@ -52,6 +52,10 @@ class TableStore:
         version = self._current(name)
         return version is not None and (not self._source_marker or version.holds(self._source_marker))
 
+    def is_outdated(self, name: str) -> bool:
+        """Whether the table is finished, but was built from another source."""
+        return self._current(name) is not None and not self.has(name)
+
     def location(self, name: str) -> str:
         """The folder of the table's current version."""
         version = self._current(name)

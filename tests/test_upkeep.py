@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +11,11 @@ from staycast.operators.cohorts import BASE, VITALS
 from staycast.operators.events import MEDICATION_COUNTS
 from staycast.plans import loading, steps, upkeep
 from staycast.settings import BROADCAST_STAYS
-from staycast.sources.schemas import INTEGER, RAW_TABLES, TEXT, TIME
+from staycast.sources.schemas import IMPORT_LINE, INTEGER, RAW_TABLES, TEXT, TIME
 from staycast.sources.store import TableStore
 from tests.support import (
     Stopped,
+    arrow_table,
     assert_same_rows,
     grouped,
     rows_of,
@@ -100,14 +102,18 @@ class TestRefresh:
     def test_deliveries_add_up_across_a_stop(self, spark, awkward_tables, refreshed_rows, tmp_path, table):
         session, output_dir = session_with(spark, {BROADCAST_STAYS.setting: 0}), str(tmp_path / "output")
         lines = awkward_tables["import_line"]
-        first, second = (
-            write_input(tmp_path / name, awkward_tables | {"import_line": part})
-            for name, part in {"first": lines[:40], "second": lines[30:]}.items()
-        )
-        upkeep.refresh_base_cohort(session, first, output_dir)
+        data_dir = write_input(tmp_path, awkward_tables | {"import_line": lines[:40]})
+        upkeep.refresh_base_cohort(session, data_dir, output_dir)
+
+        pq.write_table(arrow_table(IMPORT_LINE, lines[30:]), tmp_path / "import_line.parquet")
         with stop_before_finishing(table), pytest.raises(Stopped):
-            upkeep.refresh_base_cohort(session, second, output_dir)
-        assert_same_rows(upkeep.refresh_base_cohort(session, second, output_dir), refreshed_rows)
+            upkeep.refresh_base_cohort(session, data_dir, output_dir)
+        assert_same_rows(upkeep.refresh_base_cohort(session, data_dir, output_dir), refreshed_rows)
+
+    def test_deliveries_are_not_carried_over_to_other_raw_tables(self, spark, empty_dir, awkward_dir, tmp_path):
+        assert upkeep.refresh_base_cohort(spark, empty_dir, str(tmp_path)).isEmpty()
+        with pytest.raises(ValueError, match="other raw tables"):
+            upkeep.refresh_base_cohort(spark, awkward_dir, str(tmp_path))
 
     def test_moving_a_stay_corrects_both_patients(self, spark, tmp_path):
         owners = {"moved": ("p", 1), "left": ("p", 5), "joined": ("q", 5)}
