@@ -31,7 +31,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.expr("array_size(fields) IS DISTINCT FROM array_size(layout.names)"), "bad_shape")
         .when(has_bad_value, "bad_value")
         .when(F.expr(f"array_contains({overflows}, true)"), "too_wide")
-        .when(F.expr("fields[layout.key] = ''"), "null_key")
+        .when(F.expr("get(fields, layout.key) = ''"), "null_key")
         .otherwise("loaded")
     )
     return _with_fields(lines).withColumn("verdict", verdict).drop("layout")

@@ -79,7 +79,7 @@ def with_intervals(scored: DataFrame, unseen: DataFrame, coverage: float) -> Dat
         raise ValueError(f"coverage must lie between 0 and 1, not {coverage}")
     levels = f"array({(1 - coverage) / 2}D, {(1 + coverage) / 2}D)"
     ratios = unseen.selectExpr(f"percentile_approx(try_divide(label, prediction), {levels})").scalar()
-    bounds = {"low": "prediction * _ratios[0]", "high": "prediction * _ratios[1]"}
+    bounds = {"low": "prediction * get(_ratios, 0)", "high": "prediction * get(_ratios, 1)"}
     return derive_columns(scored.withColumn("_ratios", ratios), **bounds).drop("_ratios")
 
 

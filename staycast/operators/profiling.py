@@ -93,7 +93,7 @@ def approx_quantiles(
     """Per group: its number of rows, and a sketch's estimate of each percentile as ``p<percent>_<value>``."""
     levels = ", ".join(f"{percent / 100}D" for percent in percents)
     sketch = f"percentile_approx({value}, array({levels}), {_QUANTILE_ACCURACY})"
-    estimates = (f"{sketch}[{place}] AS p{percent:02d}_{value}" for place, percent in enumerate(percents))
+    estimates = (f"get({sketch}, {place}) AS p{percent:02d}_{value}" for place, percent in enumerate(percents))
     return df.groupBy(by).agg(*exprs(f"count(*) AS {count_as}", *estimates))
 
 

@@ -29,8 +29,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def cluster_like(spark) -> SparkSession:
-    """A session that treats small tables as it would huge ones: nothing is broadcast, and keys are hot."""
-    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS.setting: 60})
+    """A session that treats small tables as it would huge ones: no broadcasts, hot keys, spilling windows."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        HOT_KEY_ROWS.setting: 60,
+        "spark.sql.windowExec.buffer.in.memory.threshold": 20,
+    }
+    return session_with(spark, settings)
 
 
 @pytest.fixture(scope="session")

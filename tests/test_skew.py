@@ -26,13 +26,13 @@ def scanned_by_hand(rows: list[dict]) -> list[dict]:
 
 @pytest.mark.parametrize("hot", [[], ["a"], ["a", "b", "c", "absent"]])
 @pytest.mark.parametrize("filled_share", [0.01, 0.7])
-def test_a_scan_does_not_depend_on_which_keys_are_hot(spark, hot, filled_share):
+def test_a_scan_does_not_depend_on_which_keys_are_hot(cluster_like, hot, filled_share):
     draw = random.Random(3)
     rows = [
         (draw.choice("aaabbcd"), place, draw.randint(-5, 5) if draw.random() < filled_share else None)
         for place in draw.sample(range(600), 600)
     ]
-    table = small_table(spark, rows, "key string, place int, value int")
+    table = small_table(cluster_like, rows, "key string, place int, value int")
     assert_same_rows(skew.scan(table, ["key"], ["place"], LOOKS, hot), scanned_by_hand(rows_of(table)))
 
 
