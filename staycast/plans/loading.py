@@ -1,12 +1,15 @@
 """Getting source files and later deliveries into typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import profiling
 from staycast.operators.delivery import Delivery, infer_types, upsert_rows
+from staycast.session import run_together
 from staycast.sources.csv_files import read_typed
 from staycast.sources.records import read_table
-from staycast.sources.schemas import ADMISSION, IMPORT_LINE, RAW_TABLES
+from staycast.sources.schemas import ADMISSION, IMPORT_LINE, RAW_TABLES, Table
 from staycast.sources.store import TableStore
 
 
@@ -18,15 +21,16 @@ def load_raw_tables(
     Returns control totals per stored column, to check against the sending system. A record that does not fit
     its declared types fails the job; repeated and over-wide rows are kept.
 
-    Fields may hold line breaks, so no file can be divided among tasks: a large source should be a folder of
-    files.
+    A file with line breaks inside its fields cannot be divided among tasks, so a large source of that kind
+    should be a folder of files.
     """
-    sources = {
-        table.name: read_typed(spark, f"{data_dir}/{table.name}.csv", table, line_end).selectExpr(*table.used_columns)
-        for table in RAW_TABLES
-    }
-    stored = TableStore(spark, output_dir).write_all(sources)
-    totals = {name: profiling.text_totals(rows) for name, rows in stored.items()}
+    store = TableStore(spark, output_dir)
+
+    def load(table: Table) -> DataFrame:
+        rows = read_typed(spark, f"{data_dir}/{table.name}.csv", table, line_end)
+        return profiling.text_totals(store.write(table.name, rows.selectExpr(*table.used_columns)))
+
+    totals = run_together(spark, {table.name: partial(load, table) for table in RAW_TABLES})
     return profiling.combine_reports("table_name", totals)
 
 

@@ -25,6 +25,9 @@ FOREST_TASK_ROWS = Limit("spark.staycast.forestTaskRows", 500_000)
 # Up to this many stay ids, about 60 MB in memory, are sent to every executor to thin out event scans.
 BROADCAST_STAYS = Limit("spark.staycast.broadcastStays", 1_000_000)
 
+# A CSV file of more bytes than this is divided among tasks, if none of its records spans several lines.
+WHOLE_CSV_BYTES = Limit("spark.staycast.wholeCsvBytes", 256 * 2**20)
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the cluster is set up to divide a large step into."""

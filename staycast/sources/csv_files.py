@@ -4,11 +4,12 @@ Text survives exactly, with its white space, quotes, backslashes and line breaks
 lost: it reads back as null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from staycast.settings import WHOLE_CSV_BYTES
 from staycast.sources.schemas import Table
 
-# A file whose fields may hold line breaks is read by a single task, so files are kept moderate.
+# A file whose fields hold line breaks is read by a single task, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -31,10 +32,22 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_typed(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:
     """Read under the table's declared schema. A wrong header or a record that does not fit is an error."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, columnPruning=False)
+    reader = _reader(spark, path, line_end).option("columnPruning", False)
     return reader.csv(path, schema=table.schema, enforceSchema=False, mode="FAILFAST")
 
 
 def read_inferred(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Read with the types that all of each column's values allow. This costs an extra pass."""
-    return spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end).csv(path, inferSchema=True)
+    return _reader(spark, path, line_end).csv(path, inferSchema=True)
+
+
+def _reader(spark: SparkSession, path: str, line_end: str) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=not _should_divide(spark, path, line_end))
+
+
+def _should_divide(spark: SparkSession, path: str, line_end: str) -> bool:
+    """Whether some file is large, and no line ends inside quotes, so that any line can begin a task."""
+    if spark.read.format("binaryFile").load(path).where(f"length > {WHOLE_CSV_BYTES.of(spark)}").isEmpty():
+        return False
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
+    return spark.read.text(path, lineSep=line_end).where(f"({quotes}) % 2 = 1").isEmpty()

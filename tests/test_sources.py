@@ -6,15 +6,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from staycast.plans.loading import load_raw_tables
+from staycast.settings import WHOLE_CSV_BYTES
 from staycast.sources import scratch
 from staycast.sources.csv_files import read_inferred, read_typed, write_csv
 from staycast.sources.records import SchemaMismatch, input_fingerprint, read_table, verify_schemas
 from staycast.sources.schemas import PATIENT, RAW_TABLES
 from staycast.sources.small import collect_bounded
 from staycast.sources.store import TableStore
-from tests.support import assert_same_rows, column, rows_of, write_input
+from tests.support import assert_same_rows, column, rows_of, session_with, write_input
 
 PATIENT_HEADER = ",".join(PATIENT.columns)
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "20k"}
 
 
 class TestTableStore:
@@ -51,15 +53,26 @@ class TestTableStore:
 
 
 class TestCsv:
-    def test_loading_loses_only_empty_text_and_unused_columns(self, spark, awkward_dir, tmp_path):
+    @pytest.mark.parametrize("whole_bytes", [WHOLE_CSV_BYTES.default, 100])
+    def test_loading_loses_only_empty_text_and_unused_columns(self, spark, awkward_dir, tmp_path, whole_bytes):
+        session = session_with(spark, {WHOLE_CSV_BYTES.setting: whole_bytes, **SMALL_TASKS})
         for table in RAW_TABLES:
             write_csv(read_table(spark, awkward_dir, table), str(tmp_path / f"{table.name}.csv"))
-        load_raw_tables(spark, str(tmp_path), str(tmp_path / "loaded"))
+        load_raw_tables(session, str(tmp_path), str(tmp_path / "loaded"))
         for table in RAW_TABLES:
             originals = rows_of(read_table(spark, awkward_dir, table).select(*table.used_columns))
             expected = [{name: None if value == "" else value for name, value in row.items()} for row in originals]
             assert_same_rows(TableStore(spark, str(tmp_path / "loaded")).read(table.name), expected)
 
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    def test_a_large_file_of_single_lines_is_divided(self, spark, tmp_path, line_end):
+        session = session_with(spark, {WHOLE_CSV_BYTES.setting: 100, **SMALL_TASKS})
+        lines = [PATIENT_HEADER, *(f'{number},F,50,"a ""b"",\rc",, d ' for number in range(3_000))]
+        (tmp_path / "patient.csv").write_bytes(line_end.join(lines).encode())
+        patients = read_typed(session, str(tmp_path / "patient.csv"), PATIENT, line_end)
+        assert patients.collect() == [(str(number), "F", 50, 'a "b",\rc', None, " d ") for number in range(3_000)]
+        assert patients.rdd.getNumPartitions() > 1
+
     # Deliberately broken files, made up for the test.
     @pytest.mark.parametrize(
         "content",
