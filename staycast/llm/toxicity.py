@@ -29,7 +29,8 @@ STEPS = 400
 # The G statistic that chance exceeds once in 10,000 tests.
 _MIN_EVIDENCE = 15.1
 
-_LEARNING_RATE = 0.3
+_LEARNING_RATE = 0.15
+_PURITY_POWER = 8
 _MOMENT_DECAYS = (0.9, 0.99)
 
 
@@ -89,7 +90,7 @@ def fit_toxicity_model(
 
 
 def _telling_subwords(sample: DataFrame, clean: int, toxic: int, most: int) -> pa.Table:
-    """The subwords whose presence says most about the label, with ``purity``: 1 if they occur under one label only."""
+    """The subwords whose presence says most about the label, with a ``purity`` near 1 if only one has them."""
     texts = {"clean": int(clean), "toxic": int(toxic)}
     counts = sample.mapInArrow(_count_subwords, "subword long, clean long, toxic long").groupBy("subword")
     counts = counts.agg(*(F.sum(label).alias(label) for label in texts))
@@ -133,7 +134,7 @@ def _train(bags: Bags, labels: np.ndarray, purity: np.ndarray, seed: int) -> lis
     weights = np.random.default_rng(seed).standard_normal((DIMENSIONS, 2))
     bias = np.log(targets.sum(axis=0) + [1, 1e-3])
     parameters = [embeddings, weights, bias]
-    paces = [purity[:, None] ** 16, 1.0, 0.1]
+    paces = [purity[:, None] ** _PURITY_POWER, 1.0, 0.1]
     moments = [np.zeros((2, *values.shape)) for values in parameters]
     fast, slow = _MOMENT_DECAYS
     for step in range(1, STEPS + 1):
