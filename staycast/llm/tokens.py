@@ -1,33 +1,35 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+import os
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, filterfalse, pairwise
-from pathlib import Path
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from staycast.llm.texts import portions, utf8
+from staycast.llm.texts import utf8
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-# Unicode's white space. A byte-level tokenizer never joins it to a preceding character of any other kind.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-_WORD_END = re.compile(f"[^{_SPACE}](?=[{_SPACE}])")
+# Per byte: whether it is an ASCII blank, and whether it surely begins neither white space nor a special token. The lead
+# bytes 0xC2 and 0xE1 to 0xE3 begin all of Unicode's other spaces, and "<", 0x3C, begins the special tokens.
+_IS_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_IS_SOLID = np.isin(np.arange(256), [*range(0x21, 0x3C), *range(0x3D, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-# A task remembers the ids of this many words, in about 80 MB, and then starts afresh.
-_REMEMBERED_WORDS = 600_000
+# Repeated words are found among about this many bytes of text, and at most this many words, at a time.
+_PORTION_BYTES = 2**23
+_PORTION_WORDS = 2**21
 
-_PORTION_CHARACTERS = 2**18
 _WORDS_PER_CALL = 256
 
 
@@ -39,84 +41,96 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int, end
     counts the ids before the piece, and ``ids`` holds its own as little-endian unsigned 32-bit numbers.
 
     A null or empty text is ``end_id`` alone. Every row is a document of its own, whether or not its id is null or
-    repeated. Other columns are ignored. The file is read where the job is submitted and sent along with the tasks.
+    repeated. Other columns are ignored. The file is read where the job is submitted and sent to the executors.
     """
-    cut = partial(_cut, definition=Path(tokenizer_path).read_text("utf-8"), max_tokens=max_tokens, end_id=end_id)
-    return documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
-
-
-class Encoder:
-    """Gives the same ids as a tokenizer, but asks a byte-level one about each distinct word only once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._token_bytes = _token_bytes(tokenizer) if _works_word_by_word(tokenizer) else None
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, as ``ID_TYPE``."""
-        if self._token_bytes is None:
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        if max(map(len, texts), default=0) <= _PORTION_CHARACTERS:
-            return self._from_words(texts)
-        return [b"".join(self._from_words([part])[0] for part in _parts(text)) for text in texts]
-
-    def _from_words(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = list(map(_WORD.findall, texts))
-        self._learn(list(filterfalse(self._known.__contains__, set(chain.from_iterable(words)))))
-        return [b"".join(map(self._known.__getitem__, of_text)) for of_text in words]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words in each call, and find where a word's tokens end by counting their bytes."""
-        calls = list(map(list, batched(words, _WORDS_PER_CALL)))
-        encodings = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        word_ends = np.fromiter(map(len, map(str.encode, words)), np.int64).cumsum()
-        ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right") * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(words, (packed[a:b] for a, b in pairwise([0, *ends.tolist()])), strict=True))
-
-
-def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokens spell out the text's bytes, and none reaches past the end of a word."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, token_bytes(tokenizer)))
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    cut = partial(_cut, shared=shared, max_tokens=max_tokens, end_id=end_id)
+    return texts.withColumn("text", utf8("text")).mapInArrow(cut, _PIECE_SCHEMA)
+
+
+def token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokens spell out the text and never cross into a word."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
-    return (
+    if (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(re.fullmatch("[!-~]+", token.content) and not token.lstrip and not token.rstrip for token in added)
-    )
-
+        and all(re.fullmatch("<[!-~]+", token.content) and not token.lstrip and not token.rstrip for token in added)
+    ):
+        vocabulary = tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+    return None
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    vocabulary = tokenizer.get_vocab()
-    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
+def encode(texts: pa.BinaryArray, tokenizer: Tokenizer, sizes: np.ndarray | None) -> list[np.ndarray]:
+    """The ids that the tokenizer gives each UTF-8 text. With its ``token_bytes``, it sees a repeated word only once.
 
-def _parts(text: str) -> Iterator[str]:
-    start = 0
-    while start < len(text):
-        word_end = _WORD_END.search(text, start + _PORTION_CHARACTERS)
-        end = word_end.end() if word_end else len(text)
-        yield text[start:end]
-        start = end
-
-
-def _cut(batches: Iterator[pa.RecordBatch], definition: str, max_tokens: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition)
-    ending = np.array([end_id], ID_TYPE).tobytes()
+    Such a tokenizer always starts afresh at the blank before a solid character, so texts may be cut and joined there.
+    """
+    if sizes is None:
+        return [np.array(_ids(tokenizer, text.as_py()), ID_TYPE) for text in texts]
+    data, bounds = _end_to_end(texts)
+    is_cut = _word_starts(data, bounds)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+    encoded = [pa.array([], pa.list_(pa.uint32()))]
+    for first in range(0, len(words), _PORTION_WORDS):
+        coded = words.slice(first, _PORTION_WORDS).dictionary_encode()
+        encoded.append(_encode_words(coded.dictionary, tokenizer, sizes).take(coded.indices))
+    by_word = pa.concat_arrays(encoded)
+    ids, starts = by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+    return [ids[start:end] for start, end in pairwise(starts)]
+
+
+def _encode_words(words: pa.BinaryArray, tokenizer: Tokenizer, sizes: np.ndarray) -> pa.ListArray:
+    """Encode many words as one text, and find where each one's tokens end by counting their bytes."""
+    data, bounds = _end_to_end(words)
+    joins_on = _word_starts(data, bounds)[bounds]
+    joins_on[::_WORDS_PER_CALL] = False
+    calls = (_ids(tokenizer, data[start:end].tobytes()) for start, end in pairwise(bounds[~joins_on]))
+    ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
+    return pa.ListArray.from_arrays(np.searchsorted(sizes[ids].cumsum(), bounds, "right"), ids)
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+
+def _end_to_end(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text starts and the last one ends."""
+    texts = texts.cast(pa.binary())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, texts.offset * 4)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per position and for the end: whether it has a blank that a solid character of the same text follows."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[:-2] = _IS_BLANK[data[:-1]] & _IS_SOLID[data[1:]]
+    is_start[bounds - 1] = False
+    return is_start
+
+
+def _cut(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_tokens: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    # A task has one core, and each thread of the tokenizer's own would fill a cache.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for batch in batches:
-        for first, texts in portions(batch["text"], _PORTION_CHARACTERS):
+        portion = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _PORTION_BYTES
+        for first, count in zip(*np.unique(portion, return_index=True, return_counts=True)[1:], strict=True):
             pieces = []
-            for row, encoded in enumerate(encoder.encode(texts), first):
-                ids = np.frombuffer(encoded + ending, ID_TYPE)
+            for row, encoded in enumerate(encode(batch["text"].slice(first, count), *shared.value), first):
+                ids = np.append(encoded, end_id).astype(ID_TYPE)
                 ends = range((len(ids) - 1) % max_tokens + 1, len(ids) + 1, max_tokens)
                 for number, (start, end) in enumerate(pairwise([0, *ends])):
                     pieces.append((row, number, start, end - start, ids[start:end].tobytes()))
