@@ -36,13 +36,4 @@ def duration_hours(start: str, end: str) -> Column:
 
 
 def _micros(start: str, end: str) -> str:
-    return f"({_clock(end)} - {_clock(start)})"
-
-
-def _clock(time: str) -> str:
-    """The microseconds on the wall clock since 1970.
-
-    Given a format, the conversion takes over a timestamp's own count without applying any zone. That makes
-    a scan of the medication events twice as fast as subtracting the timestamps does.
-    """
-    return f"unix_micros(to_timestamp_ltz({time}, 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+    return f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND)"
