@@ -13,9 +13,7 @@ from staycast.sources.schemas import ADMISSION, IMPORT_LINE, RAW_TABLES, Table
 from staycast.sources.store import TableStore
 
 
-def load_raw_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_end: str = "\n"
-) -> DataFrame:
+def load_raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the eight ``<table>.csv`` sources into narrow, typed tables.
 
     Returns control totals per stored column, to check against the sending system. A record that does not fit
@@ -27,7 +25,7 @@ def load_raw_tables(
     store = TableStore(spark, output_dir)
 
     def load(table: Table) -> DataFrame:
-        rows = read_typed(spark, f"{data_dir}/{table.name}.csv", table, line_end)
+        rows = read_typed(spark, f"{data_dir}/{table.name}.csv", table.schema)
         return profiling.text_totals(store.write(table.name, rows.selectExpr(*table.used_columns)))
 
     totals = run_together(spark, {table.name: partial(load, table) for table in RAW_TABLES})

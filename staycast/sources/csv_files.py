@@ -1,13 +1,13 @@
 """CSV files with headers, in the RFC 4180 dialect that databases and spreadsheets exchange.
 
 Text survives exactly, with its white space, quotes, backslashes and line breaks. Only empty text is
-lost: it reads back as null.
+lost: it reads back as null. Records may end with LF or CRLF, as long as all do as the first header does.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from staycast.settings import WHOLE_CSV_BYTES
-from staycast.sources.schemas import Table
 
 # A file whose fields hold line breaks is read by a single task, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
@@ -30,18 +30,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_typed(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:
-    """Read under the table's declared schema. A wrong header or a record that does not fit is an error."""
-    reader = _reader(spark, path, line_end).option("columnPruning", False)
-    return reader.csv(path, schema=table.schema, enforceSchema=False, mode="FAILFAST")
+def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read under a declared schema. A wrong header or a record that does not fit is an error."""
+    reader = _reader(spark, path).option("columnPruning", False)
+    return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
 
 
-def read_inferred(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read with the types that all of each column's values allow. This costs an extra pass."""
-    return _reader(spark, path, line_end).csv(path, inferSchema=True)
+    return _reader(spark, path).csv(path, inferSchema=True)
 
 
-def _reader(spark: SparkSession, path: str, line_end: str) -> DataFrameReader:
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=not _should_divide(spark, path, line_end))
 
 

@@ -69,10 +69,15 @@ class TestCsv:
         session = session_with(spark, {WHOLE_CSV_BYTES.setting: 100, **SMALL_TASKS})
         lines = [PATIENT_HEADER, *(f'{number},F,50,"a ""b"",\rc",, d ' for number in range(3_000))]
         (tmp_path / "patient.csv").write_bytes(line_end.join(lines).encode())
-        patients = read_typed(session, str(tmp_path / "patient.csv"), PATIENT, line_end)
+        patients = read_typed(session, str(tmp_path / "patient.csv"), PATIENT.schema)
         assert patients.collect() == [(str(number), "F", 50, 'a "b",\rc', None, " d ") for number in range(3_000)]
         assert patients.rdd.getNumPartitions() > 1
 
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    def test_the_line_end_is_detected_and_those_in_fields_are_kept(self, spark, tmp_path, line_end):
+        (tmp_path / "patient.csv").write_bytes(line_end.join([PATIENT_HEADER, '1,F,50,"a\r\nb\nc",,d', ""]).encode())
+        assert read_typed(spark, str(tmp_path), PATIENT.schema).collect() == [("1", "F", 50, "a\r\nb\nc", None, "d")]
+
     # Deliberately broken files, made up for the test.
     @pytest.mark.parametrize(
         "content",
@@ -82,7 +87,7 @@ class TestCsv:
     def test_a_file_that_does_not_fit_is_an_error(self, spark, tmp_path, content):
         (tmp_path / "patient.csv").write_text(content)
         with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-            read_typed(spark, str(tmp_path / "patient.csv"), PATIENT).select(*PATIENT.used_columns).collect()
+            read_typed(spark, str(tmp_path / "patient.csv"), PATIENT.schema).select(*PATIENT.used_columns).collect()
 
     def test_types_are_inferred_from_all_values(self, spark, tmp_path):
         (tmp_path / "table.csv").write_text("a,b,c\n" + "1,1,1\n" * 2_000 + "2,0.5,x\n")
