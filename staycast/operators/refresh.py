@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from staycast.operators.cohorts import base_cohort, restrict_to_stays
 from staycast.operators.delivery import apply_rows, loaded_rows
+from staycast.operators.skew import hot_keys, join_spreading
 from staycast.sources.records import STAY_EVENT_TABLES, STAY_TABLES, StayRecords
 from staycast.sources.schemas import ADMISSION, PATIENT
 from staycast.sources.scratch import stage
@@ -24,7 +25,8 @@ def with_lines(records: StayRecords, lines: DataFrame) -> StayRecords:
 
 def records_of_patients(records: StayRecords, patients: DataFrame) -> StayRecords:
     """Enough of the tables to build the base cohort rows of the distinct ``patients``, and no other stays."""
-    their_stays = records.admission.join(patients, "patient_id", "left_semi")
+    hot = hot_keys(records.admission, "patient_id")
+    their_stays = join_spreading(records.admission, patients, "patient_id", hot, spread_by="admission_id")
     return restrict_to_stays(records, stage(their_stays.selectExpr(*ADMISSION.used_columns)))
 
 

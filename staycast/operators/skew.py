@@ -27,6 +27,21 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     return facts.join(lookup, ["_key_hash", key], how).drop("_key_hash")
 
 
+def join_unless_null(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join in which the rows without a key, which match nothing, do not all go to one task."""
+    facts = facts.selectExpr("*", f"if({key} IS NULL, hash({spread_by}), 0) AS _spread")
+    return facts.join(lookup.selectExpr("*", "0 AS _spread"), [key, "_spread"], "left").drop("_spread")
+
+
+def join_spreading(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
+    """An inner join in which the rows of each ``hot`` key go to all tasks, and so does its one row of ``lookup``."""
+    if not hot:
+        return facts.join(lookup, key)
+    parts = F.when(F.col(key).isin(*hot), task_count(facts.sparkSession)).otherwise(1)
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return facts.withColumn("_part", F.pmod(F.hash(spread_by), parts)).join(copies, [key, "_part"]).drop("_part")
+
+
 def hot_keys(df: DataFrame, key: str) -> list:
     """The values of ``key`` that have more rows than the set limit and than half of an average task.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.functions.sql import case, derive_columns, exprs, literal
 from staycast.operators import cleaning, profiling
+from staycast.operators.skew import join_unless_null
 from staycast.sources.records import STAY_EVENT_TABLES, read_table, verify_schemas
 from staycast.sources.schemas import ADMISSION, PATIENT, RAW_TABLES, SERVICE, VITAL, Table
 from staycast.sources.small import small_table
@@ -82,12 +83,10 @@ def orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "admission_id", "patient_id AS owner_id", "true AS admitted"
     )
     checks = _PATIENT_CHECKS | _STAY_CHECKS
+    pairs = profiling.combine_reports("table_name", ids).groupBy("table_name", "patient_id", "admission_id").count()
+    owned = join_unless_null(pairs, owners, "admission_id", spread_by="patient_id")
     counts = (
-        profiling.combine_reports("table_name", ids)
-        .groupBy("table_name", "patient_id", "admission_id")
-        .count()
-        .join(owners, "admission_id", "left")
-        .join(_registered_patients(spark, data_dir), "patient_id", "left")
+        join_unless_null(owned, _registered_patients(spark, data_dir), "patient_id", spread_by="admission_id")
         .groupBy("table_name")
         .agg(*exprs(*(f"sum(count) FILTER (WHERE {test}) AS {name}" for name, test in checks.items())))
     )
@@ -113,15 +112,22 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     those ``remaining`` after it.
     """
     last = len(_REMOVALS)
-    fate = case(((applies, step) for step, applies in enumerate(_REMOVALS.values(), 1)), otherwise=last + 1)
+    *by_stay, by_patient = ((applies, step) for step, applies in enumerate(_REMOVALS.values(), 1))
+
+    def stays_where(condition: str) -> str:
+        return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
+
     steps = (
-        f"struct({step}, {literal(reason)}, count_if(fate = {step}), count_if(fate > {step}))"
+        f"struct({step}, {literal(reason)}, {stays_where(f'fate = {step}')}, {stays_where(f'fate > {step}')})"
         for step, reason in enumerate(_REMOVALS, 1)
     )
+    # Stays are counted per patient before the patient is looked up, so a placeholder's many stays make few rows.
     return (
         _judged_stays(spark, data_dir)
+        .groupBy(*exprs("patient_id", f"{case(by_stay)} AS fate"))
+        .count()
         .join(_registered_patients(spark, data_dir), "patient_id", "left")
-        .selectExpr(f"{fate} AS fate")
+        .selectExpr("count", f"coalesce(fate, {case([by_patient], otherwise=last + 1)}) AS fate")
         .selectExpr(f"array({', '.join(steps)}) AS steps")
         .selectExpr("inline(steps) AS (step_no, reason, removed, remaining)")
     )
