@@ -51,6 +51,13 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where("verdict NOT IN ('loaded', 'header')").selectExpr(*IMPORT_LINE.columns, "verdict")
 
 
+def reused_ids(delivered: DataFrame, valid: DataFrame, applied: DataFrame) -> DataFrame:
+    """The ``delivered`` lines that are ``valid``, but whose id is that of an ``applied`` line with other content."""
+    earlier = applied.selectExpr("line_id", "struct(target_table, fields) AS earlier")
+    clashing = valid.join(earlier, "line_id").where("struct(target_table, fields) != earlier")
+    return delivered.join(clashing, "line_id", "left_semi").selectExpr(*IMPORT_LINE.columns, "'reused_id' AS verdict")
+
+
 def latest_per_key(rows: DataFrame, table: Table) -> DataFrame:
     """Of loaded rows with the same primary key, the last delivered. Tables without a key keep all rows."""
     if not table.key:

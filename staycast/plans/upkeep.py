@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staycast.operators import cohorts, events, refresh
 from staycast.operators.cohorts import BASE, COHORTS, LABEL
-from staycast.operators.delivery import Delivery
+from staycast.operators.delivery import Delivery, reused_ids
 from staycast.session import run_together
 from staycast.sources.records import STAY_TABLES, input_fingerprint, read_stay_records, read_table
 from staycast.sources.schemas import ADMISSION, DRG_CODE, EMAR, IMPORT_LINE
@@ -14,6 +14,7 @@ from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
 
 APPLIED_LINES = "applied_lines"
+REJECTED_LINES = "rejected_lines"
 
 
 def backfill_medication_counts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -53,25 +54,33 @@ def refresh_base_cohort(spark: SparkSession, data_dir: str, output_dir: str | No
     line that comes again is ignored. It is written last: a run that stops earlier is simply redone, with the
     same result, because touched patients are rebuilt rather than adjusted.
 
+    ``rejected_lines`` keeps the bad lines of all deliveries so far. A line that has an applied line's id but other
+    content is among them, as ``reused_id``.
+
     New raw tables may or may not contain those lines, so they need a new output folder.
     """
     store = TableStore(spark, output_dir, input_fingerprint(spark, data_dir, STAY_TABLES))
     if store.is_outdated(APPLIED_LINES):
         raise ValueError(f"the deliveries in {output_dir} were applied to other raw tables")
     raw = read_stay_records(spark, data_dir)
+    delivered = read_table(spark, data_dir, IMPORT_LINE)
     inputs = {
         "cohort": partial(store.ensure, BASE.table_name, partial(cohorts.base_cohort, raw)),
-        "delivery": partial(Delivery.parse, read_table(spark, data_dir, IMPORT_LINE)),
+        "delivery": partial(Delivery.parse, delivered),
     }
     cohort, delivery = run_together(spark, inputs).values()
 
     lines = new = delivery.valid_lines(STAY_TABLES)
+    rejected = delivery.rejected()
     if store.has(APPLIED_LINES):
         applied = store.read(APPLIED_LINES)
+        rejected = rejected.unionByName(reused_ids(delivered, new, applied))
         new = new.join(applied, "line_id", "left_anti")
         lines = applied.unionByName(new)
+    if store.has(REJECTED_LINES):
+        rejected = store.read(REJECTED_LINES).unionByName(rejected).distinct()
 
     refreshed = refresh.refresh_cohort(cohort, raw, lines, new)
-    stored = store.write_all({BASE.table_name: refreshed, "rejected_lines": delivery.rejected()})
+    stored = store.write_all({BASE.table_name: refreshed, REJECTED_LINES: rejected})
     store.write(APPLIED_LINES, lines)
     return stored[BASE.table_name]

@@ -11,13 +11,13 @@ from staycast.operators.cohorts import BASE, VITALS
 from staycast.operators.events import MEDICATION_COUNTS
 from staycast.plans import loading, steps, upkeep
 from staycast.settings import BROADCAST_STAYS
-from staycast.sources.schemas import IMPORT_LINE, INTEGER, RAW_TABLES, TEXT, TIME
+from staycast.sources.schemas import IMPORT_LINE
 from staycast.sources.store import TableStore
+from tests.deliveries import delivered_rows, with_delivery
 from tests.support import (
     Stopped,
     arrow_table,
     assert_same_rows,
-    grouped,
     rows_of,
     run_sql,
     session_with,
@@ -25,30 +25,11 @@ from tests.support import (
     write_input,
 )
 
-PARSERS = {TEXT: str, INTEGER: int, TIME: datetime.fromisoformat}
-
-
-def delivered_rows(data_dir: str) -> dict[str, list[dict]]:
-    """The typed rows of a delivery by table, worked out without Spark."""
-    records, rows = grouped(run_sql(sql_definition("loaded_records"), data_dir), "target_table"), {}
-    for table in RAW_TABLES:
-        rows[table.name] = [
-            {
-                field.name: None if text is None else PARSERS[field.type](text)
-                for field, text in zip(table.fields, record["fields"], strict=True)
-            }
-            for record in records.get(table.name, [])
-        ]
-    return rows
-
 
 @pytest.fixture(scope="module")
 def refreshed_rows(awkward_tables, awkward_dir, tmp_path_factory) -> list[dict]:
     """The base cohort built from scratch after applying the whole delivery."""
-    delivered, tables = delivered_rows(awkward_dir), {}
-    for table in RAW_TABLES:
-        rows = awkward_tables[table.name] + delivered[table.name]
-        tables[table.name] = {row[table.key]: row for row in rows}.values() if table.key else rows
+    tables = with_delivery(awkward_tables, delivered_rows(awkward_dir))
     return run_sql(sql_definition("base_cohort"), write_input(tmp_path_factory.mktemp("refreshed"), tables))
 
 
@@ -110,6 +91,21 @@ class TestRefresh:
             upkeep.refresh_base_cohort(session, data_dir, output_dir)
         assert_same_rows(upkeep.refresh_base_cohort(session, data_dir, output_dir), refreshed_rows)
 
+    def test_a_reused_id_is_rejected_and_rejects_add_up(self, spark, tmp_path):
+        # Lines made up for the test; the second of each delivery is deliberately cut short.
+        deliveries = [["p,F,50,,,", "first"], ["p,M,60,,,", "second"], ["p,M,60,,,", "second"]]
+        stay = {"admission_id": "s", "patient_id": "p"}
+        data_dir, output_dir = write_input(tmp_path, {"admission": [stay], "service": [stay]}), str(tmp_path / "output")
+        for texts in deliveries:
+            shared = {"target_table": "patient", "line_no": 2}
+            lines = [shared | {"line_id": line_id, "line_text": text} for line_id, text in enumerate(texts)]
+            pq.write_table(arrow_table(IMPORT_LINE, lines), tmp_path / "import_line.parquet")
+            refreshed = upkeep.refresh_base_cohort(spark, data_dir, output_dir)
+        assert refreshed.select("gender", "age").collect() == [("F", 50)]
+        rejected = TableStore(spark, output_dir).read(upkeep.REJECTED_LINES).select("line_text", "verdict")
+        expected = [("first", "bad_shape"), ("p,M,60,,,", "reused_id"), ("second", "bad_shape")]
+        assert sorted(rejected.collect()) == expected
+
     def test_deliveries_are_not_carried_over_to_other_raw_tables(self, spark, empty_dir, awkward_dir, tmp_path):
         assert upkeep.refresh_base_cohort(spark, empty_dir, str(tmp_path)).isEmpty()
         with pytest.raises(ValueError, match="other raw tables"):
