@@ -3,7 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from typing import get_args
+from types import NoneType
+from typing import Literal, get_args, get_origin
 
 from staycast.jobs import JOBS
 from staycast.session import build_session
@@ -44,9 +45,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     is_required = parameter.default is parameter.empty
+    kind = parameter.annotation
+    if NoneType in get_args(kind):
+        kind = get_args(kind)[0]
+    is_choice = get_origin(kind) is Literal
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        type=(get_args(parameter.annotation) or [parameter.annotation])[0],
+        type=str if is_choice else kind,
+        choices=get_args(kind) if is_choice else None,
         required=is_required,
         default=argparse.SUPPRESS,
         help=None if is_required else f"default: {parameter.default!r}",

@@ -1,30 +1,12 @@
 """Random draws that depend only on a row's key, so that retries and file layout cannot change them."""
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staycast.functions.sql import case, literal
-
-# A row is drawn more often than this with a probability below 1e-10.
-_MOST_DRAWS = 12
+from staycast.functions.sql import literal
 
 
 def uniform_draw(key: str, seed: int | str) -> Column:
     """A number in [0, 1) from the MD5 of ``<seed>:<key>``, which any SQL engine can reproduce."""
     digest = f"md5({literal(f'{seed}:')} || string({key}))"
     return F.expr(f"bigint(conv(left({digest}, 8), 16, 10)) / {2**32}")
-
-
-def bootstrap_draws(row_seed: str, tree: str, share: float = 1.0) -> str:
-    """SQL for how often a tree's bootstrap sample, ``share`` times the size of the table, holds a row.
-
-    Drawing with replacement picks each row about Poisson(share) times. Deciding that row by row needs no
-    coordination, and tells again later which trees never saw the row.
-    """
-    chances = (math.exp(-share) * share**times / math.factorial(times) for times in range(_MOST_DRAWS))
-    bounds = (min(int(chance * 2**64), 2**64 - 1) - 2**63 for chance in accumulate(chances))
-    steps = ((f"xxhash64({row_seed}, {tree}) <= {bound}L", f"{times}Y") for times, bound in enumerate(bounds))
-    return case(steps, otherwise=f"{_MOST_DRAWS}Y")

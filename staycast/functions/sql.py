@@ -4,7 +4,9 @@ One parsed expression replaces dozens of calls from Python into Spark, which wou
 the time that it takes to plan a wide table.
 """
 
-from collections.abc import Iterable
+import json
+import zlib
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 # The dollar sign is escaped because Spark substitutes ${...} even inside quotes.
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
 
+_KEYS_PER_MAP = 8
+
 
 def exprs(*expressions: str) -> list[Column]:
     """Each SQL expression as a column."""
@@ -33,6 +37,22 @@ def literal(text: str) -> str:
     return f"'{text.translate(_ESCAPES)}'"
 
 
+def constant(value: object, kind: str) -> str:
+    """Nested lists and dictionaries as a SQL constant of this type, which is quick to parse at any size."""
+    return f"from_json({literal(json.dumps(value))}, '{kind}')"
+
+
+def looked_up(text: str, table: Mapping[str, object], kind: str) -> str:
+    """The table's value, of this type, for a text; null if it has none.
+
+    Spark searches a constant map from its start, so the table is cut into many small ones by a checksum.
+    """
+    maps = [{} for _ in range(len(table) // _KEYS_PER_MAP + 1)]
+    for key, value in table.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+    return f"try_element_at({constant(maps, f'array<map<string, {kind}>>')}[crc32({text}) % {len(maps)}], {text})"
+
+
 def is_among(value: str, texts: Iterable[str]) -> str:
     """The condition that ``value`` equals one of the texts."""
     listed = ", ".join(map(literal, texts))

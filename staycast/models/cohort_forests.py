@@ -1,30 +1,28 @@
-"""A deep forest per cohort: tuning, fitting, predicting and cutting down to the features that matter."""
+"""A deep forest per cohort: tuning, fitting, saving, predicting and cutting down to the features that matter."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from staycast.functions.sql import derive_columns, is_among
-from staycast.models.dataset import EXAMPLE_COLUMNS, ModelData
+from staycast.functions.sql import case, derive_columns, is_among
+from staycast.models.dataset import EXAMPLE_COLUMNS, Features, ModelData, as_examples
 from staycast.models.forests import Forests
+from staycast.models.layout import Layout
 from staycast.models.params import ForestParams, ForestSpec
 from staycast.models.search import GRID, grid_search
 from staycast.operators import metrics
-from staycast.operators.cohorts import BASE, LABEL, Cohort
+from staycast.operators.cohorts import BASE, COHORTS, LABEL, Cohort
+from staycast.operators.encoding import OneHotEncoding, recode_categories
+from staycast.sources.folders import Folder
 from staycast.sources.scratch import checkpoint
 from staycast.sources.small import pin_bounded
 
-Features = Mapping[Cohort, Sequence[str]]
-
 SCORED_SPLITS = ("train", "test")
 
-
-def tune_on_base(data: ModelData, features: Sequence[str], sample_share: float = 1.0) -> DataFrame:
-    """Search the grid on the base cohort's training stays. The winner serves all cohorts."""
-    grid = [replace(candidate, sample_share=sample_share) for candidate in GRID]
-    return grid_search(data.examples({BASE: features}).where("split = 'train'"), features, grid)
+_ENCODING = "encoding.json"
 
 
 def predict_splits(forests: Forests, examples: DataFrame, splits: Sequence[str] = SCORED_SPLITS) -> DataFrame:
@@ -37,29 +35,78 @@ def predict_splits(forests: Forests, examples: DataFrame, splits: Sequence[str]
 
 
 @dataclass(frozen=True)
-class CohortForests:
-    """Forests named after their cohorts, with those cohorts' training and test ``examples``."""
+class CohortExamples:
+    """Some cohorts' training and test stays as stored examples, with the features and encoding of their arrays."""
 
+    rows: DataFrame
     features: Features
-    examples: DataFrame
+    encoding: OneHotEncoding
+
+    @classmethod
+    def of(cls, data: ModelData, features: Features) -> "CohortExamples":
+        used = data.examples(features).where(is_among("split", SCORED_SPLITS))
+        rows = checkpoint(used.select("cohort", "admission_id", "split", LABEL, *EXAMPLE_COLUMNS))
+        return cls(rows, features, data.encoding)
+
+    def tune_on_base(self, sample_share: float = 1.0) -> DataFrame:
+        """Search the grid on the base cohort's training stays. The winner serves all cohorts."""
+        grid = [replace(candidate, sample_share=sample_share) for candidate in GRID]
+        training = self.rows.where(f"{BASE.owns_row} AND split = 'train'")
+        return grid_search(training, Layout.of(self.features[BASE], self.encoding), grid)
+
+
+@dataclass(frozen=True)
+class CohortScorer:
+    """All that is needed to predict from any cohort's complete rows: its forest, features and their encoding."""
+
     forests: Forests
+    encoding: OneHotEncoding
+
+    def score(self, clean: DataFrame) -> DataFrame:
+        """Add ``indicators`` and ``predicted_hours`` to stored, stacked cohort rows, which come back recoded.
+
+        The label is not needed, and a category that training never saw sets no indicator.
+        """
+        specs = self.forests.specs
+        features = {cohort: specs[cohort.name].features for cohort in COHORTS if cohort.name in specs}
+        listed = case((cohort.owns_row, self.encoding.active_names(cohort.columns)) for cohort in features)
+        lacking = {name: "NULL" for cohort in features for name in cohort.extra_columns if name not in clean.columns}
+        examples = as_examples(recode_categories(derive_columns(clean, **lacking)), features, self.encoding)
+        scored = self.forests.predict(examples)
+        return scored.selectExpr(*clean.columns, f"{listed} AS indicators", "prediction AS predicted_hours")
+
+    def save(self, path: str) -> None:
+        """Write everything to a new folder."""
+        self.forests.save(path)
+        Folder(self.forests.pages.sparkSession, path).write_text(_ENCODING, json.dumps(asdict(self.encoding)))
 
     @classmethod
-    def fit(cls, data: ModelData, features: Features, params: ForestParams) -> "CohortForests":
-        """Fit each cohort's forest on its training stays and the given features."""
-        examples = _examples(data, features)
-        specs = {cohort.name: ForestSpec(tuple(names), params) for cohort, names in features.items()}
-        return cls(features, examples, Forests.fit(examples.where("split = 'train'"), specs))
+    def load(cls, spark: SparkSession, path: str) -> "CohortScorer":
+        encoding = OneHotEncoding.from_dict(json.loads(Folder(spark, path).read_text(_ENCODING)))
+        return cls(Forests.load(spark, path), encoding)
+
+
+@dataclass(frozen=True)
+class CohortForests:
+    """Forests named after their cohorts, with those cohorts' ``examples``."""
+
+    examples: CohortExamples
+    forests: Forests
 
     @classmethod
-    def load(cls, data: ModelData, cohorts: Sequence[Cohort], path: str) -> "CohortForests":
-        forests = Forests.load(data.clean.sparkSession, path)
-        features = {cohort: forests.specs[cohort.name].features for cohort in cohorts}
-        return cls(features, _examples(data, features), forests)
+    def fit(cls, examples: CohortExamples, params: ForestParams) -> "CohortForests":
+        """Fit each cohort's forest on its training stays."""
+        layouts = {cohort.name: Layout.of(names, examples.encoding) for cohort, names in examples.features.items()}
+        specs = {model: ForestSpec(layout, params) for model, layout in layouts.items()}
+        return cls(examples, Forests.fit(examples.rows.where("split = 'train'"), specs))
+
+    def save(self, path: str) -> None:
+        """Write the forests and their encoding to a new folder, from which ``CohortScorer`` loads them."""
+        CohortScorer(self.forests, self.examples.encoding).save(path)
 
     def predictions(self, splits: Sequence[str] = SCORED_SPLITS) -> DataFrame:
         """The stays in these splits with their ``label``, ``prediction`` and out-of-bag figures."""
-        return predict_splits(self.forests, self.examples, splits).drop("model", "id", "features")
+        return predict_splits(self.forests, self.examples.rows, splits).drop("model", "id", "features")
 
     def metrics(self) -> DataFrame:
         """Errors per cohort on the ``train``, ``test`` and ``oob`` splits."""
@@ -69,14 +116,9 @@ class CohortForests:
     def importances(self) -> DataFrame:
         """Each cohort's features with their importance and rank, and whether they pass the threshold."""
         ranked = metrics.rank_features(self.forests.importances().withColumnRenamed("model", "cohort"), ["cohort"])
-        return pin_bounded(ranked, sum(map(len, self.features.values())), "features")
+        return pin_bounded(ranked, sum(map(len, self.examples.features.values())), "features")
 
-    def important_features(self) -> dict[Cohort, list[str]]:
+    def important_features(self) -> Mapping[Cohort, list[str]]:
         """The sorted names of each cohort's features that pass the threshold."""
         kept = sorted(self.importances.where("is_important").collect(), key=lambda row: row.feature)
-        return {cohort: [row.feature for row in kept if row.cohort == cohort.name] for cohort in self.features}
-
-
-def _examples(data: ModelData, features: Features) -> DataFrame:
-    used = data.examples(features).where(is_among("split", SCORED_SPLITS))
-    return checkpoint(used.selectExpr("cohort", "admission_id", "split", LABEL, *EXAMPLE_COLUMNS))
+        return {cohort: [row.feature for row in kept if row.cohort == cohort.name] for cohort in self.examples.features}

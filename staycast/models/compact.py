@@ -6,57 +6,61 @@ shuffle, so they also run inside a stream.
 
 import json
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.models.dataset import feature_array
-from staycast.operators.encoding import Indicator, OneHotEncoding, recode_categories
+from staycast.functions.sql import constant
+from staycast.models.layout import Layout, feature_array
+from staycast.operators.encoding import OneHotEncoding, recode_categories
 from staycast.operators.splitting import SEED
 from staycast.sources.folders import Folder
+from staycast.sources.small import collect_bounded
 
 TREES = 30
 MAX_DEPTH = 8
 MIN_LEAF = 3
 
-# Every partition sends its own histograms of all nodes, so partitions grow in size as well as in number.
-_ROWS_IN_ONE_PARTITION = 2_500
-
-# With fewer rows than this, a tree's bootstrap sample may well be empty, and MLlib lets such a tree predict 0.
-_FEWEST_TO_SAMPLE = 20
+# Every partition sends its own histograms of all nodes, so partitions grow in size, up to the larger of these.
+_PARTITION_ROWS = (2_500, 500_000)
 
 _MANIFEST = "scorer.json"
 
 
 @dataclass(frozen=True)
 class CompactForest:
-    """A forest with its feature names. ``model`` is None if there were no training rows."""
+    """A forest with the ``layout`` of its examples. ``model`` is None if there were no training rows.
+
+    ``places`` has, per entry that indicators share, those that the model sees, and None for a number. An indicator that
+    too few training rows set to fill a leaf can never be split on, so it takes no room. ``voting_share`` is the share
+    of trees whose bootstrap sample holds any row, and ``label_range`` the least and greatest training label.
+    """
 
-    features: tuple[str, ...]
-    model: RandomForestRegressionModel | None
+    layout: Layout
+    model: RandomForestRegressionModel | None = None
+    places: list[list[int] | None] | None = None
+    voting_share: float = 1.0
+    label_range: tuple[float, float] = (0.0, 0.0)
 
     @classmethod
     def fit(
-        cls,
-        examples: DataFrame,
-        features: Sequence[str],
-        trees: int = TREES,
-        max_depth: int = MAX_DEPTH,
-        seed: int = SEED,
+        cls, examples: DataFrame, layout: Layout, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
     ) -> "CompactForest":
-        """Fit to examples with an ``id``, a ``label`` and an array of ``features``.
+        """Fit to stored examples with an ``id``, a ``label`` and an array of ``features``.
 
-        MLlib draws its samples by position, so the rows are first arranged by id to make the fit repeatable.
+        MLlib draws its samples by position, so the rows are first arranged by id to make the fit repeatable. It lets a
+        tree that drew no row predict 0, so it is given labels that start at 1, which tells such trees apart.
         """
         rows = examples.select("id", "label", "features")
-        count = rows.count()
+        count, lowest, highest = rows.selectExpr("count(*)", "min(label)", "max(label)").first()
         if not count:
-            return cls(tuple(features), None)
-        partitions = math.ceil(math.sqrt(count / _ROWS_IN_ONE_PARTITION))
+            return cls(layout)
+        forest = cls(layout, places=_splittable_places(rows, layout), label_range=(lowest, highest))
+        partitions = math.ceil(max(math.sqrt(count / min(_PARTITION_ROWS)), count / max(_PARTITION_ROWS)))
         arranged = rows.repartition(partitions, "id").sortWithinPartitions("id")
         learner = RandomForestRegressor(
             featuresCol="_vector",
@@ -64,22 +68,37 @@ class CompactForest:
             maxDepth=max_depth,
             minInstancesPerNode=MIN_LEAF,
             featureSubsetStrategy="onethird",
-            bootstrap=count >= _FEWEST_TO_SAMPLE,
             seed=seed,
         )
-        return cls(tuple(features), learner.fit(_with_vector(arranged)))
+        model = learner.fit(forest._with_vector(arranged).withColumn("label", F.col("label") - lowest + 1))
+        voting = sum(tree.predict(Vectors.sparse(model.numFeatures, {})) > 0 for tree in model.trees)
+        return replace(forest, model=model, voting_share=max(voting, 1) / trees)
 
     def predict(self, examples: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the prediction for each row's ``features`` as column ``name``."""
+        """Add the mean of the trees that drew any row, for each row's ``features``, as column ``name``."""
         if self.model is None:
             return examples.withColumn(name, F.lit(None).cast("double"))
-        return self.model.transform(_with_vector(examples), {self.model.predictionCol: name}).drop("_vector")
+        lowest, highest = map(F.lit, self.label_range)
+        mean = F.col(name) / self.voting_share - 1 + lowest
+        raised = self.model.transform(self._with_vector(examples), {self.model.predictionCol: name}).drop("_vector")
+        # Only rounding can take the mean out of the labels' range.
+        return raised.withColumn(name, F.least(F.greatest(mean, lowest), highest))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the fall in squared error."""
+        shares = dict.fromkeys(self.layout.names, 0.0)
         if self.model is None:
-            return dict.fromkeys(self.features, 0.0)
-        return dict(zip(self.features, self.model.featureImportances.toArray().tolist(), strict=True))
+            return shares
+        seen, first = [], 0
+        for places, shared in zip(self.places, self.layout.indicators, strict=True):
+            seen += (self.layout.names[first + place - 1] for place in ([1] if places is None else places))
+            first += max(shared, 1)
+        return shares | dict(zip(seen, self.model.featureImportances.toArray().tolist(), strict=True))
+
+    def _with_vector(self, examples: DataFrame) -> DataFrame:
+        spread = "(value, places) -> coalesce(transform(places, place -> float(place = value)), array(value))"
+        values = f"flatten(zip_with(features, {constant(self.places, 'array<array<int>>')}, {spread}))"
+        return examples.withColumn("_vector", array_to_vector(F.expr(values)))
 
 
 @dataclass(frozen=True)
@@ -90,27 +109,36 @@ class StayScorer:
     encoding: OneHotEncoding
 
     def score(self, stays: DataFrame) -> DataFrame:
-        """Add ``predicted_hours`` to cohort rows, which come back recoded. The label is not needed."""
-        features = F.expr(feature_array(self.forest.features, self.encoding))
-        encoded = recode_categories(stays).withColumn("features", features)
-        return self.forest.predict(encoded, "predicted_hours").drop("features")
+        """Add ``predicted_hours`` to cohort rows. The label is not needed."""
+        features = F.expr(feature_array(self.forest.layout.names, self.encoding))
+        encoded = recode_categories(stays.select("*", F.struct("*").alias("_stay"))).withColumn("features", features)
+        return self.forest.predict(encoded, "predicted_hours").select("_stay.*", "predicted_hours")
 
     def save(self, path: str) -> None:
         """Write everything to a new folder."""
         if self.forest.model is not None:
             self.forest.model.save(f"{path}/forest")
-        manifest = {"features": self.forest.features, **asdict(self.encoding)}
-        Folder(SparkSession.active(), path).write_text(_MANIFEST, json.dumps(manifest, indent=2))
+        manifest = {"forest": asdict(replace(self.forest, model=None)), "encoding": asdict(self.encoding)}
+        Folder(SparkSession.active(), path).write_text(_MANIFEST, json.dumps(manifest))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StayScorer":
         folder = Folder(spark, path)
         manifest = json.loads(folder.read_text(_MANIFEST))
         model = RandomForestRegressionModel.load(f"{path}/forest") if folder.holds("forest") else None
-        indicators = tuple(Indicator(**indicator) for indicator in manifest["indicators"])
-        encoding = OneHotEncoding(tuple(manifest["columns"]), indicators)
-        return cls(CompactForest(tuple(manifest["features"]), model), encoding)
-
-
-def _with_vector(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("_vector", array_to_vector("features"))
+        forest = manifest["forest"] | {"layout": Layout.from_dict(manifest["forest"]["layout"]), "model": model}
+        return cls(CompactForest(**forest), OneHotEncoding.from_dict(manifest["encoding"]))
+
+
+def _splittable_places(rows: DataFrame, layout: Layout) -> list[list[int] | None]:
+    frequent = (
+        rows.selectExpr("posexplode(features) AS (entry, place)")
+        .where(f"{constant(layout.indicators, 'array<int>')}[entry] > 0 AND place > 0")
+        .groupBy("entry", "place")
+        .count()
+        .where(f"count >= {MIN_LEAF}")
+    )
+    places = [[] if shared else None for shared in layout.indicators]
+    for entry, place, _ in sorted(collect_bounded(frequent, len(layout.names), "indicators")):
+        places[entry].append(int(place))
+    return places

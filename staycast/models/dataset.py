@@ -3,24 +3,19 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.clinical import RARE_INDICATORS
-from staycast.functions.sql import case, derive_columns, is_among, literal, quoted
+from staycast.functions.sql import case, derive_columns, is_among
+from staycast.models.layout import Layout, feature_array
 from staycast.operators.cohorts import BASE, COHORTS, LABEL, PROCEDURES, Cohort
-from staycast.operators.encoding import (
-    CATEGORIES,
-    MAX_VOCABULARY,
-    OneHotEncoding,
-    fit_one_hot,
-    recode_categories,
-)
+from staycast.operators.encoding import CATEGORIES, OneHotEncoding, fit_one_hot, recode_categories
 from staycast.operators.outliers import OutlierScreen
 from staycast.operators.splitting import train_test_split
 from staycast.session import run_together
+from staycast.settings import CATEGORY_VALUES
 from staycast.sources.small import pin_bounded
 
 # The numeric features of every cohort. Ids, times and the columns in seconds are never features.
@@ -42,11 +37,13 @@ ADMISSION_FEATURES = ("age", "readmission_status")
 
 EXAMPLE_COLUMNS = ("model", "id", "label", "features")
 
+Features = Mapping[Cohort, Sequence[str]]
+
 
 def fit_vocabulary(clean: DataFrame) -> DataFrame:
     """The shared vocabulary. It comes from the procedures cohort, the only one with every category."""
     vocabulary = fit_one_hot(recode_categories(clean.where(PROCEDURES.owns_row)))
-    return pin_bounded(vocabulary, MAX_VOCABULARY, "category values")
+    return pin_bounded(vocabulary, CATEGORY_VALUES.of(clean.sparkSession), "category values")
 
 
 def cohort_split() -> Column:
@@ -61,20 +58,11 @@ def numeric_features(cohort: Cohort) -> tuple[str, ...]:
     return (*NUMERIC_FEATURES, *(name for name in cohort.extra_columns if name not in CATEGORIES))
 
 
-def feature_array(names: Sequence[str], encoding: OneHotEncoding) -> str:
-    """SQL for the array that models take: the named numeric columns and indicators of a recoded row.
-
-    Neighbouring indicators of one column share a loop, which keeps the generated code small.
-    """
-    indicators = {indicator.name: indicator for indicator in encoding.indicators}
-    parts = ["array()"]
-    for column, run in groupby(names, lambda name: indicators[name].column if name in indicators else None):
-        if column is None:
-            parts.append(f"array({', '.join(f'float({quoted(name)})' for name in run)})")
-        else:
-            categories = ", ".join(literal(indicators[name].category) for name in run)
-            parts.append(f"transform(array({categories}), one -> if(one = string({quoted(column)}), 1F, 0F))")
-    return f"cast(concat({', '.join(parts)}) AS array<float>)"
+def as_examples(recoded: DataFrame, features: Features, encoding: OneHotEncoding) -> DataFrame:
+    """These cohorts' rows among stacked, recoded ones, as unlabelled examples of a model per cohort."""
+    arrays = case((cohort.owns_row, feature_array(names, encoding)) for cohort, names in features.items())
+    of_cohorts = recoded.where(is_among("cohort", (cohort.name for cohort in features)))
+    return derive_columns(of_cohorts, model="cohort", id="admission_id", features=arrays)
 
 
 @dataclass(frozen=True)
@@ -113,6 +101,12 @@ class ModelData:
         indicators = self.encoding.restricted_to(cohort.columns).indicators
         return tuple(sorted([*numeric_features(cohort), *(indicator.name for indicator in indicators)]))
 
+    def all_features(self, cohorts: Sequence[Cohort] = COHORTS) -> Features:
+        return {cohort: self.features(cohort) for cohort in cohorts}
+
+    def layout(self, names: Sequence[str]) -> Layout:
+        return Layout.of(names, self.encoding)
+
     def features_at_admission(self) -> tuple[str, ...]:
         """The base cohort's features without those that accumulate during a stay."""
         return tuple(name for name in self.features(BASE) if name in ADMISSION_FEATURES or name not in NUMERIC_FEATURES)
@@ -123,6 +117,21 @@ class ModelData:
         columns = ("admission_id", LABEL, *numeric_features(cohort), *categories)
         return self.encoding.apply(self.inliers.where(cohort.owns_row).selectExpr(*columns))
 
+    def training_table(self, cohort: Cohort) -> DataFrame:
+        """The same stays in a form that is narrow however many categories there are, and ready to train from.
+
+        In place of the 0/1 columns it has the names of the ``indicators`` that are set. It adds the ``split``, and all
+        of the cohort's ``features`` as an array.
+        """
+        return self.inliers.where(cohort.owns_row).selectExpr(
+            "admission_id",
+            LABEL,
+            *numeric_features(cohort),
+            f"{self.encoding.active_names(cohort.columns)} AS indicators",
+            "split",
+            f"{feature_array(self.features(cohort), self.encoding)} AS features",
+        )
+
     def tables(self) -> dict[str, DataFrame]:
         """What to store of the preparation: every cohort's numeric table, and the fitted values."""
         statistics = self.screen.statistics(self.clean.sparkSession)
@@ -130,13 +139,6 @@ class ModelData:
         numeric = {f"{cohort.name}_model_ready": self.model_ready(cohort) for cohort in COHORTS}
         return numeric | {name: rows.coalesce(1) for name, rows in fitted.items()}
 
-    def examples(self, features: Mapping[Cohort, Sequence[str]]) -> DataFrame:
+    def examples(self, features: Features) -> DataFrame:
         """The given cohorts' ``inliers`` as examples of a model per cohort, with the given features."""
-        arrays = ((cohort.owns_row, feature_array(names, self.encoding)) for cohort, names in features.items())
-        return derive_columns(
-            self.inliers.where(is_among("cohort", (cohort.name for cohort in features))),
-            model="cohort",
-            id="admission_id",
-            label=f"double({LABEL})",
-            features=case(arrays),
-        )
+        return derive_columns(as_examples(self.inliers, features, self.encoding), label=f"double({LABEL})")

@@ -1,104 +1,100 @@
-"""Deep random regression forests that are themselves tables.
+"""Deep random regression forests that are themselves tables, grown one level per Spark aggregation.
 
-The study needs hundreds of deep trees, a minimum node size and out-of-bag predictions. MLlib offers neither
-of the last two, and keeps every node in one process. Here a forest is never gathered in one place:
+The study needs hundreds of deep trees, a minimum node size and out-of-bag predictions. MLlib offers neither of the
+last two, and keeps every node in one process. Here neither the rows nor a forest are ever gathered in one place:
 
-1. Rows are dealt out to groups of trees (``bundles``).
-2. While a node has too many rows for one task, it is split by distributed aggregation (``trunks``).
-3. Rows are then shuffled by bundle and node, and each task finishes its subtrees (``branches``).
+1. Candidate cuts are fitted, and the rows are binned and divided into blocks, once (``bins``).
+2. For each level, the trees so far are sent to the blocks (``pages``). Every block sums its own rows per node and bin.
+3. Those partial histograms are shuffled by node and added up, which gives every node's best cut (``histograms``).
 
-Prediction sends rows the same way to meet the branches, and adds up the votes. Any number of forests train
-in the same jobs. The same rows, seed and task limit give the same forest on any cluster and file layout.
+To predict, the trees are sent to the blocks again, where the votes are summed (``votes``). A row exists once, however
+many trees there are. The steps are the same at every size, and any number of forests share them. The same rows and
+seed give the same forest whatever the cluster, the files' layout and the task limit.
 
-*Examples* are rows with a ``model`` name, a text ``id`` that is unique within the model, an ``array<float>``
-of finite ``features`` and, for training, a double ``label``. They are read several times.
+*Examples* are rows with a ``model`` name, a text ``id`` that is unique within the model, an ``array<float>`` of finite
+``features`` in the model's layout and, for training, a double ``label``. They are read several times.
 """
 
 import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import partial
+from itertools import accumulate, count
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.sql import derive_columns, exprs, is_among
-from staycast.models import branches, trunks
-from staycast.models.branches import LEAF, Pruning
-from staycast.models.bundles import Bundles, RowCounts
+from staycast.functions.sql import case, derive_columns, is_among, literal
+from staycast.models import histograms, pages, votes
+from staycast.models.bins import Thresholds, feature_entries, fit_thresholds, pack_blocks
+from staycast.models.histograms import PAGE_KEY, PAGE_SCHEMA, PARTIAL_SCHEMA
+from staycast.models.layout import Layout
+from staycast.models.pages import BINS, NO_CUT, Growth
 from staycast.models.params import DEEPEST, ForestParams, ForestSpec
-from staycast.models.trunks import NODE_KEY
+from staycast.models.votes import VOTE_SCHEMA, Pruning
 from staycast.session import run_together
-from staycast.settings import FOREST_TASK_ROWS
+from staycast.settings import FOREST_TASK_ROWS, task_count
 from staycast.sources.folders import Folder
-from staycast.sources.scratch import checkpoint, stage
+from staycast.sources.scratch import checkpoint, scratch_path
 from staycast.sources.small import small_table
 
-cloudpickle.register_pickle_by_value(branches)
+for _task_module in (pages, histograms, votes):
+    cloudpickle.register_pickle_by_value(_task_module)
 
 # Labels and predictions are handled in whole millionths, so sums do not depend on the order of addition.
 _UNITS = 1_000_000
 
-_MANIFEST = "forests.json"
+# Each block needs its own copy of the trees, so blocks that only keep cores busy grow in size as well as in number.
+_SMALLEST_BLOCK = 200
+
+_ROUTING = (*PAGE_KEY, "first_share", "cuts", "grows")
 
-_BRANCH_SCHEMA = """model string, bundle int, node long, tree int, feature array<smallint>,
-    threshold array<float>, left array<int>, right array<int>, value array<long>, rows array<int>,
-    gain array<float>"""
-_VOTE_SCHEMA = "model string, id string, pruning long, trees long, total long, oob_trees long, oob_total long"
+_MANIFEST = "forests.json"
 
 
 @dataclass(frozen=True)
 class Forests:
-    """Fitted forests: the ``trunk`` levels, if any node needed them, and the table of ``branches``."""
+    """Fitted forests: their table of ``pages``. Models that had no training rows lack ``trees_per_page``."""
 
-    bundles: Bundles
-    trunk: Sequence[DataFrame]
-    branches: DataFrame
-
-    @property
-    def specs(self) -> Mapping[str, ForestSpec]:
-        return self.bundles.specs
+    specs: Mapping[str, ForestSpec]
+    thresholds: Mapping[str, Thresholds]
+    trees_per_page: Mapping[str, int]
+    pages: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, specs: Mapping[str, ForestSpec]) -> "Forests":
         """Fit each model's forest to its examples, on bootstrap samples and by squared error."""
         spark = examples.sparkSession
-        rows = _rows_per_model(examples, specs)
-        task_rows = FOREST_TASK_ROWS.of(spark)
-        cores = spark.sparkContext.defaultParallelism
-        bundles = Bundles.plan(specs, rows, task_rows, cores)
-        targets = examples.selectExpr("model", "id", "features", f"rint(label * {_UNITS}) AS target")
-        dealt = bundles.with_weight(bundles.deal(trunks.with_bins(targets), rows, task_rows))
-
-        large = {model: specs[model] for model, count in rows.items() if count > task_rows}
-        trunk = trunks.grow_trunks(dealt.where(is_among("model", large)), large, task_rows) if large else []
-        leaves = [level.where("feature IS NULL") for level in trunk]
-        if trunk:
-            dealt = trunks.route(dealt, trunk).join(reduce(DataFrame.union, leaves), NODE_KEY, "left_anti")
-
-        growth = {model: spec.growth for model, spec in specs.items()}
-        grown = (
-            bundles.with_draws(bundles.spread(dealt, rows, task_rows))
-            .selectExpr("task", *NODE_KEY, "features", "target", "draws")
-            .groupBy("task", *NODE_KEY)
-            .applyInArrow(lambda group: branches.grow_group(group, growth), _BRANCH_SCHEMA)
-        )
-        if large and not trunk:
-            # Every sample fitted a task, so these trees can share their copies of the rows when they vote.
-            bundles = Bundles.plan(specs, rows | dict.fromkeys(large, task_rows), task_rows, cores)
-            grown = bundles.regroup(grown)
-        return cls(bundles, trunk, checkpoint(reduce(DataFrame.union, map(trunks.as_leaves, leaves), grown)))
+        seeded = _seeded(examples, specs, target=f"bigint(rint(label * {_UNITS}))")
+        surveys = {"rows": partial(_rows_per_model, examples, specs), "cuts": partial(fit_thresholds, seeded, specs)}
+        rows, thresholds = run_together(spark, surveys).values()
+        trees_per_page = {model: max(FOREST_TASK_ROWS.of(spark) // size, 1) for model, size in rows.items()}
+        forests = cls(specs, thresholds, trees_per_page, small_table(spark, [], PAGE_SCHEMA))
+        if not rows:
+            return forests
+
+        tasks = _block_tasks(spark, rows)
+        blocks = checkpoint(forests._blocks(seeded, tasks).drop("ids"))
+        folder = scratch_path(spark, "forest")
+        for depth in count():
+            written = Observation()
+            level = forests._level(blocks, tasks, depth).observe(written, F.max("first_share").alias("growing"))
+            level.write.mode("append").parquet(folder)
+            forests = replace(forests, pages=spark.read.schema(PAGE_SCHEMA).parquet(folder))
+            if not written.get["growing"]:
+                return forests
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add the mean of all trees as ``prediction``. It is null for a model that had no training rows.
 
-        Also adds ``oob_trees``, the trees whose sample would leave the row out, and their mean,
-        ``oob_prediction``. For a training row that is a prediction made without having seen it.
+        Also adds ``oob_trees``, the trees whose sample would leave the row out, and their mean, ``oob_prediction``.
+        For a training row that is a prediction made without having seen it. A tree that drew no row has no vote.
         """
         most_trees = max(spec.params.trees for spec in self.specs.values())
-        votes = self._vote(examples, [Pruning(most_trees, DEEPEST, 0)]).drop("pruning")
-        return examples.join(votes, ["model", "id"], "left")
+        means = self._vote(examples, [Pruning(most_trees, DEEPEST, 0)]).drop("pruning")
+        return examples.join(means, ["model", "id"], "left")
 
     def predict_pruned(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
         """Predict once per pruning, whose position is added as ``pruning``.
@@ -106,103 +102,136 @@ class Forests:
         A split never depends on the limits below it. So each pruning predicts exactly like a forest that
         was fitted with its limits, at no cost in training.
         """
-        by_trunk_depth = {}
-        for number, pruning in enumerate(prunings):
-            by_trunk_depth.setdefault(min(pruning.max_depth, len(self.trunk)), []).append(number)
-        votes = (
-            self._cut_trunk(depth)
-            ._vote(examples, [prunings[number] for number in numbers])
-            .withColumn("pruning", F.lit(numbers)[F.col("pruning")])
-            for depth, numbers in by_trunk_depth.items()
-        )
-        return examples.join(reduce(DataFrame.union, votes), ["model", "id"])
+        return examples.join(self._vote(examples, prunings), ["model", "id"])
 
     def importances(self) -> DataFrame:
         """Per ``model`` and ``feature``: its share of each tree's fall in squared error, averaged over trees.
 
-        A model's importances sum to 1, or are all 0 if no tree has a split.
+        A model's importances sum to 1, or are all 0 if no tree has a split. Decimals keep the sums free of order.
         """
-        splits = self.branches.selectExpr("model", "tree", "inline(arrays_zip(feature, gain)) AS (position, gain)")
-        for level in self.trunk:
-            splits = splits.union(level.select("model", "bundle", "feature", "gain"))
+        in_tree = "try_divide(double(sum(gain)), sum(sum(gain)) OVER (PARTITION BY model, tree))"
+        in_model = "try_divide(double(sum(share)), sum(sum(share)) OVER (PARTITION BY model))"
         shares = (
-            splits.where(f"position != {LEAF}")
-            .groupBy("model", "tree", "position")
-            .agg(F.expr("sum(gain) / sum(sum(gain)) OVER (PARTITION BY model, tree) AS share"))
+            self.pages.selectExpr("model", "inline(arrays_zip(trees, cuts, gains)) AS (tree, cut, gain)")
+            .where(f"cut != {NO_CUT}")
+            .withColumn("gain", F.expr(f"cast(gain / {_UNITS**2} AS decimal(38, 12))"))
+            .groupBy("model", "tree", F.expr(f"int(cut DIV {BINS} - 1) AS position"))
+            .agg(F.expr(f"cast({in_tree} AS decimal(19, 18)) AS share"))
             .groupBy("model", "position")
-            .agg(F.expr("sum(share) / sum(sum(share)) OVER (PARTITION BY model) AS share"))
+            .agg(F.expr(f"{in_model} AS share"))
         )
         listed = [(model, *named) for model, spec in self.specs.items() for named in enumerate(spec.features)]
-        names = small_table(self.branches.sparkSession, listed, "model string, position int, feature string")
+        names = small_table(self.pages.sparkSession, listed, "model string, position int, feature string")
         named_shares = names.join(shares, ["model", "position"], "left")
         return named_shares.selectExpr("model", "feature", "coalesce(share, 0) AS importance")
 
     def save(self, path: str) -> None:
         """Write the forests with their feature names and settings to a new folder."""
-        spark = self.branches.sparkSession
-        parts = {f"trunk/{depth}": level for depth, level in enumerate(self.trunk)} | {"branches": self.branches}
-        run_together(spark, {part: partial(df.write.parquet, f"{path}/{part}") for part, df in parts.items()})
-        manifest = asdict(self.bundles) | {"trunk_levels": len(self.trunk)}
-        Folder(spark, path).write_text(_MANIFEST, json.dumps(manifest, indent=2))
+        self.pages.write.parquet(f"{path}/pages")
+        specs = {model: asdict(spec) for model, spec in self.specs.items()}
+        manifest = {"specs": specs, "thresholds": self.thresholds, "trees_per_page": self.trees_per_page}
+        Folder(self.pages.sparkSession, path).write_text(_MANIFEST, json.dumps(manifest))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forests":
         manifest = json.loads(Folder(spark, path).read_text(_MANIFEST))
         specs = {
-            model: ForestSpec(tuple(spec["features"]), ForestParams(**spec["params"]))
+            model: ForestSpec(Layout.from_dict(spec["layout"]), ForestParams(**spec["params"]))
             for model, spec in manifest["specs"].items()
         }
-        return cls(
-            Bundles(specs, manifest["sizes"]),
-            [spark.read.parquet(f"{path}/trunk/{depth}") for depth in range(manifest["trunk_levels"])],
-            spark.read.schema(_BRANCH_SCHEMA).parquet(f"{path}/branches"),
+        stored = spark.read.schema(PAGE_SCHEMA).parquet(f"{path}/pages")
+        return cls(specs, manifest["thresholds"], manifest["trees_per_page"], stored)
+
+    def _blocks(self, seeded: DataFrame, tasks: Mapping[str, range]) -> DataFrame:
+        task = _by_model({model: f"{own.start} + pmod(hash(id), {len(own)})" for model, own in tasks.items()})
+        dealt = derive_columns(seeded.where(is_among("model", tasks)), task=f"int({task})")
+        return pack_blocks(_one_task_each(dealt, tasks), self.specs, self.thresholds)
+
+    def _level(self, blocks: DataFrame, tasks: Mapping[str, range], depth: int) -> DataFrame:
+        """The pages at this depth, from the blocks' histograms of their nodes."""
+        spark, growths = blocks.sparkSession, self._growths()
+        met = _send_to_blocks(self.pages.select(*_ROUTING), blocks, tasks)
+        partials = met.mapInArrow(partial(histograms.sum_block, depth=depth, growths=growths), PARTIAL_SCHEMA)
+
+        # Pages take tasks in turn. Hashing so few would leave some tasks with several and others with none.
+        roots = _consecutive({model: math.ceil(one.trees / one.trees_per_page) for model, one in growths.items()})
+        turns = {model: f"{own.start} + first_tree DIV {self.trees_per_page[model]}" for model, own in roots.items()}
+        adders = min(task_count(spark), sum(len(roots[model]) * len(own) // 2 for model, own in tasks.items()))
+        by_page = partials.repartitionById(adders, F.expr(f"int(pmod({_by_model(turns)} + hash(path), {adders}))"))
+        split = partial(histograms.split_pages, growths=growths, task_rows=FOREST_TASK_ROWS.of(spark))
+        return by_page.sortWithinPartitions(*PAGE_KEY).mapInArrow(split, PAGE_SCHEMA)
+
+    def _vote(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
+        spark = examples.sparkSession
+        tasks = _block_tasks(spark, _rows_per_model(examples, self.trees_per_page))
+        met = _send_to_blocks(self.pages, self._blocks(_seeded(examples, self.specs, target="0L"), tasks), tasks)
+        settings = {"prunings": prunings, "growths": self._growths(), "task_rows": FOREST_TASK_ROWS.of(spark)}
+        return met.mapInArrow(partial(votes.vote_block, **settings), VOTE_SCHEMA).selectExpr(
+            "model",
+            "id",
+            "pruning",
+            f"try_divide(total, trees) / {_UNITS} AS prediction",
+            "int(oob_trees) AS oob_trees",
+            f"try_divide(oob_total, oob_trees) / {_UNITS} AS oob_prediction",
         )
 
-    def _cut_trunk(self, depth: int) -> "Forests":
-        """The forests with the trunk nodes at ``depth`` turned into leaves."""
-        if depth == len(self.trunk):
-            return self
-        above = self.branches.where(f"node < {2 ** (depth + 1)}")
-        new_leaves = trunks.as_leaves(self.trunk[depth].where("feature IS NOT NULL"))
-        return replace(self, trunk=self.trunk[:depth], branches=above.union(new_leaves))
-
-    def _vote(self, examples: DataFrame, prunings: list[Pruning]) -> DataFrame:
-        bundles = self.bundles
-        rows = _rows_per_model(examples, bundles.sizes)
-        task_rows = FOREST_TASK_ROWS.of(examples.sparkSession)
-        dealt = bundles.deal(examples.select("model", "id", "features"), rows, task_rows)
-        sides = self._shard(trunks.route(dealt, self.trunk), rows, task_rows)
-        arriving, voters = (bundles.spread(side, rows, task_rows, "shard") for side in sides)
-
-        group = ["task", *NODE_KEY, "shard"]
-        votes = (
-            bundles.with_draws(arriving)
-            .selectExpr(*group, "id", "features", "draws")
-            .groupBy(*group)
-            .cogroup(voters.groupBy(*group))
-            .applyInArrow(lambda arrived, grown: branches.vote_group(arrived, grown, prunings), _VOTE_SCHEMA)
-        )
-        means = exprs(
-            f"sum(total) / sum(trees) / {_UNITS} AS prediction",
-            "int(sum(oob_trees)) AS oob_trees",
-            f"try_divide(sum(oob_total), sum(oob_trees)) / {_UNITS} AS oob_prediction",
-        )
-        return votes.groupBy("model", "id", "pruning").agg(*means)
-
-    def _shard(self, arriving: DataFrame, rows: RowCounts, task_rows: int) -> tuple[DataFrame, DataFrame]:
-        """Divide the rows at overcrowded branches into shards, and copy those branches to each shard."""
-        voters = self.branches.where(is_among("model", rows))
-        if all(count <= task_rows for count in rows.values()):
-            return derive_columns(arriving, shard="0"), derive_columns(voters, shard="0")
-        needed = arriving.groupBy(*NODE_KEY).agg(F.expr(f"int(ceil(count(*) / {task_rows})) AS shards"))
-        crowded = stage(needed.where("shards > 1"))
-        arriving, voters = (side.join(crowded, NODE_KEY, "left").fillna(1, "shards") for side in (arriving, voters))
-        return (
-            derive_columns(arriving, shard="pmod(hash(id), shards)"),
-            derive_columns(voters, shard="explode(sequence(0, shards - 1))"),
-        )
+    def _growths(self) -> dict[str, Growth]:
+        growths = {}
+        for model, trees_per_page in self.trees_per_page.items():
+            spec = self.specs[model]
+            params = spec.params
+            growths[model] = Growth(
+                trees=params.trees,
+                trees_per_page=min(trees_per_page, params.trees),
+                max_depth=params.depth_limit,
+                min_split=params.min_split,
+                min_leaf=params.min_leaf,
+                offered=params.offered(len(spec.features)),
+                sample_share=params.sample_share,
+                seed=params.seed,
+                entries=feature_entries(spec),
+            )
+        return growths
+
+
+def _seeded(examples: DataFrame, specs: Mapping[str, ForestSpec], target: str) -> DataFrame:
+    seed = _by_model({model: spec.params.seed for model, spec in specs.items()})
+    columns = ("model", "id", "features", f"xxhash64(bigint({seed}), id) AS row_seed", f"{target} AS target")
+    return examples.where(is_among("model", specs)).selectExpr(*columns)
 
 
 def _rows_per_model(examples: DataFrame, models: Iterable[str]) -> dict[str, int]:
     """The number of examples of each of the models that has any."""
     return dict(sorted(examples.where(is_among("model", models)).groupBy("model").count().collect()))
+
+
+def _block_tasks(spark: SparkSession, rows: Mapping[str, int]) -> dict[str, range]:
+    """The tasks among which each model's rows are divided: at least two, and enough to keep within the limit."""
+    cores, limit = spark.sparkContext.defaultParallelism, FOREST_TASK_ROWS.of(spark)
+    return _consecutive(
+        {
+            model: max(math.ceil(size / limit), min(math.isqrt(size // _SMALLEST_BLOCK), cores), 2)
+            for model, size in rows.items()
+        }
+    )
+
+
+def _send_to_blocks(grown: DataFrame, blocks: DataFrame, tasks: Mapping[str, range]) -> DataFrame:
+    """In each task, a block and then the pages of its model, tree by tree and depth first."""
+    readers = _by_model({model: f"sequence({own.start}, {own.stop - 1})" for model, own in tasks.items()})
+    copies = derive_columns(grown, task=f"explode(cast({readers} AS array<int>))")
+    met = _one_task_each(blocks.unionByName(copies, allowMissingColumns=True), tasks)
+    return met.sortWithinPartitions("first_tree", "path")
+
+
+def _one_task_each(df: DataFrame, tasks: Mapping[str, range]) -> DataFrame:
+    return df.repartitionById(max(sum(map(len, tasks.values())), 1), "task")
+
+
+def _consecutive(sizes: Mapping[str, int]) -> dict[str, range]:
+    ends = accumulate(sizes.values())
+    return {model: range(end - size, end) for (model, size), end in zip(sizes.items(), ends, strict=True)}
+
+
+def _by_model(values: Mapping[str, str | int]) -> str:
+    return case((f"model = {literal(model)}", value) for model, value in values.items())

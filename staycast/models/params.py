@@ -4,12 +4,14 @@ import math
 from dataclasses import dataclass
 from typing import Literal
 
-from staycast.models.branches import Growth
+from staycast.models.layout import Layout
 from staycast.operators.splitting import SEED
 
+FeatureOffer = Literal["all", "sqrt"]
+
 UNLIMITED = 0
 
-# Nodes are numbered by their path from the root in 64 bits, which is what "unlimited" depth comes to.
+# Every level of a forest is a pass over the rows, so even "unlimited" depth ends here.
 DEEPEST = 60
 
 
@@ -26,7 +28,7 @@ class ForestParams:
     max_depth: int = UNLIMITED
     min_split: int = 2
     min_leaf: int = 1
-    max_features: Literal["all", "sqrt"] = "all"
+    max_features: FeatureOffer = "all"
     sample_share: float = 1.0
     seed: int = SEED
 
@@ -49,17 +51,14 @@ class ForestParams:
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """A forest's feature names, in the order of the examples' arrays, and its settings."""
+    """The layout of a forest's examples, and its settings."""
 
-    features: tuple[str, ...]
+    layout: Layout
     params: ForestParams
 
     @property
-    def growth(self) -> Growth:
-        params = self.params
-        depth = params.depth_limit if self.features else 0
-        offered = params.offered(len(self.features))
-        return Growth(depth, params.min_split, params.min_leaf, offered, params.seed)
+    def features(self) -> tuple[str, ...]:
+        return self.layout.names
 
 
 DEFAULT_PARAMS = ForestParams()

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.sql import derive_columns, literal
-from staycast.models.branches import Pruning
 from staycast.models.forests import Forests
+from staycast.models.layout import Layout
 from staycast.models.params import DEFAULT_PARAMS, UNLIMITED, ForestParams, ForestSpec
+from staycast.models.votes import Pruning
 from staycast.operators.metrics import MEAN_SQUARED_ERROR
 from staycast.operators.splitting import fold_number
 from staycast.sources.scratch import checkpoint
@@ -27,9 +28,7 @@ GRID = tuple(
 _TRIAL_SCHEMA = "model string, pruning int, fold int, trees int, max_depth int, min_split int, min_leaf int"
 
 
-def grid_search(
-    examples: DataFrame, features: Sequence[str], grid: Sequence[ForestParams] = GRID, folds: int = 3
-) -> DataFrame:
+def grid_search(examples: DataFrame, layout: Layout, grid: Sequence[ForestParams] = GRID, folds: int = 3) -> DataFrame:
     """Cross-validate every candidate on the same folds. See ``rank_candidates`` for the result.
 
     Candidates that differ only in tree count, depth and minimum split are prunings of one forest. So only
@@ -45,7 +44,7 @@ def grid_search(
     specs, held_out, trials = {}, [], []
     for (min_leaf, candidates), fold in product(families.items(), range(folds)):
         model = f"leaves of {min_leaf}, fold {fold}"
-        specs[model] = ForestSpec(tuple(features), _containing_all(candidates))
+        specs[model] = ForestSpec(layout, _containing_all(candidates))
         held_out.append(f"{literal(model)}, {fold}")
         for candidate in candidates:
             values = (getattr(candidate, name) for name in SEARCHED)

@@ -59,14 +59,18 @@ def with_service_problem(admission: DataFrame, service: DataFrame) -> DataFrame:
     return derive_columns(summarized.fillna(0, ["service_rows", "first_rows"]), problem=problem)
 
 
+def usable_services(service: DataFrame) -> DataFrame:
+    """The service summary of every stay whose records are more than a lone transfer."""
+    return summarize_services(service).where(f"NOT ({SERVICE_PROBLEMS['lone_transfer']})")
+
+
 def sound_stays(admission: DataFrame, service: DataFrame) -> DataFrame:
     """The stays that survive cleaning, with their service summary.
 
     Cleaning removes negative stays, stays without a service record, and stays whose only record is a
     transfer from a service that they were never assigned to.
     """
-    usable_records = summarize_services(service).where(f"NOT ({SERVICE_PROBLEMS['lone_transfer']})")
-    return drop_negative_stays(admission).join(usable_records, "admission_id")
+    return drop_negative_stays(admission).join(usable_services(service), "admission_id")
 
 
 def clean_admissions(admission: DataFrame, service: DataFrame) -> DataFrame:

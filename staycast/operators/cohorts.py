@@ -7,18 +7,22 @@ stays that have such data. A stay repeats in a cohort once per first service, pa
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from staycast.clinical import BLOOD_PRESSURE
 from staycast.functions.categories import CodeMatch, procedure_category
 from staycast.functions.durations import STAY_TIMES, duration_hours, seconds_between
+from staycast.functions.readings import OnBad
 from staycast.functions.sql import all_filled, derive_columns, exprs, is_among, literal
 from staycast.operators import cleaning, events, readings
 from staycast.operators.bands import band_join, hot_patients, summarize_bands
 from staycast.operators.duplicates import dedup_keep_first
 from staycast.operators.readmissions import TIMELINE_COLUMNS, with_readmission
-from staycast.operators.skew import hot_keys, lookup_join
+from staycast.operators.skew import hot_keys, join_spreading, lookup_join
 from staycast.settings import BROADCAST_STAYS
 from staycast.sources.records import STAY_EVENT_TABLES, StayRecords
 from staycast.sources.schemas import SERVICE
@@ -44,6 +48,40 @@ BASE_COLUMNS = (
 # The order that decides which of a stay's rows is its first, over the columns that a cohort has.
 ROW_ORDER = ("chartdate", "first_service", "procedure_category")
 
+# The types of the cohorts' columns that are not text.
+_COLUMN_TYPES = {
+    **dict.fromkeys((*STAY_TIMES, "chartdate"), "timestamp_ntz"),
+    **dict.fromkeys(("procedure_count", "diagnoses_count", *events.MEDICATION_COUNTS), "long"),
+    **dict.fromkeys(("readmission_status", "age", *events.DRG_SCORES, "procedure_category"), "int"),
+    **dict.fromkeys(("duration_seconds", *events.MEDICATION_TIMES), "double"),
+    **dict.fromkeys((*readings.BODY_COLUMNS, *readings.PRESSURE_COLUMNS), "double"),
+    LABEL: "decimal(18, 4)",
+}
+
+
+class UnreadableReadings(ValueError):
+    """A cohort depends on ``count`` values that are not numbers."""
+
+    def __init__(self, cohort: str, count: int, example: str):
+        super().__init__(f"the {cohort} cohort depends on {count} values that are not numbers, such as {example!r}")
+        self.count = count
+
+
+@dataclass(frozen=True)
+class Rules:
+    """How panels choose their values, how procedure codes find their category, and what an unreadable value does."""
+
+    compare: readings.Comparison = "text"
+    match: CodeMatch = "text"
+    on_bad: OnBad = "null"
+
+    def __post_init__(self) -> None:
+        if self.on_bad not in ("null", "error"):
+            raise ValueError(f"on_bad must be 'null' or 'error', not {self.on_bad!r}")
+
+
+DEFAULT_RULES = Rules()
+
 
 @dataclass(frozen=True)
 class Cohort:
@@ -59,6 +97,13 @@ class Cohort:
         """Its columns, without the ``chartdate`` that only orders a stay's panels."""
         return BASE_COLUMNS + self.extra_columns
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of its full table, ``chartdate`` included, with their types."""
+        ordering = ("chartdate",) if self in (VITALS, BP) else ()
+        names = (*BASE_COLUMNS, *ordering, *self.extra_columns)
+        return StructType.fromDDL(", ".join(f"{name} {_COLUMN_TYPES.get(name, 'string')}" for name in names))
+
     @property
     def table_name(self) -> str:
         return f"{self.name}_cohort"
@@ -75,6 +120,12 @@ BP = Cohort("bp", readings.PRESSURE_COLUMNS)
 PROCEDURES = Cohort("procedures", ("procedure_category",))
 COHORTS = (BASE, VITALS, BP, PROCEDURES)
 
+CohortName = Literal["base", "vitals", "bp", "procedures"]
+
+
+def named(name: CohortName) -> Cohort:
+    return {cohort.name: cohort for cohort in COHORTS}[name]
+
 
 def stay_features(
     records: StayRecords, hot: Sequence[str], missing_drg: events.MissingScores = "zero"
@@ -88,15 +139,25 @@ def stay_features(
     timeline = cleaning.sound_stays(records.admission.selectExpr(*TIMELINE_COLUMNS), records.service)
     people = records.patient.selectExpr("patient_id", "age", "gender")
     history = (
-        with_readmission(timeline.join(people, "patient_id"), hot)
+        with_readmission(join_spreading(timeline, people, "patient_id", hot, spread_by="admission_id"), hot)
         .where("first_rows > 0")
         .selectExpr("admission_id", "first_rows", "first_service", "readmission_status", "age", "gender")
     )
-    stays = records.admission.join(history, "admission_id")
-    stays = events.attach_event_totals(stays, records.procedures_icd, records.diagnoses_icd, records.emar)
-    stays = events.attach_drg(stays, records.drg_code, missing_drg)
-    lengths = {"duration_seconds": seconds_between(*STAY_TIMES), LABEL: duration_hours(*STAY_TIMES)}
-    return stays.withColumns(lengths).selectExpr(*BASE_COLUMNS, "first_rows")
+    stays = with_event_features(records.admission.join(history, "admission_id"), records, missing_drg)
+    return with_lengths(stays).selectExpr(*BASE_COLUMNS, "first_rows")
+
+
+def with_event_features(
+    stays: DataFrame, records: StayRecords, missing_drg: events.MissingScores = "zero"
+) -> DataFrame:
+    """Add all that a stay's own events decide: their counts, the medication times and the DRG scores."""
+    counted = events.attach_event_totals(stays, records.procedures_icd, records.diagnoses_icd, records.emar)
+    return events.attach_drg(counted, records.drg_code, missing_drg)
+
+
+def with_lengths(stays: DataFrame) -> DataFrame:
+    """Add the length of each stay in seconds and as the label."""
+    return stays.withColumns({"duration_seconds": seconds_between(*STAY_TIMES), LABEL: duration_hours(*STAY_TIMES)})
 
 
 def base_cohort(records: StayRecords, missing_drg: events.MissingScores = "zero") -> DataFrame:
@@ -112,19 +173,35 @@ def panel_cohort(base: DataFrame, panels: DataFrame) -> DataFrame:
     return band_join(base, panels.drop("readings"))
 
 
+def reading_cohort(cohort: Cohort, base: DataFrame, vital: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The vitals or the bp cohort. Under ``on_bad="error"``, a value that is not a number raises instead.
+
+    For vitals that is a value chosen for a panel that matches a base row. For bp it is any pressure reading.
+    """
+    if rules.on_bad == "error":
+        values = _unreadable_values(cohort, base, vital, rules.compare)
+        count, example = values.selectExpr("count(*)", "max(result_value)").first()
+        if count:
+            raise UnreadableReadings(cohort.name, count, example)
+    panels = readings.pivot_vitals(vital, rules.compare) if cohort == VITALS else readings.pivot_blood_pressure(vital)
+    return panel_cohort(base, panels)
+
+
 def procedures_cohort(base: DataFrame, procedures: DataFrame, match: CodeMatch = "text") -> DataFrame:
     """One row per base row and primary ICD-9 procedure of its stay."""
     categorized = base.join(_procedure_categories(procedures, match), "admission_id")
     return categorized.selectExpr(*base.columns, "procedure_category")
 
 
-def all_cohorts(base: DataFrame, vital: DataFrame, procedures: DataFrame) -> dict[Cohort, DataFrame]:
+def all_cohorts(
+    base: DataFrame, vital: DataFrame, procedures: DataFrame, rules: Rules = DEFAULT_RULES
+) -> dict[Cohort, DataFrame]:
     """The base cohort and the three that extend it. ``base`` is read by each, so it should be stored."""
     return {
         BASE: base,
-        VITALS: panel_cohort(base, readings.pivot_vitals(vital)),
-        BP: panel_cohort(base, readings.pivot_blood_pressure(vital)),
-        PROCEDURES: procedures_cohort(base, procedures),
+        VITALS: reading_cohort(VITALS, base, vital, rules),
+        BP: reading_cohort(BP, base, vital, rules),
+        PROCEDURES: procedures_cohort(base, procedures, rules.match),
     }
 
 
@@ -215,6 +292,13 @@ def is_complete(cohorts: Sequence[Cohort]) -> str:
     return f"{all_filled(BASE_COLUMNS)} AND ({' OR '.join(extras_filled)})"
 
 
+def _unreadable_values(cohort: Cohort, base: DataFrame, vital: DataFrame, compare: readings.Comparison) -> DataFrame:
+    if cohort == BP:
+        return vital.where(readings.is_named(BLOOD_PRESSURE)).where(readings.is_unreadable())
+    matched = band_join(base.select("patient_id", *STAY_TIMES), readings.unreadable_panel_values(vital, compare))
+    return matched.select(*readings.PANEL_KEY, "values").distinct().selectExpr("explode(values) AS result_value")
+
+
 def _row_order(cohort: DataFrame) -> list[str]:
     return [name for name in ROW_ORDER if name in cohort.columns]
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions import categories
-from staycast.functions.sql import case, derive_columns, is_among, literal, quoted
+from staycast.functions.sql import case, derive_columns, is_among, literal, looked_up, quoted
+from staycast.settings import CATEGORY_VALUES, INDICATOR_COLUMNS
 from staycast.sources.small import collect_bounded
 
 STAY_CATEGORIES = (
@@ -32,9 +33,6 @@ GROUPINGS: Groupings = {
     "admission_location": categories.group_admission_location,
 }
 
-# Every value becomes a column, so a larger vocabulary means that some column is not a category.
-MAX_VOCABULARY = 10_000
-
 
 def recode_categories(df: DataFrame, groupings: Groupings = GROUPINGS) -> DataFrame:
     """Replace each of the columns that is present by its broad groups."""
@@ -97,7 +95,7 @@ class OneHotEncoding:
 
     @classmethod
     def from_vocabulary(cls, vocabulary: DataFrame, columns: Sequence[str] = CATEGORIES) -> "OneHotEncoding":
-        entries = collect_bounded(vocabulary, MAX_VOCABULARY, "category values")
+        entries = collect_bounded(vocabulary, CATEGORY_VALUES.of(vocabulary.sparkSession), "category values")
         indicators, taken = [], set()
         for entry in sorted(entries, key=lambda entry: (entry.column_name, entry.ordinal)):
             if entry.indicator_name is None:
@@ -112,6 +110,10 @@ class OneHotEncoding:
             indicators.append(Indicator(entry.column_name, entry.category, entry.indicator_name, field))
         return cls(tuple(columns), tuple(indicators))
 
+    @classmethod
+    def from_dict(cls, stored: dict) -> "OneHotEncoding":
+        return cls(tuple(stored["columns"]), tuple(Indicator(**indicator) for indicator in stored["indicators"]))
+
     def without(self, names: Iterable[str]) -> "OneHotEncoding":
         """The encoding less the named indicators. Rows with those values stay, and encode as zeros."""
         dropped = set(names)
@@ -124,12 +126,22 @@ class OneHotEncoding:
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace the categorical columns that the table has by their indicators, which come last."""
         kept = (quoted(name) for name in df.columns if name not in self.columns)
-        indicators = (
+        indicators = [
             f"tinyint(string({quoted(one.column)}) <=> {literal(one.category)}) AS {quoted(one.field)}"
             for one in self.restricted_to(df.columns).indicators
-        )
+        ]
+        if len(indicators) > INDICATOR_COLUMNS.of(df.sparkSession):
+            raise ValueError(f"{len(indicators)} category values need more columns than {INDICATOR_COLUMNS.setting}")
         return df.selectExpr(*kept, *indicators)
 
+    def active_names(self, columns: Sequence[str]) -> str:
+        """SQL for the sorted names of the indicators that a row with these columns sets, without encoding it."""
+        names = {column: {} for column in self.columns if column in columns}
+        for one in self.restricted_to(columns).indicators:
+            names[one.column][one.category] = one.name
+        per_column = (looked_up(f"string({quoted(column)})", known, "string") for column, known in names.items())
+        return f"sort_array(array_compact(cast(array({', '.join(per_column)}) AS array<string>)))"
+
     def list_active(self, encoded: DataFrame) -> DataFrame:
         """Replace an encoded table's 0/1 columns by ``indicators``, the sorted names of those that are 1."""
         present = [one for one in self.indicators if one.field in encoded.columns]

@@ -71,6 +71,12 @@ class OutlierScreen:
         rows = collect_bounded(described, MAX_COHORT_FEATURES, "features in all cohorts")
         return cls(rules, sorted(Moments(*row) for row in rows), z_limit)
 
+    @classmethod
+    def from_statistics(cls, statistics: DataFrame, rules: Rules = RULES, z_limit: float = Z_LIMIT) -> "OutlierScreen":
+        """The screen whose ``statistics`` were stored."""
+        rows = collect_bounded(statistics, MAX_COHORT_FEATURES, "features in all cohorts")
+        return cls(rules, sorted(Moments(*row) for row in rows), z_limit)
+
     def statistics(self, spark: SparkSession) -> DataFrame:
         """The moments as a table."""
         return small_table(spark, self.moments, "cohort string, feature string, mean double, std double")

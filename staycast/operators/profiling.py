@@ -46,12 +46,6 @@ def describe_columns(
     return report.selectExpr(*by, "column_name", f"* EXCEPT ({', '.join([*by, 'column_name'])})")
 
 
-def table_shape(df: DataFrame, key: str) -> DataFrame:
-    """One row: ``row_count``, ``column_count``, and the ``duplicate_rows`` beyond one per ``key``."""
-    duplicates = f"count(*) - count(DISTINCT struct({key})) AS duplicate_rows"
-    return df.selectExpr("count(*) AS row_count", f"{len(df.columns)} AS column_count", duplicates)
-
-
 def null_counts(
     df: DataFrame, overall: Sequence[str] = (), columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -119,6 +119,24 @@ def unreadable_pressures(vital: DataFrame) -> DataFrame:
     )
 
 
+def is_unreadable() -> Column:
+    """Whether a reading is of a measure that the cohorts use, has a value, and that is not the number or two needed."""
+    sbp, dbp = parse_blood_pressure("result_value")
+    lacks_number = F.expr(is_among("result_name", BODY_MEASURES)) & ~is_number("result_value")
+    lacks_pressure = F.expr(is_named(BLOOD_PRESSURE)) & (sbp.isNull() | dbp.isNull())
+    return F.coalesce(F.expr(_IS_MEASURED) & (lacks_number | lacks_pressure), F.lit(False))
+
+
+def unreadable_panel_values(vital: DataFrame, compare: Comparison = "text") -> DataFrame:
+    """The body panels that depend on text which is not a number, with those ``values``, at most one per column."""
+    chosen = {}
+    for name, (measure, extreme) in _BODY_EXTREMES.items():
+        value = F.expr(_value_of(measure))
+        chosen[name] = F.call_function(extreme, value if compare == "text" else F.when(is_unreadable(), value))
+    values = F.array_compact(F.array(*(F.when(~is_number(name), F.col(name)) for name in chosen))).alias("values")
+    return complete_panels(vital, BODY_MEASURES, chosen).select(*PANEL_KEY, values).where("size(values) > 0")
+
+
 def reading_kind() -> Column:
     """Whether a reading's value is ``missing``, a ``number``, a ``pressure`` or ``unreadable``."""
     return (

@@ -1,20 +1,31 @@
 """*Regimens*, the sets of medications that stays were given, and which medications go together."""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.sql import derive_columns, exprs, is_among, literal
+from staycast.functions.sql import derive_columns, exprs, is_among
 from staycast.operators.events import is_given
 from staycast.operators.skew import lookup_join
+from staycast.operators.splitting import fold_number
 from staycast.session import run_together
 from staycast.sources.scratch import stage
+from staycast.sources.small import pin_bounded
 
 # A regimen with more medications than this is divided into slices, so no task pairs up a large one alone.
 SLICE_SIZE = 128
 
+REGIMEN_FEATURES = (
+    "regimen_size",
+    *(f"{summary}_{item}_effect" for item in ("medication", "pair") for summary in ("least", "mean", "greatest")),
+)
+
+_FOLDS = 5
+
+# An effect is shrunk as if this many more stays had been of the usual length.
+_PRIOR_STAYS = 5
+
 
 def given_medications(stays: DataFrame, emar: DataFrame) -> DataFrame:
     """One row per stay and medication that it was given, with its ``doses`` and the stay's columns."""
@@ -66,38 +77,51 @@ def medication_pairs(given: DataFrame, min_stays: int = 3, slice_size: int = SLI
     )
 
 
-@dataclass(frozen=True)
-class RegimenEncoder:
-    """Regimens as features: their size, and flags for the most common medications and pairs of those."""
-
-    medications: tuple[str, ...]
-    pairs: tuple[tuple[str, str], ...]
-
-    @classmethod
-    def fit(cls, given: DataFrame, medication_count: int = 40, pair_count: int = 20) -> "RegimenEncoder":
-        common = given.groupBy("medication").count().orderBy(F.desc("count"), "medication")
-        medications = [row.medication for row in common.take(medication_count)]
-        pairs = medication_pairs(given.where(is_among("medication", medications)))
-        ranked = pairs.orderBy(F.desc("stays"), "medication_a", "medication_b").take(pair_count)
-        return cls(tuple(medications), tuple((row.medication_a, row.medication_b) for row in ranked))
-
-    @property
-    def feature_names(self) -> tuple[str, ...]:
-        return ("regimen_size", *("given " + " + ".join(combination) for combination in self._combinations))
+def with_regimens(stays: DataFrame, given: DataFrame, min_stays: int = 3, slice_size: int = SLICE_SIZE) -> DataFrame:
+    """Add the ``REGIMEN_FEATURES`` as the array ``regimen``, all zeros for a stay that was given nothing.
 
-    def attach(self, stays: DataFrame, given: DataFrame) -> DataFrame:
-        """Add the features as the array ``regimen``, all zeros for a stay that was given nothing."""
-        values = ["count(*)"]
-        for combination in self._combinations:
-            received = (f"bool_or(medication = {literal(name)})" for name in combination)
-            values.append(f"int({' AND '.join(received)})")
-        arrays = given.groupBy("admission_id").agg(F.expr(f"array({', '.join(values)}) AS regimen"))
-        regimen = f"cast(coalesce(regimen, array_repeat(0, {len(values)})) AS array<float>)"
-        return derive_columns(stays.join(arrays, "admission_id", "left"), regimen=regimen)
+    Every medication, and every pair that at least ``min_stays`` stays share, has an *effect*: how much longer than
+    usual its stays were, shrunk towards zero if they are few. A stay's features sum up the effects of all of its
+    medications and pairs, so a rare one counts without taking a column.
 
-    @property
-    def _combinations(self) -> list[tuple[str, ...]]:
-        return [*((name,) for name in self.medications), *self.pairs]
+    ``given`` is stored and has one row per ``admission_id`` and ``medication``. Its decimal ``hours`` are null for the
+    stays not to learn from. A stay that is learned from gets effects that are measured on the other folds only, so
+    no stay's features know its own length.
+    """
+    sizes = stage(given.groupBy("admission_id").agg(F.expr("count(*) AS size")))
+    drugs = given.selectExpr("admission_id", "hours", "xxhash64(medication) AS drug")
+    sliced = derive_columns(lookup_join(drugs, sizes, "admission_id"), slices=f"ceil(size / {slice_size})")
+    pairs = _pairs(_tiles(sliced)).selectExpr("admission_id", "hours", "xxhash64(drug_a, drug_b) AS item")
+
+    summaries = {"drugs": _effects(drugs.withColumnRenamed("drug", "item"), 1), "pairs": _effects(pairs, min_stays)}
+    described = stays.join(sizes, "admission_id", "left")
+    for name, summary in summaries.items():
+        described = described.join(summary.toDF("admission_id", name), "admission_id", "left")
+    parts = ["array(coalesce(size, 0))", *(f"coalesce({name}, array(0, 0, 0))" for name in summaries)]
+    return described.selectExpr(*stays.columns, f"cast(concat({', '.join(parts)}) AS array<float>) AS regimen")
+
+
+def _effects(items: DataFrame, min_stays: int) -> DataFrame:
+    """Per stay, the least, mean and greatest effect among its items that enough stays of the other folds have."""
+    folded = items.withColumn("fold", F.when(F.isnull("hours"), _FOLDS).otherwise(fold_number("admission_id", _FOLDS)))
+    tallies = exprs("count(*) AS stays", "sum(hours) AS hours")
+    by_fold = stage(folded.where("hours IS NOT NULL").groupBy("item", "fold").agg(*tallies))
+
+    # Each fold's tallies are lent to the other folds, and to the stays in none.
+    lent = by_fold.withColumn("fold", F.explode(F.expr(f"array_remove(sequence(0, {_FOLDS}), fold)")))
+    means = lent.groupBy("fold").agg(F.expr("double(sum(hours)) / sum(stays) AS usual"))
+    usual = pin_bounded(means, _FOLDS + 1, "folds")
+    effect = f"(double(sum(hours)) - sum(stays) * usual) / (sum(stays) + {_PRIOR_STAYS}) AS effect"
+    effects = (
+        lent.join(F.broadcast(usual), "fold")
+        .groupBy(F.expr("struct(item, fold) AS key"), "usual")
+        .agg(*exprs("sum(stays) AS stays", effect))
+        .where(f"stays >= {min_stays}")
+        .select("key", "effect")
+    )
+    known = lookup_join(folded.selectExpr("admission_id", "struct(item, fold) AS key"), effects, "key", "inner")
+    mean = "double(avg(cast(effect AS decimal(18, 6))))"
+    return known.groupBy("admission_id").agg(F.expr(f"array(min(effect), {mean}, max(effect))"))
 
 
 def _tiles(items: DataFrame) -> DataFrame:
@@ -112,17 +136,20 @@ def _tiles(items: DataFrame) -> DataFrame:
     return sliced.groupBy(*tile).agg(*sides)
 
 
-def _count_pairs(tiles: DataFrame) -> DataFrame:
-    """Stays and hours per pair of drugs, from within single slices and across different ones."""
+def _pairs(tiles: DataFrame) -> DataFrame:
+    """Each regimen's pairs of drugs, from within single slices and across different ones."""
     others = "if(low < high, high_drugs, slice(low_drugs, position + 2, size(low_drugs)))"
     return (
         tiles.selectExpr("*", "posexplode(low_drugs) AS (position, one)")
-        .selectExpr("hours", "one", f"explode({others}) AS other")
-        .groupBy(*exprs("least(one, other) AS drug_a", "greatest(one, other) AS drug_b"))
-        .agg(*exprs("count(*) AS stays", "sum(hours) AS total_hours"))
+        .selectExpr("admission_id", "hours", "one", f"explode({others}) AS other")
+        .selectExpr("admission_id", "hours", "least(one, other) AS drug_a", "greatest(one, other) AS drug_b")
     )
 
 
+def _count_pairs(tiles: DataFrame) -> DataFrame:
+    return _pairs(tiles).groupBy("drug_a", "drug_b").agg(*exprs("count(*) AS stays", "sum(hours) AS total_hours"))
+
+
 def _add_confirmations(counts: DataFrame, largest_items: DataFrame) -> DataFrame:
     """Add to each pair those of the few largest regimens that hold both of its drugs."""
     holders = largest_items.groupBy("drug").agg(F.expr("collect_list(struct(admission_id, hours))"))

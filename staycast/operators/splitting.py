@@ -22,14 +22,13 @@ def fold_number(key: str, folds: int, seed: int = SEED) -> Column:
     return (uniform_draw(key, f"{seed}:fold") * folds).cast("int")
 
 
-def split_by_time(stays: DataFrame, test: float) -> DataFrame:
-    """Set ``split`` to ``test`` from the last day on which at least that share of the stays is yet to begin.
+def time_split(stays: DataFrame, test: float) -> Column:
+    """``test`` for stays from the last day on which at least that share of these ``stays`` is yet to begin.
 
-    Stays that ended before that day are ``train``. Those under way are ``unused``: their length is not known.
+    Stays that ended before that day are ``train``. Those under way are ``open``: their length is not known.
     """
     days = stays.groupBy(F.expr("date(admission_time) AS day")).count()
     ahead = days.selectExpr("day", "sum(count) OVER (ORDER BY day DESC) / sum(count) OVER () AS share")
     first_day = ahead.where(f"share >= {test}").agg(F.max("day")).first()[0]
     admitted, discharged = (F.col(name).cast("date") for name in ("admission_time", "discharge_time"))
-    split = F.when(admitted >= first_day, "test").when(discharged < first_day, "train").otherwise("unused")
-    return stays.withColumn("split", split)
+    return F.when(admitted >= first_day, "test").when(discharged < first_day, "train").otherwise("open")

@@ -5,21 +5,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.categories import CodeMatch
+from staycast.functions.readings import OnBad
 from staycast.functions.sql import exprs
 from staycast.operators import cleaning, cohorts, profiling, readings
-from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, Cohort
+from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, Cohort, Rules, UnreadableReadings
 from staycast.operators.duplicates import duplicate_rows
 from staycast.operators.events import MEDICATION_TIMES
+from staycast.operators.readings import Comparison
 from staycast.operators.readmissions import TIMELINE_COLUMNS
+from staycast.operators.skew import hot_keys, join_spreading
 from staycast.plans import steps
 from staycast.session import run_together
-from staycast.sources.csv_files import read_inferred, write_csv
-from staycast.sources.records import StayRecords, input_fingerprint, read_stay_records, read_table
-from staycast.sources.schemas import RAW_TABLES, VITAL
+from staycast.sources.csv_files import read_inferred
+from staycast.sources.records import StayRecords, read_stay_records, read_table
+from staycast.sources.schemas import VITAL
 from staycast.sources.scratch import stage
 from staycast.sources.small import small_table
 from staycast.sources.store import TableStore
 
+_ATTEMPT_SCHEMA = """attempt int, cohort string, bad_values long, outcome string, row_count long, stay_count long,
+    value_sum double"""
+
 
 def base_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feature table that every other cohort and model starts from.
@@ -40,65 +47,110 @@ def drg_complete_stays(spark: SparkSession, data_dir: str, output_dir: str | Non
     return TableStore(spark, output_dir).write("drg_complete_stays", rows.drop(*MEDICATION_TIMES))
 
 
-def vitals_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vitals_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compare: Comparison = "text",
+    on_bad: OnBad = "null",
+) -> DataFrame:
     """Store the base cohort's rows with body measurements, to test whether those explain length of stay.
 
-    One row per base row and panel of BMI, weight and height from two days before admission until discharge.
-    ``vitals_parse_report`` counts the values that were chosen for a panel but are not numbers.
+    One row per base row and panel of BMI, weight and height from two days before admission until discharge. A panel's
+    values are chosen in ``text`` or in ``numeric`` order. ``vitals_parse_report`` counts the chosen values that are
+    not numbers. With ``on_bad="error"``, one that would reach the cohort stops the job before it stores anything.
     """
-    panels = stage(readings.pivot_vitals(read_table(spark, data_dir, VITAL)))
-    report = readings.unreadable_vitals(panels)
-    return _store_panel_cohort(TableStore(spark, output_dir), data_dir, VITALS, panels, report)
+    vital = read_table(spark, data_dir, VITAL)
+    report = readings.unreadable_vitals(readings.pivot_vitals(vital, compare))
+    return _store_reading_cohort(TableStore(spark, output_dir), data_dir, VITALS, Rules(compare, on_bad=on_bad), report)
 
 
-def bp_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bp_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None, on_bad: OnBad = "null") -> DataFrame:
     """Store the base cohort's rows with blood pressure, to test whether that explains length of stay.
 
     One row per base row and reading time from two days before admission until discharge. ``bp_parse_report``
-    counts the readings that lack a readable systolic or diastolic pressure.
+    counts the readings that lack a readable systolic or diastolic pressure. With ``on_bad="error"``, any such
+    reading stops the job before it stores anything.
     """
-    vital = read_table(spark, data_dir, VITAL)
-    panels = readings.pivot_blood_pressure(vital)
-    report = readings.unreadable_pressures(vital)
-    return _store_panel_cohort(TableStore(spark, output_dir), data_dir, BP, panels, report)
+    report = readings.unreadable_pressures(read_table(spark, data_dir, VITAL))
+    return _store_reading_cohort(TableStore(spark, output_dir), data_dir, BP, Rules(on_bad=on_bad), report)
 
 
-def procedures_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_reading_cohorts_strictly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the vitals and bp cohorts so that no unreadable value passes silently as a null.
+
+    The first attempt uses the readings as given, and fails for a cohort that depends on such values. They are then
+    set aside in ``quarantined_readings``, and the second attempt builds from the rest. Returns each attempt's outcome
+    per cohort, with its ``bad_values`` or else with control totals of the stored table.
+    """
+    store = TableStore(spark, output_dir)
+    base = stage(cohorts.base_cohort(read_stay_records(spark, data_dir)))
+    given = read_table(spark, data_dir, VITAL)
+    store.write("quarantined_readings", given.where(readings.is_unreadable()))
+
+    def build(cohort: Cohort, vital: DataFrame, summed: str) -> tuple:
+        try:
+            rows = cohorts.reading_cohort(cohort, base, vital, Rules(on_bad="error"))
+        except UnreadableReadings as failure:
+            return failure.count, "failed", None, None, None
+        totals = ("count(*)", "count(DISTINCT admission_id)", f"coalesce(sum({summed}), 0)")
+        return 0, "built", *store.write(cohort.table_name, rows).selectExpr(*totals).first()
+
+    outcomes = []
+    for attempt, vital in enumerate([given, given.where(~readings.is_unreadable())], 1):
+        builds = {VITALS: partial(build, VITALS, vital, "max_bmi"), BP: partial(build, BP, vital, "map")}
+        outcomes += ((attempt, cohort.name, *outcome) for cohort, outcome in run_together(spark, builds).items())
+    return small_table(spark, outcomes, _ATTEMPT_SCHEMA)
+
+
+def procedures_cohort(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, match: CodeMatch = "text"
+) -> DataFrame:
     """Store the base cohort's rows with the kind of their main procedure.
 
-    One row per base row and first-listed ICD-9 procedure. Stays without one, or coded in ICD-10, are absent.
+    One row per base row and first-listed ICD-9 procedure. Stays without one, or coded in ICD-10, are absent. A code
+    finds its category as whole ``text`` or by its two-character ``prefix``.
     """
     records = read_stay_records(spark, data_dir)
-    rows = cohorts.procedures_cohort(cohorts.base_cohort(records), records.procedures_icd)
+    rows = cohorts.procedures_cohort(cohorts.base_cohort(records), records.procedures_icd, match)
     return TableStore(spark, output_dir).write(PROCEDURES.table_name, rows)
 
 
-def build_all_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_all_cohorts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compare: Comparison = "text",
+    match: CodeMatch = "text",
+    on_bad: OnBad = "null",
+) -> DataFrame:
     """Check the raw tables, then store the clean admissions and all four cohorts.
 
     Returns each stored cohort's size. A null or repeated primary key stops the job before it writes anything.
-    Run again on the same output folder, it keeps the tables that are finished, unless the input changed.
+    Run again on the same output folder, it keeps the tables that are finished, unless the input or an option changed.
+    The options are those of the single cohorts' jobs.
     """
-    store = TableStore(spark, output_dir, input_fingerprint(spark, data_dir, RAW_TABLES))
-    built = steps.ensure_cohorts(store, data_dir)
+    rules = Rules(compare, match, on_bad)
+    built = steps.ensure_cohorts(steps.cohort_store(spark, data_dir, output_dir, rules), data_dir, rules)
     return cohorts.stack({cohort: _summary(rows) for cohort, rows in built.items()})
 
 
-def export_cohorts_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_cohorts_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compare: Comparison = "text",
+    match: CodeMatch = "text",
+    on_bad: OnBad = "null",
+) -> DataFrame:
     """Write each cohort as a folder of CSV files in patient order, for tools outside Spark.
 
     The files are then read back as a recipient would read them, with inferred types. Returns control totals
-    per column of what came back.
+    per column of what came back. The options are those of the single cohorts' jobs.
     """
-    store = TableStore(spark, output_dir)
-
-    def export(cohort: Cohort, rows: DataFrame) -> DataFrame:
-        path = store.publish(f"{cohort.table_name}_csv", partial(write_csv, cohorts.sort_stays(rows)))
-        return profiling.numeric_totals(read_inferred(spark, path), rows.schema)
-
-    built = steps.all_cohorts(spark, data_dir)
-    exports = {cohort: partial(export, cohort, rows) for cohort, rows in built.items()}
-    return cohorts.stack(run_together(spark, exports))
+    folders = steps.export_cohorts(TableStore(spark, output_dir), data_dir, Rules(compare, match, on_bad))
+    read_back = run_together(spark, {cohort: partial(read_inferred, spark, path) for cohort, path in folders.items()})
+    return cohorts.stack({cohort: profiling.numeric_totals(rows, cohort.schema) for cohort, rows in read_back.items()})
 
 
 def profile_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,13 +212,16 @@ def preview_cohort(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFra
 def _members(records: StayRecords) -> DataFrame:
     """The ids, times and ``first_rows`` of the sound stays of known patients, without any features."""
     sound = cleaning.sound_stays(records.admission, records.service)
-    return sound.join(records.patient, "patient_id", "left_semi").selectExpr(*TIMELINE_COLUMNS, "first_rows")
+    hot = hot_keys(records.admission, "patient_id")
+    known = join_spreading(sound, records.patient.select("patient_id"), "patient_id", hot, spread_by="admission_id")
+    return known.selectExpr(*TIMELINE_COLUMNS, "first_rows")
 
 
-def _store_panel_cohort(
-    store: TableStore, data_dir: str, cohort: Cohort, panels: DataFrame, report: DataFrame
+def _store_reading_cohort(
+    store: TableStore, data_dir: str, cohort: Cohort, rules: Rules, report: DataFrame
 ) -> DataFrame:
-    rows = cohorts.panel_cohort(cohorts.base_cohort(read_stay_records(store.spark, data_dir)), panels)
+    base = cohorts.base_cohort(read_stay_records(store.spark, data_dir))
+    rows = cohorts.reading_cohort(cohort, base, read_table(store.spark, data_dir, VITAL), rules)
     return store.write_all({cohort.table_name: rows, f"{cohort.name}_parse_report": report})[cohort.table_name]
 
 

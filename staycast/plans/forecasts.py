@@ -1,18 +1,31 @@
-"""Forecasts to act on: scoring with a saved model, ranges for single stays and bed demand per day."""
+"""Forecasts to act on: scoring with saved models, ranges for single stays, hours left and bed demand per day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.functions.sql import derive_columns
-from staycast.models.cohort_forests import CohortForests
+from staycast.models.cohort_forests import CohortExamples, CohortForests, CohortScorer
 from staycast.models.compact import StayScorer
+from staycast.models.dataset import cohort_split
 from staycast.models.params import TUNED_PARAMS
-from staycast.operators import metrics
-from staycast.operators.cohorts import BASE, LABEL
+from staycast.operators import cleaning, cohorts, metrics, refresh
+from staycast.operators.cohorts import BASE, COHORTS, LABEL, CohortName
+from staycast.operators.delivery import Delivery, apply_rows
+from staycast.operators.encoding import OneHotEncoding, fit_one_hot, recode_categories
 from staycast.operators.occupancy import daily_census
+from staycast.operators.skew import hot_keys, join_spreading
+from staycast.operators.snapshots import SNAPSHOT_COUNTS, day_snapshots
+from staycast.operators.splitting import time_split
 from staycast.plans import steps
-from staycast.sources.scratch import checkpoint
+from staycast.sources.records import STAY_TABLES, input_fingerprint, read_stay_records, read_table
+from staycast.sources.schemas import ADMISSION, IMPORT_LINE, RAW_TABLES, VITAL
+from staycast.sources.scratch import checkpoint, stage
 from staycast.sources.store import TableStore
 
+# What a forecast of the hours left knows of a stay besides its snapshot.
+_KNOWN_NUMBERS = ("age", "readmission_status")
+_KNOWN_CATEGORIES = ("gender", "admission_type", "admission_location")
+
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the serving model, then score every complete stay with the saved copy.
@@ -27,21 +40,57 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
     return store.write("predictions", scored.select("admission_id", "split", LABEL, "predicted_hours"))
 
 
-def score_stays(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store predictions for every complete stay from the model that an earlier job saved in ``model_dir``."""
-    scorer = StayScorer.load(spark, TableStore(spark, model_dir).location(steps.STAY_MODEL))
-    scored = scorer.score(steps.clean_cohorts(spark, data_dir, [BASE]))
-    predictions = scored.select("admission_id", "patient_id", LABEL, "predicted_hours")
+def score_stays(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None, cohort: CohortName | None = None
+) -> DataFrame:
+    """Store predictions for every complete stay from a model that an earlier job saved in ``model_dir``.
+
+    That is the serving model, or if a ``cohort`` is named, that cohort's deep forest, which then scores its stays.
+    """
+    models = TableStore(spark, model_dir)
+    if cohort is None:
+        scorer = StayScorer.load(spark, models.location(steps.STAY_MODEL))
+        stays = steps.clean_cohorts(spark, data_dir, [BASE])
+    else:
+        scorer = CohortScorer.load(spark, models.location(steps.COHORT_FORESTS))
+        stays = stage(steps.clean_cohorts(spark, data_dir, [cohorts.named(cohort)]))
+    predictions = scorer.score(stays).select("admission_id", "patient_id", LABEL, "predicted_hours")
     return TableStore(spark, output_dir).write("predictions", predictions)
 
 
+def score_delivered_stays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Predict the stays that a delivery adds or corrects, once for each cohort that they are complete in.
+
+    The forests and their encoding are those saved in ``model_dir``. Without it, they are first trained on the raw
+    tables alone and saved in the output folder, unless an earlier run did so. The delivery never changes them.
+
+    Features are built only for the delivered stays' patients, from their raw and their delivered records together. Bad
+    lines go to ``rejected_lines``. A rerun replaces ``delivered_predictions``, so no stay is counted twice.
+    """
+    store = TableStore(spark, output_dir, input_fingerprint(spark, data_dir, RAW_TABLES))
+    if model_dir is None and not store.has(steps.COHORT_FORESTS):
+        data = steps.model_data(spark, data_dir)
+        fitted = CohortForests.fit(CohortExamples.of(data, data.all_features()), TUNED_PARAMS)
+        store.publish(steps.COHORT_FORESTS, fitted.save)
+    scorer = CohortScorer.load(spark, TableStore(spark, model_dir or store.root.path).location(steps.COHORT_FORESTS))
+
+    delivery = Delivery.parse(read_table(spark, data_dir, IMPORT_LINE))
+    shown = ("cohort", "admission_id", "patient_id", "readmission_status", LABEL, "indicators", "predicted_hours")
+    scored = scorer.score(stage(_delivered_stays(spark, data_dir, delivery))).select(*shown)
+    tables = {"delivered_predictions": scored, "rejected_lines": delivery.rejected()}
+    return store.write_all(tables)["delivered_predictions"]
+
+
 def stay_length_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
     """Give each test stay a range of hours that holds its length with the probability ``coverage``.
 
     The ranges are calibrated on out-of-bag errors, so no stays have to be set aside for that.
     """
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
-    scored = checkpoint(CohortForests.fit(data, {BASE: data.features(BASE)}, TUNED_PARAMS).predictions())
+    fitted = CohortForests.fit(CohortExamples.of(data, data.all_features([BASE])), TUNED_PARAMS)
+    scored = checkpoint(fitted.predictions())
     unseen = scored.selectExpr("label", "oob_prediction AS prediction")
     return metrics.with_intervals(scored.where("split = 'test'"), unseen, coverage).selectExpr(
         "admission_id",
@@ -53,18 +102,66 @@ def stay_length_intervals(spark: SparkSession, data_dir: str, coverage: float =
     )
 
 
+def stay_day_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each clean stay as it stood at every midnight of its course: a feature table without hindsight.
+
+    A row has the hours so far, the medication events and procedures recorded before that midnight, the service at that
+    time, and as the label the hours that were still to come.
+    """
+    return TableStore(spark, output_dir).write("stay_day_snapshots", _snapshots(spark, data_dir))
+
+
+def forecast_remaining_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast at every midnight how many hours each complete stay has left, from what was known by then.
+
+    The forest and its encoding learn from all snapshots of the stays that had ended before the latest fifth began, the
+    very long ones included. Returns every snapshot with its stay's ``split`` and the real and predicted hours.
+    """
+    base = stage(steps.clean_cohorts(spark, data_dir, [BASE]))
+    split = time_split(base, steps.LATEST_SHARE).alias("split")
+    stays = base.select("admission_id", *_KNOWN_NUMBERS, *_KNOWN_CATEGORIES, split)
+    snapshots = stage(_snapshots(spark, data_dir).join(stays, "admission_id"))
+
+    training, categories = snapshots.where("split = 'train'"), (*_KNOWN_CATEGORIES, "current_service")
+    encoding = OneHotEncoding.from_vocabulary(fit_one_hot(recode_categories(training), categories), categories)
+    features = ("elapsed_hours", *SNAPSHOT_COUNTS, *_KNOWN_NUMBERS, *(one.name for one in encoding.indicators))
+    scorer = steps.fit_scorer(training, features, encoding, "remaining_hours", "struct(admission_id, snapshot_time)")
+    scored = scorer.score(snapshots)
+    return scored.select("admission_id", "snapshot_time", "split", "remaining_hours", "predicted_hours")
+
+
 def forecast_bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn predictions made at admission into occupied beds per day, beside the beds really occupied.
 
-    It covers the complete stays that the forest was not trained on, outliers included.
+    The longest stays fill many beds, so no outlier is removed, neither from training nor from the forecast. That covers
+    all complete stays that the forest was not trained on.
     """
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
-    scorer = StayScorer(steps.fit_base_forest(data, data.features_at_admission()), data.encoding)
-    scored = scorer.score(data.stays.where(f"{BASE.owns_row} AND split != 'train'"))
-    expected_end = "admission_time + predicted_hours * INTERVAL '1' HOUR AS expected_end"
-    stays = checkpoint(scored.selectExpr("admission_time", "discharge_time", expected_end).dropna())
+    base, is_training = data.clean.where(BASE.owns_row), cohort_split() == "train"
+    scorer = steps.fit_scorer(base.where(is_training), data.features_at_admission(), data.encoding)
+    expected_end = F.expr("admission_time + predicted_hours * INTERVAL '1' HOUR AS expected_end")
+    scored = scorer.score(base.where(~is_training))
+    stays = checkpoint(scored.select("admission_time", "discharge_time", expected_end).dropna())
 
     actual = daily_census(stays).selectExpr("census_date", "occupied_at_end AS occupied_beds")
     forecast = daily_census(derive_columns(stays, discharge_time="expected_end"))
     days = actual.join(forecast.selectExpr("census_date", "occupied_at_end AS forecast_beds"), "census_date", "full")
     return derive_columns(days.fillna(0), forecast_error="forecast_beds - occupied_beds")
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_stay_records(spark, data_dir)
+    stays = cleaning.sound_stays(records.admission, records.service)
+    return day_snapshots(stays, records.emar, records.procedures_icd, records.service)
+
+
+def _delivered_stays(spark: SparkSession, data_dir: str, delivery: Delivery) -> DataFrame:
+    """The stacked clean cohort rows of the stays with a valid admission line, once the whole delivery is applied."""
+    delivered = stage(delivery.rows(ADMISSION).select("admission_id", "patient_id"))
+    patients = delivered.select("patient_id").distinct()
+    records = refresh.with_lines(read_stay_records(spark, data_dir), delivery.valid_lines(STAY_TABLES))
+    vital = apply_rows(read_table(spark, data_dir, VITAL), delivery.rows(VITAL), VITAL)
+    hot = hot_keys(vital, "patient_id")
+    readings = stage(join_spreading(vital, patients, "patient_id", hot, spread_by="chartdate"))
+    clean = cohorts.clean_cohorts(refresh.records_of_patients(records, patients), readings, COHORTS)
+    return clean.join(delivered, "admission_id", "left_semi")

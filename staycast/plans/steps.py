@@ -1,17 +1,23 @@
 """Stretches of work that several jobs share."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staycast.functions.sql import derive_columns
 from staycast.models.compact import CompactForest, StayScorer
 from staycast.models.dataset import EXAMPLE_COLUMNS, ModelData
+from staycast.models.layout import Layout, feature_array
 from staycast.operators import cleaning, cohorts, profiling
-from staycast.operators.cohorts import BASE, BP, COHORTS, LABEL, PROCEDURES, VITALS, Cohort
+from staycast.operators.cohorts import BASE, BP, COHORTS, DEFAULT_RULES, LABEL, PROCEDURES, VITALS, Cohort, Rules
+from staycast.operators.encoding import OneHotEncoding, recode_categories
 from staycast.operators.readmissions import TIMELINE_COLUMNS
-from staycast.sources.records import read_stay_records, read_table, verify_schemas
-from staycast.sources.schemas import RAW_TABLES, VITAL
+from staycast.session import run_together
+from staycast.sources.csv_files import read_typed, write_csv
+from staycast.sources.records import holds_table, input_fingerprint, read_stay_records, read_table, verify_schemas
+from staycast.sources.schemas import ADMISSION, RAW_TABLES, VITAL
 from staycast.sources.scratch import checkpoint, stage
 from staycast.sources.store import TableStore
 
@@ -19,6 +25,10 @@ from staycast.sources.store import TableStore
 BASE_AND_VOCABULARY = (BASE, PROCEDURES)
 
 STAY_MODEL = "stay_model"
+COHORT_FORESTS = "forests"
+
+# The share of the stays, the latest, that a holdout by time tests on.
+LATEST_SHARE = 0.2
 
 _UNUSED_BY_MODELS = ("duration_seconds", "medication_delays_seconds", "medication_duration_seconds")
 
@@ -40,9 +50,18 @@ def require_primary_keys(spark: SparkSession, data_dir: str) -> None:
         raise BrokenKey("; ".join(problems))
 
 
-def ensure_cohorts(store: TableStore, data_dir: str) -> dict[Cohort, DataFrame]:
+def cohort_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None, rules: Rules = DEFAULT_RULES
+) -> TableStore:
+    """The output folder, in which only tables built from these raw files under these rules count as finished."""
+    return TableStore(spark, output_dir, "-".join([input_fingerprint(spark, data_dir, RAW_TABLES), *astuple(rules)]))
+
+
+def ensure_cohorts(store: TableStore, data_dir: str, rules: Rules = DEFAULT_RULES) -> dict[Cohort, DataFrame]:
     """Check the raw tables, then store the clean admissions and those cohorts that are not finished."""
     spark = store.spark
+    if all(store.has(name) for name in ("clean_admissions", *(cohort.table_name for cohort in COHORTS))):
+        return {cohort: store.read(cohort.table_name, cohort.schema) for cohort in COHORTS}
     verify_schemas(spark, data_dir, RAW_TABLES)
     require_primary_keys(spark, data_dir)
     records = read_stay_records(spark, data_dir)
@@ -53,44 +72,95 @@ def ensure_cohorts(store: TableStore, data_dir: str) -> dict[Cohort, DataFrame]:
         }
     )
     vital = read_table(spark, data_dir, VITAL)
-    planned = cohorts.all_cohorts(stored[BASE.table_name], vital, records.procedures_icd)
+    planned = cohorts.all_cohorts(stored[BASE.table_name], vital, records.procedures_icd, rules)
     stored |= store.ensure_all({cohort.table_name: rows for cohort, rows in planned.items() if cohort != BASE})
     return {cohort: stored[cohort.table_name] for cohort in COHORTS}
 
 
-def all_cohorts(spark: SparkSession, data_dir: str) -> dict[Cohort, DataFrame]:
+def all_cohorts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> dict[Cohort, DataFrame]:
     """The four cohorts of an input folder. The base rows are computed once for all of them."""
     records = read_stay_records(spark, data_dir)
     base = stage(cohorts.base_cohort(records))
-    return cohorts.all_cohorts(base, read_table(spark, data_dir, VITAL), records.procedures_icd)
+    return cohorts.all_cohorts(base, read_table(spark, data_dir, VITAL), records.procedures_icd, rules)
+
+
+def export_cohorts(store: TableStore, data_dir: str, rules: Rules = DEFAULT_RULES) -> dict[Cohort, str]:
+    """Write the four cohorts as CSV in patient order, and return their folders."""
+
+    def export(cohort: Cohort, rows: DataFrame) -> str:
+        # Sorting reads its input twice, first to sample it, so the joins are stored before.
+        stored = rows if cohort == BASE else stage(rows)
+        return store.publish(_csv_name(cohort), partial(write_csv, cohorts.sort_stays(stored)))
+
+    built = all_cohorts(store.spark, data_dir, rules)
+    return run_together(store.spark, {cohort: partial(export, cohort, rows) for cohort, rows in built.items()})
+
+
+def read_cohort(store: TableStore, cohort: Cohort) -> DataFrame:
+    """A cohort that was stored as a table, or else exported as CSV, or else lies there as ``<table>.csv``."""
+    if store.has(cohort.table_name):
+        return store.read(cohort.table_name, cohort.schema)
+    if store.has(_csv_name(cohort)):
+        return read_typed(store.spark, store.location(_csv_name(cohort)), cohort.schema)
+    if store.root.holds(plain := f"{cohort.table_name}.csv"):
+        return read_typed(store.spark, store.root.child(plain).path, cohort.schema)
+    raise FileNotFoundError(f"neither raw tables nor the {cohort.name} cohort in {store.root.path}")
 
 
 def clean_cohorts(spark: SparkSession, data_dir: str, wanted: Sequence[Cohort] = COHORTS) -> DataFrame:
-    """The stacked clean cohorts of an input folder."""
+    """The stacked clean cohorts of a folder with the raw tables, or else of one with the cohorts themselves."""
+    if not holds_table(spark, data_dir, ADMISSION):
+        return clean_cohort_files(spark, data_dir, wanted)
     vital = read_table(spark, data_dir, VITAL) if VITALS in wanted or BP in wanted else None
     return cohorts.clean_cohorts(read_stay_records(spark, data_dir), vital, wanted)
 
 
+def clean_cohort_files(spark: SparkSession, cohort_dir: str, wanted: Sequence[Cohort] = COHORTS) -> DataFrame:
+    """The stacked clean cohorts, from stored or exported ones alone."""
+    store = TableStore(spark, cohort_dir)
+    return cohorts.stack({cohort: cohorts.clean_cohort(read_cohort(store, cohort)) for cohort in wanted})
+
+
+def stage_for_models(clean: DataFrame) -> DataFrame:
+    """Stacked clean cohorts, stored so that work on one of them reads only its own rows."""
+    return stage(clean.drop(*_UNUSED_BY_MODELS), partition_by=["cohort"])
+
+
 def model_data(spark: SparkSession, data_dir: str, wanted: Sequence[Cohort] = COHORTS) -> ModelData:
     """The clean cohorts of an input folder, stored for reuse, with their encoding and outlier rules."""
-    return ModelData.fit(stage(clean_cohorts(spark, data_dir, wanted).drop(*_UNUSED_BY_MODELS)))
+    return ModelData.fit(stage_for_models(clean_cohorts(spark, data_dir, wanted)))
 
 
-def base_examples(spark: SparkSession, data_dir: str) -> tuple[tuple[str, ...], DataFrame]:
-    """The base cohort's feature names, and its model-ready stays as stored examples with those features."""
+def base_examples(spark: SparkSession, data_dir: str) -> tuple[Layout, DataFrame]:
+    """The layout of the base cohort's features, and its model-ready stays as stored examples."""
     data = model_data(spark, data_dir, BASE_AND_VOCABULARY)
     features = data.features(BASE)
     context = (*TIMELINE_COLUMNS, "admission_type", "split", LABEL)
-    return features, checkpoint(data.examples({BASE: features}).selectExpr(*context, *EXAMPLE_COLUMNS))
+    return data.layout(features), checkpoint(data.examples({BASE: features}).selectExpr(*context, *EXAMPLE_COLUMNS))
 
 
-def fit_base_forest(data: ModelData, features: Sequence[str]) -> CompactForest:
+def fit_scorer(
+    training: DataFrame,
+    features: Sequence[str],
+    encoding: OneHotEncoding,
+    label: str = LABEL,
+    key: str = "admission_id",
+) -> StayScorer:
+    """A compact forest on the given features of these rows, which ``key`` tells apart."""
+    columns = {"id": key, "label": f"double({label})", "features": feature_array(features, encoding)}
+    examples = checkpoint(derive_columns(recode_categories(training), **columns).select(*columns))
+    return StayScorer(CompactForest.fit(examples, Layout.of(features, encoding)), encoding)
+
+
+def fit_base_scorer(data: ModelData, features: Sequence[str]) -> StayScorer:
     """A compact forest on the given features of the base cohort's training stays."""
-    training = data.examples({BASE: features}).where("split = 'train'")
-    return CompactForest.fit(checkpoint(training.selectExpr(*EXAMPLE_COLUMNS)), features)
+    return fit_scorer(data.stays.where(f"{BASE.owns_row} AND split = 'train'"), features, data.encoding)
 
 
 def train_stay_model(store: TableStore, data: ModelData) -> str:
     """Fit the serving model on all of the base cohort's features, save it and return its folder."""
-    scorer = StayScorer(fit_base_forest(data, data.features(BASE)), data.encoding)
-    return store.publish(STAY_MODEL, scorer.save)
+    return store.publish(STAY_MODEL, fit_base_scorer(data, data.features(BASE)).save)
+
+
+def _csv_name(cohort: Cohort) -> str:
+    return f"{cohort.table_name}_csv"

@@ -6,18 +6,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staycast.functions.sql import derive_columns
-from staycast.models.cohort_forests import CohortForests, Features, tune_on_base
-from staycast.models.dataset import ModelData
-from staycast.models.params import TUNED_PARAMS
+from staycast.functions.sql import case, derive_columns, is_among
+from staycast.models.cohort_forests import SCORED_SPLITS, CohortExamples, CohortForests
+from staycast.models.dataset import Features, ModelData, fit_vocabulary
+from staycast.models.forests import Forests
+from staycast.models.params import TUNED_PARAMS, FeatureOffer, ForestParams
 from staycast.models.search import SEARCHED, best_params
 from staycast.operators import cohorts, metrics
 from staycast.operators.cohorts import BASE, COHORTS, LABEL, PROCEDURES, VITALS, Cohort
+from staycast.operators.outliers import OutlierScreen
 from staycast.operators.profiling import combine_reports
 from staycast.plans import steps
 from staycast.session import run_together
-from staycast.sources.records import input_fingerprint
-from staycast.sources.schemas import RAW_TABLES
+from staycast.sources.scratch import stage
 from staycast.sources.small import small_table
 from staycast.sources.store import TableStore
 
@@ -36,18 +37,17 @@ def length_of_stay_study(
     On cohorts of many millions of stays, a ``sample_share`` below 1 gives each tree a smaller bootstrap
     sample.
     """
-    source = input_fingerprint(spark, data_dir, RAW_TABLES)
-    preparation = TableStore(spark, output_dir, source)
-    data = _ensure_prepared(preparation, data_dir)
+    preparation = steps.cohort_store(spark, data_dir, output_dir)
+    store = TableStore(spark, preparation.root.path, f"{preparation.source}-{sample_share:g}")
+    if store.has("metrics"):
+        return store.read("metrics")
 
-    store = TableStore(spark, preparation.root.path, f"{source}-{sample_share:g}")
-    search = store.ensure("search_results", partial(tune_on_base, data, data.features(BASE), sample_share))
+    examples = _ensure_prepared(preparation, data_dir)
+    search = store.ensure("search_results", partial(examples.tune_on_base, sample_share))
     params = replace(best_params(search), sample_share=sample_share)
-    if store.has("forests"):
-        fitted = CohortForests.load(data, COHORTS, store.location("forests"))
-    else:
-        fitted = CohortForests.fit(data, _all_features(data), params)
-        store.publish("forests", fitted.forests.save)
+    if not store.has(steps.COHORT_FORESTS):
+        store.publish(steps.COHORT_FORESTS, CohortForests.fit(examples, params).save)
+    fitted = CohortForests(examples, Forests.load(spark, store.location(steps.COHORT_FORESTS)))
 
     results = {"predictions": fitted.predictions, "feature_importances": lambda: fitted.importances.coalesce(1)}
     errors = metrics.split_metrics(store.ensure_all(results)["predictions"], ["cohort"]).selectExpr(
@@ -71,7 +71,7 @@ def tune_forest_grid(spark: SparkSession, data_dir: str, output_dir: str | None
     errors, and stores the winner as ``best_params``.
     """
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
-    results = tune_on_base(data, data.features(BASE))
+    results = CohortExamples.of(data, data.all_features([BASE])).tune_on_base()
     tables = {"search_results": results, "best_params": results.where("is_best").select(*SEARCHED)}
     return TableStore(spark, output_dir).write_all(tables)["search_results"]
 
@@ -79,19 +79,52 @@ def tune_forest_grid(spark: SparkSession, data_dir: str, output_dir: str | None
 def train_cohort_forests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sample_share: float = 1.0
 ) -> DataFrame:
-    """Fit and save a forest per cohort with the tuned settings, without searching again.
+    """Fit a forest per cohort with the tuned settings, and save them with their encoding.
 
     Returns every model-ready stay with its prediction, which is null for ``unused`` stays. ``sample_share``
     is the size of each tree's bootstrap sample, relative to the training stays.
     """
     data = steps.model_data(spark, data_dir)
-    fitted = CohortForests.fit(data, _all_features(data), replace(TUNED_PARAMS, sample_share=sample_share))
-    TableStore(spark, output_dir).publish("forests", fitted.forests.save)
+    fitted = _tuned_forests(data, params=replace(TUNED_PARAMS, sample_share=sample_share))
+    TableStore(spark, output_dir).publish(steps.COHORT_FORESTS, fitted.save)
     shown = ("cohort", "admission_id", "split", LABEL)
     unused = data.inliers.where("split = 'unused'").selectExpr(*shown, "NULL AS predicted_hours")
     return fitted.predictions().selectExpr(*shown, "prediction AS predicted_hours").union(unused)
 
 
+def model_from_cohort_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = TUNED_PARAMS.trees,
+    max_depth: int = TUNED_PARAMS.max_depth,
+    min_split: int = TUNED_PARAMS.min_split,
+    min_leaf: int = TUNED_PARAMS.min_leaf,
+    max_features: FeatureOffer = "sqrt",
+    seed: int = TUNED_PARAMS.seed,
+) -> DataFrame:
+    """Prepare and model four cohorts that were handed over, with forest settings of one's own choice.
+
+    The input folder holds the cohorts as ``build_all_cohorts`` stores or ``export_cohorts_csv`` writes them, or as
+    ``<name>_cohort.csv``. No raw table is read. A ``max_depth`` of 0 is unlimited. Saves the forests with their
+    encoding, and stores their errors as ``metrics``. Stores and returns every model-ready stay with its indicators and
+    its prediction, which is null for ``unused`` stays.
+    """
+    store = TableStore(spark, output_dir)
+    params = ForestParams(trees, max_depth, min_split, min_leaf, max_features, seed=seed)
+    data = ModelData.fit(steps.stage_for_models(steps.clean_cohort_files(spark, data_dir)))
+    fitted = _tuned_forests(data, params=params)
+    store.publish(steps.COHORT_FORESTS, fitted.save)
+
+    scored = stage(fitted.predictions())
+    indicators = case((cohort.owns_row, data.encoding.active_names(cohort.columns)) for cohort in COHORTS)
+    stays = data.inliers.selectExpr("cohort", "admission_id", LABEL, f"{indicators} AS indicators", "split")
+    hours = scored.selectExpr("cohort", "admission_id", "prediction AS predicted_hours")
+    predictions = stays.join(hours, ["cohort", "admission_id"], "left")
+    tables = {"predictions": predictions, "metrics": metrics.split_metrics(scored, ["cohort"])}
+    return store.write_all(tables)["predictions"]
+
+
 def out_of_bag_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every training stay a prediction that did not see it.
 
@@ -139,15 +172,15 @@ def reduce_and_refit(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     store = TableStore(spark, output_dir)
     fits, search = _initial_and_reduced(steps.model_data(spark, data_dir))
-    tables = {"kept_features": _feature_lists(spark, fits["reduced"].features), "reduced_search_results": search}
+    kept = _feature_lists(spark, fits["reduced"].examples.features)
     saves = {
-        "tables": partial(store.write_all, tables),
-        "forests": partial(store.publish, "reduced_forests", fits["reduced"].forests.save),
+        "tables": partial(store.write_all, {"kept_features": kept, "reduced_search_results": search}),
+        "forests": partial(store.publish, "reduced_forests", fits["reduced"].save),
     }
     run_together(spark, saves)
 
     reports = {
-        feature_set: fitted.metrics().join(_feature_lists(spark, fitted.features), "cohort")
+        feature_set: fitted.metrics().join(_feature_lists(spark, fitted.examples.features), "cohort")
         for feature_set, fitted in fits.items()
     }
     columns = ("cohort", "feature_set", "split", "features", "row_count", "baseline_rmse", "rmse", "r2")
@@ -165,29 +198,37 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return strongest.select("cohort", "feature_set", "importance_rank", "feature", "importance")
 
 
-def _ensure_prepared(store: TableStore, data_dir: str) -> ModelData:
-    """Store whichever of the cohorts and their model-ready tables are not finished."""
-    built = steps.ensure_cohorts(store, data_dir)
-    clean = cohorts.stack({cohort: cohorts.clean_cohort(rows) for cohort, rows in built.items()})
-    data = ModelData.fit(store.ensure("clean_cohorts", clean))
-    store.ensure_all(data.tables())
-    return data
-
-
-def _all_features(data: ModelData, wanted: Sequence[Cohort] = COHORTS) -> Features:
-    return {cohort: data.features(cohort) for cohort in wanted}
+def _ensure_prepared(store: TableStore, data_dir: str) -> CohortExamples:
+    """Store whichever stages of the preparation are not finished, and read the examples from the last of them."""
+    spark = store.spark
+    steps.ensure_cohorts(store, data_dir)
+    clean = store.ensure("clean_cohorts", partial(steps.clean_cohorts, spark, data_dir))
+    fits = store.ensure_all(
+        {
+            "vocabulary": lambda: fit_vocabulary(clean).coalesce(1),
+            "outlier_statistics": lambda: OutlierScreen.fit(clean).statistics(spark).coalesce(1),
+        }
+    )
+    data = ModelData(clean, fits["vocabulary"], OutlierScreen.from_statistics(fits["outlier_statistics"]))
+    ready = store.ensure_all({f"{one.name}_model_ready": partial(data.training_table, one) for one in COHORTS})
+    stays = cohorts.stack(dict(zip(COHORTS, ready.values(), strict=True))).where(is_among("split", SCORED_SPLITS))
+    narrow = stays.select("cohort", "admission_id", "split", LABEL, "features")
+    rows = derive_columns(narrow, model="cohort", id="admission_id", label=f"double({LABEL})")
+    return CohortExamples(rows, data.all_features(), data.encoding)
 
 
-def _tuned_forests(data: ModelData, wanted: Sequence[Cohort] = COHORTS) -> CohortForests:
-    return CohortForests.fit(data, _all_features(data, wanted), TUNED_PARAMS)
+def _tuned_forests(
+    data: ModelData, wanted: Sequence[Cohort] = COHORTS, params: ForestParams = TUNED_PARAMS
+) -> CohortForests:
+    return CohortForests.fit(CohortExamples.of(data, data.all_features(wanted)), params)
 
 
 def _initial_and_reduced(data: ModelData) -> tuple[dict[str, CohortForests], DataFrame]:
     """The tuned forests and their reduced successors, and the search that the latter were tuned by."""
     initial = _tuned_forests(data)
-    kept = initial.important_features()
-    search = tune_on_base(data, kept[BASE])
-    return {"initial": initial, "reduced": CohortForests.fit(data, kept, best_params(search))}, search
+    reduced = CohortExamples.of(data, initial.important_features())
+    search = reduced.tune_on_base()
+    return {"initial": initial, "reduced": CohortForests.fit(reduced, best_params(search))}, search
 
 
 def _feature_lists(spark: SparkSession, features: Features) -> DataFrame:

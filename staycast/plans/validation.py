@@ -4,20 +4,23 @@ from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycast.clinical import ADMISSION_TYPE_GROUPS
 from staycast.functions.sql import derive_columns, is_among, literal
 from staycast.models.cohort_forests import SCORED_SPLITS, predict_splits
-from staycast.models.compact import CompactForest, StayScorer
+from staycast.models.compact import CompactForest
+from staycast.models.dataset import ModelData, cohort_split
 from staycast.models.forests import Forests
+from staycast.models.layout import Layout
 from staycast.models.params import TUNED_PARAMS, ForestSpec
 from staycast.operators import metrics
 from staycast.operators.cleaning import finished_stays
 from staycast.operators.cohorts import BASE, LABEL
 from staycast.operators.occupancy import CONGESTION_COLUMNS, congestion_at_admission
 from staycast.operators.profiling import combine_reports
-from staycast.operators.regimens import RegimenEncoder, given_medications
-from staycast.operators.splitting import split_by_time, train_test_split
+from staycast.operators.regimens import REGIMEN_FEATURES, given_medications, with_regimens
+from staycast.operators.splitting import time_split, train_test_split
 from staycast.plans import steps
 from staycast.session import run_together
 from staycast.sources.records import read_table
@@ -26,12 +29,12 @@ from staycast.sources.scratch import checkpoint, stage
 from staycast.sources.small import small_table
 from staycast.sources.store import TableStore
 
-# The feature sets that are compared, by the arrays that they are made of.
+# The feature sets that are compared, by the arrays that they add to the base features.
 _FEATURE_SETS = {
-    "base": ("features",),
-    "regimens": ("features", "regimen"),
-    "congestion": ("features", "congestion"),
-    "both": ("features", "regimen", "congestion"),
+    "base": (),
+    "regimens": ("regimen",),
+    "congestion": ("congestion",),
+    "both": ("regimen", "congestion"),
 }
 
 
@@ -41,8 +44,8 @@ def prediction_error_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     Too high a forecast wastes a bed and too low a one overbooks it, so each row counts both and gives the
     signed mean error.
     """
-    features, examples = steps.base_examples(spark, data_dir)
-    forest = CompactForest.fit(examples.where("split = 'train'"), features)
+    layout, examples = steps.base_examples(spark, data_dir)
+    forest = CompactForest.fit(examples.where("split = 'train'"), layout)
     return metrics.error_direction(forest.predict(examples.where("split = 'test'")))
 
 
@@ -52,9 +55,9 @@ def patient_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     A fifth of the patients are held out with all of their stays. Returns every model-ready base stay with its
     split and prediction.
     """
-    features, examples = steps.base_examples(spark, data_dir)
+    layout, examples = steps.base_examples(spark, data_dir)
     examples = examples.withColumn("split", train_test_split("patient_id", train=0.8, test=0.2))
-    forest = CompactForest.fit(examples.where("split = 'train'"), features)
+    forest = CompactForest.fit(examples.where("split = 'train'"), layout)
     scored = forest.predict(examples, "predicted_hours")
     return scored.select("admission_id", "patient_id", "split", LABEL, "predicted_hours")
 
@@ -62,27 +65,36 @@ def patient_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the forest's accuracy carries over to later stays.
 
-    The latest fifth of the stays is held out, and only stays that had ended by then are trained on. Returns
-    every model-ready base stay with its split and prediction.
+    The latest fifth of the stays is the ``test`` split. Vocabulary, outlier statistics and forest are fitted
+    only on stays that had ended before those began, which are ``train`` or, if left out, ``outlier``. Stays under way
+    at that time are ``open``. Returns every complete base stay with its split and prediction.
     """
-    features, examples = steps.base_examples(spark, data_dir)
-    examples = split_by_time(examples, test=0.2)
-    forest = CompactForest.fit(examples.where("split = 'train'"), features)
-    scored = forest.predict(examples, "predicted_hours")
+    clean = steps.stage_for_models(steps.clean_cohorts(spark, data_dir, steps.BASE_AND_VOCABULARY))
+    base = clean.where(BASE.owns_row)
+    period = time_split(base, steps.LATEST_SHARE)
+    past = ModelData.fit(clean.where(period == "train"))
+    split = F.when((period == "train") & F.col("is_outlier"), "outlier").otherwise(period)
+    stays = past.screen.flag_rows(base).withColumn("split", split)
+    scored = steps.fit_scorer(stays.where("split = 'train'"), past.features(BASE), past.encoding).score(stays)
     return scored.select("admission_id", "admission_time", "discharge_time", "split", LABEL, "predicted_hours")
 
 
 def admission_time_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a forest that knows only what is known ``at_admission`` with one that sees the ``whole_stay``.
 
-    Counts, scores and medication times accumulate until discharge, so errors that rely on them are
-    hindsight. A planner can expect only the other figure.
+    Counts, scores and medication times accumulate until discharge, so errors that rely on them are hindsight. So is
+    leaving out the outliers, as the ``train`` and ``test`` splits do. The split ``held_out`` has every complete stay
+    that was drawn for testing, and its at-admission error is the one that a planner can expect.
     """
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
+    splits = F.array("split", F.when(cohort_split() == "test", "held_out"))
+    stays = data.stays.where(BASE.owns_row).withColumn("split", F.explode(splits))
+    reported = stays.where(is_among("split", [*SCORED_SPLITS, "held_out"]))
 
     def errors(features: tuple[str, ...]) -> DataFrame:
-        examples = data.examples({BASE: features}).where(is_among("split", SCORED_SPLITS))
-        return metrics.regression_metrics(steps.fit_base_forest(data, features).predict(examples), ["split"])
+        scored = steps.fit_base_scorer(data, features).score(reported)
+        compared = derive_columns(scored, label=f"double({LABEL})", prediction="predicted_hours")
+        return metrics.regression_metrics(compared, ["split"])
 
     feature_sets = {"at_admission": data.features_at_admission(), "whole_stay": data.features(BASE)}
     reports = run_together(spark, {name: partial(errors, features) for name, features in feature_sets.items()})
@@ -95,11 +107,11 @@ def forests_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
     Each such stay gets two predictions: ``type_hours`` from its own type's forest, and ``pooled_hours`` from
     one trained on all three.
     """
-    features, examples = steps.base_examples(spark, data_dir)
+    layout, examples = steps.base_examples(spark, data_dir)
     types = {name: [name] for name in ADMISSION_TYPE_GROUPS} | {"pooled": list(ADMISSION_TYPE_GROUPS)}
     subsets = {name: examples.where(is_among("admission_type", members)) for name, members in types.items()}
     training = {name: rows.where("split = 'train'") for name, rows in subsets.items()}
-    forests = run_together(spark, {name: partial(CompactForest.fit, training[name], features) for name in types})
+    forests = run_together(spark, {name: partial(CompactForest.fit, training[name], layout) for name in types})
 
     by_type = (forests[name].predict(subsets[name], "type_hours") for name in ADMISSION_TYPE_GROUPS)
     scored = forests["pooled"].predict(reduce(DataFrame.union, by_type), "pooled_hours")
@@ -115,15 +127,15 @@ def reduce_features_until_stable(spark: SparkSession, data_dir: str, output_dir:
     data = steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY)
     features, history = data.features(BASE), []
     for number in count(1):
-        forest = steps.fit_base_forest(data, features)
-        importances = forest.importances()
+        scorer = steps.fit_base_scorer(data, features)
+        importances = scorer.forest.importances()
         kept = tuple(name for name in features if importances[name] > metrics.IMPORTANCE_THRESHOLD)
         is_final = len(kept) in (0, len(features))
         history += [(number, name, importances[name], name in kept, is_final) for name in features]
         if is_final:
             break
         features = kept
-    TableStore(spark, output_dir).publish(steps.STAY_MODEL, StayScorer(forest, data.encoding).save)
+    TableStore(spark, output_dir).publish(steps.STAY_MODEL, scorer.save)
     columns = "round_no int, feature string, importance double, kept boolean, is_final boolean"
     return small_table(spark, history, columns)
 
@@ -132,24 +144,23 @@ def forest_with_regimens_and_congestion(spark: SparkSession, data_dir: str) -> D
     """Measure how far the base forest's error falls with medication regimens and congestion as features.
 
     Four forests with the tuned settings train on the same stays and samples: on the ``base`` features, plus
-    ``regimens``, plus ``congestion``, and plus ``both``. Regimen features are chosen on training stays only.
+    ``regimens``, plus ``congestion``, and plus ``both``. Medications' effects are measured on training stays only.
     ``rmse_reduction`` is the fall in hours against ``base`` on the same split.
     """
-    features, examples = steps.base_examples(spark, data_dir)
+    layout, examples = steps.base_examples(spark, data_dir)
     stays = examples.where("split != 'unused'")
-    labelled = stays.selectExpr("admission_id", "split", "label AS hours")
+    labelled = stays.selectExpr("admission_id", f"if(split = 'train', {LABEL}, NULL) AS hours")
     given = stage(given_medications(labelled, read_table(spark, data_dir, EMAR)))
-    encoder = RegimenEncoder.fit(given.where("split = 'train'"))
     congestion = congestion_at_admission(finished_stays(read_table(spark, data_dir, ADMISSION))).selectExpr(
         "admission_id", f"cast(array({', '.join(CONGESTION_COLUMNS)}) AS array<float>) AS congestion"
     )
 
-    names = {"features": features, "regimen": encoder.feature_names, "congestion": CONGESTION_COLUMNS}
+    added = {"regimen": Layout.of_numbers(REGIMEN_FEATURES), "congestion": Layout.of_numbers(CONGESTION_COLUMNS)}
     specs, arrays = {}, []
     for model, parts in _FEATURE_SETS.items():
-        specs[model] = ForestSpec(tuple(name for part in parts for name in names[part]), TUNED_PARAMS)
-        arrays.append(f"{literal(model)}, concat({', '.join(parts)})")
-    variants = checkpoint(encoder.attach(stays, given).join(congestion, "admission_id")).selectExpr(
+        specs[model] = ForestSpec(sum((added[part] for part in parts), start=layout), TUNED_PARAMS)
+        arrays.append(f"{literal(model)}, concat({', '.join(['features', *parts])})")
+    variants = checkpoint(with_regimens(stays, given).join(congestion, "admission_id")).selectExpr(
         "id", "split", "label", f"stack({len(arrays)}, {', '.join(arrays)}) AS (model, features)"
     )
     scored = predict_splits(Forests.fit(variants.where("split = 'train'"), specs), variants)

@@ -19,8 +19,14 @@ class Limit:
 # Ordered calculations spread a frequent key over several tasks once it has more rows than this.
 HOT_KEY_ROWS = Limit("spark.staycast.hotKeyRows", 50_000)
 
-# The most rows that one task grows trees from or predicts for: about 400 MB of arrays at 50 features.
-FOREST_TASK_ROWS = Limit("spark.staycast.forestTaskRows", 500_000)
+# The most rows in a block of a deep forest, and under one page of its nodes: about 200 MB of arrays per task.
+FOREST_TASK_ROWS = Limit("spark.staycast.forestTaskRows", 100_000)
+
+# The most category values that an encoding may have. It is sent along with every query that uses it.
+CATEGORY_VALUES = Limit("spark.staycast.categoryValues", 1_000_000)
+
+# The most indicators that a stored table may have as columns of their own. The models need no such columns.
+INDICATOR_COLUMNS = Limit("spark.staycast.indicatorColumns", 10_000)
 
 # Up to this many stay ids, about 60 MB in memory, are sent to every executor to thin out event scans.
 BROADCAST_STAYS = Limit("spark.staycast.broadcastStays", 1_000_000)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.session import run_together
+from staycast.sources.folders import Folder
 from staycast.sources.schemas import ADMISSION, DIAGNOSES, DRG_CODE, EMAR, PATIENT, PROCEDURES, SERVICE, Table
 
 STAY_EVENT_TABLES = (SERVICE, DIAGNOSES, PROCEDURES, EMAR, DRG_CODE)
@@ -39,6 +40,11 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def holds_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether the table lies in the folder."""
+    return Folder(spark, data_dir).holds(f"{table.name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table under its declared schema. No file is opened until the rows are needed."""
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))

@@ -34,6 +34,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root or scratch_path(spark, "output"))
+        self.source = source
         self._source_marker = f"_SOURCE_{source}" if source else None
 
     def publish(self, name: str, write: Callable[[str], object]) -> str:

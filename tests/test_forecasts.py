@@ -1,19 +1,25 @@
 """Scoring and validation on the base cohort."""
 
+import math
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
-from statistics import fmean, pstdev
+from hashlib import md5
+from statistics import correlation, fmean, pstdev
 
+import pyarrow.parquet as pq
 import pytest
 
 from staycast.definitions import sql_definition
 from staycast.jobs import JOBS
 from staycast.models.compact import CompactForest, StayScorer
+from staycast.models.layout import Layout
 from staycast.operators.cohorts import BASE, LABEL
 from staycast.plans import forecasts, steps, validation
+from staycast.sources.records import STAY_TABLES
 from staycast.sources.small import small_table
-from tests.support import assert_same_rows, column, grouped, labels, only, rmse, run_jobs, run_sql
+from staycast.sources.store import TableStore
+from tests.support import assert_same_rows, column, grouped, labels, only, rmse, rows_of, run_jobs, run_sql, write_input
 
 FORECAST_JOBS = {
     name: job
@@ -23,8 +29,15 @@ FORECAST_JOBS = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, sample_dir) -> dict[str, list[dict]]:
-    return run_jobs(spark, {name: partial(job, spark, sample_dir) for name, job in FORECAST_JOBS.items()})
+def reduction_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("reduction"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, reduction_dir) -> dict[str, list[dict]]:
+    calls = {name: partial(job, spark, sample_dir) for name, job in FORECAST_JOBS.items()}
+    calls["reduce_features_until_stable"] = partial(calls["reduce_features_until_stable"], reduction_dir)
+    return run_jobs(spark, calls)
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +50,11 @@ def inliers(stays) -> list[dict]:
     return [stay for stay in stays if stay["split"] != "outlier"]
 
 
+def draw_of(stay: dict) -> float:
+    """The number that decides a stay's split: the first fifth is for testing, the next 30% for training."""
+    return int(md5(f"42:{stay['admission_id']}".encode()).hexdigest()[:8], 16) / 2**32
+
+
 def assert_beats_the_mean(rows: list[dict], prediction: str = "predicted_hours") -> None:
     splits = grouped(rows, "split")
     assert all(min(labels(splits["train"])) <= row[prediction] <= max(labels(splits["train"])) for row in rows)
@@ -51,7 +69,7 @@ def test_the_saved_model_scores_every_complete_stay(results, stays):
 
 def test_a_loaded_model_equals_the_original_and_needs_no_label(spark, awkward_dir, tmp_path):
     data = steps.model_data(spark, awkward_dir, steps.BASE_AND_VOCABULARY)
-    original = StayScorer(steps.fit_base_forest(data, data.features(BASE)), data.encoding)
+    original = steps.fit_base_scorer(data, data.features(BASE))
     original.save(str(tmp_path / "model"))
     unlabelled = data.clean.where(BASE.owns_row).drop(LABEL).replace("Medicare", "never seen", "insurance")
     scored = StayScorer.load(spark, str(tmp_path / "model")).score(unlabelled)
@@ -59,12 +77,15 @@ def test_a_loaded_model_equals_the_original_and_needs_no_label(spark, awkward_di
     assert None not in column(scored, "predicted_hours")
 
 
-@pytest.mark.parametrize("hours", [[50.0], [50.0, 52.0]])
-def test_a_forest_of_very_few_stays_keeps_to_their_range(spark, hours):
+@pytest.mark.parametrize("hours", [[0.0], [50.0, 52.0], [0.0, 1_000.0]])
+def test_trees_that_drew_none_of_very_few_stays_have_no_vote(spark, hours):
     rows = [(str(label), label, [label, 1.0]) for label in hours]
     examples = small_table(spark, rows, "id string, label double, features array<float>")
-    predictions = column(CompactForest.fit(examples, ["a", "b"]).predict(examples), "prediction")
+    forest = CompactForest.fit(examples, Layout.of_numbers(["a", "b"]), trees=200)
+    predictions = column(forest.predict(examples), "prediction")
+    assert forest.voting_share == pytest.approx(1 - math.exp(-len(hours)), abs=0.1)
     assert all(min(hours) <= prediction <= max(hours) for prediction in predictions)
+    assert fmean(predictions) == pytest.approx(fmean(hours), abs=0.06 * (max(hours) - min(hours)))
 
 
 def test_short_stays_are_overestimated_and_long_ones_underestimated(results):
@@ -84,19 +105,50 @@ def test_no_patient_is_on_both_sides_of_the_holdout(results, inliers):
     assert_beats_the_mean(rows)
 
 
-def test_training_ends_before_the_temporal_holdout_begins(results, inliers):
+def test_training_ends_before_the_temporal_holdout_begins(results, stays):
     rows = results["temporal_holdout_validation"]
     splits = grouped(rows, "split")
-    assert len(rows) == len(inliers)
+    assert len(rows) == len(stays) and set(splits) - {"open"} == {"train", "outlier", "test"}
     assert 0.2 <= len(splits["test"]) / len(rows) < 0.21
-    assert max(row["discharge_time"] for row in splits["train"]) < min(row["admission_time"] for row in splits["test"])
+    past = splits["train"] + splits["outlier"]
+    assert max(row["discharge_time"] for row in past) < min(row["admission_time"] for row in splits["test"])
     assert_beats_the_mean(rows)
 
 
-def test_hindsight_flatters_the_error(results):
-    errors = {(row["feature_set"], row["split"]): row["rmse"] for row in results["admission_time_errors"]}
-    assert len(errors) == 4
-    assert errors["whole_stay", "test"] < errors["at_admission", "test"]
+def test_later_stays_change_nothing_that_is_fitted_on_the_past(spark, results, sample_dir, tmp_path):
+    later = {row["admission_id"] for row in results["temporal_holdout_validation"] if row["split"] in ("test", "open")}
+    tables = {table.name: pq.read_table(f"{sample_dir}/{table.name}.parquet").to_pylist() for table in STAY_TABLES}
+    for stay in tables["admission"]:
+        if stay["admission_id"] in later:
+            stay |= {"admission_location": "A NEW WARD", "discharge_time": stay["discharge_time"] + timedelta(days=20)}
+    changed_dir, names = write_input(tmp_path, tables), ("temporal_holdout_validation", "forecast_remaining_stay")
+    for name, rows in run_jobs(spark, {name: partial(JOBS[name], spark, changed_dir) for name in names}).items():
+        assert_same_rows(*([row for row in side if row["admission_id"] not in later] for side in (rows, results[name])))
+
+
+def test_the_hours_left_are_forecast_at_every_midnight_of_the_complete_stays(results):
+    rows, shared = results["forecast_remaining_stay"], ("admission_id", "snapshot_time", "remaining_hours")
+    splits = {row["admission_id"]: row["split"] for row in results["temporal_holdout_validation"]}
+    snapshots = [row for row in results["stay_day_snapshots"] if row["admission_id"] in splits]
+    assert_same_rows(only(rows, *shared), only(snapshots, *shared))
+    assert all(row["split"] == splits[row["admission_id"]].replace("outlier", "train") for row in rows)
+
+    def real_and_predicted(split: str) -> list[list[float]]:
+        return [[row[name] for row in grouped(rows, "split")[split]] for name in ("remaining_hours", "predicted_hours")]
+
+    real, predicted = real_and_predicted("train")
+    assert all(min(real) <= row["predicted_hours"] <= max(real) for row in rows)
+    assert math.dist(real, predicted) / math.sqrt(len(real)) < pstdev(real)
+    assert correlation(*real_and_predicted("test")) > 0.1
+
+
+def test_hindsight_flatters_the_error(results, stays):
+    rows = {(row["feature_set"], row["split"]): row for row in results["admission_time_errors"]}
+    drawn = sum(draw_of(stay) < 0.2 for stay in stays)
+    assert len(rows) == 6
+    assert rows["at_admission", "held_out"]["row_count"] == drawn > rows["at_admission", "test"]["row_count"]
+    flattering_first = [("whole_stay", "test"), ("at_admission", "test"), ("at_admission", "held_out")]
+    assert sorted(flattering_first, key=lambda key: rows[key]["rmse"]) == flattering_first
 
 
 def test_each_admission_type_has_a_forest_of_its_own(results, inliers):
@@ -110,7 +162,15 @@ def test_each_admission_type_has_a_forest_of_its_own(results, inliers):
         assert all(min(trained_on) <= row["type_hours"] <= max(trained_on) for row in of_type)
 
 
-def test_reduction_stops_once_all_features_pass(results):
+def test_with_enough_stays_each_types_forests_beat_its_mean(spark, data_root):
+    by_type = grouped(rows_of(validation.forests_by_admission_type(spark, f"{data_root}/sf0.1")), "admission_type")
+    assert len(by_type) == 3
+    for of_type in by_type.values():
+        test = grouped(of_type, "split")["test"]
+        assert max(rmse(test, "type_hours"), rmse(test, "pooled_hours")) < pstdev(labels(test))
+
+
+def test_reduction_stops_once_all_features_pass(spark, results, reduction_dir):
     passes = grouped(results["reduce_features_until_stable"], "round_no")
     assert sorted(passes) == list(range(1, len(passes) + 1)) and len(passes) > 1
     for number, rows in passes.items():
@@ -119,13 +179,15 @@ def test_reduction_stops_once_all_features_pass(results):
         assert all(row["kept"] == (row["importance"] > 0.01) and row["is_final"] == is_last for row in rows)
         assert (len(kept) == len(rows)) == is_last
         assert is_last or kept == {row["feature"] for row in passes[number + 1]}
+    saved = StayScorer.load(spark, TableStore(spark, reduction_dir).location(steps.STAY_MODEL)).forest
+    assert saved.importances() == pytest.approx({row["feature"]: row["importance"] for row in passes[len(passes)]})
 
 
 def test_added_features_are_compared_on_the_same_stays(results, inliers):
     splits = grouped(results["forest_with_regimens_and_congestion"], "split")
     tested = {row["feature_set"]: row for row in splits["test"]}
     added = {name: row["feature_count"] - tested["base"]["feature_count"] for name, row in tested.items()}
-    assert added == {"base": 0, "congestion": 2, "regimens": 61, "both": 63}
+    assert added == {"base": 0, "congestion": 2, "regimens": 7, "both": 9}
     for row in tested.values():
         assert row["row_count"] == len(grouped(inliers, "split")["test"])
         assert row["rmse_reduction"] == pytest.approx(tested["base"]["rmse"] - row["rmse"])
@@ -140,13 +202,19 @@ def test_intervals_hold_about_as_many_stays_as_promised(results, inliers):
 
 
 def test_forecast_beds_stand_beside_the_real_ones(results, stays):
+    held_out = [stay for stay in stays if not 0.2 <= draw_of(stay) < 0.5]
+
     def beds_on(day: date) -> int:
-        held_out = (stay for stay in stays if stay["split"] != "train")
         return sum(stay["admission_time"].date() <= day < stay["discharge_time"].date() for stay in held_out)
 
     days = results["forecast_bed_occupancy"]
     assert all(day["occupied_beds"] == beds_on(day["census_date"]) for day in days)
-    assert 0.4 < sum(day["forecast_beds"] for day in days) / sum(day["occupied_beds"] for day in days) < 1.2
+    assert all(day["forecast_error"] == day["forecast_beds"] - day["occupied_beds"] for day in days)
+
+
+def test_with_enough_stays_the_bed_forecast_has_no_bias(spark, data_root):
+    days = forecasts.forecast_bed_occupancy(spark, f"{data_root}/sf0.1")
+    assert days.selectExpr("sum(forecast_beds) / sum(occupied_beds)").first()[0] == pytest.approx(1, abs=0.04)
 
 
 def test_a_hospital_without_stays_has_nothing_to_forecast(spark, empty_dir):

@@ -1,24 +1,43 @@
 """The deep forests, on made-up examples with a known signal."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.functions.draws import bootstrap_draws
-from staycast.models.branches import LEAF, Pruning
+from staycast.models import forests as forests_module
+from staycast.models import pages
 from staycast.models.forests import Forests
+from staycast.models.layout import Layout
+from staycast.models.pages import BINS, NO_CUT
 from staycast.models.params import ForestParams, ForestSpec
 from staycast.models.search import grid_search
+from staycast.models.votes import Pruning
 from staycast.operators.splitting import fold_number
+from staycast.session import run_together
 from staycast.settings import FOREST_TASK_ROWS
 from staycast.sources.small import small_table
 from tests.support import assert_same_rows, column, session_with
 
 FEATURES = ("strong", "weak", "flag", "noise", "constant")
 PARAMS = ForestParams(trees=12, max_depth=6, min_split=10, min_leaf=2)
+LAYOUT = Layout.of_numbers(FEATURES)
 TRAINING_ROWS = 400
+PRUNINGS = [Pruning(5, 4, 30), Pruning(12, 1, 10)]
+
+# The forests that are fitted side by side. That named "relabelled" sees a wild label in the first row.
+MODELS = {
+    "m": PARAMS,
+    "sqrt": replace(PARAMS, max_features="sqrt"),
+    "relabelled": PARAMS,
+    "sampled": replace(PARAMS, trees=40, sample_share=0.1),
+    **{str(pruning): replace(PARAMS, **pruning._asdict()) for pruning in PRUNINGS},
+}
 
 _random = np.random.default_rng(11)
 X = np.column_stack(
@@ -33,18 +52,44 @@ X = np.column_stack(
 Y = np.round(100 + 3 * X[:, 0] + 5 * X[:, 1] + 20 * X[:, 2] + _random.normal(0, 5, 600), 3)
 
 
-def examples(spark, labels=Y):
-    rows = [("m", str(row), X[row].tolist(), float(label)) for row, label in enumerate(labels)]
+def examples(spark, models=("m",), count=len(Y)):
+    rows = [
+        (model, str(row), X[row].tolist(), 9_999.0 if (model, row) == ("relabelled", 0) else float(Y[row]))
+        for model in models
+        for row in range(count)
+    ]
     return small_table(spark, rows, "model string, id string, features array<float>, label double")
 
 
-def fit(spark, params=PARAMS, labels=Y) -> Forests:
-    return Forests.fit(examples(spark, labels[:TRAINING_ROWS]), {"m": ForestSpec(FEATURES, params)})
+def fit(spark) -> Forests:
+    specs = {model: ForestSpec(LAYOUT, params) for model, params in MODELS.items()}
+    return Forests.fit(examples(spark, MODELS, TRAINING_ROWS), specs)
+
+
+def predicted(forests: Forests, model: str, *names: str) -> np.ndarray:
+    rows = forests.predict(examples(forests.pages.sparkSession, [model])).select(F.expr("int(id)"), *names)
+    return np.array(sorted(rows.collect()), float).T[1:].squeeze()
+
+
+def trees_of(forests: Forests, model: str) -> list[SimpleNamespace]:
+    """The model's trees as linked nodes. A leaf has no ``sides``."""
+    stored = {(page.first_tree, page.path): page for page in forests.pages.where(F.col("model") == model).collect()}
 
+    def nodes(first_tree: int, path: str) -> Iterator[SimpleNamespace]:
+        if page := stored.get((first_tree, path)):
+            below = iter([node for digit in "01" for node in nodes(first_tree, path + digit)])
+            for number, cut in enumerate(page.cuts):
+                node = SimpleNamespace(value=page["values"][number] / 1e6, gain=page.gains[number] / 1e12, sides=[])
+                node.rows = page.rows[number]
+                if cut != NO_CUT:
+                    node.feature = cut // BINS - 1
+                    node.threshold = forests.thresholds[model][node.feature][cut % BINS - 1]
+                    for side in (2 * number, 2 * number + 1):
+                        leaf = SimpleNamespace(value=page.side_values[side] / 1e6, gain=0, sides=[], rows=None)
+                        node.sides.append(next(below) if page.grows[side] else leaf)
+                yield node
 
-def predicted(forests: Forests, *names: str) -> np.ndarray:
-    rows = forests.predict(examples(forests.branches.sparkSession)).orderBy(F.expr("int(id)"))
-    return np.array(rows.select(*names).collect(), float).T.squeeze()
+    return [root for first_tree, path in sorted(stored) if not path for root in nodes(first_tree, path)]
 
 
 def squared_error(rows: np.ndarray, draws: np.ndarray) -> float:
@@ -58,168 +103,180 @@ def gain_of(rows: np.ndarray, draws: np.ndarray, feature: int, threshold: float)
     return squared_error(rows, draws) - sum(squared_error(side, draws) for side in sides)
 
 
-def best_gain(rows: np.ndarray, draws: np.ndarray) -> float:
-    """The greatest fall in squared error, by trying every cut."""
-    cuts = ((feature, value) for feature in range(len(FEATURES)) for value in np.unique(X[rows, feature]))
-    return max(gain_of(rows, draws, *cut) for cut in cuts)
+def best_gain(rows: np.ndarray, draws: np.ndarray, thresholds: list[list[float]]) -> float:
+    """The greatest fall in squared error, by trying every candidate cut."""
+    return max(gain_of(rows, draws, feature, cut) for feature, cuts in enumerate(thresholds) for cut in cuts)
 
 
-def walk(tree, features: np.ndarray) -> float:
-    node = 0
-    while tree.feature[node] != LEAF:
-        node = tree.left[node] if features[tree.feature[node]] <= tree.threshold[node] else tree.right[node]
-    return tree.value[node] / 1e6
+def walk(node: SimpleNamespace, features: np.ndarray) -> float:
+    return walk(node.sides[float(features[node.feature]) > node.threshold], features) if node.sides else node.value
 
 
 @pytest.fixture(scope="module")
 def draws(spark) -> np.ndarray:
     """How often each tree drew each training row."""
-    drawn = bootstrap_draws(f"xxhash64({PARAMS.seed}L, string(id))", "tree")
-    by_tree = f"transform(sequence(0, {PARAMS.trees - 1}), tree -> {drawn}) AS draws"
-    return np.array(column(spark.range(TRAINING_ROWS).selectExpr(by_tree), "draws")).T
+    seeds = column(spark.range(TRAINING_ROWS).selectExpr(f"xxhash64({PARAMS.seed}L, string(id)) AS seed"), "seed")
+    return pages.draws(np.array(seeds).view(np.uint64), np.arange(PARAMS.trees)[:, None], 1.0)
 
 
 @pytest.fixture(scope="module")
-def whole(spark) -> Forests:
-    return fit(spark)
+def fits(spark) -> dict[str, Forests]:
+    """The same forests under the default task limit, and under one that divides their rows and nodes finely."""
+    divided = session_with(spark, {FOREST_TASK_ROWS.setting: 100})
+    return run_together(spark, {"whole": partial(fit, spark), "divided": partial(fit, divided)})
 
 
-@pytest.fixture(scope="module")
-def divided(spark) -> Forests:
-    """A forest whose upper nodes are too large for one task."""
-    return fit(session_with(spark, {FOREST_TASK_ROWS.setting: 100}))
+@pytest.fixture(params=["whole", "divided"])
+def forests(request, fits) -> Forests:
+    return fits[request.param]
 
 
-@pytest.fixture(params=["whole", "divided"])
-def forests(request) -> Forests:
-    return request.getfixturevalue(request.param)
+@pytest.mark.parametrize("share", [1, 0.05])
+def test_bootstrap_draws_follow_the_poisson_distribution(share):
+    seeds = np.random.default_rng(3).integers(2**63, size=1_000).astype(np.uint64)
+    counts = np.bincount(pages.draws(seeds, np.arange(100)[:, None], share).ravel(), minlength=5)
+    for times in range(5):
+        chance = math.exp(-share) * share**times / math.factorial(times)
+        assert counts[times] / 100_000 == pytest.approx(chance, abs=0.006)
+
+
+def test_candidate_cuts_lie_between_all_values_or_between_evenly_spread_ones(fits):
+    strong, weak, flag, _, constant = fits["whole"].thresholds["m"]
+    assert (strong, flag, constant) == ([number + 0.5 for number in range(-20, 19)], [0.5], [])
+    assert len(weak) == BINS - 1
+    assert np.bincount(np.searchsorted(weak, X[:TRAINING_ROWS, 1])).max() < 10
 
 
-def test_every_node_takes_the_best_cut_within_the_limits(whole, draws):
-    for tree in whole.branches.where("tree < 3").collect():
-        drawn = draws[tree.tree]
-        pending = [(0, 0, np.flatnonzero(drawn))]
+def test_every_node_takes_the_best_cut_within_the_limits(forests, draws):
+    for root, drawn in zip(trees_of(forests, "m")[:3], draws, strict=False):
+        pending = [(root, 0, np.flatnonzero(drawn))]
         while pending:
             node, depth, rows = pending.pop()
-            assert tree.rows[node] == len(rows)
-            assert tree.value[node] / 1e6 == pytest.approx(np.average(Y[rows], weights=drawn[rows]), abs=1e-6)
-            best = best_gain(rows, drawn) if depth < PARAMS.max_depth and len(rows) >= PARAMS.min_split else 0
-            assert tree.gain[node] / 1e12 == pytest.approx(best, rel=1e-5)
+            may_split = depth < PARAMS.max_depth and len(rows) >= PARAMS.min_split
+            assert node.rows == (len(rows) if may_split else None)
+            assert node.value == pytest.approx(np.average(Y[rows], weights=drawn[rows]), abs=1e-6)
+            best = best_gain(rows, drawn, forests.thresholds["m"]) if may_split else 0
+            assert node.gain == pytest.approx(best, rel=1e-5)
             if best:
-                assert gain_of(rows, drawn, tree.feature[node], tree.threshold[node]) == pytest.approx(best)
-                is_left = X[rows, tree.feature[node]] <= tree.threshold[node]
-                pending += [(tree.left[node], depth + 1, rows[is_left]), (tree.right[node], depth + 1, rows[~is_left])]
-
-
-def test_distributed_histograms_find_the_best_cuts_too(divided, draws):
-    assert len(divided.trunk) > 1
-    reaching = {(tree, 1): np.flatnonzero(drawn) for tree, drawn in enumerate(draws)}
-    for level in divided.trunk:
-        for node in level.where("bundle < 4").collect():
-            rows, drawn = reaching[node.bundle, node.node], draws[node.bundle]
-            assert node.rows == len(rows)
-            assert node.gain / 1e12 == pytest.approx(best_gain(rows, drawn))
-            assert node.gain / 1e12 == pytest.approx(gain_of(rows, drawn, node.feature, node.threshold))
-            is_left = X[rows, node.feature] <= node.threshold
-            reaching[node.bundle, 2 * node.node] = rows[is_left]
-            reaching[node.bundle, 2 * node.node + 1] = rows[~is_left]
-
-
-def test_no_task_gets_more_than_its_limit_and_no_row_is_lost(divided, draws):
-    sizes = [branch.rows[0] for branch in divided.branches.collect()]
-    assert max(sizes) <= 100
-    assert sum(sizes) == np.count_nonzero(draws)
-
-
-def test_predictions_average_all_trees_or_those_that_left_the_row_out(whole, draws):
-    trees = sorted(whole.branches.collect(), key=lambda tree: tree.tree)
-    votes = np.array([[walk(tree, features) for features in X[:TRAINING_ROWS]] for tree in trees])
-    prediction, oob_trees, oob = predicted(whole, "prediction", "oob_trees", "oob_prediction")[:, :TRAINING_ROWS]
+                assert gain_of(rows, drawn, node.feature, node.threshold) == pytest.approx(best)
+                is_left = X[rows, node.feature] <= node.threshold
+                pending += [(node.sides[0], depth + 1, rows[is_left]), (node.sides[1], depth + 1, rows[~is_left])]
+
+
+@pytest.mark.parametrize("model", ["m", "sqrt", "sampled"])
+def test_the_task_limit_changes_no_prediction(fits, model):
+    assert fits["whole"].pages.where("path LIKE '%1%'").isEmpty()
+    assert not fits["divided"].pages.where("path LIKE '%1%'").isEmpty()
+    whole, divided = (predicted(fitted, model, "prediction", "oob_trees", "oob_prediction") for fitted in fits.values())
+    np.testing.assert_array_equal(whole, divided)
+
+
+def test_the_task_limit_changes_no_importance(fits):
+    whole, divided = (sorted(fitted.importances().collect()) for fitted in fits.values())
+    assert whole == divided
+
+
+def test_predictions_average_all_trees_or_those_that_left_the_row_out(fits, draws):
+    whole = fits["whole"]
+    votes = np.array([[walk(tree, features) for features in X[:TRAINING_ROWS]] for tree in trees_of(whole, "m")])
+    prediction, oob_trees, oob = predicted(whole, "m", "prediction", "oob_trees", "oob_prediction")[:, :TRAINING_ROWS]
     assert prediction == pytest.approx(votes.mean(axis=0))
     assert oob_trees.tolist() == (draws == 0).sum(axis=0).tolist()
     assert oob == pytest.approx(np.ma.array(votes, mask=draws > 0).mean(axis=0).filled(np.nan), nan_ok=True)
 
 
 def test_a_rows_label_never_reaches_its_out_of_bag_prediction(forests):
-    changed = fit(forests.branches.sparkSession, labels=np.concatenate([[9_999], Y[1:]]))
-    before, after = (predicted(fitted, "prediction", "oob_prediction")[:, 0] for fitted in (forests, changed))
+    before, after = (predicted(forests, model, "prediction", "oob_prediction")[:, 0] for model in ("m", "relabelled"))
     assert after[0] > before[0] + 100
     assert after[1] == before[1]
 
 
-def test_the_signal_is_learned(forests):
-    errors = (predicted(forests, "prediction") - Y)[TRAINING_ROWS:]
+def test_the_signal_is_learned(fits):
+    errors = (predicted(fits["whole"], "m", "prediction") - Y)[TRAINING_ROWS:]
     assert np.sqrt(np.mean(errors**2)) < 0.25 * Y.std()
-    importances = {row.feature: row.importance for row in forests.importances().collect()}
+    importances = {row.feature: row.importance for row in fits["whole"].importances().where("model = 'm'").collect()}
     assert sum(importances.values()) == pytest.approx(1)
     assert sorted(importances, key=importances.get, reverse=True) == ["strong", "flag", "weak", "noise", "constant"]
     assert importances["constant"] == 0
 
 
 def test_a_pruning_predicts_like_a_forest_fitted_with_its_limits(forests):
-    spark, prunings = forests.branches.sparkSession, [Pruning(5, 4, 30), Pruning(12, 1, 10)]
-    pruned = forests.predict_pruned(examples(spark), prunings).orderBy("pruning", F.expr("int(id)"))
-    expected = [predicted(fit(spark, replace(PARAMS, **pruning._asdict())), "prediction") for pruning in prunings]
-    assert column(pruned, "prediction") == np.concatenate(expected).tolist()
+    pruned = forests.predict_pruned(examples(forests.pages.sparkSession), PRUNINGS)
+    found = sorted(pruned.selectExpr("pruning", "int(id)", "prediction").collect())
+    expected = [predicted(forests, str(pruning), "prediction") for pruning in PRUNINGS]
+    assert [row.prediction for row in found] == np.concatenate(expected).tolist()
 
 
-def test_a_saved_forest_predicts_the_same(forests, tmp_path):
+@pytest.mark.parametrize("task_rows", [FOREST_TASK_ROWS.default, 70])
+def test_a_saved_forest_predicts_the_same_under_any_limit(spark, forests, tmp_path, task_rows):
     forests.save(str(tmp_path / "forests"))
-    loaded = Forests.load(forests.branches.sparkSession, str(tmp_path / "forests"))
+    loaded = Forests.load(session_with(spark, {FOREST_TASK_ROWS.setting: task_rows}), str(tmp_path / "forests"))
     assert loaded.specs == forests.specs
-    assert predicted(loaded, "prediction").tolist() == predicted(forests, "prediction").tolist()
+    assert predicted(loaded, "m", "prediction").tolist() == predicted(forests, "m", "prediction").tolist()
 
 
-def test_many_rows_are_predicted_in_shards(spark, whole, tmp_path):
-    whole.save(str(tmp_path / "forests"))
-    sharded = Forests.load(session_with(spark, {FOREST_TASK_ROWS.setting: 70}), str(tmp_path / "forests"))
-    assert predicted(sharded, "prediction").tolist() == predicted(whole, "prediction").tolist()
+def test_row_order_and_other_models_play_no_role(spark, fits):
+    alone = Forests.fit(examples(spark, count=TRAINING_ROWS).repartition(5, "label"), {"m": ForestSpec(LAYOUT, PARAMS)})
+    assert predicted(alone, "m", "prediction").tolist() == predicted(fits["whole"], "m", "prediction").tolist()
 
 
-def test_row_order_and_other_models_play_no_role(spark, whole):
-    training = examples(spark, Y[:TRAINING_ROWS]).repartition(5, "label")
-    both = training.withColumn("model", F.explode(F.lit(["other", "m"])))
-    specs = {"other": ForestSpec(FEATURES, ForestParams(trees=3, seed=1)), "m": ForestSpec(FEATURES, PARAMS)}
-    assert predicted(Forests.fit(both, specs), "prediction").tolist() == predicted(whole, "prediction").tolist()
+def test_no_row_is_copied_per_tree_and_no_task_has_all_rows(spark, monkeypatch):
+    send, shuffled = forests_module._send_to_blocks, []
 
+    def record(*tables):
+        shuffled.append(send(*tables))
+        return shuffled[-1]
 
-def test_offering_few_features_varies_the_first_cut(spark, whole):
-    varied = fit(spark, replace(PARAMS, max_features="sqrt"))
-    first_cuts = [{features[0] for features in column(fitted.branches, "feature")} for fitted in (whole, varied)]
-    assert first_cuts[0] == {0}
-    assert len(first_cuts[1] - {LEAF}) == len(first_cuts[1]) > 2
+    monkeypatch.setattr(forests_module, "_send_to_blocks", record)
+    fitted = Forests.fit(examples(spark), {"m": ForestSpec(LAYOUT, ForestParams(trees=300, max_depth=2))})
+    fitted.predict(examples(spark))
+    assert len(shuffled) == 3
+    for met in shuffled:
+        blocks = column(met.where("slots IS NOT NULL").selectExpr("size(slots) AS slots"), "slots")
+        assert max(blocks) < sum(blocks) == len(Y) * (len(FEATURES) + 1)
 
 
-def test_small_samples_of_a_large_table_need_no_trunk(spark, divided):
-    params = replace(PARAMS, trees=40, sample_share=0.1)
-    sampled = fit(divided.branches.sparkSession, params)
-    assert not sampled.trunk
-    assert np.mean([rows[0] for rows in column(sampled.branches, "rows")]) == pytest.approx(38, abs=4)
+def test_offering_few_features_varies_the_first_cut(fits):
+    first_cuts = [{root.feature for root in trees_of(fits["whole"], model)} for model in ("m", "sqrt")]
+    assert first_cuts[0] == {0}
+    assert len(first_cuts[1]) > 2
 
-    predictions = predicted(sampled, "prediction", "oob_trees")
-    assert predictions.tolist() == predicted(fit(spark, params), "prediction", "oob_trees").tolist()
-    assert np.sqrt(np.mean((predictions[0] - Y)[TRAINING_ROWS:] ** 2)) < 0.5 * Y.std()
 
+def test_small_samples_still_learn(fits):
+    assert np.mean([root.rows for root in trees_of(fits["whole"], "sampled")]) == pytest.approx(38, abs=4)
+    errors = (predicted(fits["whole"], "sampled", "prediction") - Y)[TRAINING_ROWS:]
+    assert np.sqrt(np.mean(errors**2)) < 0.5 * Y.std()
 
-@pytest.mark.parametrize("task_rows", [1_000, 20])
-def test_copies_that_cannot_be_told_apart_form_one_leaf(spark, task_rows):
+
+@pytest.mark.parametrize("task_rows", [1_000, 100])
+def test_close_values_and_rare_categories_are_told_apart_but_copies_are_not(spark, task_rows):
+    cases = {
+        "close": (Layout.of_numbers(["x"]), "139 + id % 2", "10 + id % 2 * 100"),
+        "category": (Layout((*map(str, range(20_000)),), (20_000,)), "if(id < 40, 17777, id)", "if(id < 40, 110, 10)"),
+        "copies": (Layout.of_numbers(["x"]), "1", "2.5"),
+    }
+    stacked = ", ".join(f"('{model}' AS model, array(float({x})), double({y}))" for model, (_, x, y) in cases.items())
     session = session_with(spark, {FOREST_TASK_ROWS.setting: task_rows})
-    copies = examples(session, np.full(200, 2.5)).withColumn("features", F.expr("array_repeat(1F, 5)"))
-    fitted = Forests.fit(copies, {"m": ForestSpec(FEATURES, PARAMS), "untrained": ForestSpec(FEATURES, PARAMS)})
-    asked = copies.withColumn("model", F.explode(F.lit(["m", "untrained"])))
-    assert set(fitted.predict(asked).select("model", "prediction").collect()) == {("m", 2.5), ("untrained", None)}
-    assert column(fitted.importances(), "importance") == [0] * 10
+    rows = session.range(400).selectExpr("string(id) AS id", f"inline(array({stacked})) AS (model, features, label)")
+    specs = {model: ForestSpec(layout, PARAMS) for model, (layout, *_) in cases.items()}
+    fitted = Forests.fit(rows, specs | {"untrained": specs["copies"]})
+
+    untrained = rows.where("model = 'copies'").withColumn("model", F.lit("untrained"))
+    scored = fitted.predict(rows.union(untrained)).collect()
+    assert all(row.prediction == (None if row.model == "untrained" else row.label) for row in scored)
+    important = sorted(fitted.importances().where("importance != 0").collect())
+    assert important == [("category", "17776", 1), ("close", "x", 1)]
 
 
 def test_the_search_equals_fitting_every_candidate_on_its_own(spark):
     grid = [ForestParams(4, 3, 2, 1, "sqrt"), ForestParams(6, 0, 20, 1, "sqrt"), ForestParams(6, 3, 2, 4, "sqrt")]
     folded = examples(spark).withColumn("fold", fold_number("id", 2))
-    specs = {str(number): ForestSpec(FEATURES, candidate) for number, candidate in enumerate(grid)}
+    specs = {str(number): ForestSpec(LAYOUT, candidate) for number, candidate in enumerate(grid)}
     copies = folded.withColumn("model", F.explode(F.lit(list(specs))))
     scored = Forests.fit(copies.where("fold = 0"), specs).predict(copies.where("fold = 1"))
     errors = dict(scored.groupBy("model").agg(F.expr("avg(pow(prediction - label, 2))")).collect())
 
-    results = grid_search(examples(spark), FEATURES, grid, folds=2)
+    results = grid_search(examples(spark), LAYOUT, grid, folds=2)
     expected = [
         {"trees": candidate.trees, "min_leaf": candidate.min_leaf, "mse": errors[str(number)]}
         for number, candidate in enumerate(grid)

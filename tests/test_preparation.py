@@ -5,12 +5,11 @@ from collections import Counter
 
 import pytest
 
-from staycast.models.dataset import feature_array
+from staycast.models.layout import Layout, feature_array
 from staycast.models.search import rank_candidates
 from staycast.operators import metrics
 from staycast.operators.encoding import OneHotEncoding, fit_one_hot
 from staycast.operators.outliers import OutlierScreen, zscore_histogram
-from staycast.operators.profiling import table_shape
 from staycast.operators.splitting import fold_number, train_test_split
 from staycast.sources.small import small_table
 from tests.support import column, rows_of
@@ -41,15 +40,19 @@ class TestEncoding:
         listed = encoding.list_active(spark.read.parquet(str(tmp_path / "encoded")))
         assert listed.columns == ["original", "indicators"]
         assert dict(listed.collect()) == {text: [f"x_{text}"] if text else [] for text in column(table, "x")}
+        assert dict(table.selectExpr("x", encoding.active_names(["x"])).collect()) == dict(listed.collect())
 
-    def test_a_feature_array_follows_the_order_of_the_names(self, spark):
-        array = feature_array(["x_c", "n", "x_b", "x_d"], encoding_of(values(spark, "abcd")))
-        rows = values(spark, ["c", "d", "z"]).selectExpr("x", "7 AS n").selectExpr(f"{array} AS features")
-        assert column(rows, "features") == [[1, 7, 0, 0], [0, 7, 0, 1], [0, 7, 0, 0]]
+    def test_neighbouring_indicators_share_an_entry_of_the_feature_array(self, spark):
+        names, encoding = ["x_c", "n", "x_b", "x_d"], encoding_of(values(spark, "abcd"))
+        rows = values(spark, ["c", "d", "z", None]).selectExpr("x", "7 AS n")
+        arrays = column(rows.selectExpr(f"{feature_array(names, encoding)} AS features"), "features")
+        assert arrays == [[1, 7, 0], [0, 7, 2], [0, 7, 0], [0, 7, 0]]
+        assert Layout.of(names, encoding).indicators == (1, 0, 2)
 
-    def test_an_identifier_is_refused_rather_than_cut_short(self, spark):
-        with pytest.raises(ValueError, match="category values"):
-            encoding_of(spark.range(10_001).selectExpr("string(id) AS x"))
+    def test_an_identifier_is_refused_as_columns_rather_than_cut_short(self, spark):
+        identifiers = spark.range(10_002).selectExpr("string(id) AS x")
+        with pytest.raises(ValueError, match="10001 category values"):
+            encoding_of(identifiers).apply(identifiers)
 
 
 class TestOutliers:
@@ -109,6 +112,14 @@ class TestMetrics:
         errors = metrics.regression_metrics(scored, []).first()
         assert (errors.baseline_rmse, errors.r2, errors.gain) == (0, None, None)
 
+    def test_errors_and_means_by_day(self, spark):
+        pairs = [(10, 16), (20, 18), (23, 23), (12, 30), (50, 20)]
+        scored = small_table(spark, pairs, "label double, prediction double")
+        days = [(0, 4, 2, 1, 5.5, 6.5, math.sqrt(91)), (2, 1, 0, 1, -30, 30, 30)]
+        assert sorted(metrics.error_direction(scored).collect()) == days
+        cells = [(0, 0, 3, 53 / 3, 19, 50), (0, 1, 1, 12, 30, 50), (2, 0, 1, 50, 20, 50)]
+        assert sorted(metrics.actual_vs_predicted(scored).collect()) == cells
+
     def test_fold_errors_are_averaged_before_the_root(self, spark):
         rows = [(trees, 0, 2, 1, fold, mse) for trees in (100, 300) for fold, mse in [(2, 16), (0, 1), (1, 4)]]
         schema = "trees int, max_depth int, min_split int, min_leaf int, fold int, mse double"
@@ -121,7 +132,3 @@ class TestMetrics:
         ranked = metrics.rank_features(small_table(spark, rows, "m string, feature string, importance double"), ["m"])
         assert column(ranked.orderBy("importance_rank"), "is_important") == [True, True, False]
         assert column(metrics.top_features(ranked, 1), "feature") == ["a"]
-
-
-def test_a_shape_counts_rows_beyond_one_per_key(spark):
-    assert table_shape(values(spark, ["a", "a", "a", "b", None, None]), "x").first() == (6, 1, 3)

@@ -5,7 +5,10 @@ from statistics import fmean
 
 import pytest
 
-from staycast.operators.regimens import RegimenEncoder, medication_pairs
+from staycast.models.compact import CompactForest
+from staycast.models.layout import Layout
+from staycast.operators.regimens import REGIMEN_FEATURES, medication_pairs, with_regimens
+from staycast.sources.scratch import stage
 from staycast.sources.small import small_table
 from tests.support import assert_same_rows
 
@@ -42,9 +45,36 @@ def test_pairs_are_exact_however_regimens_are_sliced(spark, min_stays, slice_siz
     assert_same_rows(pairs, pairs_by_hand(regimens, min_stays))
 
 
-def test_regimen_features_flag_common_medications_and_their_pairs(spark):
-    given = given_table(spark, {"1": ["a", "b"], "2": ["a", "b"], "3": ["a", "b", "rare"], "4": ["a"]})
-    encoder = RegimenEncoder.fit(given, medication_count=2)
-    stays = small_table(spark, [("3",), ("4",), ("none",)], "admission_id string")
-    assert encoder.feature_names == ("regimen_size", "given a", "given b", "given a + b")
-    assert dict(encoder.attach(stays, given).collect()) == {"3": [3, 1, 1, 1], "4": [1, 1, 0, 0], "none": [0, 0, 0, 0]}
+def regimens_of(spark, stays: list[tuple]):
+    """Stays of an id, medications, hours and whether to learn from them, with their regimen features."""
+    listed = small_table(spark, stays, "admission_id string, names array<string>, label double, is_training boolean")
+    hours = "if(is_training, cast(label AS decimal(18, 4)), NULL) AS hours"
+    return with_regimens(listed, listed.selectExpr("admission_id", "explode(names) AS medication", hours), slice_size=4)
+
+
+def test_effects_are_shrunk_means_that_never_include_the_stays_own_hours(spark):
+    def features(first_hours: float) -> dict[str, list[float]]:
+        training = [("1", "ab", first_hours), ("2", "ab", 40), ("3", "ab", 40), ("4", "ac", 10), ("5", "c", 10)]
+        stays = [(*stay, True) for stay in training] + [("new", "abcd", 999, False), ("none", "", 5, False)]
+        described = regimens_of(spark, [(stay, list(names), *rest) for stay, names, *rest in stays])
+        return dict(described.select("admission_id", "regimen").collect())
+
+    before, after = features(40), features(400)
+    a, b, c, pair = 10 / 9, 30 / 8, -40 / 7, 22.5 / 8
+    assert before["new"] == pytest.approx([4, c, (a + b + c) / 3, b, pair, pair, pair], abs=1e-5)
+    assert before["none"] == [0] * len(REGIMEN_FEATURES)
+    assert before["1"] == after["1"] and before["new"] != after["new"]
+
+
+def test_a_rare_medication_and_a_pair_of_common_ones_lower_the_error(spark):
+    draw, common, stays = random.Random(3), [f"drug {number}" for number in range(50)], []
+    for number in range(1_500):
+        names = [*draw.sample(common, 5), *draw.sample("uvwxyz", 2), *["rare"] * (number % 29 == 0)]
+        hours = draw.gauss(50, 3) + 100 * ("rare" in names) + 60 * ({"u", "v"} <= set(names))
+        stays.append((str(number), names[-7:], hours, number % 4 > 0))
+    described = regimens_of(spark, stays)
+    examples = stage(described.selectExpr("admission_id AS id", "label", "regimen AS features", "names", "is_training"))
+    forest = CompactForest.fit(examples.where("is_training"), Layout.of_numbers(REGIMEN_FEATURES))
+    tested = forest.predict(examples.where("NOT is_training")).collect()
+    for planted in ({"rare"}, {"u", "v"}):
+        assert fmean(abs(row.prediction - row.label) for row in tested if planted <= set(row.names)) < 20

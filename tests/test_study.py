@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from statistics import correlation, fmean, pstdev
 
@@ -9,16 +10,33 @@ import pytest
 
 from staycast.definitions import sql_definition
 from staycast.jobs import JOBS
+from staycast.models.cohort_forests import CohortScorer
+from staycast.models.dataset import ModelData
 from staycast.models.forests import Forests
 from staycast.models.params import TUNED_PARAMS
-from staycast.models.search import GRID, SEARCHED
+from staycast.models.search import GRID, SEARCHED, best_params
 from staycast.operators.cohorts import COHORTS
-from staycast.plans import study
+from staycast.operators.outliers import OutlierScreen
+from staycast.plans import steps, study
+from staycast.plans.forecasts import score_delivered_stays, score_stays
+from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
-from tests.support import assert_same_rows, grouped, labels, only, rmse, rows_of, run_jobs, run_sql, versions
+from tests.deliveries import delivered_rows, with_delivery
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    labels,
+    only,
+    rmse,
+    rows_of,
+    run_jobs,
+    run_sql,
+    versions,
+    write_input,
+)
 
 STUDY_JOBS = {name: job for name, job in JOBS.items() if job.__module__ == study.__name__}
-STORING_JOBS = ("length_of_stay_study", "train_cohort_forests", "reduce_and_refit")
+STORING_JOBS = ("length_of_stay_study", "tune_forest_grid", "train_cohort_forests", "reduce_and_refit")
 STAY = ("cohort", "admission_id", "duration_hours", "split")
 
 
@@ -27,10 +45,27 @@ def output(tmp_path_factory):
     return tmp_path_factory.mktemp("study")
 
 
+def study_calls(spark, data_dir: str) -> dict[str, partial]:
+    """Every job on the raw tables, but that which starts from files on an export of their cohorts."""
+
+    def from_files(output_dir: str | None = None):
+        steps.export_cohorts(exported := TableStore(spark), data_dir)
+        return study.model_from_cohort_files(spark, exported.root.path, output_dir)
+
+    calls = {name: partial(job, spark, data_dir) for name, job in STUDY_JOBS.items()}
+    return calls | {"model_from_cohort_files": partial(from_files)}
+
+
 @pytest.fixture(scope="module")
 def results(spark, sample_dir, output) -> dict[str, list[dict]]:
-    calls = {name: partial(job, spark, sample_dir) for name, job in STUDY_JOBS.items()}
-    return run_jobs(spark, calls | {name: partial(calls[name], str(output / name)) for name in STORING_JOBS})
+    calls = study_calls(spark, sample_dir)
+    storing = {name: partial(calls[name], str(output / name)) for name in (*STORING_JOBS, "model_from_cohort_files")}
+    return run_jobs(spark, calls | storing)
+
+
+@pytest.fixture(scope="module")
+def stores(spark, results, output) -> dict[str, TableStore]:
+    return {folder.name: TableStore(spark, str(folder)) for folder in output.iterdir()}
 
 
 @pytest.fixture(scope="module")
@@ -48,12 +83,47 @@ def test_the_training_and_test_stays_are_predicted(results, stays, sample_dir):
         assert rmse(test) < pstdev(labels(test))
 
 
-def test_the_forests_are_saved_with_their_features(spark, results, output):
-    forests = Forests.load(spark, TableStore(spark, str(output / "train_cohort_forests")).location("forests"))
+def test_the_forests_are_saved_with_their_features(spark, results, stores):
+    forests = Forests.load(spark, stores["train_cohort_forests"].location("forests"))
     for cohort, rows in grouped(results["feature_importances"], "cohort").items():
         assert forests.specs[cohort].features == tuple(sorted(row["feature"] for row in rows))
         assert forests.specs[cohort].params == TUNED_PARAMS
-    assert forests.branches.count() == len(COHORTS) * TUNED_PARAMS.trees
+    assert forests.pages.where("path = ''").selectExpr("explode(trees)").count() == len(COHORTS) * TUNED_PARAMS.trees
+
+
+@pytest.mark.parametrize("cohort", ["base", "vitals"])
+def test_a_saved_forest_scores_its_cohort_as_the_original_did(spark, sample_dir, stores, stays, cohort):
+    scored = score_stays(spark, sample_dir, stores["train_cohort_forests"].root.path, cohort=cohort)
+    hours = dict(scored.select("admission_id", "predicted_hours").collect())
+    assert None not in hours.values()
+    assert all(hours[row["admission_id"]] == row["predicted_hours"] for row in stays[cohort, "test"])
+
+
+def test_delivered_stays_are_scored_as_if_the_tables_held_them(spark, awkward_tables, awkward_dir, stores, tmp_path):
+    delivered, model_dir = delivered_rows(awkward_dir), stores["train_cohort_forests"].root.path
+    changed_dir = write_input(tmp_path / "changed", with_delivery(awkward_tables, delivered))
+    clean = stage(steps.clean_cohorts(spark, changed_dir))
+    expected = CohortScorer.load(spark, stores["train_cohort_forests"].location("forests")).score(clean)
+    expected = expected.where(expected.admission_id.isin([row["admission_id"] for row in delivered["admission"]]))
+    for _ in range(2):
+        scored = score_delivered_stays(spark, awkward_dir, str(tmp_path / "output"), model_dir)
+    assert_same_rows(scored, expected.select(*scored.columns))
+    assert scored.dropna().select("cohort").distinct().count() == len(COHORTS)
+    assert not TableStore(spark, str(tmp_path / "output")).read("rejected_lines").isEmpty()
+
+
+def test_cohort_files_alone_give_models_with_the_callers_settings(spark, results, stores):
+    rows, store = results["model_from_cohort_files"], stores["model_from_cohort_files"]
+    assert_same_rows(store.read("predictions"), rows)
+    saved = CohortScorer.load(spark, store.location("forests"))
+    assert {spec.params for spec in saved.forests.specs.values()} == {replace(TUNED_PARAMS, max_features="sqrt")}
+    assert {name for row in rows for name in row["indicators"]} <= {one.name for one in saved.encoding.indicators}
+    assert all((row["predicted_hours"] is None) == (row["split"] == "unused") for row in rows)
+    errors = {(row.cohort, row.split): row.rmse for row in store.read("metrics").collect()}
+    for cohort in COHORTS:
+        test = grouped(rows, "cohort", "split")[cohort.name, "test"]
+        assert errors[cohort.name, "test"] == pytest.approx(rmse(test)) and rmse(test) < pstdev(labels(test))
+        assert errors[cohort.name, "train"] < errors[cohort.name, "oob"]
 
 
 def test_out_of_bag_errors_lie_between_training_error_and_baseline(results, stays):
@@ -80,9 +150,11 @@ def test_the_comparison_measures_those_predictions(results, stays):
 def test_the_scatter_table_holds_every_vitals_test_stay(results, stays):
     test = stays["vitals", "test"]
     days = [(int(row["duration_hours"] // 24), int(row["predicted_hours"] // 24)) for row in test]
-    cells = results["actual_vs_predicted"]
+    cells, predictions = results["actual_vs_predicted"], [row["predicted_hours"] for row in test]
     assert {(cell["actual_day"], cell["predicted_day"]): cell["stays"] for cell in cells} == Counter(days)
     assert {cell["max_actual_hours"] for cell in cells} == {max(labels(test))}
+    for mean, hours in [("mean_actual_hours", labels(test)), ("mean_predicted_hours", predictions)]:
+        assert sum(cell["stays"] * cell[mean] for cell in cells) == pytest.approx(sum(hours))
     assert correlation(*zip(*days, strict=True)) > 0.3
 
 
@@ -95,7 +167,7 @@ def test_importances_rank_all_features(results, sample_dir):
         assert all(row["is_important"] == (row["importance"] > 0.01) for row in rows)
 
 
-def test_the_search_tries_the_whole_grid(results, stays):
+def test_the_search_tries_the_whole_grid(results, stays, stores):
     rows = results["tune_forest_grid"]
     assert_same_rows(only(rows, *SEARCHED), only(map(vars, GRID), *SEARCHED))
     assert all(len(row["fold_mse"]) == 3 for row in rows)
@@ -103,6 +175,7 @@ def test_the_search_tries_the_whole_grid(results, stays):
     [best], [default] = grouped(rows, "is_best")[True], grouped(rows, "is_default")[True]
     assert best["cv_rmse"] == min(row["cv_rmse"] for row in rows) < pstdev(labels(stays["base", "train"]))
     assert [default[name] for name in SEARCHED] == [100, 0, 2, 1]
+    assert_same_rows(stores["tune_forest_grid"].read("best_params"), only([best], *SEARCHED))
 
 
 def test_reduction_keeps_the_important_features(results):
@@ -116,6 +189,16 @@ def test_reduction_keeps_the_important_features(results):
         assert row["rmse"] < row["baseline_rmse"]
 
 
+def test_the_reduced_forests_are_saved_with_their_features_and_their_search(spark, results, stores):
+    store = stores["reduce_and_refit"]
+    kept = {row["cohort"]: row["features"] for row in results["reduce_and_refit"] if row["feature_set"] == "reduced"}
+    specs = CohortScorer.load(spark, store.location("reduced_forests")).forests.specs
+    assert dict(store.read("kept_features").collect()) == kept
+    assert {name: list(spec.features) for name, spec in specs.items()} == kept
+    assert store.read("reduced_search_results").count() == len(GRID)
+    assert {spec.params for spec in specs.values()} == {best_params(store.read("reduced_search_results"))}
+
+
 def test_the_top_features_are_the_five_strongest(results):
     by_set, shared = grouped(results["top_features"], "feature_set"), ("cohort", "feature", "importance")
     strongest = (row for row in results["feature_importances"] if row["importance_rank"] <= 5)
@@ -131,7 +214,10 @@ def test_the_study_fits_with_the_winner_of_the_search(results):
     assert all(row["rmse"] < row["baseline_rmse"] and row["meets_target"] == (row["rmse"] <= 5) for row in rows)
 
 
-def test_the_study_resumes_without_repeating_finished_stages(spark, sample_dir, results, output):
+def test_the_study_resumes_without_repeating_finished_stages(spark, sample_dir, results, output, monkeypatch):
+    fitting = [(study, "fit_vocabulary"), (OutlierScreen, "fit"), (ModelData, "inliers"), (Forests, "fit")]
+    for owner, step in fitting:
+        monkeypatch.delattr(owner, step)
     folder = output / "length_of_stay_study"
     finished = versions(folder)
     unfinished = dict.fromkeys(["predictions", "metrics"], 2)
@@ -141,6 +227,9 @@ def test_the_study_resumes_without_repeating_finished_stages(spark, sample_dir,
     assert_same_rows(study.length_of_stay_study(spark, sample_dir, str(folder)), results["length_of_stay_study"])
     assert versions(folder) == finished | unfinished
 
+    monkeypatch.delattr(Forests, "load")
+    assert_same_rows(study.length_of_stay_study(spark, sample_dir, str(folder)), results["length_of_stay_study"])
+
 
 def test_another_sample_share_refits_but_keeps_the_cohorts(spark, sample_dir, results, output):
     folder = output / "length_of_stay_study"
@@ -153,7 +242,7 @@ def test_another_sample_share_refits_but_keeps_the_cohorts(spark, sample_dir, re
 
 
 def test_a_hospital_without_stays_has_nothing_to_report(spark, empty_dir):
-    results = run_jobs(spark, {name: partial(job, spark, empty_dir) for name, job in STUDY_JOBS.items()})
+    results = run_jobs(spark, study_calls(spark, empty_dir))
     listings = {"tune_forest_grid", "feature_importances", "top_features"}
     assert {name for name, rows in results.items() if rows} == listings
     assert {row["cv_rmse"] for row in results["tune_forest_grid"]} == {None}
