@@ -1,25 +1,32 @@
-"""Admissions as they arrive."""
+"""Admissions as they arrive.
+
+What the other tables say about each stay is summed up once and stored by bucket. A batch then reads only the buckets
+of its own stays and patients, there and in the result. The summaries are made anew when those tables' files change.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from staycast.functions.sql import all_filled
 from staycast.models.compact import StayScorer
-from staycast.operators import cleaning
-from staycast.operators.cohorts import BASE, clean_cohorts
+from staycast.operators import cleaning, cohorts
+from staycast.operators.cohorts import BASE, BASE_COLUMNS, LABEL
 from staycast.operators.readmissions import GAP_COLUMNS, TIMELINE_COLUMNS, with_readmission
-from staycast.operators.refresh import records_of_patients
-from staycast.operators.skew import hot_keys
+from staycast.operators.skew import hot_keys, lookup_join
 from staycast.plans import steps
-from staycast.sources.records import read_stay_records, read_table, stream_table
-from staycast.sources.schemas import ADMISSION, SERVICE
+from staycast.sources.records import STAY_EVENT_TABLES, read_stay_records, read_table, stream_table
+from staycast.sources.schemas import ADMISSION, PATIENT, SERVICE
 from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
+from staycast.streaming.keyed import Lookup, stored_lookup
 from staycast.streaming.sinks import revise_stream
 
+_STAY, _PATIENT = ["admission_id"], ["patient_id"]
+
 _LINKED_STAYS = """admission_id string, patient_id string, admission_time timestamp_ntz,
     discharge_time timestamp_ntz, previous_admission_id string, gap_hours double, readmission_status int"""
-_PREDICTIONS = "admission_id string, patient_id string, duration_hours decimal(18, 4), predicted_hours double"
 
 
 def stream_readmissions(
@@ -30,45 +37,63 @@ def stream_readmissions(
     A stay that comes late takes its place and corrects the one that follows it. The stored table is the only
     state, so no patient's history has to fit into one task.
     """
-    linked = revise_stream(
-        stream_table(spark, data_dir, ADMISSION, files_per_batch).select(*TIMELINE_COLUMNS),
-        TableStore(spark, output_dir),
-        "readmissions",
-        ["admission_id"],
-        _LINKED_STAYS,
-        partial(_revise_links, read_table(spark, data_dir, SERVICE)),
-    )
-    return linked.select(*GAP_COLUMNS)
+    store = TableStore(spark, output_dir)
+    usable = cleaning.usable_services(read_table(spark, data_dir, SERVICE)).select(*_STAY)
+    revise = partial(_revise_links, stored_lookup(store, "usable_stays", usable, _STAY, data_dir, [SERVICE]))
+    admission = stream_table(spark, data_dir, ADMISSION, files_per_batch).select(*TIMELINE_COLUMNS)
+    return revise_stream(admission, store, "readmissions", _STAY, _LINKED_STAYS, _PATIENT, revise).select(*GAP_COLUMNS)
 
 
 def stream_score_admissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Score each complete stay once, when its admission record comes in.
+    """Score each complete stay when its admission record comes in.
 
-    The first run trains and saves the serving model, and later runs keep it. Each batch builds the features
-    of its own patients only, from the other tables as they are by then.
+    The first run trains and saves the serving model, and later runs keep it. A stay that comes late may turn the next
+    one into a readmission, or the reverse. A revised prediction is then appended for that one, so the latest row of
+    each stay is what the model gives it in a batch.
     """
     store = TableStore(spark, output_dir)
     if not store.has(steps.STAY_MODEL):
         steps.train_stay_model(store, steps.model_data(spark, data_dir, steps.BASE_AND_VOCABULARY))
-    scorer = StayScorer.load(spark, store.location(steps.STAY_MODEL))
+    records = read_stay_records(spark, data_dir)
+    summaries = cohorts.with_event_features(cleaning.usable_services(records.service), records)
+    people = records.patient.select(*_PATIENT, "age", "gender")
+    revise = partial(
+        _revise_predictions,
+        StayScorer.load(spark, store.location(steps.STAY_MODEL)),
+        stored_lookup(store, "stay_summaries", summaries, _STAY, data_dir, STAY_EVENT_TABLES),
+        stored_lookup(store, "people", people, _PATIENT, data_dir, [PATIENT]),
+    )
+    admission = stream_table(spark, data_dir, ADMISSION, files_per_batch).select(*cleaning.STAY_COLUMNS)
+    schema = StructType(list(BASE.schema)).add("predicted_hours", "double")
+    stays = revise_stream(admission, store, "admission_predictions", _STAY, schema, _PATIENT, revise)
+    return stays.where(all_filled(BASE_COLUMNS)).select("admission_id", "patient_id", LABEL, "predicted_hours")
 
-    def score(arrivals: DataFrame, _known: DataFrame) -> DataFrame:
-        patients = arrivals.select("patient_id").distinct()
-        records = records_of_patients(read_stay_records(spark, data_dir), patients)
-        return scorer.score(clean_cohorts(records, None, [BASE]).join(arrivals, "admission_id", "left_semi"))
 
-    admission = stream_table(spark, data_dir, ADMISSION, files_per_batch).select("admission_id", "patient_id")
-    return revise_stream(admission, store, "admission_predictions", ["admission_id"], _PREDICTIONS, score)
+def _revise_links(usable: Lookup, admission: DataFrame, known: Lookup) -> DataFrame:
+    """A batch's sound stays, and the known stays that one of them now directly precedes."""
+    arrivals = stage(usable(admission).join(cleaning.drop_negative_stays(admission), _STAY))
+    return _relinked(arrivals, known, "previous_admission_id")
 
 
-def _revise_links(service: DataFrame, admission: DataFrame, known: DataFrame) -> DataFrame:
-    """A batch's sound stays, and the known stays that one of them now directly precedes."""
-    arrivals = stage(cleaning.sound_stays(admission, service).select(*TIMELINE_COLUMNS))
-    history = known.join(arrivals.select("patient_id").distinct(), "patient_id", "left_semi")
-    stays = history.selectExpr(*TIMELINE_COLUMNS, "struct(previous_admission_id) AS stored_link").unionByName(
-        arrivals, allowMissingColumns=True
-    )
-    relinked = with_readmission(stays, hot_keys(stays, "patient_id"))
-    return relinked.where("stored_link IS DISTINCT FROM struct(previous_admission_id)")
+def _revise_predictions(
+    scorer: StayScorer, summaries: Lookup, people: Lookup, admission: DataFrame, known: Lookup
+) -> DataFrame:
+    """A batch's sound stays, and the known stays whose readmission status they change.
+
+    Incomplete stays get no prediction, but are kept, because they count in their patient's history.
+    """
+    sound = summaries(admission).join(cleaning.drop_negative_stays(admission), _STAY)
+    described = cohorts.with_lengths(lookup_join(sound, people(admission), "patient_id", "inner"))
+    arrivals = stage(described.select(*(name for name in BASE_COLUMNS if name != "readmission_status")))
+    changed = stage(_relinked(arrivals, known, "readmission_status").select(*BASE_COLUMNS))
+    scored = scorer.score(changed.where(all_filled(BASE_COLUMNS)))
+    return scored.unionByName(changed.where(f"NOT ({all_filled(BASE_COLUMNS)})"), allowMissingColumns=True)
+
+
+def _relinked(arrivals: DataFrame, known: Lookup, watched: str) -> DataFrame:
+    """The arrivals with their readmission columns, and their patients' known stays whose ``watched`` one changes."""
+    history = known(arrivals).selectExpr(*arrivals.columns, f"struct({watched}) AS stored")
+    stays = arrivals.unionByName(history, allowMissingColumns=True)
+    return with_readmission(stays, hot_keys(stays, "patient_id")).where(f"stored IS DISTINCT FROM struct({watched})")

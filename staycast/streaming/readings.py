@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.functions.sql import derive_columns
 from staycast.operators import readings
 from staycast.operators.bands import hot_patients, summarize_bands
+from staycast.operators.readmissions import TIMELINE_COLUMNS
 from staycast.sources.records import read_table, stream_table
 from staycast.sources.schemas import ADMISSION, VITAL
 from staycast.sources.scratch import stage
 from staycast.sources.store import TableStore
+from staycast.streaming.keyed import Lookup, stored_lookup
 from staycast.streaming.sinks import revise_stream, upsert_stream
 
-_STAY_PRESSURES = """admission_id string, readings long, chartdate timestamp_ntz,
+_PATIENT = ["patient_id"]
+
+_STAY_PRESSURES = """admission_id string, patient_id string, readings long, chartdate timestamp_ntz,
     sbp double, dbp double, map double"""
 
 
@@ -35,27 +39,27 @@ def stream_stay_blood_pressure(
     """Maintain each stay's first blood pressure, the one that the models use.
 
     One row per stay with a reading in its time band, with the number of such readings and the pressures at
-    the earliest time. An earlier reading that comes late replaces them.
+    the earliest time. An earlier reading that comes late replaces them. The stays are stored by their patient's
+    bucket once, so a batch reads only the buckets of its own patients, there and in the result.
     """
-    return revise_stream(
-        stream_table(spark, data_dir, VITAL, files_per_batch),
-        TableStore(spark, output_dir),
-        "stay_blood_pressure",
-        ["admission_id"],
-        _STAY_PRESSURES,
-        partial(_revise_pressures, read_table(spark, data_dir, ADMISSION)),
-    )
+    store = TableStore(spark, output_dir)
+    timeline = read_table(spark, data_dir, ADMISSION).select(*TIMELINE_COLUMNS).dropna()
+    revise = partial(_revise_pressures, stored_lookup(store, "stay_times", timeline, _PATIENT, data_dir, [ADMISSION]))
+    vital = stream_table(spark, data_dir, VITAL, files_per_batch)
+    pressures = revise_stream(vital, store, "stay_blood_pressure", ["admission_id"], _STAY_PRESSURES, _PATIENT, revise)
+    return pressures.drop(*_PATIENT)
 
 
-def _revise_pressures(admission: DataFrame, vital: DataFrame, known: DataFrame) -> DataFrame:
+def _revise_pressures(stays_of: Lookup, vital: DataFrame, known: Lookup) -> DataFrame:
     """The rows of the stays that a batch of readings falls into, merged with what was known of them."""
     panels = derive_columns(stage(readings.pivot_blood_pressure(vital)), new="struct(chartdate, sbp, dbp)")
-    stays = admission.join(panels.select("patient_id").distinct(), "patient_id", "left_semi")
-    bands = summarize_bands(stays, panels, hot_patients(admission, panels), sums=["readings"], earliest=["new"])
-    earlier = known.selectExpr("admission_id", "struct(readings, chartdate, sbp, dbp) AS old")
-    touched = bands.where("readings > 0").join(earlier, "admission_id", "left")
+    stays = stage(stays_of(panels))
+    bands = summarize_bands(stays, panels, hot_patients(stays, panels), sums=["readings"], earliest=["new"])
+    earlier = known(panels).selectExpr("admission_id", "struct(readings, chartdate, sbp, dbp) AS old")
+    touched = stays.join(bands.where("readings > 0"), "admission_id").join(earlier, "admission_id", "left")
     merged = derive_columns(touched, chartdate="least(old.chartdate, new.chartdate)").selectExpr(
         "admission_id",
+        "patient_id",
         "readings + coalesce(old.readings, 0) AS readings",
         "chartdate",
         _highest_at_earliest("sbp"),

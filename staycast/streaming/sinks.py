@@ -1,62 +1,14 @@
 """Where streams end: append-only tables and tables that are updated by key. Both are exactly-once."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from staycast.sources.small import small_table
 from staycast.sources.store import TableStore
-
-SNAPSHOT_EVERY = 16
-
-
-class KeyedTable:
-    """A table that each batch updates by storing only the rows that it changes.
-
-    Reading takes each key's row from the latest batch that has one. Every ``snapshot_every``-th batch stores
-    the whole table instead, so a reader never goes further back than that.
-    """
-
-    def __init__(
-        self, store: TableStore, keys: Sequence[str], schema: StructType, snapshot_every: int = SNAPSHOT_EVERY
-    ):
-        self._store = store
-        self._keys = keys
-        self._schema = schema
-        self._snapshot_every = snapshot_every
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's changed rows. A batch that is replayed replaces its earlier attempt."""
-        rows = changes.select(*self._schema.names)
-        if batch_id and batch_id % self._snapshot_every == 0:
-            rows = self._latest([self.read(before=batch_id), rows])
-        self._store.write(_batch_name(batch_id), rows)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table after all finished batches, or as it was ``before`` a batch."""
-        last = self._last_finished() if before is None else before - 1
-        if last < 0:
-            return small_table(self._store.spark, [], self._schema)
-        batches = range(last - last % self._snapshot_every, last + 1)
-        return self._latest([self._store.read(_batch_name(batch_id), self._schema) for batch_id in batches])
-
-    def _last_finished(self) -> int:
-        finished = (name for name in reversed(self._store.root.names()) if self._store.has(name))
-        return next((int(name.removeprefix("batch-")) for name in finished), -1)
-
-    def _latest(self, parts: list[DataFrame]) -> DataFrame:
-        """The first part overlaid with the later ones. While those are small, it is not shuffled."""
-        oldest, *later = parts
-        if not later:
-            return oldest
-        aged = reduce(DataFrame.union, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(later)))
-        newest = F.max_by(F.struct(*self._schema.names), "_age").alias("_row")
-        changed = aged.groupBy(*self._keys).agg(newest).select("_row.*")
-        return changed.unionByName(oldest.join(aged, list(self._keys), "left_anti"))
+from staycast.streaming.keyed import KeyedTable, Lookup
 
 
 def append_stream(rows: DataFrame, store: TableStore, name: str) -> DataFrame:
@@ -68,7 +20,7 @@ def append_stream(rows: DataFrame, store: TableStore, name: str) -> DataFrame:
 
 def upsert_stream(rows: DataFrame, store: TableStore, name: str, keys: Sequence[str]) -> DataFrame:
     """Upsert what the stream has available into the keyed table ``name``, and return that table."""
-    return revise_stream(rows, store, name, keys, rows.schema, lambda batch, _known: batch)
+    return revise_stream(rows, store, name, keys, rows.schema, keys, lambda batch, _known: batch)
 
 
 def revise_stream(
@@ -77,18 +29,19 @@ def revise_stream(
     name: str,
     keys: Sequence[str],
     schema: StructType | str,
-    revise: Callable[[DataFrame, DataFrame], DataFrame],
+    bucket_by: Sequence[str],
+    revise: Callable[[DataFrame, Lookup], DataFrame],
 ) -> DataFrame:
     """Like ``upsert_stream``, where the rows to upsert depend on what the table already holds.
 
-    ``revise`` derives them from a batch and the table as it was before that batch, so a replay gives the
-    same ones.
+    ``revise`` derives them from a batch and from what it looks up, by the ``bucket_by`` columns, in the table as it was
+    before that batch. So a replay gives the same rows.
     """
     batches = TableStore(store.spark, store.root.child(name).path)
-    table = KeyedTable(batches, keys, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    table = KeyedTable(batches, keys, StructType.fromDDL(schema) if isinstance(schema, str) else schema, bucket_by)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(revise(batch, table.read(before=batch_id)), batch_id)
+        table.upsert(revise(batch, partial(table.look_up, before=batch_id)), batch_id)
 
     _drain(rows.writeStream.outputMode("update").foreachBatch(apply_batch), store, name)
     return table.read()
@@ -97,7 +50,3 @@ def revise_stream(
 def _drain(writer: DataStreamWriter, store: TableStore, name: str) -> None:
     progress = store.root.child(f"{name}_progress").path
     writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
-
-
-def _batch_name(batch_id: int) -> str:
-    return f"batch-{batch_id:010d}"

@@ -1,11 +1,15 @@
 """Streams give the same tables whatever the order of arrival, the batches and the restarts."""
 
+import os
 import random
+from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from staycast.definitions import sql_definition
@@ -14,9 +18,9 @@ from staycast.plans.forecasts import score_stays
 from staycast.sources.schemas import ADMISSION, EMAR, IMPORT_LINE, VITAL, Table
 from staycast.sources.small import small_table
 from staycast.sources.store import TableStore
-from staycast.streaming.admissions import stream_score_admissions
+from staycast.streaming.keyed import KeyedTable
 from staycast.streaming.medications import stream_load_medication_lines
-from staycast.streaming.sinks import KeyedTable
+from tests.awkward import HOT_STAY
 from tests.support import ALL_TABLES, Stopped, arrow_table, assert_same_rows, run_sql
 
 UPSERTING = {
@@ -45,9 +49,9 @@ class Feed:
             pq.write_table(self._files.pop(), self._folder / f"part-{len(self._files)}.parquet")
 
 
-@pytest.mark.parametrize("name", UPSERTING)
-def test_a_replayed_batch_counts_once(spark, awkward_tables, awkward_dir, tmp_path, monkeypatch, name):
-    feed, upsert = Feed(tmp_path, awkward_tables, UPSERTING[name]), KeyedTable.upsert
+def run_with_a_replay(spark, name: str, feed: Feed) -> DataFrame:
+    """The stream's table after it was stopped in its second batch and then given the rest."""
+    upsert = KeyedTable.upsert
 
     def stop_after_second_batch(table: KeyedTable, changes, batch_id: int) -> None:
         upsert(table, changes, batch_id)
@@ -55,11 +59,17 @@ def test_a_replayed_batch_counts_once(spark, awkward_tables, awkward_dir, tmp_pa
             raise Stopped
 
     feed.deliver(2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(KeyedTable, "upsert", stop_after_second_batch)
-        JOBS[name](spark, feed.data_dir, feed.output_dir, files_per_batch=1)
+    with patch.object(KeyedTable, "upsert", stop_after_second_batch):
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            JOBS[name](spark, feed.data_dir, feed.output_dir, files_per_batch=1)
     feed.deliver(2)
-    assert_same_rows(JOBS[name](spark, feed.data_dir, feed.output_dir), run_sql(sql_definition(name), awkward_dir))
+    return JOBS[name](spark, feed.data_dir, feed.output_dir)
+
+
+@pytest.mark.parametrize("name", UPSERTING)
+def test_a_replayed_batch_counts_once(spark, awkward_tables, awkward_dir, tmp_path, name):
+    table = run_with_a_replay(spark, name, Feed(tmp_path, awkward_tables, UPSERTING[name]))
+    assert_same_rows(table, run_sql(sql_definition(name), awkward_dir))
 
 
 def test_every_line_is_loaded_or_rejected_exactly_once(spark, awkward_tables, awkward_dir, tmp_path):
@@ -77,25 +87,60 @@ def test_every_line_is_loaded_or_rejected_exactly_once(spark, awkward_tables, aw
     assert_same_rows(spark.read.parquet(f"{feed.output_dir}/rejected_lines").select("line_id", "verdict"), expected)
 
 
-def test_arriving_stays_get_the_saved_models_batch_predictions(spark, awkward_tables, awkward_dir, tmp_path):
+def test_stays_in_any_order_get_the_saved_models_batch_predictions(spark, awkward_tables, awkward_dir, tmp_path):
     feed = Feed(tmp_path, awkward_tables, ADMISSION)
-    feed.deliver(3)
-    early = stream_score_admissions(spark, feed.data_dir, feed.output_dir, files_per_batch=2)
-    assert early.where("predicted_hours IS NOT NULL").count() == early.count() > 100
-    assert_same_rows(early, score_stays(spark, feed.data_dir, model_dir=feed.output_dir))
-
-    feed.deliver(1)
-    late = score_stays(spark, awkward_dir, model_dir=feed.output_dir).join(early, "admission_id", "left_anti")
-    assert not late.isEmpty()
-    assert_same_rows(stream_score_admissions(spark, feed.data_dir, feed.output_dir), early.union(late))
-
-
-def test_a_keyed_table_reads_back_only_to_its_last_snapshot(spark, tmp_path):
+    streamed = run_with_a_replay(spark, "stream_score_admissions", feed)
+    assert streamed.where("predicted_hours IS NOT NULL").count() == streamed.count() > 100
+    assert_same_rows(streamed, score_stays(spark, awkward_dir, model_dir=feed.output_dir))
+
+    appended = spark.read.parquet(f"{feed.output_dir}/admission_predictions/*/*/changed/bucket=*").dropna()
+    assert appended.select("admission_id", "predicted_hours").distinct().count() > streamed.count()
+
+
+@pytest.mark.parametrize(
+    ("name", "streamed", "lookups"),
+    [
+        ("stream_readmissions", ADMISSION, 2),
+        ("stream_score_admissions", ADMISSION, 3),
+        ("stream_stay_blood_pressure", VITAL, 2),
+    ],
+)
+def test_a_batch_of_one_row_reads_one_bucket_per_lookup_and_no_fixed_table(
+    spark, awkward_tables, tmp_path, monkeypatch, name, streamed, lookups
+):
+    rows = list(awkward_tables[streamed.name])
+    last = next(row for row in rows if row.get("admission_id") == HOT_STAY or row.get("result_value") == "120/70")
+    rows.remove(last)
+    feed = Feed(tmp_path, awkward_tables | {streamed.name: rows}, streamed)
+    feed.deliver(4)
+    JOBS[name](spark, feed.data_dir, feed.output_dir)
+
+    # The fixed tables are made unreadable in a way that leaves their sizes and times as they were.
+    for fixed in filter(Path.is_file, tmp_path.glob("*.parquet")):
+        before = fixed.stat()
+        fixed.write_bytes(bytes(before.st_size))
+        os.utime(fixed, ns=(before.st_atime_ns, before.st_mtime_ns))
+    pq.write_table(arrow_table(streamed, [last]), tmp_path / f"{streamed.name}.parquet" / "last.parquet")
+    look_up, found = KeyedTable.look_up, []
+
+    def record(table: KeyedTable, wanted: DataFrame, before: int) -> DataFrame:
+        found.append(look_up(table, wanted, before))
+        return found[-1]
+
+    monkeypatch.setattr(KeyedTable, "look_up", record)
+    JOBS[name](spark, feed.data_dir, feed.output_dir)
+    buckets = [{Path(file).parent for file in rows.inputFiles() if "bucket=" in file} for rows in found]
+    assert list(map(len, buckets)) == [1] * lookups
+
+
+def test_a_keyed_table_merges_only_the_buckets_that_have_too_many_parts(spark, tmp_path):
     schema = StructType.fromDDL("key int, batch int")
-    table, expected = KeyedTable(TableStore(spark, str(tmp_path)), ["key"], schema, snapshot_every=3), {}
+    table, expected = KeyedTable(TableStore(spark, str(tmp_path)), ["key"], schema, ["key"], most_parts=2), {}
     assert table.read().isEmpty()
-    for batch_id, keys in enumerate([[1, 2], [2, 3], [], [1], [3, 4]]):
+    for batch_id, keys in enumerate([range(100), [1], [], [1], [1]]):
         table.upsert(small_table(spark, [(key, batch_id) for key in keys], schema), batch_id)
         expected |= dict.fromkeys(keys, batch_id)
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert {Path(file).parts[-3] for file in table.read().inputFiles()} == {"batch-0000000003", "batch-0000000004"}
+    parts = Counter((int(Path(file).parts[-5][-1]), Path(file).parts[-3]) for file in table.read().inputFiles())
+    assert parts.pop((0, "changed")) > 10
+    assert parts == {(3, "merged"): 1, (4, "changed"): 1}
