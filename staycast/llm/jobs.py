@@ -44,8 +44,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     archive = Archive.write(read_table(spark, data_dir, "pages"), output_dir or scratch_path(spark, "archive"))
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     records = stage(archive.records().withColumns(measures).drop("payload", "url"))
-    resolved = resolve_revisits(records, tuple(measures))
-    return resolved.select("page_id", *measures, "record_type", "refers_to", "record_id")
+    return resolve_revisits(records, tuple(measures)).select("page_id", *measures, "record_type", "refers_to")
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
