@@ -10,7 +10,7 @@ The folder must be on a file system that PyArrow can open: a shared mount, HDFS,
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -83,15 +83,18 @@ class Archive:
     def records(self) -> DataFrame:
         """All records. A bundle's frames are found from its seek table and shared among tasks."""
         runs = self.index.selectExpr("bundle", f"frame - frame % {_FRAMES_PER_RUN} AS frame").distinct()
-        dealt = runs.repartition(task_count(self.spark), "bundle", "frame").sortWithinPartitions("bundle", "frame")
-        return _map_rows(dealt, partial(_scan_runs, uri=self._bundles_uri), RECORD_SCHEMA)
+        return self._read(runs, _scan_runs)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The records whose ``record_id`` is wanted. Only the frames that hold them are read, each of them once."""
         places = self.index.join(wanted.select("record_id").distinct(), "record_id", "left_semi")
-        dealt = places.repartition("bundle", F.expr(f"frame DIV {_FRAMES_PER_RUN}"))
-        fetch = partial(_fetch_places, uri=self._bundles_uri)
-        return _map_rows(dealt.sortWithinPartitions("bundle", "frame"), fetch, RECORD_SCHEMA)
+        return self._read(places, _fetch_places)
+
+    def _read(self, places: DataFrame, read: Callable[..., Iterator[dict]]) -> DataFrame:
+        # A place is a tiny row that stands for much reading, so the number of tasks must not be left to its bytes.
+        run = F.hash("bundle", F.expr(f"frame DIV {_FRAMES_PER_RUN}"))
+        dealt = places.repartition(task_count(self.spark), run).sortWithinPartitions("bundle", "frame")
+        return _map_rows(dealt, partial(read, uri=self._bundles_uri), RECORD_SCHEMA)
 
     @property
     def _bundles_uri(self) -> str:
@@ -127,7 +130,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return records.join(stage(revisits), "record_id", "left")
 
 
-def _map_rows(df: DataFrame, convert: partial, schema: str) -> DataFrame:
+def _map_rows(df: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Pass each task's rows through a generator of dictionaries, holding only a few of them at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
