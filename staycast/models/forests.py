@@ -12,7 +12,8 @@ many trees there are. The steps are the same at every size, and any number of fo
 seed give the same forest whatever the cluster, the files' layout and the task limit.
 
 *Examples* are rows with a ``model`` name, a text ``id`` that is unique within the model, an ``array<float>`` of finite
-``features`` in the model's layout and, for training, a double ``label``. They are read several times.
+``features`` in the model's layout and, for training, a double ``label``, which counts to four places. They are read
+several times.
 """
 
 import json
@@ -31,7 +32,7 @@ from staycast.models import histograms, pages, votes
 from staycast.models.bins import Thresholds, feature_entries, fit_thresholds, pack_blocks
 from staycast.models.histograms import PAGE_KEY, PAGE_SCHEMA, PARTIAL_SCHEMA
 from staycast.models.layout import Layout
-from staycast.models.pages import BINS, NO_CUT, Growth
+from staycast.models.pages import BINS, LABEL_UNITS, NO_CUT, VALUE_UNITS, Growth
 from staycast.models.params import DEEPEST, ForestParams, ForestSpec
 from staycast.models.votes import VOTE_SCHEMA, Pruning
 from staycast.session import run_together
@@ -43,13 +44,11 @@ from staycast.sources.small import small_table
 for _task_module in (pages, histograms, votes):
     cloudpickle.register_pickle_by_value(_task_module)
 
-# Labels and predictions are handled in whole millionths, so sums do not depend on the order of addition.
-_UNITS = 1_000_000
-
 # Each block needs its own copy of the trees, so blocks that only keep cores busy grow in size as well as in number.
 _SMALLEST_BLOCK = 200
 
 _ROUTING = (*PAGE_KEY, "first_share", "cuts", "grows")
+_VOTING = (*_ROUTING, "rows", "side_values", "if(path = '', values, NULL) AS values")
 
 _MANIFEST = "forests.json"
 
@@ -67,9 +66,9 @@ class Forests:
     def fit(cls, examples: DataFrame, specs: Mapping[str, ForestSpec]) -> "Forests":
         """Fit each model's forest to its examples, on bootstrap samples and by squared error."""
         spark = examples.sparkSession
-        seeded = _seeded(examples, specs, target=f"bigint(rint(label * {_UNITS}))")
-        surveys = {"rows": partial(_rows_per_model, examples, specs), "cuts": partial(fit_thresholds, seeded, specs)}
-        rows, thresholds = run_together(spark, surveys).values()
+        seeded = _seeded(examples, specs, target=f"bigint(rint(label * {LABEL_UNITS}))")
+        passes = {"rows": partial(_rows_per_model, examples, specs), "cuts": partial(fit_thresholds, seeded, specs)}
+        rows, thresholds = run_together(spark, passes).values()
         trees_per_page = {model: max(FOREST_TASK_ROWS.of(spark) // size, 1) for model, size in rows.items()}
         forests = cls(specs, thresholds, trees_per_page, small_table(spark, [], PAGE_SCHEMA))
         if not rows:
@@ -114,7 +113,7 @@ class Forests:
         shares = (
             self.pages.selectExpr("model", "inline(arrays_zip(trees, cuts, gains)) AS (tree, cut, gain)")
             .where(f"cut != {NO_CUT}")
-            .withColumn("gain", F.expr(f"cast(gain / {_UNITS**2} AS decimal(38, 12))"))
+            .withColumn("gain", F.expr(f"cast(gain / {LABEL_UNITS**2} AS decimal(38, 12))"))
             .groupBy("model", "tree", F.expr(f"int(cut DIV {BINS} - 1) AS position"))
             .agg(F.expr(f"cast({in_tree} AS decimal(19, 18)) AS share"))
             .groupBy("model", "position")
@@ -164,15 +163,16 @@ class Forests:
     def _vote(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
         spark = examples.sparkSession
         tasks = _block_tasks(spark, _rows_per_model(examples, self.trees_per_page))
-        met = _send_to_blocks(self.pages, self._blocks(_seeded(examples, self.specs, target="0L"), tasks), tasks)
+        blocks = self._blocks(_seeded(examples, self.specs, target="0L"), tasks)
+        met = _send_to_blocks(self.pages.selectExpr(*_VOTING), blocks, tasks)
         settings = {"prunings": prunings, "growths": self._growths(), "task_rows": FOREST_TASK_ROWS.of(spark)}
         return met.mapInArrow(partial(votes.vote_block, **settings), VOTE_SCHEMA).selectExpr(
             "model",
             "id",
             "pruning",
-            f"try_divide(total, trees) / {_UNITS} AS prediction",
+            f"try_divide(total, trees) / {VALUE_UNITS} AS prediction",
             "int(oob_trees) AS oob_trees",
-            f"try_divide(oob_total, oob_trees) / {_UNITS} AS oob_prediction",
+            f"try_divide(oob_total, oob_trees) / {VALUE_UNITS} AS oob_prediction",
         )
 
     def _growths(self) -> dict[str, Growth]:

@@ -7,6 +7,7 @@ the nodes are divided. Only slots that occur are kept, in packed arrays rather t
 The module is sent to the executors along with its tasks, as ``pages`` is, and imports nothing else from the package.
 """
 
+import struct
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 from staycast.models import pages
-from staycast.models.pages import BIN_BITS, BINS, NO_CUT, Block, Front, Growth
+from staycast.models.pages import BIN_BITS, BINS, LABEL_UNITS, NO_CUT, VALUE_UNITS, Block, Front, Growth
 
 PAGE_KEY = ("model", "first_tree", "path")
 
@@ -28,6 +29,8 @@ PAGE_SCHEMA = f"""{_KEY_SCHEMA}, first_share long, trees array<int>, rows array<
 # A page adds up what has arrived whenever this many more cells have.
 _CELLS_AT_ONCE = 2_000_000
 
+_PACKED_SHAPE = "<II"
+
 
 class _Histogram(NamedTuple):
     """Per cell: how many rows it has, their draws, and the sum of the drawn labels.
@@ -44,9 +47,9 @@ class _Histogram(NamedTuple):
 def sum_block(batches: Iterator[pa.RecordBatch], depth: int, growths: Mapping[str, Growth]) -> Iterator[pa.RecordBatch]:
     """From a block and then all pages above ``depth``: the block's histogram for each page at that depth."""
     arriving = pages.records(batches)
-    if "slots" not in (head := next(arriving, {})):
+    if not (block := Block.of(head := next(arriving, None))):
         return
-    block, growth = Block.of(head), growths[head["model"]]
+    growth = growths[head["model"]]
     unsplit = ((first_tree, []) for first_tree in range(0, growth.trees, growth.trees_per_page))
     for first_tree, above in groupby(arriving, itemgetter("first_tree")) if depth else unsplit:
         fronts = {"": pages.at_roots(block, first_tree, growth, drawn_only=True)}
@@ -171,7 +174,7 @@ def _may_split(rows: np.ndarray, depth: int, growth: Growth) -> np.ndarray:
 
 
 def _means(sums: np.ndarray) -> np.ndarray:
-    return np.rint(sums[2] / np.maximum(sums[1], 1)).astype(np.int64)
+    return np.rint(sums[2] / np.maximum(sums[1], 1) * (VALUE_UNITS // LABEL_UNITS)).astype(np.int64)
 
 
 def _run_ends(values: np.ndarray) -> np.ndarray:
@@ -184,10 +187,13 @@ def _run_sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers in the narrowest signed type that holds them, followed by its width."""
-    kind = np.min_scalar_type(min(int(values.min(initial=0)), -1 - int(values.max(initial=0))))
-    return values.astype(f"<i{kind.itemsize}").tobytes() + bytes([kind.itemsize])
+    """Whole numbers in the narrowest type that holds them, compressed with like bytes side by side."""
+    width = np.min_scalar_type(min(int(values.min(initial=0)), -1 - int(values.max(initial=0)))).itemsize
+    planes = values.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T
+    return struct.pack(_PACKED_SHAPE, *planes.shape) + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<i{data[-1]}", (len(data) - 1) // data[-1])
+    width, count = struct.unpack_from(_PACKED_SHAPE, data)
+    planes = np.frombuffer(pa.decompress(data[struct.calcsize(_PACKED_SHAPE) :], width * count, "zstd"), np.uint8)
+    return np.stack(planes.reshape(width, count), axis=1).view(f"<i{width}").ravel()

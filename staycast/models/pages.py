@@ -14,7 +14,7 @@ The module is sent to the executors along with its tasks, so it imports nothing
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,10 @@ BINS = 2**BIN_BITS
 EVERY_ROW = 1
 NO_CUT = 0
 
+# Labels are summed as whole ten-thousandths, their own precision. Nodes' values are whole millionths.
+LABEL_UNITS = 10_000
+VALUE_UNITS = 1_000_000
+
 # A row is drawn more often than this with a probability below 1e-10.
 _MOST_DRAWS = 12
 
@@ -51,7 +55,10 @@ class Block(NamedTuple):
     slots: np.ndarray
 
     @classmethod
-    def of(cls, record: dict) -> "Block":
+    def of(cls, record: dict | None) -> "Block | None":
+        """The block in a task's first record. A task to which no row was dealt has none."""
+        if record is None or not record["seeds"].size:
+            return None
         seeds = record["seeds"].view(np.uint64)
         return cls(seeds, record["targets"], record["slots"].reshape(len(seeds), -1))
 
@@ -66,14 +73,11 @@ class Front(NamedTuple):
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of Arrow batches without their null fields, and with lists as arrays."""
+    """The rows of Arrow batches, with lists as arrays. A null list is empty."""
     for batch in batches:
-        for values in zip(*batch.columns, strict=True):
-            yield {
-                name: value.values.to_numpy(zero_copy_only=False) if isinstance(value, pa.ListScalar) else value.as_py()
-                for name, value in zip(batch.schema.names, values, strict=True)
-                if value.is_valid
-            }
+        names = batch.schema.names
+        for values in zip(*map(_values, batch.columns), strict=True):
+            yield dict(zip(names, values, strict=True))
 
 
 def draws(row_seeds: np.ndarray, trees: np.ndarray, share: float) -> np.ndarray:
@@ -124,3 +128,10 @@ def scrambled(bits: np.ndarray) -> np.ndarray:
     bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
     bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
     return bits ^ (bits >> 31)
+
+
+def _values(column: pa.Array) -> list:
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    flat = column.values.to_numpy(zero_copy_only=False)
+    return [flat[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]

@@ -31,9 +31,9 @@ def vote_block(
 ) -> Iterator[pa.RecordBatch]:
     """From a block and then all pages: per row and pruning, the votes of all trees and of those that never drew it."""
     arriving = pages.records(batches)
-    if "slots" not in (head := next(arriving, {})):
+    if not (block := Block.of(head := next(arriving, None))):
         return
-    block, growth, count = Block.of(head), growths[head["model"]], len(head["ids"])
+    growth, count = growths[head["model"]], len(head["ids"])
     sums = np.zeros((len(prunings), 4, count), np.int64)
 
     # Trees share pages only if they are small, so their pages can be held while the rows pass in portions.

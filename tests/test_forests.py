@@ -79,7 +79,7 @@ def trees_of(forests: Forests, model: str) -> list[SimpleNamespace]:
         if page := stored.get((first_tree, path)):
             below = iter([node for digit in "01" for node in nodes(first_tree, path + digit)])
             for number, cut in enumerate(page.cuts):
-                node = SimpleNamespace(value=page["values"][number] / 1e6, gain=page.gains[number] / 1e12, sides=[])
+                node = SimpleNamespace(value=page["values"][number] / 1e6, gain=page.gains[number] / 1e8, sides=[])
                 node.rows = page.rows[number]
                 if cut != NO_CUT:
                     node.feature = cut // BINS - 1
