@@ -41,12 +41,16 @@ def deal_buckets(entries: DataFrame, bucket: Sequence[str]) -> DataFrame:
         .where(F.greatest(*sides) > 1)
     )
     sized = look_up(entries, stage(grids), bucket, "item")
-    return _arranged(_in_tiles(sized, *(F.greatest(name, F.lit(1)) for name in sides)).drop(*sides), bucket)
+    tiled = _in_tiles(sized, *(F.greatest(name, F.lit(1)) for name in sides)).drop(*sides)
+    # With a stated number of tasks, adaptive execution does not merge tiles that are small but laborious.
+    return _sorted(tiled.repartition(task_count(entries.sparkSession), *bucket, "tile"), bucket)
 
 
 def deal_grid(entries: DataFrame, host_parts: int, visitor_parts: int) -> DataFrame:
-    """Arrange entries for ``meetings`` so that all hosts meet all visitors."""
-    return _arranged(_in_tiles(entries, F.lit(host_parts), F.lit(visitor_parts)), [])
+    """Arrange entries for ``meetings`` so that all hosts meet all visitors. The tiles take the tasks in turn."""
+    tasks = min(task_count(entries.sparkSession), host_parts * visitor_parts)
+    tiled = _in_tiles(entries, F.lit(host_parts), F.lit(visitor_parts))
+    return _sorted(tiled.repartitionById(tasks, (F.col("tile") % tasks).cast("int")), [])
 
 
 def meetings(batches: Iterable[pa.RecordBatch], bucket: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[Tile]]]:
@@ -72,9 +76,7 @@ def _in_tiles(entries: DataFrame, host_parts: Column, visitor_parts: Column) ->
     return entries.withColumn("tile", F.explode(F.when(F.col("is_host"), along_row).otherwise(down_column)))
 
 
-def _arranged(tiled: DataFrame, bucket: Sequence[str]) -> DataFrame:
-    # With a stated number of tasks, adaptive execution does not merge tiles that are small but laborious.
-    dealt = tiled.repartition(task_count(tiled.sparkSession), *bucket, "tile")
+def _sorted(dealt: DataFrame, bucket: Sequence[str]) -> DataFrame:
     return dealt.sortWithinPartitions(*bucket, "tile", F.desc("is_host"))
 
 
