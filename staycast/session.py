@@ -17,8 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A forest shuffles once per level, and only the level's stored result is needed afterwards.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A forest shuffles for every level, and Spark frees those files only when it collects its garbage.
+    "spark.cleaner.periodicGC.interval": "2min",
     # Streams accept rows however late, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
