@@ -1,6 +1,6 @@
 """Multiprobe cross-polytope hashing (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015).
 
-A hash rotates a vector and names the nearest of 128 signed axes. The rotation is three rounds of random sign
+A hash rotates a vector and names the nearest of 128 signed axes. The rotation is, three times over, random sign
 flips and a fast Hadamard transform. A table joins several hashes into a bucket code, and a vector also probes
 the buckets that it missed most narrowly.
 """
