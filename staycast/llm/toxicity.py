@@ -29,6 +29,10 @@ STEPS = 400
 # The G statistic that chance exceeds once in 10,000 tests.
 _MIN_EVIDENCE = 15.1
 
+# The purity of a subword that is three times as common under one label. Training would hardly move a less pure one,
+# yet such subwords are in most texts and would make up nearly all of the bags.
+_MIN_PURITY = 0.5
+
 _LEARNING_RATE = 0.15
 _PURITY_POWER = 8
 _MOMENT_DECAYS = (0.9, 0.99)
@@ -102,7 +106,8 @@ def _telling_subwords(sample: DataFrame, clean: int, toxic: int, most: int) -> p
     in_clean, in_toxic = ((F.col(label) + 0.5) / (total + 1) for label, total in texts.items())
     purity = F.abs(in_toxic - in_clean) / (in_toxic + in_clean)
     tested = counts.select("subword", evidence.alias("evidence"), purity.alias("purity"))
-    return tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "subword").limit(most).toArrow()
+    telling = tested.where(f"evidence >= {_MIN_EVIDENCE} AND purity >= {_MIN_PURITY}")
+    return telling.orderBy(F.desc("evidence"), "subword").limit(most).toArrow()
 
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
