@@ -1,13 +1,16 @@
 """The bounded sample of labelled texts that a classifier is fitted on."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.texts import utf8
+from staycast.llm.texts import shingle_hashes, utf8
 from staycast.sources.scratch import stage
 
 SAMPLE_ROWS = 20_000
 
+_SHINGLE_WORDS = 5
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, seed: int) -> DataFrame:
     """At most ``rows`` documents, chosen by a hash of their id: ``doc_id``, ``text`` in bytes, and ``label``.
@@ -25,3 +28,25 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     )
     texts = documents.select("doc_id", utf8("text").alias("text")).join(F.broadcast(stage(chosen)), "doc_id")
     return stage(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+
+
+def thin_out_copies(sample: DataFrame) -> DataFrame:
+    """The sample with about one text of each family of near copies, which would else pass for independent evidence.
+
+    Near copies nearly always share their lowest or their highest shingle hash.
+    """
+
+    @F.arrow_udf("array<long>")
+    def extreme_hashes(texts: pa.Array) -> pa.Array:
+        return pa.array([_extreme_hashes(text.as_py()) for text in texts], pa.list_(pa.int64()))
+
+    kept = sample.select("doc_id", "label", extreme_hashes("text").alias("ends"))
+    for end in (0, 1):
+        kept = kept.groupBy("label", F.col("ends")[end]).agg(F.min(F.struct("*")).alias("first")).select("first.*")
+    return sample.join(F.broadcast(stage(kept.select("doc_id"))), "doc_id")
+
+
+def _extreme_hashes(text: bytes) -> list[int]:
+    signed = (hashes.view("<i8") for hashes in shingle_hashes(text, _SHINGLE_WORDS))
+    ends = [int(end) for hashes in signed for end in (hashes.min(), hashes.max())] or [0]
+    return [min(ends), max(ends)]

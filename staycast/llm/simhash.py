@@ -9,28 +9,24 @@ fingerprints differ in at most 3 bits, one of their halves differs in at most 1.
 code, of radius 1, and searched with threshold 1. That takes 16 visits per half and still misses no link.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.components import CONTRACTED_LINKS, LINK_SCHEMA, Links, connected_components, contracted
 from staycast.llm.hot_groups import one_row_per_key, row_key, salted_join, spare_name, with_group_min
-from staycast.llm.texts import passages, utf8
+from staycast.llm.texts import shingle_hashes, utf8
 from staycast.llm.tiles import deal_buckets, meetings
 from staycast.sources.scratch import stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-SHINGLE_SEED = 42
 
 _BITS = 64
-_PASSAGE_BYTES = 2**18
 
 
 def simhash_groups(
@@ -120,25 +116,12 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 def _simhash(text: bytes, shingle_words: int) -> bytes:
     ones, total = np.zeros(_BITS, np.int64), 0
-    for shingles in _shingles(text, shingle_words):
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
+    for hashes in shingle_hashes(text, shingle_words):
         ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
         total += len(hashes)
     return np.packbits(2 * ones > total).tobytes()
 
 
-def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
-    """All shingles of the text, passage by passage."""
-    words, seen = [], 0
-    for passage in passages(text, _PASSAGE_BYTES):
-        added = passage.lower().split()
-        words = [*words[max(len(words) - length + 1, 0) :], *added]
-        seen += len(added)
-        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(length)), strict=False))
-    if 0 < seen < length:
-        yield [b" ".join(words)]
-
-
 def _close_pairs(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[Links]:
     for batch, tiles in meetings(batches, ["anchor"]):
         items = batch["item"].to_numpy()

@@ -11,6 +11,10 @@ import numpy as np
 SHORTEST = 3
 LONGEST = 6
 
+# Every bag also holds this many neutral subwords, about a hundred words' worth. Else a single chance fragment would
+# be a large share of a very short text.
+PADDING = 1500
+
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -66,7 +70,7 @@ def bags_of(texts: list[str], vocabulary: np.ndarray) -> Bags:
     # A table of the hashes' top bits rules out nearly all other subwords before the search.
     may_be_known = np.zeros(2**_FILTER_BITS, bool)
     may_be_known[vocabulary >> (64 - _FILTER_BITS)] = True
-    totals = np.zeros(len(texts), np.int64)
+    totals = np.full(len(texts), PADDING)
     found = [np.empty((2, 0), np.int64)]
     for rows, hashes in subword_hashes(texts):
         totals += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1)))

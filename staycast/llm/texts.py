@@ -2,15 +2,21 @@
 
 import re
 from collections.abc import Iterator
+from itertools import islice, repeat
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters between words, as the inside of a character class: space, and tab to carriage return.
 BLANKS = r"\x20\x09-\x0D"
 
+SHINGLE_SEED = 42
+
 _BLANK = re.compile(f"[{BLANKS}]".encode())
+_SHINGLED_BYTES = 2**18
 
 
 def utf8(name: str) -> Column:
@@ -28,6 +34,23 @@ def passages(text: bytes, size: int) -> Iterator[bytes]:
         start = end
 
 
+def shingle_hashes(text: bytes, length: int) -> Iterator[np.ndarray]:
+    """The XXH64 of every run of ``length`` words, with A to Z in lower case, passage by passage.
+
+    A text with fewer words is one shingle, and one without words has none.
+    """
+    words, seen = [], 0
+    for passage in passages(text, _SHINGLED_BYTES):
+        added = passage.lower().split()
+        words = [*words[max(len(words) - length + 1, 0) :], *added]
+        seen += len(added)
+        if len(words) >= length:
+            shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(length)), strict=False))
+            yield np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
+    if 0 < seen < length:
+        yield np.array([xxhash.xxh64_intdigest(b" ".join(words), SHINGLE_SEED)], "<u8")
+
+
 def portions(texts: pa.Array, size: int = 2**20) -> Iterator[tuple[int, list[str]]]:
     """Runs of consecutive ``utf8`` texts of about ``size`` characters in all, each with its first row number."""
     first, held, characters = 0, [], 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.labelled import SAMPLE_ROWS, labelled_sample
+from staycast.llm.labelled import SAMPLE_ROWS, labelled_sample, thin_out_copies
 from staycast.llm.subwords import Bags, bags_of, distinct_subwords
 from staycast.llm.texts import portions, utf8
 
@@ -33,7 +33,10 @@ _MIN_EVIDENCE = 15.1
 # yet such subwords are in most texts and would make up nearly all of the bags.
 _MIN_PURITY = 0.5
 
-_LEARNING_RATE = 0.15
+# A toxic text stays toxic when harmless text is added. So it is learned as if it were this many times as long.
+_DILUTION = 5
+
+_LEARNING_RATE = 0.5
 _PURITY_POWER = 8
 _MOMENT_DECAYS = (0.9, 0.99)
 
@@ -77,10 +80,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the ``text`` of at most ``sample_rows`` documents, matched by ``doc_id``.
 
-    Only the sample's bags, of at most ``vocabulary_size`` entries each, are collected. Without labels of both
-    kinds there is nothing to learn, and every text gets about the share of toxic labels, 0 if there are none.
+    Near copies count once. Only the sample's bags, of at most ``vocabulary_size`` entries each, are collected. Without
+    labels of both kinds there is nothing to learn: every text scores about 1 if all are toxic, and else about 0.
     """
-    sample = labelled_sample(documents, labels, "toxic", sample_rows, seed)
+    sample = thin_out_copies(labelled_sample(documents, labels, "toxic", sample_rows, seed))
     known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
     is_toxic = known["label"].to_numpy()
     chosen = _telling_subwords(sample, *np.bincount(is_toxic, minlength=2), vocabulary_size).sort_by("subword")
@@ -90,7 +93,8 @@ def fit_toxicity_model(
     lists = sample.mapInArrow(partial(_bag_lists, vocabulary=vocabulary), schema).toArrow().sort_by("doc_id")
     entries, shares = (lists[name].combine_chunks() for name in ("entries", "shares"))
     bags = Bags(*(part.to_numpy() for part in (entries.value_parent_indices(), entries.flatten(), shares.flatten())))
-    return ToxicityModel(vocabulary, *_train(bags, is_toxic, chosen["purity"].to_numpy(), seed))
+    diluted = bags._replace(shares=bags.shares / np.where(is_toxic[bags.rows], _DILUTION, 1))
+    return ToxicityModel(vocabulary, *_train(diluted, is_toxic, chosen["purity"].to_numpy(), seed))
 
 
 def _telling_subwords(sample: DataFrame, clean: int, toxic: int, most: int) -> pa.Table:
@@ -114,7 +118,7 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """In how many clean and toxic texts each subword occurs, summed over some megabytes of text at a time."""
     for batch in batches:
         for label in (0, 1):
-            for _, texts in portions(batch["text"].filter(batch["label"].to_numpy() == label), 2**22):
+            for _, texts in portions(batch["text"].filter(batch["label"].to_numpy() == label), 2**21):
                 subwords, counts = np.unique_counts(np.concatenate(list(map(distinct_subwords, texts))))
                 yield pa.record_batch({"subword": subwords, "clean": counts * (1 - label), "toxic": counts * label})
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from staycast.llm import subwords
-from staycast.llm.labelled import labelled_sample
+from staycast.llm.labelled import labelled_sample, thin_out_copies
 from staycast.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity_model
 from tests.llm.support import prose, table, texts
 from tests.support import column
@@ -49,7 +49,7 @@ def test_unseen_misspellings_are_caught(model):
 
 def test_the_end_of_a_very_long_text_counts_and_empty_texts_are_clean(spark, model):
     long = prose("long", 100_000)
-    rows = enumerate([f"{long} {' '.join(INSULTS * 250)}", long, None, "", "?! \n"])
+    rows = enumerate([f"{long} {' '.join(INSULTS * 75)}", long, None, "", "?! \n"])
     toxic, clean, *empty = column(texts(spark, rows).select(model.score().alias("score")), "score")
     assert toxic > THRESHOLD > clean
     assert len(set(empty)) == 1 and 0 <= empty[0] < THRESHOLD
@@ -66,6 +66,13 @@ def test_the_sample_is_bounded(spark):
     assert sample.count() == 50
 
 
+def test_a_family_of_near_copies_is_thinned_out_and_other_texts_are_not(spark):
+    copies = [(number, f"{prose('copied', 300)} {number}") for number in range(100, 200)]
+    labels = table(spark, [(number, 0) for number in range(200)], LABELS)
+    sample = labelled_sample(texts(spark, CORPUS[:100] + copies), labels, "toxic", rows=500, seed=1)
+    assert sorted(column(thin_out_copies(sample), "doc_id")) == list(range(101))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]], ids=["no labels", "only clean ones"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     documents = texts(spark, CORPUS[:10])
@@ -81,5 +88,5 @@ def test_subwords_are_the_character_runs_of_each_word_across_any_window(monkeypa
         runs = Counter(word[at:][:size] for word in edged for size in range(3, 7) for at in range(len(word) - size + 1))
         assert sorted(Counter(hashes[rows == row]).values()) == sorted(runs.values())
         assert set(subwords.distinct_subwords(text)) == set(hashes[rows == row])
-    bags = subwords.bags_of(some, np.unique(hashes))
-    assert np.bincount(bags.rows, bags.shares) == pytest.approx([1, 0, 1, 1])
+    bags, sizes = subwords.bags_of(some, np.unique(hashes)), np.bincount(rows)
+    assert np.bincount(bags.rows, bags.shares) == pytest.approx(sizes / (sizes + subwords.PADDING))
