@@ -23,9 +23,10 @@ def spare_name(df: DataFrame, stem: str) -> str:
 
 
 def row_key(id_column: str, *content: str) -> Column:
-    """A key that is never null, and that tells apart rows which share an id but differ in ``content``."""
+    """A key that is never null, and that tells apart rows which share an integer id but differ in ``content``."""
     parts = (part for name in content for part in (F.col(name), F.isnull(name)))
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(*parts).alias("content"))
+    # This is the type that it has when read back from Parquet. A cast in a join would cost another shuffle.
+    return F.struct(id_column, F.xxhash64(*parts)).cast("struct<id: long, content: long>")
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
