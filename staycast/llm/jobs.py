@@ -30,8 +30,14 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # The weights of the sources, in code point order and repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Every task holds several batches of texts outside the executor's heap, where memory is scarce.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Also makes the session's Arrow batches smaller, unless their size has been chosen."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "16m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
