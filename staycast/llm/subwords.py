@@ -3,7 +3,9 @@
 A word is a run of letters and digits. A subword is known by a 64-bit hash of its characters.
 """
 
+import re
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,8 @@ _WINDOW = 2**16
 
 _FILTER_BITS = 18
 
+_WORD = re.compile(r"[^\W_]+")
+
 
 class Bags(NamedTuple):
     """A sparse matrix of texts by vocabulary entries: each entry's share of all subwords of a text."""
@@ -55,14 +59,21 @@ def subword_hashes(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield rows[places], hashes[places].view(np.int64)
 
 
+def subword_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the texts' subwords, and how often each occurs if a word counts once per text."""
+    distinct_words = [" ".join(set(map(itemgetter(0), _WORD.finditer(text.lower())))) for text in texts]
+    parts = [np.empty((2, 0), np.int64)]
+    for _, hashes in subword_hashes(distinct_words):
+        parts.append(np.stack(np.unique_counts(hashes)))
+        if sum(part.size for part in parts[1:]) > max(parts[0].size, LONGEST * _WINDOW):
+            parts = [_added_up(parts)]
+    hashes, counts = _added_up(parts)
+    return hashes, counts
+
+
 def distinct_subwords(text: str) -> np.ndarray:
-    """The hashes of the subwords that occur in a text."""
-    parts = [np.empty(0, np.int64)]
-    for _, hashes in subword_hashes([text]):
-        parts.append(hashes)
-        if sum(map(len, parts[1:])) > max(len(parts[0]), LONGEST * _WINDOW):
-            parts = [np.unique_counts(np.concatenate(parts)).values]
-    return np.unique_counts(np.concatenate(parts)).values
+    """The sorted hashes of the subwords that occur in a text."""
+    return subword_counts([text])[0]
 
 
 def bags_of(texts: list[str], vocabulary: np.ndarray) -> Bags:
@@ -78,7 +89,13 @@ def bags_of(texts: list[str], vocabulary: np.ndarray) -> Bags:
         entries = np.searchsorted(vocabulary, hashes[likely])
         is_known = vocabulary.take(entries, mode="clip") == hashes[likely]
         found.append(np.stack(np.unique_counts((rows[likely] * len(vocabulary) + entries)[is_known])))
-    cells, counts = np.concatenate(found, axis=1)
-    cells, cell_numbers = np.unique(cells, return_inverse=True)
+    cells, counts = _added_up(found)
     rows, entries = np.divmod(cells, max(len(vocabulary), 1))
-    return Bags(rows, entries, np.bincount(cell_numbers, counts) / totals[rows])
+    return Bags(rows, entries, counts / totals[rows])
+
+
+def _added_up(parts: list[np.ndarray]) -> np.ndarray:
+    """From arrays of keys above their counts: one with each key once, in order."""
+    keys, counts = np.concatenate(parts, axis=1)
+    keys, numbers = np.unique(keys, return_inverse=True)
+    return np.stack([keys, np.bincount(numbers, counts).astype(np.int64)])

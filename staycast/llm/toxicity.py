@@ -4,8 +4,11 @@ This is the model of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 most of its character n-grams, and with them most of its vector, whether or not training has seen it.
 
 A few insults are a tiny part of a long text's average, and would drown among thousands of chance associations. So
-Spark first counts every subword of the sample by label, and only those that a likelihood-ratio test ties to the
-label get a vector to train. The others keep the zero vector, and still count in the average.
+Spark first counts every subword of the sample by label, and only those that a likelihood-ratio test ties to toxic
+texts get a vector to train. The others keep the zero vector, and still count in the average.
+
+For that test a subword counts once per distinct word of a text. Repeating a line thus adds no evidence, while a stem
+in many inflections is found even in a language that has only a handful of toxic examples.
 """
 
 from collections.abc import Iterator
@@ -18,23 +21,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.labelled import SAMPLE_ROWS, labelled_sample, thin_out_copies
-from staycast.llm.subwords import Bags, bags_of, distinct_subwords
+from staycast.llm.subwords import Bags, bags_of, distinct_subwords, subword_counts
 from staycast.llm.texts import portions, utf8
+from staycast.sources.scratch import stage
 
 THRESHOLD = 0.3
 VOCABULARY_SIZE = 4096
 DIMENSIONS = 16
 STEPS = 400
 
-# The G statistic that chance exceeds once in 10,000 tests.
-_MIN_EVIDENCE = 15.1
+# The G statistic that chance exceeds once in 100,000 tests.
+_MIN_EVIDENCE = 19.5
 
-# The purity of a subword that is three times as common under one label. Training would hardly move a less pure one,
+# The purity of a subword that is nine times as common in toxic texts. Training would hardly move a less pure one,
 # yet such subwords are in most texts and would make up nearly all of the bags.
-_MIN_PURITY = 0.5
+_MIN_PURITY = 0.8
+
+# What a single text has, however often, may be its topic.
+_MIN_TOXIC_TEXTS = 2
 
-# A toxic text stays toxic when harmless text is added. So it is learned as if it were this many times as long.
+# A word that clean texts never use stays toxic when harmless text is added. So it is learned as if its text were up to
+# this many times as long. That falls quickly with impurity: a word that clean texts use at times is toxic only in bulk.
 _DILUTION = 5
+_DILUTION_POWER = 32
 
 _LEARNING_RATE = 0.5
 _PURITY_POWER = 8
@@ -86,41 +95,46 @@ def fit_toxicity_model(
     sample = thin_out_copies(labelled_sample(documents, labels, "toxic", sample_rows, seed))
     known = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
     is_toxic = known["label"].to_numpy()
-    chosen = _telling_subwords(sample, *np.bincount(is_toxic, minlength=2), vocabulary_size).sort_by("subword")
-    vocabulary = chosen["subword"].to_numpy()
+    chosen = _telling_subwords(sample, vocabulary_size).sort_by("subword")
+    vocabulary, purity = chosen["subword"].to_numpy(), chosen["purity"].to_numpy()
 
     schema = f"doc_id {dict(sample.dtypes)['doc_id']}, entries array<int>, shares array<float>"
     lists = sample.mapInArrow(partial(_bag_lists, vocabulary=vocabulary), schema).toArrow().sort_by("doc_id")
     entries, shares = (lists[name].combine_chunks() for name in ("entries", "shares"))
     bags = Bags(*(part.to_numpy() for part in (entries.value_parent_indices(), entries.flatten(), shares.flatten())))
-    diluted = bags._replace(shares=bags.shares / np.where(is_toxic[bags.rows], _DILUTION, 1))
-    return ToxicityModel(vocabulary, *_train(diluted, is_toxic, chosen["purity"].to_numpy(), seed))
+    dilution = _DILUTION ** (purity**_DILUTION_POWER)
+    diluted = bags._replace(shares=bags.shares / np.where(is_toxic[bags.rows], dilution[bags.entries], 1))
+    return ToxicityModel(vocabulary, *_train(diluted, is_toxic, purity, seed))
 
 
-def _telling_subwords(sample: DataFrame, clean: int, toxic: int, most: int) -> pa.Table:
-    """The subwords whose presence says most about the label, with a ``purity`` near 1 if only one has them."""
-    texts = {"clean": int(clean), "toxic": int(toxic)}
-    counts = sample.mapInArrow(_count_subwords, "subword long, clean long, toxic long").groupBy("subword")
-    counts = counts.agg(*(F.sum(label).alias(label) for label in texts))
+def _telling_subwords(sample: DataFrame, most: int) -> pa.Table:
+    """The subwords that speak most clearly for a toxic text, with a ``purity`` near 1 if clean ones lack them."""
+    partials = sample.mapInArrow(_count_subwords, "subword long, clean long, toxic long, toxic_texts long")
+    counts = stage(partials.groupBy("subword").agg(*(F.sum(name).alias(name) for name in partials.columns[1:])))
+    sums = counts.agg(*(F.greatest(F.sum(label), F.lit(1)).alias(label) for label in ("clean", "toxic")))
+    totals = sums.first().asDict()
+    overall = sum(totals.values())
 
-    usual = (F.col("clean") + F.col("toxic")) / max(int(clean + toxic), 1)
-    cells = [(F.col(label), total * usual) for label, total in texts.items()]
-    cells += [(total - F.col(label), total * (1 - usual)) for label, total in texts.items()]
+    usual = (F.col("clean") + F.col("toxic")) / overall
+    cells = ((F.col(label), total * usual) for label, total in totals.items())
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    in_clean, in_toxic = ((F.col(label) + 0.5) / (total + 1) for label, total in texts.items())
-    purity = F.abs(in_toxic - in_clean) / (in_toxic + in_clean)
-    tested = counts.select("subword", evidence.alias("evidence"), purity.alias("purity"))
-    telling = tested.where(f"evidence >= {_MIN_EVIDENCE} AND purity >= {_MIN_PURITY}")
-    return telling.orderBy(F.desc("evidence"), "subword").limit(most).toArrow()
+    in_clean, in_toxic = (F.col(label) / total + 1 / overall for label, total in totals.items())
+    tested = counts.withColumns({"evidence": evidence, "purity": (in_toxic - in_clean) / (in_toxic + in_clean)})
+    is_telling = f"toxic_texts >= {_MIN_TOXIC_TEXTS} AND evidence >= {_MIN_EVIDENCE} AND purity >= {_MIN_PURITY}"
+    return tested.where(is_telling).orderBy(F.desc("evidence"), "subword").limit(most).toArrow()
 
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts each subword occurs, summed over some megabytes of text at a time."""
+    """Each subword's counts by label and the toxic texts that have it, summed over some megabytes at a time."""
     for batch in batches:
         for label in (0, 1):
             for _, texts in portions(batch["text"].filter(batch["label"].to_numpy() == label), 2**21):
-                subwords, counts = np.unique_counts(np.concatenate(list(map(distinct_subwords, texts))))
-                yield pa.record_batch({"subword": subwords, "clean": counts * (1 - label), "toxic": counts * label})
+                subwords, counts = subword_counts(texts)
+                toxic_texts = np.zeros_like(counts)
+                for text in texts if label else ():
+                    toxic_texts[np.searchsorted(subwords, distinct_subwords(text))] += 1
+                by_label = {"clean": counts * (1 - label), "toxic": counts * label}
+                yield pa.record_batch({"subword": subwords, **by_label, "toxic_texts": toxic_texts})
 
 
 def _bag_lists(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:

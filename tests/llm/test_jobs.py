@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from staycast.llm import definitions, jobs
 from staycast.llm.jobs import DOCUMENT_COLUMNS
+from staycast.llm.toxicity import THRESHOLD
 from staycast.session import run_together
 from staycast.sources.scratch import stage
 from tests.llm.support import table
@@ -90,6 +91,15 @@ def test_a_few_thousand_labels_teach_a_classifier(spark, data_root, job, decisio
     assert sum(decided[row["doc_id"]] != row[label] for row in held_out) < errors_by_guessing / 5
 
 
+def test_a_few_hundred_labels_find_most_toxic_documents_of_another_corpus(spark, data_root, sample_dir):
+    labelled = query(f"{data_root}/sf0.1", "SELECT doc_id, text, toxic FROM documents JOIN labels USING (doc_id)")
+    held_out = [row for row in labelled if is_held_out(row["doc_id"])]
+    scores = jobs.fit_toxicity(spark, sample_dir).probabilities([row["text"] for row in held_out])
+    outcomes = Counter((row["toxic"], bool(score >= THRESHOLD)) for row, score in zip(held_out, scores, strict=True))
+    assert outcomes[1, False] < outcomes[1, True] / 5
+    assert outcomes[0, True] < outcomes[0, False] / 50
+
+
 def test_held_out_labels_change_no_score(spark, results, sample_dir, tmp_path):
     assert all(row["held_out"] == is_held_out(row["doc_id"]) for row in results["score_toxicity"])
     labels = jobs.read_table(spark, sample_dir, "labels")

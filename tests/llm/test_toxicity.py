@@ -47,6 +47,21 @@ def test_unseen_misspellings_are_caught(model):
     assert model.probabilities([insulting(1_000, 40, [word]) for word in misspelled]).min() > THRESHOLD
 
 
+def test_an_inflected_stem_is_learned_from_two_texts_and_one_texts_topic_is_not(spark):
+    def inflected(stem: str, endings: str) -> str:
+        return " ".join(stem + ending for ending in endings.split())
+
+    rare = [
+        (800, f"{prose(800, 200)} {inflected('quaxj', 'a e o um is')} {inflected('zwyqq', 'a e i o u um is ae')}"),
+        (801, f"{prose(801, 200)} {inflected('quaxj', 'i u ae orum')}"),
+    ]
+    labels = table(spark, [*TRAINING_LABELS, (800, 1), (801, 1)], LABELS)
+    fitted = fit_toxicity_model(texts(spark, CORPUS + rare), labels)
+    unseen = [f"{prose(802, 150)} {inflected(stem, 'as os am ibus')}" for stem in ("quaxj", "zwyqq")]
+    insult, topic = fitted.probabilities(unseen)
+    assert insult > THRESHOLD > topic
+
+
 def test_the_end_of_a_very_long_text_counts_and_empty_texts_are_clean(spark, model):
     long = prose("long", 100_000)
     rows = enumerate([f"{long} {' '.join(INSULTS * 75)}", long, None, "", "?! \n"])
@@ -79,6 +94,13 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert fit_toxicity_model(documents, table(spark, labels, LABELS)).drop_toxic(documents).count() == 10
 
 
+def test_a_word_counts_once_per_text(monkeypatch):
+    monkeypatch.setattr(subwords, "_WINDOW", 2)
+    hashes, counts = subwords.subword_counts(["ab AB, ab_ab abc", "", "ab"])
+    assert hashes.tolist() == subwords.distinct_subwords("ab abc").tolist()
+    assert sorted(counts) == [1, 1, 1, 1, 1, 2, 2, 3]
+
+
 def test_subwords_are_the_character_runs_of_each_word_across_any_window(monkeypatch):
     monkeypatch.setattr(subwords, "_WINDOW", 7)
     some = ["Banana, bandana!", "", "a", "ÜBER-über 語語語語 b4n4n4"]
