@@ -2,45 +2,63 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from types import NoneType
 from typing import Literal, get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 from staycast.jobs import JOBS
 from staycast.session import build_session
 
 
+@dataclass(frozen=True)
+class Commands:
+    """A program with a command for each of its jobs, which take a session, an input folder and any options."""
+
+    program: str
+    description: str
+    jobs: Mapping[str, Callable[..., DataFrame]]
+
+    def run(self, argv: Sequence[str] | None = None) -> None:
+        """Run one job and print the first rows of its result."""
+        options = vars(self.parser().parse_args(argv))
+        name, data_dir, result_path, shown = map(options.pop, ("job", "data_dir", "result", "show"))
+
+        spark = build_session()
+        result = self.jobs[name](spark, data_dir, **options)
+        if result_path:
+            result.write.parquet(result_path)
+            result = spark.read.parquet(result_path)
+        result.show(shown, truncate=40)
+
+    def parser(self) -> argparse.ArgumentParser:
+        """A command per job, with an option for each parameter after the session and the input folder."""
+        parser = argparse.ArgumentParser(prog=self.program, description=self.description)
+        commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+        for name, job in self.jobs.items():
+            purpose = inspect.getdoc(job).replace("``", "")
+            command = commands.add_parser(
+                name,
+                help=purpose.splitlines()[0],
+                description=purpose,
+                formatter_class=argparse.RawDescriptionHelpFormatter,
+            )
+            command.add_argument("data_dir", help="the folder with the input tables")
+            for parameter in list(inspect.signature(job).parameters.values())[2:]:
+                _add_option(command, parameter)
+            command.add_argument("--result", help="a new folder to write the whole result to, as Parquet")
+            command.add_argument("--show", type=int, default=20, help="how many result rows to print")
+        return parser
+
+
+COMMANDS = Commands("staycast", "Hospital stay cohorts and forecasts.", JOBS)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the first rows of its result."""
-    options = vars(build_parser().parse_args(argv))
-    name, result_path, shown = (options.pop(option) for option in ("job", "result", "show"))
-
-    spark = build_session()
-    result = JOBS[name](spark, **options)
-    if result_path:
-        result.write.parquet(result_path)
-        result = spark.read.parquet(result_path)
-    result.show(shown, truncate=40)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """A command per job, with an option for each parameter after the session and the input folder."""
-    parser = argparse.ArgumentParser(prog="staycast", description="Hospital stay cohorts and forecasts.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
-        purpose = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            name,
-            help=purpose.splitlines()[0],
-            description=purpose,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        command.add_argument("data_dir", help="the folder with the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
-        command.add_argument("--result", help="a new folder to write the whole result to, as Parquet")
-        command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-    return parser
+    """Run one of the hospital jobs."""
+    COMMANDS.run(argv)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -84,10 +84,14 @@ def _verify_schema(spark: SparkSession, data_dir: str, table: Table) -> None:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> str:
-    """A short code that changes when any file of the tables is added, removed or rewritten.
+    """The ``files_fingerprint`` of some tables of an input folder."""
+    return files_fingerprint(spark, [table_path(data_dir, table) for table in tables])
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short code that changes when any file under the paths is added, removed or rewritten.
 
     Only names, sizes and modification times are read.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([table_path(data_dir, table) for table in tables])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"

@@ -2,7 +2,7 @@ import inspect
 
 import pytest
 
-from staycast.cli import build_parser, main
+from staycast.cli import COMMANDS, main
 from staycast.jobs import JOBS
 from staycast.sources.store import TableStore
 
@@ -22,7 +22,7 @@ def test_a_job_stores_its_tables_in_the_output_folder(spark, awkward_dir, tmp_pa
 @pytest.mark.parametrize("arguments", [["score_stays", "in"], ["backfill_medication_counts", "in"], ["nonsense", "in"]])
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(arguments)
+        COMMANDS.parser().parse_args(arguments)
 
 
 def test_every_job_is_described_and_called_alike():
