@@ -34,7 +34,9 @@ def refresh_cohort(cohort: DataFrame, raw: StayRecords, lines: DataFrame, new: D
     """The base cohort of ``raw`` with all ``lines``, from a ``cohort`` that lacks only the ``new`` ones."""
     patients = stage(_touched_patients(raw, lines, new))
     rebuilt = base_cohort(records_of_patients(with_lines(raw, lines), patients))
-    return rebuilt.unionByName(cohort.join(patients, "patient_id", "left_anti"))
+    hot = hot_keys(cohort, "patient_id")
+    untouched = join_spreading(cohort, patients, "patient_id", hot, spread_by="admission_id", how="left_anti")
+    return rebuilt.unionByName(untouched)
 
 
 def _touched_patients(raw: StayRecords, lines: DataFrame, new: DataFrame) -> DataFrame:

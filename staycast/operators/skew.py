@@ -33,13 +33,15 @@ def join_unless_null(facts: DataFrame, lookup: DataFrame, key: str, spread_by: s
     return facts.join(lookup.selectExpr("*", "0 AS _spread"), [key, "_spread"], "left").drop("_spread")
 
 
-def join_spreading(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str) -> DataFrame:
-    """An inner join in which the rows of each ``hot`` key go to all tasks, and so does its one row of ``lookup``."""
+def join_spreading(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which the rows of each ``hot`` key go to all tasks, as does its row of ``lookup``."""
     if not hot:
-        return facts.join(lookup, key)
+        return facts.join(lookup, key, how)
     parts = F.when(F.col(key).isin(*hot), task_count(facts.sparkSession)).otherwise(1)
     copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return facts.withColumn("_part", F.pmod(F.hash(spread_by), parts)).join(copies, [key, "_part"]).drop("_part")
+    return facts.withColumn("_part", F.pmod(F.hash(spread_by), parts)).join(copies, [key, "_part"], how).drop("_part")
 
 
 def hot_keys(df: DataFrame, key: str) -> list:

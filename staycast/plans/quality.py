@@ -70,7 +70,8 @@ def orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     whose id is null or unknown, or whose patient is not the stay's. The stay checks are null for tables that
     do not refer to a stay.
 
-    Rows are counted per distinct pair of ids first, and only those pairs are looked up.
+    Rows are counted per distinct pair of ids before the stay is looked up, and per patient before the patient is. So
+    a placeholder's many stays make one row per table.
     """
     tables = (ADMISSION, *STAY_EVENT_TABLES, VITAL)
     ids = {
@@ -82,13 +83,14 @@ def orphan_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = read_table(spark, data_dir, ADMISSION).selectExpr(
         "admission_id", "patient_id AS owner_id", "true AS admitted"
     )
-    checks = _PATIENT_CHECKS | _STAY_CHECKS
     pairs = profiling.combine_reports("table_name", ids).groupBy("table_name", "patient_id", "admission_id").count()
     owned = join_unless_null(pairs, owners, "admission_id", spread_by="patient_id")
     counts = (
-        join_unless_null(owned, _registered_patients(spark, data_dir), "patient_id", spread_by="admission_id")
+        owned.groupBy("table_name", "patient_id")
+        .agg(*exprs("sum(count) AS count", *_rows_passing(_STAY_CHECKS)))
+        .join(_registered_patients(spark, data_dir), "patient_id", "left")
         .groupBy("table_name")
-        .agg(*exprs(*(f"sum(count) FILTER (WHERE {test}) AS {name}" for name, test in checks.items())))
+        .agg(*exprs(*_rows_passing(_PATIENT_CHECKS), *(f"sum({name}) AS {name}" for name in _STAY_CHECKS)))
     )
     audited = [(table.name, table in STAY_EVENT_TABLES) for table in tables]
     report = small_table(spark, audited, "table_name string, has_stay boolean").join(counts, "table_name", "left")
@@ -133,6 +135,10 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _rows_passing(checks: dict[str, str]) -> list[str]:
+    return [f"sum(count) FILTER (WHERE {test}) AS {name}" for name, test in checks.items()]
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
     return {table: read_table(spark, data_dir, table) for table in RAW_TABLES}
 

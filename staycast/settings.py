@@ -28,7 +28,7 @@ CATEGORY_VALUES = Limit("spark.staycast.categoryValues", 1_000_000)
 # The most indicators that a stored table may have as columns of their own. The models need no such columns.
 INDICATOR_COLUMNS = Limit("spark.staycast.indicatorColumns", 10_000)
 
-# Up to this many stay ids, about 60 MB in memory, are sent to every executor to thin out event scans.
+# Up to this many stay or patient ids, about 60 MB in memory, are sent to every executor to thin out scans.
 BROADCAST_STAYS = Limit("spark.staycast.broadcastStays", 1_000_000)
 
 # A CSV file of more bytes than this is divided among tasks, if none of its records spans several lines.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staycast.settings import task_count
+from staycast.settings import BROADCAST_STAYS, task_count
 from staycast.sources.folders import Folder
 from staycast.sources.records import input_fingerprint
 from staycast.sources.schemas import Table
@@ -55,13 +55,18 @@ class KeyedTable:
         return self._current_rows(self._parts_after(next((int(name.partition("-")[2]) for name in finished), -1)))
 
     def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows with the ``wanted`` values of the bucket columns, as they were ``before`` a batch."""
+        """The rows with the ``wanted`` values of the bucket columns, as they were ``before`` a batch.
+
+        Up to the set number of values are broadcast, so that no stored row is shuffled, however hot its key.
+        """
         parts = self._parts_after(before - 1)
         if not any(parts):
             return self._current_rows([])
         values = wanted.select(*self.bucket_by).distinct()
-        touched = collect_bounded(values.select(self._bucket(len(parts))).distinct(), len(parts), "buckets")
-        return self._current_rows(parts[row.bucket] for row in touched).join(values, values.columns, "left_semi")
+        touched = dict(collect_bounded(values.groupBy(self._bucket(len(parts))).count(), len(parts), "buckets"))
+        if sum(touched.values()) <= BROADCAST_STAYS.of(self.store.spark):
+            values = F.broadcast(values)
+        return self._current_rows(parts[bucket] for bucket in touched).join(values, values.columns, "left_semi")
 
     def _write_batch(self, changes: DataFrame, batch_id: int, path: str) -> None:
         parts = self._parts_after(batch_id - 1)

@@ -55,6 +55,14 @@ def test_no_task_scans_a_whole_hot_key(spark):
     assert max(map(len, tasks.values())) < 1_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_spreading_hot_keys_changes_no_join_result(cluster_like, how):
+    facts = cluster_like.range(600).selectExpr("id", "if(id % 3 < 2, -(id % 3), nullif(id, 5)) AS key")
+    lookup = cluster_like.range(100).selectExpr("id AS key", "id * 2 AS value")
+    spread = skew.join_spreading(facts, lookup, "key", hot=[0, -1], spread_by="id", how=how)
+    assert_same_rows(spread, facts.join(lookup, "key", how))
+
+
 def test_a_lookup_splits_a_hot_partition(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
