@@ -1,11 +1,14 @@
 """The three CSS properties that decide what text a page shows: ``display``, ``visibility`` and ``white-space``.
 
-They come from the browser's defaults, the page's own style sheets and ``style`` attributes. Of a style sheet, only
-rules outside ``@`` blocks count whose selector is a tag, a class or an id, or a tag with one of these.
+They come from the browser's defaults, the page's own style sheets and ``style`` attributes. A rule counts if it lies
+outside ``@`` blocks and selects by tags, classes, ids and attributes, of the element, its parent or any ancestor.
+Other rules, such as those for ``:hover``, are ignored.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from staycast.llm.html_tree import BLOCKS, Element
 
@@ -21,39 +24,90 @@ _DEFAULTS = {
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)\s*+(!\s*important)?")
-_SIMPLE_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?([.#][\w-]++)?")
+_SELECTOR_PART = re.compile(
+    r"""(?P<combinator>\s*+>\s*+|\s++)
+    | (?P<tag>[a-zA-Z][\w-]*+|\*)
+    | (?P<named>[.\#][\w-]++)
+    | \[\s*+(?P<attribute>[\w-]++)\s*+(?:=\s*+(?P<value>"[^"]*+"|'[^']*+'|[\w-]++)\s*+)?\]""",
+    re.VERBOSE,
+)
 
-# How specific a selector's class or id, and a ``style`` attribute, are. A tag adds 1.
-_SPECIFICITY = {"": 0, ".": 10, "#": 100}
-_INLINE = 1000
+# How specific a trait is, by its first character, and a ``style`` attribute. A tag counts 1.
+_SPECIFICITY = {"*": 0, ".": 2**10, "[": 2**10, "#": 2**20}
+_INLINE = 2**30
 
+_CHILD, _DESCENDANT = ">", ""
 
-class Styles:
-    """The rules of a page's style sheets."""
 
-    def __init__(self, style_sheets: Iterable[str]):
-        self._rules: dict[str, dict[tuple, tuple]] = {}
+class _Step:
+    """How far some selectors have been followed: what those that end here declare, and how the others go on.
+
+    ``onward`` has, per combinator, the *traits* that the next element must have, filed under one of them.
+    """
+
+    def __init__(self):
+        self.declared: dict[tuple, tuple] = {}
+        self.onward: dict[str, dict] = {_CHILD: {}, _DESCENDANT: {}}
+
+    def then(self, combinator: str, traits: frozenset[str]) -> "_Step":
+        rarest = max(traits, key=_specificity)
+        return self.onward[combinator].setdefault(rarest, defaultdict(_Step))[traits]
+
+
+class Styles(NamedTuple):
+    """The rules as they stand at one place of a page: the steps that ``ancestors`` and the ``parent`` have reached."""
+
+    ancestors: frozenset[_Step]
+    parent: frozenset[_Step] = frozenset()
+
+    @classmethod
+    def parse(cls, style_sheets: Iterable[str]) -> "Styles":
+        """The rules at the top of a page."""
+        start = _Step()
         for order, (selectors, body) in enumerate(rule for sheet in style_sheets for rule in _rules(sheet)):
-            for selector in selectors.split(","):
-                if simple := _SIMPLE_SELECTOR.fullmatch(selector.strip()):
-                    tag, qualifier = simple.groups("")
-                    for declared in _declarations(body, bool(tag) + _SPECIFICITY[qualifier[:1]], order):
-                        is_important, *_, name, _ = declared
-                        self._rules.setdefault(tag.lower() + qualifier, {})[name, is_important] = declared
-
-    def of(self, element: Element) -> dict[str, str]:
-        """The properties that are set on the element itself, not those that it inherits."""
+            declarations = list(_declarations(body))
+            for path in filter(None, map(_path, _listed(selectors))) if declarations else ():
+                step, specificity = start, 0
+                for combinator, traits in path:
+                    step = step.then(combinator, frozenset(traits))
+                    specificity += sum(map(_specificity, traits))
+                for is_important, name, value in declarations:
+                    step.declared[name, is_important] = is_important, specificity, order, name, value
+        return cls(frozenset([start] if start.onward[_DESCENDANT] else []))
+
+    def enter(self, element: Element) -> tuple[dict[str, str], "Styles"]:
+        """The properties that are set on the element itself rather than inherited, and the rules for its children."""
         tag, attributes, _ = element
         style = _DEFAULTS.get(tag, {})
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style = style | {"display": "none"}
-        if not self._rules and "style" not in attributes:
-            return style
-        qualifiers = ["", f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())]
-        declared = list(_declarations(attributes.get("style", ""), _INLINE, 0))
-        for selector in filter(None, (prefix + qualifier for prefix in ("", tag) for qualifier in qualifiers)):
-            declared.extend(self._rules.get(selector, {}).values())
-        return style | {name: value for *_, name, value in sorted(declared)}
+        if not self.ancestors and "style" not in attributes:
+            return style, self
+
+        reached = list(self._reached_by(_traits(element)))
+        declared = [declaration for step in reached for declaration in step.declared.values()]
+        for order, (is_important, *setting) in enumerate(_declarations(attributes.get("style", ""))):
+            declared.append((is_important, _INLINE, order, *setting))
+        lasting, direct = (frozenset(step for step in reached if step.onward[way]) for way in (_DESCENDANT, _CHILD))
+        return style | {name: value for *_, name, value in sorted(declared)}, Styles(self.ancestors | lasting, direct)
+
+    def _reached_by(self, traits: set[str]) -> Iterator[_Step]:
+        for combinator, steps in ((_DESCENDANT, self.ancestors), (_CHILD, self.parent)):
+            for filed in (step.onward[combinator] for step in steps):
+                for trait in filed.keys() & traits:
+                    yield from (step for needed, step in filed[trait].items() if needed <= traits)
+
+
+def _traits(element: Element) -> set[str]:
+    """All that a selector can ask of the element itself."""
+    tag, attributes, _ = element
+    classes = (f".{name}" for name in attributes.get("class", "").split())
+    settings = (f"[{name}{test}" for name, value in attributes.items() for test in ("", f"={value}"))
+    return {"*", tag, f"#{attributes.get('id', '')}", *classes, *settings}
+
+
+def _specificity(trait: str) -> int:
+    return _SPECIFICITY.get(trait[0], 1)
 
 
 def _rules(sheet: str) -> Iterator[tuple[str, str]]:
@@ -68,7 +122,33 @@ def _rules(sheet: str) -> Iterator[tuple[str, str]]:
         depth = depth + 1 if brace == "{" else max(depth - 1, 0)
 
 
-def _declarations(body: str, specificity: int, order: int) -> Iterator[tuple]:
-    """Each declaration as a tuple that sorts by precedence and ends with its name and value."""
-    for position, (name, value, important) in enumerate(_DECLARATION.findall(body.lower())):
-        yield bool(important), specificity, order, position, name, value
+def _listed(selectors: str) -> Iterator[str]:
+    """The members of a list of selectors. A comma in brackets, as in ``:not(a, b)``, separates none."""
+    depth = start = 0
+    for mark in re.finditer(r"[][(),]", selectors):
+        depth += (mark[0] in "([") - (mark[0] in ")]")
+        if mark[0] == "," and not depth:
+            yield selectors[start : mark.start()].strip()
+            start = mark.end()
+    yield selectors[start:].strip()
+
+
+def _path(selector: str) -> list[tuple[str, list[str]]] | None:
+    """The selector's steps, each a combinator and traits, or None if it asks for anything else."""
+    path, position = [(_DESCENDANT, [])], 0
+    while part := _SELECTOR_PART.match(selector, position):
+        position, traits = part.end(), path[-1][1]
+        if part["combinator"]:
+            path.append((part[0].strip(), []))
+        elif part["attribute"]:
+            test = "=" + part["value"].strip("\"'") if part["value"] else ""
+            traits.append(f"[{part['attribute'].lower()}{test}")
+        else:
+            traits.append(part["named"] or part["tag"].lower())
+    return path if position == len(selector) and all(traits for _, traits in path) else None
+
+
+def _declarations(body: str) -> Iterator[tuple[bool, str, str]]:
+    """Whether each declaration is important, its name and its value."""
+    for name, value, important in _DECLARATION.findall(body.lower()):
+        yield bool(important), name, value

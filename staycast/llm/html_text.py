@@ -55,7 +55,11 @@ def with_visible_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def render(markup: str) -> tuple[str | None, str]:
     """One page's title and visible text."""
     page = parse(markup.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", ""))
-    context = _Context(Styles(page.style_sheets), is_visible=True, white_space="normal", markers=None, table=None)
+    styles = Styles.parse(page.style_sheets)
+    # These two count only as ancestors: a page that hides all of itself leaves it to a script to show it.
+    for element in (Element("html", {}, []), page.body):
+        _, styles = styles.enter(element)
+    context = _Context(styles, is_visible=True, white_space="normal", markers=None, table=None)
     return page.title, "\n".join(_lines_inside(page.body, context))
 
 
@@ -164,7 +168,7 @@ class _Markers:
     def __init__(self, element: Element):
         self._is_ordered = element.tag == "ol"
         self._step = -1 if "reversed" in element.attributes else 1
-        items = sum(not isinstance(child, str) and child.tag == "li" for child in element.children)
+        items = len(element.children_named("li"))
         self._number = _integer(element, "start", items if self._step < 0 else 1) - self._step
 
     def of(self, item: Element) -> str:
@@ -187,9 +191,13 @@ def _draw_children(element: Element, canvas: _Canvas, context: _Context) -> None
 
 
 def _draw(element: Element, canvas: _Canvas, context: _Context) -> None:
-    tag, style = element.tag, context.styles.of(element)
+    tag, (style, styles) = element.tag, context.styles.enter(element)
     if style.get("display") == "none":
         return
+    if styles is not context.styles:
+        context = context._replace(styles=styles)
+    if tag == "details" and "open" not in element.attributes:
+        element = element._replace(children=element.children_named("summary")[:1])
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(is_visible=style["visibility"] == "visible")
     if "white-space" in style:

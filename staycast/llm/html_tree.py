@@ -3,6 +3,7 @@
 import html
 import re
 from collections.abc import Collection
+from itertools import pairwise
 from typing import NamedTuple
 
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -66,6 +67,9 @@ class Element(NamedTuple):
     attributes: dict[str, str]
     children: list
 
+    def children_named(self, tag: str) -> list["Element"]:
+        return [child for child in self.children if not isinstance(child, str) and child.tag == tag]
+
 
 class Page(NamedTuple):
     """A parsed page: its ``body``, the text of its style sheets, and its title if it has one."""
@@ -83,6 +87,8 @@ def parse(markup: str) -> Page:
         builder.add_text(_unescape(markup[position : found.start()]))
         position = found.end()
         tag = (found["tag"] or "").lower()
+        if tag == "body" and not found["end"]:
+            builder.body.attributes.update(_attributes(found["attributes"]) | builder.body.attributes)
         if tag in ("", "html", "head", "body"):
             continue
         if found["end"]:
@@ -147,8 +153,17 @@ class _TreeBuilder:
         elif tag in _SCOPES or tag in ("button", "select"):
             self._close({tag}, ())
         elif depth := self._depth_of({tag}, _SCOPES):
-            # An inline element that ends inside a block leaves that block open.
-            self._open[depth:] = [element for element in self._open[depth:] if element.tag in BLOCKS]
+            self._end_inline(depth)
+
+    def _end_inline(self, depth: int) -> None:
+        """Blocks that are still open move out of the element, and keep a copy of it around what they hold so far."""
+        inline = self._open[depth]
+        blocks = [holder.children.pop() for holder, inner in pairwise(self._open[depth:]) if inner.tag in BLOCKS]
+        del self._open[depth:]
+        for block in blocks:
+            block.children[:] = [inline._replace(children=block.children.copy())]
+            self._open[-1].children.append(block)
+            self._open.append(block)
 
     def _close(self, tags: Collection[str], shields: Collection[str]) -> None:
         if depth := self._depth_of(tags, shields):

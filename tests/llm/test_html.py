@@ -41,6 +41,16 @@ LAYOUTS = {
         "<b>a</b><i>b</i><u class='w x'>c</u><u class=x id=y>d</u><u class=x style='display:inline'>e</u>",
         "a\nd\ne",
     ),
+    "descendants": ("<style>nav .m b{display:none}</style><b>a</b><nav><b>b</b><i class=m><u><b>c</b></u>d", "a\nbd"),
+    "children": ("<style>i>u > b{display:none}</style><i><u><b>a</b><s><b>b</b></s></u><b>c</b></i>", "bc"),
+    "child of a farther ancestor": ("<style>.x>i b{display:none}</style>a<u class=x><i><i><b>b", "a"),
+    "several traits": ("<style>B.x.y{display:none}</style><b class=x>a</b><b class='y x'>b</b><i class='x y'>c", "ac"),
+    "attribute tests": ("<style>[a], [b='c, d']{display:none}</style><i a>a</i><i b='c, d'>b</i><i b=c>c</i>", "c"),
+    "specificity": ("<style>u b{display:inline}b{display:none}</style><b>a</b><u><b>b</b></u>", "b"),
+    "body as an ancestor": ("<style>body,html>body.x i{display:none}</style><body class=x>a<i>b</i>", "a"),
+    "unknown selectors": ("<style>i:not(u, b, s),b:hover,i+b,>b,b>,{display:none}</style><i>a</i><b>b</b>", "ab"),
+    "details": ("<details>a<summary>b</summary>c</details><details open><summary>d</summary>e", "b\nd\ne"),
+    "hidden inline that ends in a block": ("a<b hidden>b<div>c<p>d</b>e</p>f</div>g", "a\n\ne\n\nf\ng"),
     "important": ("<style>b{display:none !important}</style>a<b style='display:inline'>b</b>", "a"),
     "drawing": ("a <svg><title/><defs/><desc>b</desc><text>c</text></svg>", "a c"),
 }
@@ -68,6 +78,11 @@ def test_endless_nesting_and_numbers_lose_no_text(opening):
     assert render(f"{opening} word " * 1_000)[1].count("word") == 1_000
 
 
+def test_endless_misnesting_under_long_selectors_loses_no_text():
+    sheet = f"<style>{'div ' * 60}i{{display:none}}</style>"
+    assert render(sheet + "<b><div> word </b>" * 1_000 + "<i>word")[1].count("word") == 1_000
+
+
 def test_one_huge_cell_does_not_pad_every_row():
     text = render(f"<table><tr><td>{'x' * 100_000}<td>y" + "<tr><td>a<td>b" * 1_000)[1]
     assert text.count("x") == 100_000 and len(text) < 250_000
