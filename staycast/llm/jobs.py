@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staycast.llm import search, sharding, toxicity
 from staycast.llm.html_text import with_visible_text
 from staycast.llm.mixing import mix_sources
-from staycast.llm.packing import MAX_TOKENS, pack
+from staycast.llm.packing import MAX_TOKENS, assemble_sequences, pack
 from staycast.llm.quality import QualityClassifier, fit_quality_classifier
 from staycast.llm.simhash import simhash_groups
 from staycast.llm.sites import Site, rate_quality
@@ -30,6 +30,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # The weights of the sources, in code point order and repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+_PIECE_IDENTITY = ("doc_id", "piece", "ids_crc32")
+
 # Every task holds several batches of texts outside the executor's heap, where memory is scarce.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -92,14 +94,19 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"), source_weight()).usage()
 
 
-def shard_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
+def shard_documents(
+    spark: SparkSession, data_dir: str, shards: int = SHARDS, output_dir: str | None = None
+) -> DataFrame:
     """Every document's ``shard`` and ``slot``, and its ``grown_shard`` if one shard were appended.
 
     ``size`` is the bytes of its text and of its id, and ``text_crc32`` the checksum of the text, empty if null.
-    ``law`` says that the key alone decides the shard.
+    ``law`` says that the key alone decides the shard. Given a new folder ``output_dir``, also writes the shards there.
     """
+    documents = read_table(spark, data_dir, "documents")
+    if output_dir:
+        sharding.write_shards(documents, "doc_id", shards, output_dir)
     measures = {"size": F.length(utf8("text")).cast("long") + 8, "text_crc32": F.crc32(utf8("text"))}
-    listed = read_table(spark, data_dir, "documents").withColumns(measures).select("doc_id", *measures)
+    listed = documents.withColumns(measures).select("doc_id", *measures)
     grown = sharding.shard_of("doc_id", shards + 1).alias("grown_shard")
     placed = sharding.assign_slots(listed, "doc_id", shards, tie_breakers=tuple(measures))
     return placed.select("doc_id", *measures, F.lit("key").alias("law"), "shard", "slot", grown)
@@ -115,9 +122,13 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
     The tokenizer lies in ``tokenizer_dir``, by default in the folder that the variable ``TOKENIZER_DIR`` names.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(documents, tokenizer, MAX_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, MAX_TOKENS, ("doc_id", "piece", "ids_crc32")).select(*pieces.columns, "sequence_id", "offset")
+    pieces = _checked_pieces(documents, tokenizer_dir).drop("ids")
+    return pack(pieces, MAX_TOKENS, _PIECE_IDENTITY).select(*pieces.columns, "sequence_id", "offset")
+
+
+def packed_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that ``packing_manifest`` lists, with their token ids. See ``assemble_sequences``."""
+    return assemble_sequences(pack(_checked_pieces(documents, tokenizer_dir), MAX_TOKENS, _PIECE_IDENTITY))
 
 
 def fit_quality(spark: SparkSession, data_dir: str) -> QualityClassifier:
@@ -144,5 +155,10 @@ def source_weight() -> Column:
     return F.lit(list(SOURCE_WEIGHTS))[F.col("source_rank") % len(SOURCE_WEIGHTS)]
 
 
+def _checked_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(documents, tokenizer, MAX_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())

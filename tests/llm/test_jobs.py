@@ -9,12 +9,13 @@ import pytest
 
 import corpus_pipeline
 from staycast.llm import definitions, jobs
+from staycast.llm.__main__ import COMMANDS
 from staycast.llm.jobs import DOCUMENT_COLUMNS
 from staycast.llm.toxicity import THRESHOLD
 from staycast.session import run_together
 from staycast.sources.scratch import stage
 from tests.llm.support import table
-from tests.support import assert_same_rows, grouped, rows_of, run_jobs
+from tests.support import Stopped, assert_same_rows, grouped, rows_of, run_jobs, stop_before_finishing, versions
 
 PER_DOCUMENT = ["score_quality", "score_toxicity", "group_similar_documents", "mix_documents", "shard_documents"]
 OTHERS = ["pack_documents", "archive_pages", "extract_page_texts", "group_similar_embeddings", "nearest_embeddings"]
@@ -117,6 +118,25 @@ def test_shards_list_each_documents_size_and_checksum(results, documents):
         assert row["grown_shard"] in (row["shard"], jobs.SHARDS)
 
 
+def test_a_command_writes_the_shards_that_it_lists(spark, sample_dir, documents, tmp_path):
+    shards, result = str(tmp_path / "shards"), str(tmp_path / "result")
+    COMMANDS.run(["shard_documents", sample_dir, "--shards", "3", "--output-dir", shards, "--result", result])
+    written, listed = (dict(spark.read.parquet(path).select("doc_id", "shard").collect()) for path in (shards, result))
+    assert written == listed and set(listed) == set(documents) and set(listed.values()) == {0, 1, 2}
+
+
+def test_a_stopped_pipeline_resumes_and_its_sequences_hold_the_listed_pieces(spark, sample_dir, stages, tmp_path):
+    with stop_before_finishing("toxicity"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    sequences = corpus_pipeline.training_sequences(spark, sample_dir, str(tmp_path))
+    assert versions(tmp_path) == {"quality": 1, "toxicity": 2, "near_duplicates": 1, "mixing": 1}
+
+    ids, pieces = dict(sequences.select("sequence_id", "ids").collect()), stages["sample"]["packing"]
+    assert sum(map(len, ids.values())) == 4 * sum(piece["length"] for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(ids[piece["sequence_id"]][4 * piece["offset"] :][: 4 * piece["length"]]) == piece["ids_crc32"]
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(stages, results):
     kept = {name: {row["doc_id"] for row in rows} for name, rows in stages["sample"].items()}
     assert kept["quality"] == {row["doc_id"] for row in results["score_quality"] if row["kept"]}
