@@ -4,15 +4,20 @@ A stage takes the session, the documents that the stage before it kept, and the
 the classifiers learn from. All but the last return the columns of ``documents``; any others are dropped.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.cli import Commands
 from staycast.llm import jobs
 from staycast.llm.jobs import DOCUMENT_COLUMNS
 from staycast.llm.mixing import mix_sources
 from staycast.llm.simhash import drop_near_duplicates
 from staycast.llm.sites import drop_low_quality
-from staycast.sources.scratch import stage
+from staycast.sources.records import files_fingerprint
+from staycast.sources.store import TableStore
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and list where each piece of the mix lies in the sequences.
+
+    Each stage's result is written as Parquet and read again by the next. With ``output_dir`` they are tables there,
+    named after their stages, and a rerun keeps the finished ones unless the documents or labels have changed.
+    """
+    return _apply(STAGES, spark, sf_dir, output_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the sequences that ``run`` lists, with their token ids. The two share the stages in ``output_dir``."""
+    return jobs.packed_sequences(_apply(STAGES[:-1], spark, sf_dir, output_dir))
+
+
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str, output_dir: str | None) -> DataFrame:
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")]
+    store = TableStore(spark, output_dir, files_fingerprint(spark, inputs) if output_dir else None)
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in stages:
+        docs = store.ensure(name, partial(apply, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    Commands("corpus_pipeline.py", __doc__.splitlines()[0], {"run": run, "sequences": training_sequences}).run()
