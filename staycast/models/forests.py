@@ -206,11 +206,14 @@ def _rows_per_model(examples: DataFrame, models: Iterable[str]) -> dict[str, int
 
 
 def _block_tasks(spark: SparkSession, rows: Mapping[str, int]) -> dict[str, range]:
-    """The tasks among which each model's rows are divided: at least two, and enough to keep within the limit."""
-    cores, limit = spark.sparkContext.defaultParallelism, FOREST_TASK_ROWS.of(spark)
+    """The tasks among which each model's rows are divided: at least two, and enough to keep within the limit.
+
+    Beyond that the models share the cores by their rows, since every further block adds a histogram to each level.
+    """
+    cores, limit, total = spark.sparkContext.defaultParallelism, FOREST_TASK_ROWS.of(spark), sum(rows.values())
     return _consecutive(
         {
-            model: max(math.ceil(size / limit), min(math.isqrt(size // _SMALLEST_BLOCK), cores), 2)
+            model: max(math.ceil(size / limit), min(math.isqrt(size // _SMALLEST_BLOCK), cores * size // total), 2)
             for model, size in rows.items()
         }
     )
