@@ -131,6 +131,19 @@ def forests(request, fits) -> Forests:
     return fits[request.param]
 
 
+@pytest.fixture
+def sent(monkeypatch) -> list:
+    """Every table of blocks and pages that is shuffled during the test."""
+    send, shuffled = forests_module._send_to_blocks, []
+
+    def record(*tables):
+        shuffled.append(send(*tables))
+        return shuffled[-1]
+
+    monkeypatch.setattr(forests_module, "_send_to_blocks", record)
+    return shuffled
+
+
 @pytest.mark.parametrize("share", [1, 0.05])
 def test_bootstrap_draws_follow_the_poisson_distribution(share):
     seeds = np.random.default_rng(3).integers(2**63, size=1_000).astype(np.uint64)
@@ -236,6 +249,19 @@ def test_no_row_is_copied_per_tree_and_no_task_has_all_rows(spark, monkeypatch):
         assert max(blocks) < sum(blocks) == len(Y) * (len(FEATURES) + 1)
 
 
+def test_deep_trees_take_no_pass_over_the_blocks_per_level(spark, sent):
+    fitted = Forests.fit(examples(spark), {"m": ForestSpec(LAYOUT, ForestParams(trees=3))})
+    assert fitted.pages.selectExpr("max(length(path))").first()[0] > 10
+    assert len(sent) == 4
+
+
+@pytest.mark.parametrize("name, task_rows", [("whole", FOREST_TASK_ROWS.default), ("divided", 100)])
+def test_branches_grow_the_pages_that_summing_every_level_gives(spark, fits, monkeypatch, name, task_rows):
+    monkeypatch.setattr(forests_module, "_ALWAYS_SUMMED_LEVELS", PARAMS.max_depth)
+    summed = fit(session_with(spark, {FOREST_TASK_ROWS.setting: task_rows}))
+    assert sorted(summed.pages.collect()) == sorted(fits[name].pages.collect())
+
+
 def test_offering_few_features_varies_the_first_cut(fits):
     first_cuts = [{root.feature for root in trees_of(fits["whole"], model)} for model in ("m", "sqrt")]
     assert first_cuts[0] == {0}
