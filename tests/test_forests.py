@@ -262,6 +262,16 @@ def test_branches_grow_the_pages_that_summing_every_level_gives(spark, fits, mon
     assert sorted(summed.pages.collect()) == sorted(fits[name].pages.collect())
 
 
+def test_voting_copies_a_forest_few_times_and_in_few_bytes_a_node(spark, sent):
+    fitted = Forests.fit(examples(spark), {"m": ForestSpec(LAYOUT, ForestParams(trees=30))})
+    nodes = fitted.pages.selectExpr("sum(size(cuts))").first()[0]
+    divided = session_with(spark, {FOREST_TASK_ROWS.setting: 100})
+    replace(fitted, pages=divided.read.parquet(*fitted.pages.inputFiles())).predict(examples(divided))
+    copies = sent[-1].where("path IS NOT NULL")
+    assert copies.select("task").distinct().count() == 2
+    assert copies.toArrow().nbytes < 2 * 12 * nodes
+
+
 def test_offering_few_features_varies_the_first_cut(fits):
     first_cuts = [{root.feature for root in trees_of(fits["whole"], model)} for model in ("m", "sqrt")]
     assert first_cuts[0] == {0}
