@@ -1,6 +1,7 @@
 """The deep forests, on made-up examples with a known signal."""
 
 import math
+import tracemalloc
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.models import forests as forests_module
-from staycast.models import pages
+from staycast.models import histograms, pages
 from staycast.models.forests import Forests
 from staycast.models.layout import Layout
 from staycast.models.pages import BINS, NO_CUT
@@ -272,6 +273,23 @@ def test_voting_copies_a_forest_few_times_and_in_few_bytes_a_node(spark, sent):
     assert copies.toArrow().nbytes < 2 * 12 * nodes
 
 
+def test_summing_a_block_holds_no_wide_array_over_all_of_its_values(spark, sent):
+    names = [f"x{number}" for number in range(60)]
+    features = f"transform(sequence(1, {len(names)}), x -> float(pmod(hash(id, x), 50))) AS features"
+    rows = spark.range(20_000).selectExpr("'m' AS model", "string(id) AS id", features, "double(id % 7) AS label")
+    fitted = Forests.fit(rows, {"m": ForestSpec(Layout.of_numbers(names), ForestParams(trees=5, max_depth=1))})
+    block = sent[0].where("task = 0").toArrow()
+
+    tracemalloc.start()
+    try:
+        summed = list(histograms.sum_block(iter(block.to_batches()), 0, fitted._growths(), branch_rows=0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(summed) == 1
+    assert peak < 2_000_000 + 8 * len(block["slots"][0])
+
+
 def test_offering_few_features_varies_the_first_cut(fits):
     first_cuts = [{root.feature for root in trees_of(fits["whole"], model)} for model in ("m", "sqrt")]
     assert first_cuts[0] == {0}
