@@ -47,3 +47,20 @@ def test_a_branch_sums_under_half_of_the_codes_that_pass_its_nodes(monkeypatch):
     block, growth = made_up_block(20_000, max_depth=14)
     passing = sum(page["rows"].sum() for page in finished(*drawn_rows(block, growth)))
     assert 0 < sum(summed) < passing * (len(block.codes) - 1) / 2
+
+
+@pytest.mark.parametrize("offset", [0, 10**4, -(10**6), 10**9])
+@pytest.mark.parametrize("settings", [{}, {"offered": 2}, {"min_leaf": 4}])
+def test_rounding_hides_no_cut_when_labels_differ_by_a_tiny_share(offset, settings):
+    block, growth = made_up_block(8_000, max_depth=12, **settings)
+    noise = np.random.default_rng(1).integers(3, size=len(block.seeds))
+    branch = drawn_rows(block._replace(targets=offset + noise), growth)
+    assert sweeps.Rows.of(*branch[1:])
+    assert_pages_of_histograms(branch)
+
+
+def test_only_a_few_cuts_of_a_node_get_their_exact_gain(monkeypatch):
+    cuts, gains = [], sweeps._gains
+    monkeypatch.setattr(sweeps, "_gains", lambda *given: cuts.append(given[1].size) or gains(*given))
+    nodes = sum(len(page["cuts"]) for page in finished(*drawn_rows(*made_up_block(5_000, min_split=10))))
+    assert nodes <= sum(cuts) < 5 * nodes
