@@ -1,6 +1,7 @@
 """Walking made-up rows down finished trees."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from staycast.models import branches, histograms, pages, votes
@@ -46,3 +47,43 @@ def test_rows_are_not_regrouped_on_every_page(monkeypatch):
     voted(block, growth)
     assert len(grown) > 10
     assert len(fronts) == 1
+
+
+def forked_pages(block, growth) -> pa.RecordBatch:
+    """The trees in pages that fork wherever more than 200 rows go on, depth first."""
+    front, codes, weight, targets, _ = drawn_rows(block, growth)
+    pending, grown = [("", front)], {}
+    while pending:
+        path, front = pending.pop()
+        offer = histograms.Offer.of(front.seeds, growth)
+        sums = histograms.sum_front(front, codes, weight[front.row], targets[front.row], offer, growth)
+        grown[path] = page = histograms.split_page(sums, front.trees, offer, path, growth, task_rows=200)
+        below = pages.next_fronts(front, page, pages.sides_taken(front, page, codes, growth))
+        pending += [(path, reached) for path, _, reached in below]
+    return histograms.page_batch("m", 0, [grown[path] for path in sorted(grown)])
+
+
+def voted_on(batches, block, growth) -> np.ndarray:
+    packed = pages.records(votes.pack_pages(iter(batches), PRUNINGS))
+    return votes._votes(block, np.arange(2), packed, [pruning[1:] for pruning in PRUNINGS], growth)[1]
+
+
+@pytest.mark.parametrize("run_nodes", [1, 200, 100_000])
+@pytest.mark.parametrize("batch_pages", [1, 7, 1_000])
+def test_votes_do_not_depend_on_forks_or_batches(monkeypatch, run_nodes, batch_pages):
+    monkeypatch.setattr(votes, "_RUN_NODES", run_nodes)
+    block, growth = made_up_block(1_500)
+    grown = forked_pages(block, growth)
+    batches = [grown.slice(first, batch_pages) for first in range(0, len(grown), batch_pages)]
+    expected = [walked_page_by_page(block, growth._replace(**pruning._asdict())) for pruning in PRUNINGS]
+    np.testing.assert_array_equal(voted_on(batches, block, growth), expected)
+
+
+def test_rows_are_not_regrouped_where_pages_fork(monkeypatch):
+    fronts, sides_taken = [], pages.sides_taken
+    block, growth = made_up_block(1_500)
+    grown = forked_pages(block, growth)
+    monkeypatch.setattr(pages, "sides_taken", lambda *given: fronts.append(given[0]) or sides_taken(*given))
+    voted_on([grown], block, growth)
+    assert sum(path.endswith("1") for path in grown["path"].to_pylist()) > 5
+    assert len(fronts) == 1
